@@ -26,30 +26,33 @@ def message_text(kind: str, **values: Column) -> Column:
     return F.concat(*pieces)
 
 
+def _form(kind: str) -> str:
+    """A pattern for a kind's whole text, with a group per field that is as short as possible."""
+    pieces = (re.escape(wording) + ("(.*?)" if field else "") for wording, field in _pieces(kind))
+    return rf"(?s)\A{''.join(pieces)}\z"
+
+
 def _written_fields(kind: str, text: Column) -> dict[str, Column]:
-    """The fields as written, each as short as possible. All null if the text has another form."""
-    pieces = _pieces(kind)
-    form = "".join(re.escape(wording) + ("(.*?)" if field else "") for wording, field in pieces)
-    fields = [field for _, field in pieces if field]
-    return {
-        field: regex_group(text, rf"(?s)\A{form}\z", group)
-        for group, field in enumerate(fields, start=1)
-    }
+    """The fields as written. All are empty if the text has another form."""
+    fields = [field for _, field in _pieces(kind) if field]
+    return {field: F.regexp_extract(text, _form(kind), n) for n, field in enumerate(fields, 1)}
 
 
 def discard_fields(text: Column) -> dict[str, Column]:
-    written = _written_fields(DISCARD, text)
+    """The page, error and header that a discard message names. All null for any other text."""
+    written, has_form = _written_fields(DISCARD, text), text.rlike(_form(DISCARD))
     return {
         "doc_number": plain_int(written["doc_number"]),
-        "doc_type": F.nullif(written["doc_type"], F.lit(MISSING_VALUE)),
+        "doc_type": F.when(has_form, F.nullif(written["doc_type"], F.lit(MISSING_VALUE))),
         "doc_date": iso_date(written["doc_date"]),
-        "error": written["error"],
-        "source": written["source"],
+        "error": F.when(has_form, written["error"]),
+        "source": F.when(has_form, written["source"]),
         "page": plain_int(written["page"]),
     }
 
 
 def gap_fields(text: Column) -> dict[str, Column]:
+    """The `doc_number` and `year` that a gap alert names, each null if it is no plain number."""
     return {field: plain_int(value) for field, value in _written_fields(GAP, text).items()}
 
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 _UNICODE_CLASSES = {r"\w": r"[\p{L}\p{N}_]", r"\s": r"\p{IsWhite_Space}"}
 
 
+def quoted(column: str) -> str:
+    """A column name as Spark must be given it if it may hold dots or backticks."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def unicode_pattern(pattern: str) -> str:
     r"""Give `\w` and `\s` their Unicode meaning in Spark. `\d` stays 0-9."""
     return re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern)

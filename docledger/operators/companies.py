@@ -49,7 +49,7 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     one name per character of the alphabet, and these are linked to their lowest.
     """
     forms = (
-        fan_out(names, "node")
+        fan_out(names, F.xxhash64("node"))
         .selectExpr("node", "explode(sequence(0, 2 * length(node))) as step")
         .selectExpr(
             "node", "concat(left(node, step div 2), '*', substr(node, (step + 3) div 2)) as form"
@@ -70,7 +70,8 @@ def similar_pairs(
     """
     pieces = "transform(sequence(1, length(company) - 2), at -> xxhash64(substr(company, at, 3)))"
     names = deliveries.select("company").where("length(company) >= 3").distinct()
-    names = fan_out(names, "company").withColumn("pieces", F.array_distinct(F.expr(pieces)))
+    names = fan_out(names, F.xxhash64("company"))
+    names = names.withColumn("pieces", F.array_distinct(F.expr(pieces)))
     band_match = min(threshold**_HASHES_PER_BAND, recall)
     bands = math.ceil(math.log1p(-recall) / math.log1p(-band_match))
     names = names.withColumns(

@@ -14,7 +14,7 @@ from docledger.functions.names import is_accepted
 from docledger.functions.text import clean_text, day_first_date, grouped_int, unicode_pattern
 from docledger.operators.constraints import breaks_a_limit, limit_tests
 from docledger.presets import DELIVERY_NOTE, PageRules
-from docledger.schemas import NOTE_FIELDS, PAGE_KEY
+from docledger.schemas import HEADER_FIELDS, NOTE_FIELDS, PAGE_KEY
 
 
 def _cut(pattern: str) -> Column:
@@ -38,12 +38,15 @@ def _add_fields(pages: DataFrame, cuts: DataFrame, fields: Column) -> DataFrame:
 def extract_header(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:
     """Add `doc_number`, `doc_type` and `doc_date`: all three, or none if one is unusable."""
     group = _groups("_cut", rules.header)
-    number, day = grouped_int(group(1)), day_first_date(group(3))
-    header = F.struct(
-        number.alias("doc_number"), F.upper(group(2)).alias("doc_type"), day.alias("doc_date")
+    cuts = pages.withColumn("_cut", _cut(rules.header)).withColumns(
+        {
+            "doc_number": grouped_int(group(1)),
+            "doc_type": F.upper(group(2)),
+            "doc_date": day_first_date(group(3)),
+        }
     )
-    cuts = pages.withColumn("_cut", _cut(rules.header))
-    return _add_fields(pages, cuts, F.when(number.isNotNull() & day.isNotNull(), header))
+    usable = F.expr("doc_number is not null and doc_date is not null")
+    return _add_fields(pages, cuts, F.when(usable, F.struct(*HEADER_FIELDS)))
 
 
 def extract_consignee(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:

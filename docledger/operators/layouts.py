@@ -1,88 +1,91 @@
-"""Which layouts the extraction rules miss, and how many notes a new rule would recover."""
+"""Which layouts the extraction rules miss, and how many notes a wider rule would recover.
+
+A failed page is described by the shape of the text at each place where a rule failed, such as
+`plate: XX XXXXX`. Pages that differ only in their values have the same shapes.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.functions.text import regex_group, unicode_pattern
 from docledger.operators.constraints import limit_tests
 from docledger.operators.extraction import distinct_pages, extract_fields, first_error
+from docledger.presets import DELIVERY_NOTE
 from docledger.schemas import PAGE_KEY
 
-# Per rule: a field that it fills, and a loose search for the text it should have matched.
-_PLACES = {
-    "header": ("doc_number", r"(?im)^(.*d\.?d\.?t\b.*)"),
-    "quantity": ("quantity", r"(?i)quantit.* prezzo\s+(.*)"),
-    "plate": ("plate", r"(?i)peso soggetto accisa\s+(.*)"),
-}
+ABSENT, UNUSABLE = "absent", "unusable value"
+
+# Loose searches for the text that each rule should have matched.
+_HEADER = r"(?im)^(.*d\.?d\.?t\b.*\d.*)"
 _RIGHT_ADDRESS = r"(?i)luogo di consegna.*\R(.*)\R.*\R(.*)"
 _LEFT_ADDRESS = r"(?i)luogo di partenza.*\R(.*)\R(.*)"
+_QUANTITY = r"(?i)prezzo\R.*?\b(\p{L}{1,2}\h*\d[\d.,]*)"
+_PLATE = r"(?im)peso soggetto accisa\s+(?=.*\d)(.{5,9})$"
+
+# The replacements that reduce each piece to its shape. What a rule is strict about stays visible.
+_ACCENTS = (r"\p{M}", "<accent>")
+_HEADER_SHAPE = [(r"/\p{L}[\p{L}\d]\b", "/AA"), (r"\d[\d.]*", "9")]
+_COMPANY_SHAPE = [(r"[\p{L}\p{N}\h_.&'/-]+", "name"), _ACCENTS]
+_TOWN_SHAPE = [(r"\h\(?\w\w\)?\z", ""), (r"\p{L}[\p{L}\h'-]*", "town"), (r"\d", "9"), _ACCENTS]
+_QUANTITY_SHAPE = [(r"\A(L|KG)\b", "unit"), (r",(?!0+\z)\d+", ",fraction"), (r"(?<![,\d])\d[\d.]*", "9")]
+_PLATE_SHAPE = [(r"[\p{L}\p{N}]", "X")]
 
-# How each piece of text is reduced to its shape, so that pages which differ only in their values
-# fall together. Whatever a rule is strict about stays visible.
-_NUMBERS = (r"\d[\d.]*", "9")
-_SHAPES = {
-    "header": [(r"/\p{L}[\p{L}\d]\b", "/AA"), _NUMBERS],
-    "quantity": [(r"\A(?:\S*\p{Ll}\S* ?)++", "goods "), (r"(?<![\d,])\d[\d.]*", "9"), (r"[1-9](?=\d*\b)|0(?=\d?\z)", "9")],
-    "plate": [(r"\A.{12,}", "another line"), (r"[\p{L}\p{N}]", "X")],
-    "company": [(r"[\p{L}\p{N}\h_.&'/-]+", "name"), (r"\p{M}", "<accent>")],
-    "town": [(r"\p{L}[\p{L}\h'-]*", "town"), (r"\h*\(town\)\z", ""), (r"\d", "9"), (r"\p{M}", "<accent>")],
-}
-
-
-def _shape(piece: str, search: str, group: int = 1) -> Column:
-    shape = F.regexp_extract("text", search, group)
-    for pattern, replacement in _SHAPES[piece]:
+
+def _shape(search: str, replacements: list[tuple[str, str]], group: int = 1) -> Column:
+    shape = regex_group(F.col("text"), search, group)
+    for pattern, replacement in replacements:
         shape = F.regexp_replace(shape, pattern, replacement)
     return shape
 
 
-def _layout() -> Column:
-    """What stands where each failed rule looks, and which values are beyond the limits."""
+def _address_shape(side: str, search: str) -> Column:
+    company, town = _shape(search, _COMPANY_SHAPE, 1), _shape(search, _TOWN_SHAPE, 2)
+    return F.concat(F.lit(f"{side} / "), company, F.lit(" / "), town)
+
+
+def _findings() -> Column:
+    """An array with a `place: shape` for each rule that failed and each value beyond its limit."""
     text = F.col("text")
 
-    def address(side: str, search: str) -> Column:
-        lines = F.lit(side), _shape("company", search, 1), _shape("town", search, 2)
-        return F.when(text.rlike(search), F.concat_ws(" / ", *lines))
-
-    found = {
-        rule: (field, F.when(text.rlike(search), _shape(rule, search)))
-        for rule, (field, search) in _PLACES.items()
-    }
-    addresses = F.coalesce(address("right", _RIGHT_ADDRESS), address("left", _LEFT_ADDRESS))
-    found["address"] = ("company", addresses)
-    failures = [
-        F.when(F.col(field).isNull(), F.concat(F.lit(f"{rule}: "), F.coalesce(shape, F.lit("absent"))))
-        for rule, (field, shape) in found.items()
-    ]
-    excesses = [
-        F.when(broken, f"{field}: breaks {rule}") for field, (rule, broken) in limit_tests().items()
-    ]
+    def matched(rule: str) -> Column:
+        return F.when(text.rlike(unicode_pattern(rule)), UNUSABLE)
+
+    def finding(place: str, field: str, *shapes: Column) -> Column:
+        shape = F.coalesce(*shapes, F.lit(ABSENT))
+        return F.when(F.col(field).isNull(), F.concat(F.lit(f"{place}: "), shape))
+
+    rules = DELIVERY_NOTE
+    addresses = _address_shape("right", _RIGHT_ADDRESS), _address_shape("left", _LEFT_ADDRESS)
+    findings = F.array(
+        finding("header", "doc_number", matched(rules.header), _shape(_HEADER, _HEADER_SHAPE)),
+        finding("address", "company", *addresses),
+        finding("quantity", "quantity", matched(rules.quantity), _shape(_QUANTITY, _QUANTITY_SHAPE)),
+        finding("plate", "plate", _shape(_PLATE, _PLATE_SHAPE)),
+        *(F.when(broken, f"{field}: {UNUSABLE}") for field, (_, broken) in limit_tests().items()),
+    )
     return (
-        F.when(text.isNull() | ~text.rlike(r"\S"), "no text")
-        .when(text.contains("\n") & ~text.contains("\r\n"), "LF line ends")
-        .otherwise(F.concat_ws(" | ", *failures, *excesses))
+        F.when(text.isNull() | ~text.rlike(r"\S"), F.array(F.lit(f"text: {ABSENT}")))
+        .when(text.contains("\n") & ~text.contains("\r\n"), F.array(F.lit("line ends: LF")))
+        .otherwise(F.array_compact(findings))
     )
 
 
 def failed_layouts(pages: DataFrame) -> DataFrame:
     """Group the pages that fail extraction by their layout, with an example of each.
 
-    `recoverable` says that every failed rule found figures or names at its place, so that a wider
-    rule could read the page. The other pages lack the information and need a clerk or a new scan.
+    A layout is `recoverable` if its pages have a usable-looking value at every failed place, so
+    that wider rules could read them. The others need a clerk or a new scan.
     """
     failed = extract_fields(pages).withColumn("error", first_error()).where("error is not null")
-    failed = distinct_pages(failed.select(*PAGE_KEY, "error", _layout().alias("layout")))
-    layouts = failed.groupBy("layout", "error").agg(
-        F.count("*").alias("pages"),
-        F.count_distinct("source").alias("files"),
-        F.min(F.struct(*PAGE_KEY)).alias("example"),
-    )
-    lacks_information = r"\Ano text|: absent|: breaks|: another line|quantity: (?![^|]*\p{Lu})"
-    return layouts.select(
-        "layout",
-        "error",
-        "pages",
-        "files",
-        (~F.col("layout").rlike(lacks_information)).alias("recoverable"),
-        F.col("example.source").alias("example_source"),
-        F.col("example.page").alias("example_page"),
+    layout = F.array_join(_findings(), " | ").alias("layout")
+    return (
+        distinct_pages(failed.select(*PAGE_KEY, "error", layout))
+        .groupBy("layout", "error")
+        .agg(
+            F.count("*").alias("pages"),
+            F.count_distinct("source").alias("files"),
+            (~F.col("layout").rlike(f": ({ABSENT}|{UNUSABLE})")).alias("recoverable"),
+            F.min(F.struct(*PAGE_KEY))["source"].alias("example_source"),
+            F.min(F.struct(*PAGE_KEY))["page"].alias("example_page"),
+        )
     )

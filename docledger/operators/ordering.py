@@ -47,17 +47,18 @@ def number_rows(
     for name, column in running_totals.items():
         local[name] = F.sum(F.coalesce(column, F.lit(0))).over(so_far)
         carried[name] = F.sum(F.sum(column)).over(earlier)
-    added = {name: value + F.coalesce(F.col("_carry")[name], F.lit(0)) for name, value in local.items()}
+    start = F.col("_carry")
+    added = {name: value + F.coalesce(start[name], F.lit(0)) for name, value in local.items()}
     if previous:
         carried[previous] = F.max(F.max(order[0])).over(earlier)
-        added[previous] = F.coalesce(F.lag(order[0]).over(within), F.col("_carry")[previous])
+        added[previous] = F.coalesce(F.lag(order[0]).over(within), start[previous])
 
     carry = F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry")
     carries = sliced.where("_is_cut").groupBy("_group", "_slice").agg(carry)
     return (
         sliced.join(F.broadcast(carries), ["_group", "_slice"], "left")
         .withColumns(added)
-        .select(*rows.columns, *added)
+        .drop("_group", "_order", "_slice", "_is_cut", "_carry")
     )
 
 

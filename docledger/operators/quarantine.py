@@ -71,9 +71,10 @@ def stranded_rows(quarantine: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def invalid_corrections(corrections: DataFrame) -> DataFrame:
-    """The distinct corrections with a value that the store would refuse. None of theirs is used."""
-    return corrections.where(breaks_a_limit()).distinct()
+def split_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct valid corrections, and those with any value that the store would refuse."""
+    distinct, is_invalid = corrections.distinct(), breaks_a_limit()
+    return distinct.where(~is_invalid), distinct.where(is_invalid)
 
 
 def corrected_rows(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -83,11 +84,9 @@ def corrected_rows(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
     """
     made = F.struct("corrected_at", "correction_id")
     latest = (F.max_by(f, F.when(F.col(f).isNotNull(), made)).alias(f) for f in NOTE_FIELDS)
-    edits = (
-        corrections.where(~breaks_a_limit())
-        .distinct()
-        .groupBy("source")
-        .agg(F.struct(*latest).alias("edit"), F.count("*").alias("edits"))
+    valid, _ = split_corrections(corrections)
+    edits = valid.groupBy("source").agg(
+        F.struct(*latest).alias("edit"), F.count("*").alias("edits")
     )
     return (
         lookup(quarantine.where("is_open"), edits, ["source"], "inner")

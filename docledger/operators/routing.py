@@ -1,13 +1,14 @@
 """What a run does with each page, and the table rows that follow from it.
 
-| The page  | Its open quarantine row | New note    | Stored or sent before |
-|-----------|-------------------------|-------------|-----------------------|
-| parses    | any or none             | recorded    | duplicate             |
-| fails     | complete                | repaired    | repair_duplicate      |
-| fails     | incomplete              | repair_pending                      |
-| fails     | none                    | quarantined                         |
+| The page  | Its open quarantine row | New note       | Stored or sent before |
+|-----------|-------------------------|----------------|-----------------------|
+| parses    | any or none             | recorded       | duplicate             |
+| fails     | complete                | repaired       | repair_duplicate      |
+| fails     | incomplete              | repair_pending | repair_pending        |
+| fails     | none                    | quarantined    | quarantined           |
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -46,23 +47,18 @@ def read_notes(pages: DataFrame, fleet: DataFrame, rules: PageRules = DELIVERY_N
 def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Give each page of `read_notes` its `outcome`, against the tables as they were before the run.
 
-    Also adds `quarantine_id` and `message_id` of the page's open quarantine row, and the struct
-    `note`: what the page offers for recording, its own fields or those a clerk has completed.
+    Also adds `quarantine_id` and `message_id` of the page's open quarantine row and, if the page
+    fails and that row is complete, the row's business fields as the struct `repair`.
     """
-    fields = F.struct(*NOTE_FIELDS)
-    waiting = waiting_pages(quarantine).select(
-        "page_file", "quarantine_id", "message_id", F.when(~F.col("incomplete"), fields).alias("note")
-    )
+    repair = F.when(~F.col("incomplete"), F.struct(*NOTE_FIELDS)).alias("repair")
+    waiting = waiting_pages(quarantine).select("page_file", "quarantine_id", "message_id", repair)
     parses = F.col("error").isNull()
-    pages = (
-        lookup(notes.withColumn("page_file", canonical_name(F.col("source"))), waiting, ["page_file"])
-        .withColumn("note", F.when(parses, fields).otherwise(F.col("note")))
-        .drop("page_file")
-    )
-    pages = materialize(pages, "pages")
+    pages = notes.withColumn("page_file", canonical_name(F.col("source")))
+    pages = lookup(pages, waiting, ["page_file"]).drop("page_file")
+    pages = materialize(pages.withColumn("repair", F.when(~parses, F.col("repair"))), "pages")
 
-    offers_note = F.col("note").isNotNull()
-    candidates = with_year(pages.where(offers_note).select(*PAGE_KEY, "note.*"))
+    offers_note = parses | F.col("repair").isNotNull()
+    candidates = with_year(pages.where(offers_note).select(*PAGE_KEY, *offered(HEADER_FIELDS)))
     winners = first_new_notes(candidates, with_year(deliveries))
     winners = winners.select(*PAGE_KEY, F.lit(True).alias("wins"))
     outcome = (
@@ -74,9 +70,9 @@ def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame)
     return pages.join(winners, list(PAGE_KEY), "left").withColumn("outcome", outcome).drop("wins")
 
 
-def offered_header() -> list[Column]:
-    """Number, type and date of the note that a routed page offers, or else the page's own."""
-    return [F.coalesce(f"note.{field}", field).alias(field) for field in HEADER_FIELDS]
+def offered(fields: Sequence[str]) -> list[Column]:
+    """What a routed page offers for recording: its repair's fields if it has one, else its own."""
+    return [F.expr(f"coalesce(repair.{field}, {field}) as {field}") for field in fields]
 
 
 def file_stats(routed: DataFrame) -> DataFrame:
@@ -109,7 +105,7 @@ def new_deliveries(routed: DataFrame, run_time: datetime) -> DataFrame:
     """The offered note of each accepted page, under the page's own file name and number."""
     return routed.where("delivery_id is not null").select(
         F.col("delivery_id").alias("id"),
-        "note.*",
+        *offered(NOTE_FIELDS),
         F.lit(None).cast("string").alias("driver"),
         *PAGE_KEY,
         local_time(run_time).alias("recorded_at"),
@@ -141,7 +137,8 @@ def settled_messages(routed: DataFrame, messages: DataFrame) -> DataFrame:
 
     A page settles the gap alerts for its number and the discard message of its quarantine row.
     """
-    accepted = routed.where(has_outcome(*ACCEPTED)).select(*PAGE_KEY, "message_id", "note.*")
+    accepted = routed.where(has_outcome(*ACCEPTED))
+    accepted = accepted.select(*PAGE_KEY, "message_id", *offered(HEADER_FIELDS))
     first_page = F.min(F.struct(*PAGE_KEY)).alias("first_page")
     numbers = with_year(accepted).groupBy(*NUMBER_KEY).agg(first_page)
     repairs = accepted.groupBy(F.col("message_id").alias("id")).agg(first_page)

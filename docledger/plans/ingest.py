@@ -28,7 +28,7 @@ PAGE_LOG = Table(
         "in_fleet": "boolean",
         "quarantine_id": "bigint",
         "message_id": "bigint",
-        "note": f"struct<{ddl(NOTE_TYPES)}>",
+        "repair": f"struct<{ddl(NOTE_TYPES)}>",
         "delivery_id": "bigint",
         "discard_id": "bigint",
         "warning_id": "bigint",
@@ -87,12 +87,18 @@ def record_pages(
 
 def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFrame:
     """Route parsed pages and make the changes that follow. Returns the routed pages."""
-    tables = DELIVERIES, MESSAGES, QUARANTINE
-    deliveries, messages, quarantine = map(store.read, tables)
+    deliveries, messages, quarantine = map(store.read, (DELIVERIES, MESSAGES, QUARANTINE))
+
+    def last_message_id() -> int:
+        # A quarantine row whose message is missing must not come to share a new page's message.
+        return max(store.last_id(MESSAGES), quarantine.agg(F.max("message_id")).first()[0] or 0)
+
     routed, *last_ids = concurrently(
         store.spark,
         partial(routing.route_pages, notes, deliveries, quarantine),
-        *(partial(store.last_id, table) for table in tables),
+        partial(store.last_id, DELIVERIES),
+        last_message_id,
+        partial(store.last_id, QUARANTINE),
     )
     decisions = routing.with_new_ids(routed, *last_ids).withColumn("run_time", local_time(run_time))
     with store.transaction():

@@ -7,24 +7,39 @@ from pyspark.sql import functions as F
 
 from docledger.functions.names import suffix_count
 from docledger.models.plates import PlateModel
-from docledger.operators.quarantine import corrected_rows, invalid_corrections
+from docledger.operators.joins import matching
+from docledger.operators.quarantine import corrected_rows, split_corrections
 from docledger.plans.ingest import Run, record_pages
 from docledger.schemas import CORRECTIONS, QUARANTINE, Table
 from docledger.sources.store import UPSERT, Change, Store
 
+# Valid corrections are kept so that an older one arriving later cannot override a newer one.
+APPLIED_CORRECTIONS = Table("applied_corrections", CORRECTIONS.types, CORRECTIONS.key)
 REJECTED_CORRECTIONS = Table("rejected_corrections", CORRECTIONS.types, CORRECTIONS.key)
 PLATE_SUGGESTIONS = Table(
     "plate_suggestions",
-    {"quarantine_id": "bigint", "source": "string", "suggested_plate": "string", "confidence": "double"},
+    {
+        "quarantine_id": "bigint",
+        "source": "string",
+        "suggested_plate": "string",
+        "confidence": "double",
+    },
     key=("quarantine_id",),
 )
 
 
 def apply_corrections(store: Store, corrections: DataFrame) -> None:
-    """Merge corrections into the open quarantine rows, and set the invalid ones aside."""
+    """Merge corrections into the open quarantine rows, and set the invalid ones aside.
+
+    Corrections may come late or twice, here or in a later call.
+    """
+    valid, invalid = split_corrections(corrections)
+    history = matching(store.read(APPLIED_CORRECTIONS), corrections, ["source"])
+    corrected = corrected_rows(store.read(QUARANTINE), corrections.unionByName(history))
     store.write(
-        Change(UPSERT, QUARANTINE, corrected_rows(store.read(QUARANTINE), corrections)),
-        Change(UPSERT, REJECTED_CORRECTIONS, invalid_corrections(corrections)),
+        Change(UPSERT, QUARANTINE, corrected),
+        Change(UPSERT, APPLIED_CORRECTIONS, valid),
+        Change(UPSERT, REJECTED_CORRECTIONS, invalid),
     )
 
 

@@ -10,7 +10,17 @@ from docledger.operators.extraction import accepted_only
 from docledger.plans import repair
 from docledger.plans.ingest import PAGE_LOG, Run, backfill, ingest
 from docledger.queries.extraction import extract_header, parse_note_pages
-from docledger.schemas import DELIVERIES, CORRECTIONS, FLEET, MESSAGES, NOTE_FIELDS, PAGE_KEY, QUARANTINE, Table
+from docledger.schemas import (
+    CORRECTIONS,
+    DELIVERIES,
+    FLEET,
+    HEADER_FIELDS,
+    MESSAGES,
+    NOTE_FIELDS,
+    PAGE_KEY,
+    QUARANTINE,
+    Table,
+)
 from docledger.sources.store import Store
 from docledger.sources.tables import read_pages, read_table, read_tables
 
@@ -38,7 +48,7 @@ def _table_after(run: Run, table: Table) -> DataFrame:
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is recorded, repaired, a duplicate, quarantined or waiting for repair."""
     routed = _routed(spark, data_dir)
-    return routed.select(*PAGE_KEY, "outcome", "quarantine_id", *routing.offered_header())
+    return routed.select(*PAGE_KEY, "outcome", "quarantine_id", *routing.offered(HEADER_FIELDS))
 
 
 def ingest_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +103,8 @@ def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's outcome if the pages are worked off in one run per day of arrival."""
     store = Store.preview(spark, data_dir)
     backfill(store, read_pages(spark, data_dir))
-    run_date = F.to_date("run_time").alias("run_date")
-    return store.read(PAGE_LOG).select(*PAGE_KEY, run_date, "outcome", *routing.offered_header())
+    pages = store.read(PAGE_LOG).withColumn("run_date", F.to_date("run_time"))
+    return pages.select(*PAGE_KEY, "run_date", "outcome", *routing.offered(HEADER_FIELDS))
 
 
 def duplicate_probe(spark: SparkSession, data_dir: str) -> DataFrame:

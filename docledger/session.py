@@ -10,7 +10,7 @@ from functools import cache
 from importlib import resources
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from docledger.sources import files
 
@@ -59,10 +59,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Spread rows that are small but costly over all shuffle partitions.
 
     The count is stated because adaptive execution, which goes by bytes, would merge them again.
+    Rows that were just grouped by a key need a hash of that key here, or Spark skips the shuffle.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
@@ -73,6 +74,12 @@ def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
+def fewer_tasks(scan: DataFrame) -> DataFrame:
+    """Bundle a scan of tiny files, of which Spark would otherwise give a task only 32."""
+    spark = scan.sparkSession
+    return scan.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docledger.functions.names import base_name
-from docledger.session import ship_package
+from docledger.session import fewer_tasks, ship_package
 from docledger.sources.files import make_folder, publish_file
 from docledger.sources.tables import ANY_FILE_AGE
 
@@ -33,7 +33,8 @@ def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     Returns `path`, `source` (the name), `size_bytes`, `modified_at` and `content`, which is read
     only if it is used. Spark takes names that start with a dot or an underscore for hidden.
     """
-    return _named(spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder))
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", names)
+    return fewer_tasks(_named(reader.load(folder)))
 
 
 def stream_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:

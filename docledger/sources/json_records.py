@@ -6,10 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.functions.text import iso_date
+from docledger.session import fewer_tasks
+
+# The variant types that each column type is read from.
+_JSON_TYPES = {
+    "string": "STRING",
+    "date": "STRING",
+    "int": "BIGINT",
+    "bigint": "BIGINT",
+    "double": "BIGINT|DECIMAL|DOUBLE",
+    "boolean": "BOOLEAN",
+}
+_VALUE_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
 
 
 def read_json_records(
-    spark: SparkSession, path: str, types: Mapping[str, str], key: str, value: str | int | bool
+    spark: SparkSession, path: str, types: Mapping[str, str], key: str, value: str | float | bool
 ) -> DataFrame:
     """The objects whose `key` is exactly `value`, as the file's name (`path`) and typed columns.
 
@@ -18,28 +30,14 @@ def read_json_records(
     parsed as variants because Spark's JSON source would also take a lone object, and would turn
     numbers into text.
     """
-    files = spark.read.text(path, wholetext=True)
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    # The parser stops after the first value. Only a file with nothing after it lets it get to "end".
-    framed = F.try_parse_json(F.concat(F.lit('{"records":'), "value", F.lit(',"end":true}')))
-    records = "if(try_variant_get(framed, '$.end', 'boolean'), try_variant_get(framed, '$.records', 'array<variant>'), null)"
-    objects = files.select(name.alias("path"), framed.alias("framed")).select(
-        "path", F.explode(F.expr(records)).alias("record")
-    )
-    key_type = {str: "string", int: "bigint", bool: "boolean"}[type(value)]
+    files = spark.read.text(path, wholetext=True).select(name.alias("path"), "value")
+    # The parser ignores whatever follows a first value. Inside a frame, that is an error.
+    framed = F.try_parse_json(F.concat(F.lit('{"records":'), "value", F.lit("}")))
+    records = F.try_variant_get(framed, "$.records", "array<variant>")
+    objects = fewer_tasks(files).select("path", F.explode(records).alias("record"))
     columns = (_typed(field, sql_type).alias(field) for field, sql_type in types.items())
-    return objects.where(_typed(key, key_type) == value).select("path", *columns)
-
-
-# The variant types that each column type is read from.
-_JSON_TYPES = {
-    "string": "STRING",
-    "date": "STRING",
-    "int": "BIGINT",
-    "bigint": "BIGINT",
-    "double": "BIGINT|DECIMAL|DOUBLE",
-    "boolean": "BOOLEAN",
-}
+    return objects.where(_typed(key, _VALUE_TYPES[type(value)]) == value).select("path", *columns)
 
 
 def _typed(field: str, sql_type: str) -> Column:

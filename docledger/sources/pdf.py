@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from docledger.functions.names import page_file_name
 from docledger.schemas import PAGE_KEY
+from docledger.session import fan_out
 from docledger.sources.blobs import flat_map
 from docledger.sources.files import open_file
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 
 # The pages to cut out of one file are shared among tasks in blocks of this many page numbers.
-_SPLIT_BLOCK = 20_000
+_SPLIT_BLOCK = 5_000
 
 
 def _data_column(files: DataFrame) -> str:
@@ -59,6 +60,7 @@ def cut_out_pages(files: DataFrame, pages: DataFrame, reader: PdfReader = PlainP
 
     wanted = pages.groupBy("source", F.expr(f"page div {_SPLIT_BLOCK}").alias("block"))
     work = files.join(wanted.agg(F.collect_set("page").alias("numbers")), "source")
+    work = fan_out(work, F.xxhash64("source", "block"))
     work = work.select("source", _data_column(files), "numbers")
     cuts = flat_map(work, cut, "source string, page int, content binary")
     return cuts.withColumn("name", page_file_name(*map(F.col, PAGE_KEY)))

@@ -65,7 +65,11 @@ class PlainPdf:
 
         bodies = [b"<< /Type /Catalog /Pages 2 0 R >>"]
         for number in queue:
-            head, stream = self._object(number) if number in self._offsets else (b"null", None)
+            try:
+                head, stream = self._object(number)
+            except ValueError:
+                # A page whose font or image is damaged still has a text worth looking at.
+                head, stream = b"null", None
             if number in only_child:
                 head = _KIDS.sub(b"/Kids [%d 0 R]" % only_child[number], head)
                 head = re.sub(rb"/Count\s+\d+", b"/Count 1", head)

@@ -36,7 +36,7 @@ class Change:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
+@dataclass
 class Part:
     """The folder that one change wrote, relative to the store unless it was adopted."""
 
@@ -101,10 +101,9 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows: what was appended, with the upserted rows laid over it."""
-        parts = self._current_parts(table)
-        rows = self._scan(table, [part for part in parts if part.mode != UPSERT])
-        upserts = [part for part in parts if part.mode == UPSERT]
-        return _overlay(table, rows, self._scan(table, upserts[-1:])) if upserts else rows
+        rows = self._scan(table, [p for p in self._current_parts(table) if p.mode != UPSERT])
+        upserted = self._last_upsert(table)
+        return _overlay(table, rows, self._scan(table, upserted)) if upserted else rows
 
     def appended(self, table: Table, name: str) -> tuple[DataFrame, int]:
         """The rows that the named transaction appended to a table, and their number."""
@@ -112,9 +111,11 @@ class Store:
         return self._scan(table, parts), sum(part.row_count for part in parts)
 
     def last_id(self, table: Table) -> int:
-        """The highest `id` in use. The table is scanned only if no write has noted it."""
-        noted = [part.last_id for part in self._current_parts(table) if part.last_id is not None]
-        return max(noted) if noted else self.read(table).agg(F.max("id")).first()[0] or 0
+        """The highest `id` ever written. Writes note it, so only an adopted table is scanned."""
+        parts = self._parts(table)
+        if parts and parts[-1].last_id is None:
+            parts[-1].last_id = self._scan(table, parts[-1:]).agg(F.max("id")).first()[0] or 0
+        return max((part.last_id or 0 for part in parts), default=0)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, whose ids must lie above `last_id`, and return them as stored."""
@@ -139,35 +140,33 @@ class Store:
     def compact(self, table: Table, *order: str) -> None:
         """Rewrite a table as one folder, sorted so that range filters can skip most files."""
         order = order or table.key
-        self.replace(table, self.read(table).repartitionByRange(*order).sortWithinPartitions(*order))
+        ranges = self.read(table).repartitionByRange(*order)
+        self.replace(table, ranges.sortWithinPartitions(*order))
 
     def _write(self, change: Change) -> Part:
-        table = change.table
-        rows = change.rows.selectExpr(*(f"cast({c} as {t}) as {c}" for c, t in table.types.items()))
-        path = f"{table.name}/{len(self._commits):08d}-{change.mode}-{uuid.uuid4().hex[:12]}"
-        if change.mode == UPSERT:
+        table, written = change.table, Observation()
+        rows = change.rows.selectExpr(*(f"cast({c} as {t}) {c}" for c, t in table.types.items()))
+        if change.mode == UPSERT and (earlier := self._last_upsert(table)):
             # Each upsert folder includes the earlier ones, so a reader needs a single anti join.
-            earlier = [part for part in self._current_parts(table) if part.mode == UPSERT]
-            if earlier:
-                rows = _overlay(table, self._scan(table, earlier[-1:]), rows)
-            rows.write.parquet(f"{self.location}/{path}")
-            return Part(table.name, UPSERT, path)
-        written = Observation()
-        figures = [F.count("*").alias("row_count")]
-        if table.key == ("id",):
-            figures.append(F.max("id").alias("last_id"))
+            rows = _overlay(table, self._scan(table, earlier), rows)
+        has_ids = table.key == ("id",)
+        figures = F.count("*").alias("rows"), F.max("id" if has_ids else F.lit(0)).alias("last_id")
+        path = f"{table.name}/{len(self._commits):08d}-{change.mode}-{uuid.uuid4().hex[:12]}"
         rows.observe(written, *figures).write.parquet(f"{self.location}/{path}")
-        return Part(table.name, change.mode, path, **written.get)
+        last_id = max(written.get["last_id"] or 0, self.last_id(table)) if has_ids else 0
+        return Part(table.name, change.mode, path, written.get["rows"], last_id)
+
+    def _parts(self, table: Table) -> list[Part]:
+        committed = (part for _, parts in self._commits for part in parts)
+        return [part for part in (*committed, *(self._pending or ())) if part.table == table.name]
 
     def _current_parts(self, table: Table) -> list[Part]:
-        current = []
-        for parts in [*(parts for _, parts in self._commits), self._pending or []]:
-            for part in parts:
-                if part.table == table.name:
-                    if part.mode == REPLACE:
-                        current.clear()
-                    current.append(part)
-        return current
+        parts = self._parts(table)
+        replaced = [index for index, part in enumerate(parts) if part.mode == REPLACE]
+        return parts[max(replaced, default=0) :]
+
+    def _last_upsert(self, table: Table) -> list[Part]:
+        return [part for part in self._current_parts(table) if part.mode == UPSERT][-1:]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         paths = [

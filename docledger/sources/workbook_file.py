@@ -168,6 +168,6 @@ def rows_starting_in(file: BinaryIO, member: str, start: int, size: int) -> str:
         xml = sheet.read(size + (1 << 16))
         while (end := xml.find(mark, size)) < 0 and (more := sheet.read(1 << 20)):
             xml += more
-    xml = xml[:end] if end >= 0 else xml
+    xml = xml[:end] if end >= 0 else xml.partition(b"</sheetData>")[0]
     rows = xml[xml.find(mark) :].decode() if mark in xml else ""
     return _ESCAPED.sub(lambda escaped: chr(int(escaped[1], 16)), rows) if "_x" in rows else rows

@@ -5,93 +5,25 @@ compressed blocks go to the task that writes a file, which holds one sheet of th
 workbook with a third of all rows costs that task little more than copying the finished bytes.
 """
 
-import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby
-from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docledger.functions.text import quoted
 from docledger.operators.ordering import number_rows
 from docledger.session import fan_out, ship_package
 from docledger.sources import workbook_file
 from docledger.sources.blobs import arrow_rows, flat_map, read_files
 from docledger.sources.files import make_folder, open_file, publish_file
+from docledger.sources.sheets import DEFAULT_FONT, Sheet, parse_rows, row_xml
 from docledger.sources.workbook_file import Block, Style, WorkbookWriter
 
-# The default font, and the cell format for each kind of value.
-DEFAULT_FONT = "Aptos Narrow"
-CELL_FORMATS = {
-    "text": "@",
-    "integer": "#,##0",
-    "float": "#,##0.00",
-    "date": "dd/mm/yyyy",
-    "time": "h:mm:ss;@",
-    "timestamp": "dd/mm/yyyy h:mm:ss;@",
-    "boolean": "General",
-}
-# The kind of value of each SQL type. Any other type is written as text.
-_KINDS = {
-    **dict.fromkeys(["tinyint", "smallint", "int", "bigint"], "integer"),
-    **dict.fromkeys(["float", "double", "decimal"], "float"),
-    **dict.fromkeys(["timestamp", "timestamp_ntz"], "timestamp"),
-    **{name: name for name in ["date", "time", "boolean"]},
-}
-
-SHEET_ROWS = 1_048_576
 _BLOCK_ROWS = 16_384
 _READ_BYTES = 8 << 20
-_DAY_ZERO = "1899-12-30"
-_DAY_MILLIS = 86_400_000
-_TEXT_START, _TEXT_END = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
-_HEADER_STYLE, _CAPTION_STYLE = Style("@", bold=True), Style("0")
-
-
-@dataclass(frozen=True)
-class Sheet:
-    """How rows are laid out on a sheet. Rows beyond `last_row` continue on further sheets."""
-
-    name: str
-    # The columns from A on, with their SQL types.
-    types: Mapping[str, str]
-    first_row: int = 1
-    # Labels for the row above `first_row`, which is set in bold and gets an auto-filter.
-    header: Sequence[str] = ()
-    # An integer column, the same throughout a workbook, to show in A1.
-    caption: str | None = None
-    # Cell formats by column, instead of those by kind of value.
-    formats: Mapping[str, str] = field(default_factory=dict)
-    right_aligned: Collection[str] = ()
-    # Names of further sheets with the same content.
-    copies: Sequence[str] = ()
-    last_row: int = SHEET_ROWS
-
-    def __post_init__(self):
-        if not all(re.fullmatch(r"[^\\/?*:\[\]]{1,31}", name) for name in (self.name, *self.copies)):
-            raise ValueError(f"{self.name!r} or a copy's name cannot name a sheet")
-        if self.header and len(self.header) != len(self.types):
-            raise ValueError("the header needs one label per column")
-        if not bool(self.header) + bool(self.caption) < self.first_row <= self.last_row:
-            raise ValueError("first_row leaves no room for the header and the caption, or for rows")
-
-    @property
-    def capacity(self) -> int:
-        return self.last_row - self.first_row + 1
-
-    def kind(self, column: str) -> str:
-        return _KINDS.get(self.types[column].partition("(")[0], "text")
-
-    def style(self, column: str) -> Style:
-        number_format = self.formats.get(column, CELL_FORMATS[self.kind(column)])
-        return Style(number_format, right_aligned=column in self.right_aligned)
-
-
-def _letters(index: int) -> str:
-    """A for column 0, AA for column 26."""
-    return (_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
 def export_workbooks(
@@ -108,16 +40,19 @@ def export_workbooks(
 
     `header` gives the labels, or says whether to use the column names. A file is named after its
     group's values, plus a hash that keeps apart groups whose values make the same file name.
+    Without `group` columns there is one file, named after the sheet.
     """
     types = {column: dict(rows.dtypes)[column] for column in columns or rows.columns}
     labels = list(types) if header is True else header or ()
     sheet = Sheet(sheet_name, types, first_row=2 if labels else 1, header=labels)
+    group, order = [quoted(c) for c in group], [quoted(c) for c in order]
     values = F.concat_ws("_", *(F.col(column).cast("string") for column in group))
     stem = F.left(F.regexp_replace(values, r"\A[^A-Za-z0-9]+|[^\w-]", ""), F.lit(100))
     digest = F.left(F.md5(F.to_json(F.struct(*group))), F.lit(16))
-    name = F.concat(stem, F.lit("-"), digest, F.lit(".xlsx"))
-    numbered = number_rows(rows, group, order, position="_position").withColumn("_workbook", name)
-    write_workbooks([(sheet, numbered)], folder, font, keys=("_workbook", "_position"))
+    name = F.concat(stem, F.lit("-"), digest) if group else F.lit(sheet_name)
+    numbered = number_rows(rows.withColumn("_all", F.lit(True)), group or ["_all"], order, "_place")
+    numbered = numbered.withColumn("_workbook", F.concat(name, F.lit(".xlsx")))
+    write_workbooks([(sheet, numbered)], folder, font, keys=("_workbook", "_place"))
     return sheet
 
 
@@ -136,8 +71,7 @@ def write_workbooks(
     ship_package(spark)
     folder = make_folder(spark, folder)
     layouts = [sheet for sheet, _ in sheets]
-    cell_styles = (sheet.style(column) for sheet in layouts for column in sheet.types)
-    styles = list(dict.fromkeys([_HEADER_STYLE, _CAPTION_STYLE, *cell_styles]))
+    styles = sorted({style for sheet in layouts for style in sheet.styles})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, of_file in groupby(arrow_rows(batches), key=lambda row: row[0]):
@@ -148,26 +82,21 @@ def write_workbooks(
                 workbook.close()
             yield pa.record_batch({"workbook": [name]})
 
-    blocks, *more = (
-        _deflated_blocks(sheet, index, rows, keys, styles)
-        for index, (sheet, rows) in enumerate(sheets)
-    )
-    for other in more:
-        blocks = blocks.union(other)
-    ordered = fan_out(blocks, "workbook").sortWithinPartitions("workbook", "sheet", "part", "last_row")
+    blocks = (_deflated_blocks(*sheet, index, keys, styles) for index, sheet in enumerate(sheets))
+    by_file = fan_out(reduce(DataFrame.union, blocks), "workbook")
+    ordered = by_file.sortWithinPartitions("workbook", "sheet", "part", "last_row")
     return ordered.mapInArrow(assemble, "workbook string").count()
 
 
 def _add_sheet(workbook: WorkbookWriter, sheet: Sheet, part: int, blocks: list[tuple]) -> None:
-    last_cell = f"{_letters(len(sheet.types) - 1)}{blocks[-1][0]}"
-    filter_range = f"A{sheet.first_row - 1}:{last_cell}" if sheet.header else None
+    filter_range = sheet.filter_range(last_row=blocks[-1][0])
     for name in (sheet.name, *sheet.copies):
         title = workbook_file.sheet_title(name, part)
         workbook.add_sheet(title, (Block(*block) for _, *block in blocks), filter_range)
 
 
 def _deflated_blocks(
-    sheet: Sheet, index: int, rows: DataFrame, keys: tuple[str, str], styles: list[Style]
+    sheet: Sheet, rows: DataFrame, index: int, keys: tuple[str, str], styles: list[Style]
 ) -> DataFrame:
     """The sheet's rows as deflated XML. They are shuffled as values and rendered afterwards."""
     workbook, position = keys
@@ -178,7 +107,7 @@ def _deflated_blocks(
         F.floor(offset / _BLOCK_ROWS).alias("block"),
         (offset + sheet.first_row).cast("bigint").alias("row"),
         (F.col(sheet.caption) if sheet.caption else F.lit(0)).alias("caption"),
-        *(F.col(column).alias(f"cell_{n}") for n, column in enumerate(sheet.types)),
+        F.struct(*map(quoted, sheet.types)).alias("cells"),
     )
 
     def deflate(key: tuple, block: pa.Table) -> pa.Table:
@@ -190,7 +119,7 @@ def _deflated_blocks(
     block_key = ["workbook", "part", "block"]
     return (
         fan_out(placed, *block_key)
-        .select(*block_key, "row", _row_xml(sheet, styles).cast("binary").alias("xml"))
+        .select(*block_key, "row", row_xml(sheet, styles).cast("binary").alias("xml"))
         .groupBy(*block_key)
         .applyInArrow(
             deflate,
@@ -200,62 +129,14 @@ def _deflated_blocks(
     )
 
 
-def _row_xml(sheet: Sheet, styles: list[Style]) -> Column:
-    """A row's XML, without the cells that are null. The first row brings those above it."""
-    row = F.col("row").cast("string")
-    cells = (
-        _xml(
-            f'<c r="{_letters(n)}',
-            row,
-            f'" s="{styles.index(sheet.style(column)) + 1}"',
-            _cell_content(F.col(f"cell_{n}"), sheet.kind(column)),
-        )
-        for n, column in enumerate(sheet.types)
-    )
-    top = [""]
-    if sheet.caption:
-        style = styles.index(_CAPTION_STYLE) + 1
-        top += [f'<row r="1"><c r="A1" s="{style}"', _cell_content(F.col("caption"), "integer"), "</row>"]
-    if sheet.header:
-        above, style = sheet.first_row - 1, styles.index(_HEADER_STYLE) + 1
-        labels = "".join(
-            f'<c r="{_letters(n)}{above}" s="{style}"{_TEXT_START}{escape(label)}{_TEXT_END}'
-            for n, label in enumerate(sheet.header)
-        )
-        top.append(f'<row r="{above}">{labels}</row>')
-    first_rows = F.when(F.col("row") == sheet.first_row, _xml(*top))
-    return F.concat_ws("", first_rows, _xml('<row r="', row, '">'), *cells, F.lit("</row>"))
-
-
-def _xml(*pieces: str | Column) -> Column:
-    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
-
-
-def _cell_content(value: Column, kind: str) -> Column:
-    """A cell from its type attribute on. Dates and times are days since the spreadsheet epoch."""
-    if kind == "text":
-        text = value.cast("string")
-        for character in "&<>":
-            text = F.replace(text, F.lit(character), F.lit(escape(character)))
-        return _xml(_TEXT_START, text, _TEXT_END)
-    if kind == "boolean":
-        return _xml(' t="b"><v>', value.cast("int"), "</v></c>")
-    if kind == "date":
-        value = F.datediff(value, F.lit(_DAY_ZERO))
-    elif kind in ("time", "timestamp"):
-        moment = (_xml(f"{_DAY_ZERO} ", value) if kind == "time" else value).cast("timestamp_ntz")
-        zero = F.lit(_DAY_ZERO).cast("timestamp_ntz")
-        value = F.timestamp_diff("millisecond", zero, moment) / _DAY_MILLIS
-    elif kind == "float":
-        # A cell cannot hold NaN or an infinity.
-        value = F.when(F.abs(value) < float("inf"), value)
-    return _xml("><v>", value, "</v></c>")
-
-
 def read_workbooks(
-    spark: SparkSession, folder: str, sheet: Sheet, names: str = "*.xlsx", split_bytes: int = _READ_BYTES
+    spark: SparkSession,
+    folder: str,
+    sheet: Sheet,
+    names: str = "*.xlsx",
+    split_bytes: int = _READ_BYTES,
 ) -> DataFrame:
-    """One sheet of the workbooks that `write_workbooks` made: `workbook`, `position` and its columns.
+    """One sheet of the files that `write_workbooks` made: `workbook`, `position` and its columns.
 
     A large sheet is read by several tasks, each taking the rows that begin in its range of bytes.
     """
@@ -271,41 +152,10 @@ def read_workbooks(
         with open_file(path) as file:
             return [(name, part, workbook_file.rows_starting_in(file, member, start, split_bytes))]
 
+    place = "workbook string, part bigint"
     listing = read_files(spark, folder, names).select("source", "path")
-    ranges = flat_map(
-        listing, splits, "workbook string, part bigint, path string, member string, start bigint"
-    )
-    pieces = flat_map(
-        fan_out(ranges, "workbook", "part", "start"), inflate, "workbook string, part bigint, xml string"
-    )
-    row = F.regexp_extract("xml", r'\A<row r="(\d+)"', 1).try_cast("bigint")
-    cells = (_cell_value(sheet, n, column).alias(column) for n, column in enumerate(sheet.types))
-    return (
-        pieces.withColumn("xml", F.explode(F.split("xml", "</row>")))
-        .where(row >= sheet.first_row)
-        .select(
-            "workbook",
-            (F.col("part") * sheet.capacity + row - sheet.first_row + 1).alias("position"),
-            *cells,
-        )
-    )
-
-
-def _cell_value(sheet: Sheet, index: int, column: str) -> Column:
-    kind, cell = sheet.kind(column), rf'<c r="{_letters(index)}\d+"[^>]*>'
-    if kind == "text":
-        # The leading bracket tells empty text from a missing cell.
-        marked = F.regexp_extract("xml", rf"{cell}<is><t[^>]*(>[^<]*)", 1)
-        text = F.substr(F.nullif(marked, F.lit("")), F.lit(2))
-        for character in "<>&":
-            text = F.replace(text, F.lit(escape(character)), F.lit(character))
-        return text
-    value = F.nullif(F.regexp_extract("xml", rf"{cell}<v>([^<]*)", 1), F.lit(""))
-    if kind == "date":
-        value = F.date_add(F.lit(_DAY_ZERO), value.cast("int"))
-    elif kind in ("time", "timestamp"):
-        millis = F.rint(value.cast("double") * _DAY_MILLIS).cast("bigint")
-        value = F.lit(_DAY_ZERO).cast("timestamp_ntz") + F.expr("interval 1 millisecond") * millis
-        if kind == "time":
-            value = F.date_format(value, "HH:mm:ss.SSS")
-    return value.cast(sheet.types[column])
+    ranges = flat_map(listing, splits, f"{place}, path string, member string, start bigint")
+    pieces = flat_map(fan_out(ranges, "workbook", "part", "start"), inflate, f"{place}, xml string")
+    rows = parse_rows(pieces, sheet)
+    position = F.col("part") * sheet.capacity + F.col("row") - sheet.first_row + 1
+    return rows.select("workbook", position.alias("position"), "cells.*")

@@ -10,6 +10,7 @@ from docledger.operators.routing import read_notes
 from docledger.plans.ingest import list_days, record_notes, split_by_day
 from docledger.plans.recording import log_files, new_files, readable_pages, write_discarded_pages
 from docledger.schemas import FLEET
+from docledger.session import fewer_tasks
 from docledger.sources.blobs import stream_files
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 from docledger.sources.store import Store
@@ -35,7 +36,7 @@ def watch_inbox(
     """
 
     def record(listing: DataFrame, batch_name: str) -> None:
-        files = new_files(store, listing).withColumn("day", F.to_date("modified_at"))
+        files = new_files(store, fewer_tasks(listing)).withColumn("day", F.to_date("modified_at"))
         days = list_days(files)
         if not days:
             return

@@ -1,33 +1,33 @@
 """Starting streams, and committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from docledger.session import shuffle_partitions
 from docledger.sources.store import Store
 
-# Without a watermark state only grows, so it belongs on disk, checkpointed by its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    """Start a stream that looks for input `every` so often, or else stops when it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A stream copies the session's settings when it starts, so they need not outlast this call.
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+@contextmanager
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Defaults for settings that the session leaves open. A stream copies them when it starts."""
+    defaults = {
+        # Without a watermark state only grows, so it belongs on disk, checkpointed by its changes.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+        # A file stream looks up the files of each batch again, by default in one task per file.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        yield
     finally:
         for key in unset:
             spark.conf.unset(key)
@@ -41,7 +41,10 @@ def start_batches(
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call `work` with each micro-batch and a name for it that is the same if Spark replays it."""
+    """Call `work` with each micro-batch and a name for it that is the same if Spark replays it.
+
+    The stream looks for input `every` so often ("1 minute"), or else stops when it has caught up.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The id is kept in the checkpoint, so a new checkpoint cannot be taken for an old one.
@@ -49,8 +52,10 @@ def start_batches(
         store.refresh()
         work(batch, f"stream {stream_id} batch {batch_id}")
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return start(rows.sparkSession, writer, checkpoint, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+    with _stream_settings(rows.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_transactions(

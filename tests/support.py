@@ -2,6 +2,8 @@
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -43,6 +45,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def settings_of(spark, settings: dict) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def frame(spark, schema: Table | str, rows) -> DataFrame:
     """A frame from tuples, or from dicts whose missing columns are null."""
     struct = StructType.fromDDL(schema.schema if isinstance(schema, Table) else schema)
