@@ -28,7 +28,8 @@ class PlateModel:
         )
         # Without any history, the guess is still a fleet plate.
         idle = fleet.selectExpr("'none' as clue", "'' as value", "plate", "0 as trips")
-        counts = served.union(idle).groupBy("clue", "value", "plate").agg(F.sum("trips").alias("trips"))
+        counts = served.union(idle).groupBy("clue", "value", "plate")
+        counts = counts.agg(F.sum("trips").alias("trips"))
         # The added trip keeps a town seen once from looking certain.
         guess = F.struct(
             F.min_by("plate", F.struct(-F.col("trips"), "plate")).alias("suggested_plate"),
@@ -41,7 +42,8 @@ class PlateModel:
         guessed = notes
         for clue in ("site", "company"):
             known = self.usual.where(F.col("clue") == clue)
-            guessed = lookup(guessed, known.selectExpr(f"value as {clue}", f"guess as by_{clue}"), [clue])
+            known = known.selectExpr(f"value as {clue}", f"guess as by_{clue}")
+            guessed = lookup(guessed, known, [clue])
         busiest = self.usual.where("clue = 'none'").select("guess").scalar()
         guessed = guessed.withColumn("guess", F.coalesce("by_site", "by_company", busiest))
         return guessed.select(*notes.columns, "guess.*")

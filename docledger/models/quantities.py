@@ -30,17 +30,17 @@ class QuantityModel:
         notes = deliveries.where("quantity > 0")
         middle = F.percentile_approx(F.log("quantity"), [0.4999, 0.5001], _MEDIAN_ACCURACY)
         median = ((middle[0] + middle[1]) / 2).alias("level")
-        return cls(notes.groupBy("company").agg(median, F.count("*").alias("notes")), notes.agg(median))
+        levels = notes.groupBy("company").agg(median, F.count("*").alias("notes"))
+        return cls(levels, notes.agg(median))
 
     def flag(self, notes: DataFrame) -> DataFrame:
         """Add `expected_quantity`, and `suspicious` for a quantity far above or below it."""
-        known = lookup(notes, self.levels, ["company"])
-        known = known.withColumn("overall", F.coalesce(self.overall.scalar(), F.lit(0.0)))
-        pull = F.expr(f"(level - overall) * notes / (notes + {_PRIOR_NOTES}d)")
-        expected = F.col("expected_quantity")
-        usual = F.col("quantity").between(expected / SUSPICIOUS_FACTOR, expected * SUSPICIOUS_FACTOR)
+        pull = f"coalesce((level - overall) * notes / (notes + {_PRIOR_NOTES}d), 0)"
+        quantity, expected = F.col("quantity").cast("double"), F.col("expected_quantity")
+        is_far = F.greatest(quantity, expected) > SUSPICIOUS_FACTOR * F.least(quantity, expected)
         return (
-            known.withColumn("expected_quantity", F.exp(F.col("overall") + F.coalesce(pull, F.lit(0.0))))
-            .withColumn("suspicious", ~usual)
-            .select(*notes.columns, "expected_quantity", "suspicious")
+            lookup(notes, self.levels, ["company"])
+            .withColumn("overall", F.coalesce(self.overall.scalar(), F.lit(0.0)))
+            .withColumn("expected_quantity", F.expr(f"round(exp(overall + {pull}), 3)"))
+            .select(*notes.columns, "expected_quantity", is_far.alias("suspicious"))
         )

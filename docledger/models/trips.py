@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# How many trips' worth of weight "no season at all" has against a month's history.
-_PRIOR_TRIPS = 50
+from docledger.session import materialize
 
-
-def _days(first: date, last: date):
-    return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("delivery_date")
+# A day counts for at most this many times a busy day of its vehicle and year. A batch that was
+# stored many times over then says little about the future.
+_OUTLIER_FACTOR = 3
+# How many trips' worth of weight "no season at all" has against one month of history.
+_PRIOR_TRIPS = 20
 
 
 def forecast_trips(deliveries: DataFrame, fleet: DataFrame, year: int) -> DataFrame:
@@ -21,29 +22,36 @@ def forecast_trips(deliveries: DataFrame, fleet: DataFrame, year: int) -> DataFr
     earlier years. Nothing delivered from `year` on is learnt from.
     """
     daily = deliveries.groupBy("plate", "delivery_date").agg(F.count("*").alias("trips"))
-    grid = fleet.select("plate", _days(date(year - 1, 1, 1), date(year, 12, 31)))
-    grid = grid.join(daily, ["plate", "delivery_date"], "left").fillna(0, ["trips"])
+    busy_day = F.percentile("trips", 0.9).over(Window.partitionBy("plate", F.year("delivery_date")))
+    usual = F.least("trips", busy_day * _OUTLIER_FACTOR)
+    daily = materialize(daily.withColumn("usual", usual), "days")
+
+    days = F.sequence(F.lit(date(year - 1, 1, 1)), F.lit(date(year, 12, 31)))
+    grid = fleet.select("plate", F.explode(days).alias("delivery_date"))
+    grid = grid.join(daily, ["plate", "delivery_date"], "left").fillna(0)
 
     is_past = F.year("delivery_date") < year
     same_weekday = Window.partitionBy("plate", F.dayofweek("delivery_date"))
-    level = F.avg(F.when(is_past, F.col("trips"))).over(same_weekday)
-    factors = _seasonal_factors(deliveries.where(F.col("delivery_date") < date(year, 1, 1)))
-    factor = F.coalesce(F.get(factors.scalar(), F.month("delivery_date") - 1), F.lit(1.0))
-    return grid.withColumn("forecast", level * factor).where(~is_past)
+    level = F.avg(F.when(is_past, F.col("usual"))).over(same_weekday)
+    factor = _seasonal_factors(daily.where(is_past)).scalar()[F.month("delivery_date")]
+    forecast = grid.withColumn("forecast", level * F.coalesce(factor, F.lit(1.0)))
+    return forecast.where(~is_past).drop("usual")
 
 
-def _seasonal_factors(history: DataFrame) -> DataFrame:
-    """One row with an array of twelve: each month's trips per day relative to its year's.
+def _seasonal_factors(daily: DataFrame) -> DataFrame:
+    """One row that maps each month to its trips per day relative to the year's, in a typical year.
 
-    Only years with deliveries in every month count, since a part of a year says nothing on seasons.
+    Only years with trips in every month count, since a part of a year says nothing on seasons.
     """
-    months = history.groupBy(F.last_day("delivery_date").alias("end")).agg(F.count("*").alias("trips"))
+    months = daily.groupBy(F.last_day("delivery_date").alias("end"))
+    months = months.agg(F.sum("usual").alias("trips"))
     same_year = Window.partitionBy(F.year("end"))
     even_share = F.sum("trips").over(same_year) * F.day("end") / 365.25
-    months = months.withColumns({"even": even_share, "months": F.count("*").over(same_year)})
-
-    def total(column: str, month: int):
-        return F.sum(F.when(F.month("end") == month, F.col(column))) + _PRIOR_TRIPS
-
-    factors = (total("trips", month) / total("even", month) for month in range(1, 13))
-    return months.where("months = 12").agg(F.array(*factors))
+    factor = (F.col("trips") + _PRIOR_TRIPS) / (even_share + _PRIOR_TRIPS)
+    return (
+        months.withColumns({"factor": factor, "months": F.count("*").over(same_year)})
+        .where("months = 12")
+        .groupBy(F.month("end").alias("month"))
+        .agg(F.median("factor").alias("factor"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "factor"))))
+    )

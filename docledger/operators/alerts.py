@@ -49,7 +49,7 @@ def latest_status(events: DataFrame) -> DataFrame:
 
 
 def with_status(messages: DataFrame, status: DataFrame) -> DataFrame:
-    """Set `is_open` from a table with one status per message, and keep the old flag as `was_open`."""
+    """Set `is_open` from one status per message, and keep the old flag as `was_open`."""
     flags = status.select(F.col("message_id").alias("id"), "is_open")
     return (
         messages.withColumnRenamed("is_open", "was_open")

@@ -75,14 +75,14 @@ def similar_pairs(
     band_match = min(threshold**_HASHES_PER_BAND, recall)
     bands = math.ceil(math.log1p(-recall) / math.log1p(-band_match))
     names = names.withColumns(
-        {"name_id": F.monotonically_increasing_id(), "buckets": _band_hashes("pieces", bands)}
+        {"name_id": F.xxhash64("company"), "buckets": _band_hashes("pieces", bands)}
     )
     names = materialize(names, "companies")
 
     entries = fan_out(names.select("name_id", "buckets"), "name_id")
     candidates = _bucket_mates(entries.selectExpr("name_id", "explode(buckets) as bucket"), tile)
     for side in "ab":
-        details = names.select(F.col("name_id").alias(f"id_{side}"), F.struct("company", "pieces").alias(side))
+        details = names.selectExpr(f"name_id as id_{side}", f"struct(company, pieces) as {side}")
         candidates = lookup(candidates, details, [f"id_{side}"], "inner")
     shared = F.size(F.array_intersect("a.pieces", "b.pieces"))
     return candidates.select(

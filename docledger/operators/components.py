@@ -50,8 +50,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere does so once, and is not pointed at itself."""
     ends = links.selectExpr("stack(2, node, true, peer, false) as (node, points)")
-    roles = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or("points").alias("points"))
-    return roles.where("points and links > 1").isEmpty()
+    unsettled = F.bool_or("points") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,12 +1,13 @@
 """The limits and keys of the tables, checked as data rather than enforced by a database."""
 
 import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.schemas import MAX_LENGTHS, NOTE_FIELDS, POSITIVE_FIELDS
+from docledger.schemas import MAX_LENGTHS, NOTE_FIELDS, POSITIVE_FIELDS, ForeignKey
 
 
 def limit_tests() -> dict[str, tuple[str, Column]]:
@@ -38,18 +39,30 @@ def violations(rows: DataFrame, required: bool) -> DataFrame:
     return rows.select("*", F.inline(F.array_compact(F.array(*findings))))
 
 
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The values of a would-be primary key that several rows hold."""
-    return _as_findings(rows.groupBy(column).count().where("count > 1"), column)
-
-
-def orphan_values(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """The values of a would-be foreign key that the parent table lacks."""
-    known = parent.select(F.col(parent_column).alias(column)).distinct()
-    return _as_findings(rows.groupBy(column).count().join(known, column, "left_anti"), column)
-
-
-def _as_findings(counts: DataFrame, column: str) -> DataFrame:
-    return counts.select(
-        F.col(column).cast("string").alias("key_value"), F.col("count").alias("row_count")
-    )
+def key_violations(
+    tables: Mapping[str, DataFrame],
+    primary_keys: Mapping[str, str],
+    foreign_keys: Sequence[ForeignKey],
+) -> DataFrame:
+    """Each repeated primary key and each dangling foreign key, with the rows that hold it."""
+
+    def counts(table: str, column: str) -> DataFrame:
+        return tables[table].groupBy(F.col(column).alias("value")).count()
+
+    def findings(values: DataFrame, table: str, problem: str) -> DataFrame:
+        return values.select(
+            F.lit(table).alias("table_name"),
+            F.lit(problem).alias("problem"),
+            F.col("value").cast("string").alias("key_value"),
+            F.col("count").alias("row_count"),
+        )
+
+    found = [
+        findings(counts(table, column).where("count > 1"), table, "repeated_id")
+        for table, column in primary_keys.items()
+    ]
+    for key in foreign_keys:
+        known = counts(key.parent, key.parent_column)
+        dangling = counts(key.table, key.column).join(known, "value", "left_anti")
+        found.append(findings(dangling, key.table, key.problem))
+    return reduce(DataFrame.union, found)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.operators.components import connected_components
-from docledger.operators.joins import lookup, matching
+from docledger.operators.joins import lookup, probe
 from docledger.schemas import NOTE_KEY, PAGE_KEY
 from docledger.session import materialize
 
@@ -26,8 +26,8 @@ def first_new_notes(candidates: DataFrame, deliveries: DataFrame, *carried: str)
     The two keys are tested in two equi-joins, since one join on either would be a nested loop.
     Copies of a note collapse before the shuffle, so a note sent a million times is no hot key.
     """
-    stored_pages = matching(deliveries, candidates, PAGE_KEY).select(*PAGE_KEY).distinct()
-    stored_notes = matching(deliveries, candidates, NOTE_KEY).select(*NOTE_KEY).distinct()
+    stored_pages = probe(deliveries, candidates, PAGE_KEY)
+    stored_notes = probe(deliveries, candidates, NOTE_KEY)
     firsts = (
         lookup(candidates, stored_pages, PAGE_KEY, "left_anti")
         .groupBy(*NOTE_KEY)
@@ -50,10 +50,8 @@ def duplicate_counts(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.min("id").alias("first_by_page"),
         )
     )
-    same_note = (
-        matching(stored, pages, NOTE_KEY)
-        .groupBy(*NOTE_KEY)
-        .agg(F.count("*").alias("by_note"), F.min("id").alias("first_by_note"))
+    same_note = probe(
+        stored, pages, NOTE_KEY, F.count("*").alias("by_note"), F.min("id").alias("first_by_note")
     )
     counted = lookup(pages.join(same_page, list(PAGE_KEY), "left"), same_note, NOTE_KEY)
     return counted.fillna(0, ["by_page", "by_note", "by_both"]).select(
@@ -86,7 +84,8 @@ def conflicts(notes: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     differences = (
         lookup(with_year(deliveries), versions, NOTE_KEY, "inner")
-        .select(*NOTE_KEY, "version", F.col("id").alias("delivery_id"), F.inline(F.array(*comparisons)))
+        .withColumnRenamed("id", "delivery_id")
+        .select(*NOTE_KEY, "version", "delivery_id", F.inline(F.array(*comparisons)))
         .where("page_value != stored_value")
     )
     return pages.join(differences, [*NOTE_KEY, "version"]).drop(*NOTE_KEY, "version")
@@ -95,7 +94,8 @@ def conflicts(notes: DataFrame, deliveries: DataFrame) -> DataFrame:
 def surplus_copies(deliveries: DataFrame) -> DataFrame:
     """The deliveries that repeat a note recorded earlier, each with the id of the one to keep."""
     stored = with_year(deliveries)
-    repeated = stored.groupBy(*NOTE_KEY).count().where("count > 1")
+    # Few notes repeat. Once Spark knows how few, it need not shuffle the deliveries to find them.
+    repeated = materialize(stored.groupBy(*NOTE_KEY).count().where("count > 1"), "repeated")
     recording_order = F.struct(
         "recorded_at",
         F.col("source").isNull().alias("no_source"),
@@ -131,7 +131,7 @@ def duplicate_clusters(deliveries: DataFrame) -> DataFrame:
     def links(key: tuple[str, ...]) -> DataFrame:
         shared = stored.groupBy(*key).agg(F.min("id").alias("peer"), F.count("*").alias("copies"))
         linked = lookup(stored, shared.where("copies > 1"), key, "inner").where("id != peer")
-        return linked.select(F.col("id").alias("node"), "peer", F.lit(key == NOTE_KEY).alias("by_note"))
+        return linked.selectExpr("id as node", "peer").withColumn("by_note", F.lit(key == NOTE_KEY))
 
     edges = materialize(links(PAGE_KEY).unionByName(links(NOTE_KEY)), "links")
     members = connected_components(edges)

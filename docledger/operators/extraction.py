@@ -104,7 +104,8 @@ def parse_pages(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame
     A value beyond the limits of the store becomes null, so that the rest of the page can still
     be kept in quarantine. `error` is null exactly if all eight fields have a value.
     """
-    storable = {field: F.when(~broken, F.col(field)) for field, (_, broken) in limit_tests().items()}
+    limits = limit_tests().items()
+    storable = {field: F.when(~broken, F.col(field)) for field, (_, broken) in limits}
     derived = {"delivery_date": F.col("doc_date"), "error": first_error()}
     kept = [column for column in pages.columns if column != "text"]
     parsed = extract_fields(pages, rules).withColumns(storable | derived)

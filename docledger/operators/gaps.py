@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docledger.operators.alerts import open_discards, open_gaps
 from docledger.operators.duplicates import with_year
-from docledger.operators.joins import flag_matches, lookup, matching, points_in_ranges
+from docledger.operators.joins import flag_matches, lookup, points_in_ranges, probe
 from docledger.operators.sequences import expand_ranges, holes, number_bitmaps, with_neighbours
 from docledger.schemas import NUMBER_KEY
 
@@ -47,12 +47,9 @@ def unalerted_gaps(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
 def filled_gaps(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The open gap alerts whose number is stored, each with the first delivery that has it."""
     alerts = open_gaps(messages).withColumnRenamed("id", "message_id")
-    arrivals = (
-        matching(with_year(deliveries), alerts, NUMBER_KEY)
-        .groupBy(*NUMBER_KEY)
-        .agg(F.min(F.struct("recorded_at", "id")).alias("first"))
-        .selectExpr(*NUMBER_KEY, "first.id as delivery_id", "first.recorded_at")
-    )
+    first = F.min(F.struct("recorded_at", "id")).alias("first")
+    arrivals = probe(with_year(deliveries), alerts, NUMBER_KEY, first)
+    arrivals = arrivals.selectExpr(*NUMBER_KEY, "first.id as delivery_id", "first.recorded_at")
     return lookup(alerts, arrivals, NUMBER_KEY, "inner")
 
 
@@ -71,8 +68,9 @@ def gap_ranges(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
             F.min_by("source", F.when(~is_before, F.col("id"))).alias("source_after"),
         )
     )
+    discarded = _discarded_numbers(messages)
     return (
-        points_in_ranges(ranges, _discarded_numbers(messages), "year", "doc_number", _BOUNDS, "left")
+        points_in_ranges(ranges, discarded, "year", "doc_number", _BOUNDS, "left")
         .groupBy(*ranges.columns)
         .agg(F.count("doc_number").alias("discarded"))
         .select(*hole, "discarded", "source_before", "source_after")

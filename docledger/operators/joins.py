@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _RANGE_BLOCK_BITS = 10
@@ -23,12 +23,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`.
+    """The rows whose key occurs in `wanted`. A key may be hot on either side."""
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
 
-    This is how a run looks into history: while the wanted keys are few, Spark broadcasts them
-    and the history is scanned but not shuffled.
+def probe(history: DataFrame, wanted: DataFrame, keys: Sequence[str], *facts: Column) -> DataFrame:
+    """One row for each key of `wanted` that a large table holds, with the aggregates `facts`.
+
+    If the wanted keys are small enough to broadcast, Spark moves the join below the aggregation,
+    and the history is scanned but not shuffled. Otherwise the aggregation comes first, and a hot
+    key is combined before the shuffle.
     """
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    held = history.groupBy(*keys).agg(*facts) if facts else history.select(*keys).distinct()
+    return held.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -27,7 +27,11 @@ _ACCENTS = (r"\p{M}", "<accent>")
 _HEADER_SHAPE = [(r"/\p{L}[\p{L}\d]\b", "/AA"), (r"\d[\d.]*", "9")]
 _COMPANY_SHAPE = [(r"[\p{L}\p{N}\h_.&'/-]+", "name"), _ACCENTS]
 _TOWN_SHAPE = [(r"\h\(?\w\w\)?\z", ""), (r"\p{L}[\p{L}\h'-]*", "town"), (r"\d", "9"), _ACCENTS]
-_QUANTITY_SHAPE = [(r"\A(L|KG)\b", "unit"), (r",(?!0+\z)\d+", ",fraction"), (r"(?<![,\d])\d[\d.]*", "9")]
+_QUANTITY_SHAPE = [
+    (r"\A(L|KG)\b", "unit"),
+    (r",(?!0+\z)\d+", ",fraction"),
+    (r"(?<![,\d])\d[\d.]*", "9"),
+]
 _PLATE_SHAPE = [(r"[\p{L}\p{N}]", "X")]
 
 
@@ -54,12 +58,12 @@ def _findings() -> Column:
         shape = F.coalesce(*shapes, F.lit(ABSENT))
         return F.when(F.col(field).isNull(), F.concat(F.lit(f"{place}: "), shape))
 
-    rules = DELIVERY_NOTE
+    header, quantity = DELIVERY_NOTE.header, DELIVERY_NOTE.quantity
     addresses = _address_shape("right", _RIGHT_ADDRESS), _address_shape("left", _LEFT_ADDRESS)
     findings = F.array(
-        finding("header", "doc_number", matched(rules.header), _shape(_HEADER, _HEADER_SHAPE)),
+        finding("header", "doc_number", matched(header), _shape(_HEADER, _HEADER_SHAPE)),
         finding("address", "company", *addresses),
-        finding("quantity", "quantity", matched(rules.quantity), _shape(_QUANTITY, _QUANTITY_SHAPE)),
+        finding("quantity", "quantity", matched(quantity), _shape(_QUANTITY, _QUANTITY_SHAPE)),
         finding("plate", "plate", _shape(_PLATE, _PLATE_SHAPE)),
         *(F.when(broken, f"{field}: {UNUSABLE}") for field, (_, broken) in limit_tests().items()),
     )

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from docledger.functions import names
 from docledger.operators.alerts import discard_messages, open_discards
 from docledger.operators.duplicates import with_year
-from docledger.operators.joins import flag_matches, lookup, matching, points_in_ranges
+from docledger.operators.joins import flag_matches, lookup, points_in_ranges, probe
 from docledger.operators.sequences import holes, number_bit, number_bitmaps, with_neighbours
-from docledger.schemas import NUMBER_KEY, PAGE_KEY
+from docledger.schemas import PAGE_KEY
 from docledger.session import materialize
 
 
@@ -48,7 +48,8 @@ def reconcile_pages(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
         F.sum(F.bit_count("recorded")).alias("recorded_pages"),
         F.sum(F.bit_count("bits")).alias("known_pages"),
     )
-    first_holes = holes(bitmaps, "source").groupBy("source").agg(F.min("first_missing").alias("hole"))
+    first_hole = F.min("first_missing").alias("hole")
+    first_holes = holes(bitmaps, "source").groupBy("source").agg(first_hole)
     return files.join(first_holes, "source", "left").selectExpr(
         "source",
         "last_page",
@@ -67,35 +68,65 @@ def locate_headerless(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     headerless = open_discards(messages).where("doc_number is null")
     headerless = materialize(headerless.select("id", *PAGE_KEY).dropna(), "headerless")
-    stored = with_year(deliveries)
-    pages = (
-        matching(stored.where("page is not null"), headerless, ["source"])
-        .groupBy(*PAGE_KEY)
-        .agg(
-            F.min_by("year", "id").alias("year"),
-            (F.min_by("doc_number", "id").cast("bigint") - F.col("page")).alias("offset"),
-        )
-    )
-    stretches = _stretches_in_step(pages)
+    files = headerless.select("source").distinct()
+    pages = with_year(deliveries).where("page is not null").groupBy(*PAGE_KEY)
+    pages = pages.agg(F.min_by("year", "id").alias("year"), _offset(F.min_by("doc_number", "id")))
+    stretches = _stretches_in_step(lookup(pages, files, ["source"], "left_semi"))
     suggestions = points_in_ranges(stretches, headerless, "source", "page", ("first", "last"))
-    suggestions = suggestions.selectExpr(*PAGE_KEY, "year", "int(page + offset) as doc_number")
-    suggestions = materialize(suggestions, "suggestions")
-    checked = flag_matches(suggestions, matching(stored, suggestions, NUMBER_KEY), NUMBER_KEY, "taken")
+    checked = _checked(suggestions.select(*PAGE_KEY, "year", "offset"), deliveries)
     return lookup(headerless, checked, PAGE_KEY).selectExpr(
-        "id as message_id",
-        *PAGE_KEY,
-        "doc_number as suggested_number",
-        "year",
-        "not taken as is_missing",
+        "id as message_id", *PAGE_KEY, "suggested_number", "year", "is_missing"
+    )
+
+
+def misread_numbers(deliveries: DataFrame, tolerance: int = 20, reach: int = 3) -> DataFrame:
+    """The deliveries whose number is far out of step with their file, and the number that fits.
+
+    One number misread beyond the year's range opens a long hole, and each number in it raises an
+    alert. Within a file, numbers and pages rise in step. For a note that is in step with no other,
+    the pages within `reach` vote on its number. It is suspect if at least two agree on one that
+    is more than `tolerance` away. `is_missing` says that no delivery has the suggested number.
+    """
+    place = ["source", "year"]
+    notes = with_year(deliveries).dropna(subset=PAGE_KEY)
+    notes = notes.select("id", *place, "page", _offset(F.col("doc_number")))
+    loners = (
+        notes.groupBy(*place, "offset")
+        .agg(F.count("*").alias("notes"), F.min("id").alias("id"), F.min("page").alias("page"))
+        .where("notes = 1")
+        .selectExpr("id", *PAGE_KEY, "int(page + offset) as doc_number", "year")
+    )
+    steps = [step for step in range(-reach, reach + 1) if step]
+    nearby = loners.withColumn("step", F.explode(F.lit(steps)))
+    nearby = nearby.withColumn("voter", F.col("page").cast("bigint") + F.col("step"))
+    # A page has one vote, that of its first delivery.
+    voters = notes.groupBy(*place, F.col("page").cast("bigint").alias("voter"))
+    voters = voters.agg(F.min_by("offset", "id").alias("offset"))
+    rank = F.struct(-F.count("*"), F.min(F.abs("step")), "offset").alias("rank")
+    suspects = (
+        lookup(nearby, voters, [*place, "voter"], "inner")
+        .groupBy(*loners.columns, "offset")
+        .agg(F.count("*").alias("votes"), rank)
+        .where("votes >= 2")
+        .groupBy(*loners.columns)
+        .agg(F.min_by("offset", "rank").alias("offset"))
+        .where(F.abs(F.expr("page + offset - doc_number")) > tolerance)
     )
+    return _checked(suspects, deliveries)
+
+
+def _offset(number: Column) -> Column:
+    """Number minus page, which stays the same for as long as the two rise in step."""
+    return (number.cast("bigint") - F.col("page")).alias("offset")
 
 
 def _stretches_in_step(pages: DataFrame) -> DataFrame:
-    """The page ranges whose recorded neighbours agree on the year and on number minus page."""
+    """The page ranges whose recorded neighbours agree on year and offset."""
 
     def stretch(first: Column, last: Column, upper: str) -> Column:
+        bounds = F.struct(first.alias("first"), last.alias("last"))
         agree = F.expr(f"before.year = {upper}year and before.offset = {upper}offset")
-        return F.when(agree & (first <= last), F.struct(first.alias("first"), last.alias("last")))
+        return F.when(agree & (first <= last), bounds)
 
     page = F.col("page").cast("bigint")
     up_to_page = stretch(F.col("before.page").cast("bigint") + 1, page - 1, upper="")
@@ -106,3 +137,14 @@ def _stretches_in_step(pages: DataFrame) -> DataFrame:
         "before.offset",
         F.inline(F.array_compact(F.array(up_to_page, on_page))),
     )
+
+
+def _checked(pages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Turn `offset` into `suggested_number`, and add whether that number `is_missing`."""
+    keys = "year", "suggested_number"
+    number = F.expr("try_cast(page + offset as int)")
+    suggestions = pages.withColumn("suggested_number", number).drop("offset")
+    suggestions = materialize(suggestions, "suggestions")
+    stored = with_year(deliveries).withColumnRenamed("doc_number", "suggested_number")
+    checked = flag_matches(suggestions, probe(stored, suggestions, keys), keys, "is_stored")
+    return checked.withColumn("is_missing", ~F.col("is_stored")).drop("is_stored")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from docledger.session import shuffle_partitions
 
-SLICE_ROWS = 25_000
+SLICE_ROWS = 20_000
 # Slices grow beyond SLICE_ROWS rather than exceed this count, which bounds both broadcasts below.
 MAX_CUTS = 100_000
+# Cutting at every so many sampled rows makes slices even, and leaves small groups whole.
+_SAMPLES_PER_SLICE = 16
 
 
 def number_rows(
@@ -65,19 +67,19 @@ def number_rows(
 def _slice(keyed: DataFrame, slice_rows: int) -> DataFrame:
     """Add `_slice`, the number of its group's cuts at or before the row, and `_is_cut`."""
     keys = keyed.select("_group", "_order")
-    fraction = min(1 / slice_rows, MAX_CUTS / max(keys.count(), 1))
-    # Fetching the sample fixes it, so that every scan and every retry cuts at the same rows.
-    sample = keys.sample(fraction=fraction, seed=0).toArrow()
-    if not sample.num_rows:
+    slice_rows = max(slice_rows, keys.count() / MAX_CUTS, _SAMPLES_PER_SLICE)
+    sample = keys.sample(fraction=_SAMPLES_PER_SLICE / slice_rows, seed=0)
+    in_order = F.sort_array(F.collect_set("_order"))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
+    cuts = sample.groupBy("_group").agg(spaced.alias("_cuts")).where("size(_cuts) > 0")
+    # Fetching the cuts fixes them, so that every scan and every retry cuts at the same rows.
+    fixed = cuts.toArrow()
+    if not fixed.num_rows:
         return keyed.withColumns({"_slice": F.lit(0), "_is_cut": F.lit(False)})
-    cuts = (
-        keyed.sparkSession.createDataFrame(sample, keys.schema)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_set("_order")).alias("_cuts"))
-    )
+    cuts = keyed.sparkSession.createDataFrame(fixed, cuts.schema)
     sliced = keyed.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it stays in generated code.
-    for power in reversed(range(sample.num_rows.bit_length())):
+    for power in reversed(range(max(map(len, fixed["_cuts"])).bit_length())):
         step = f"if(get(_cuts, _slice + {2**power - 1}) <= _order, {2**power}, 0)"
         sliced = sliced.withColumn("_slice", F.expr(f"_slice + {step}"))
     return sliced.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")

@@ -36,7 +36,7 @@ def with_best_plate(rows: DataFrame, fleet: DataFrame, block: int = FLEET_BLOCK)
 
 
 def _best_in_blocks(rows: DataFrame, fleet: DataFrame, block: int) -> DataFrame:
-    """The best plate per distinct plate, each task taking some plates and one block of the fleet."""
+    """The best plate per distinct plate. A task takes some plates and one block of the fleet."""
 
     def tiles(plates: DataFrame, own: str, own_count: int, other: str, other_count: int):
         return plates.select(

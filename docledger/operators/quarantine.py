@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docledger.functions.names import canonical_name
 from docledger.operators.constraints import breaks_a_limit, is_complete
 from docledger.operators.duplicates import with_year
-from docledger.operators.joins import flag_matches, lookup, matching
+from docledger.operators.joins import flag_matches, lookup, probe
 from docledger.presets import DISCARD
 from docledger.schemas import NOTE_FIELDS, NOTE_KEY
 
@@ -33,7 +33,7 @@ def waiting_pages(quarantine: DataFrame) -> DataFrame:
 
 def repair_worklist(quarantine: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per quarantined page, the fields still missing, or whether resubmitting it would succeed."""
-    stored = matching(with_year(deliveries), with_year(quarantine.where("is_open")), NOTE_KEY)
+    stored = probe(with_year(deliveries), with_year(quarantine.where("is_open")), NOTE_KEY)
     pages = flag_matches(with_year(waiting_pages(quarantine)), stored, NOTE_KEY, "stored")
     missing = (F.when(F.col(field).isNull(), field) for field in NOTE_FIELDS)
     status = F.when(F.col("incomplete"), "incomplete").when(F.col("stored"), "duplicate")
@@ -49,15 +49,12 @@ def repair_worklist(quarantine: DataFrame, deliveries: DataFrame) -> DataFrame:
 def stranded_rows(quarantine: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The open rows whose page file or note has been recorded anyway."""
     page_file = canonical_name(F.col("source")).alias("page_file")
-    waiting = with_year(quarantine.where("is_open")).select("id", "message_id", page_file, *NOTE_KEY)
+    waiting = with_year(quarantine.where("is_open"))
+    waiting = waiting.select("id", "message_id", page_file, *NOTE_KEY)
     # Names are made canonical per file, not per delivery.
     files = deliveries.groupBy("source").agg(F.min("id").alias("id"))
     by_file = files.groupBy(page_file).agg(F.min("id").alias("first_by_file"))
-    by_note = (
-        matching(with_year(deliveries), waiting, NOTE_KEY)
-        .groupBy(*NOTE_KEY)
-        .agg(F.min("id").alias("first_by_note"))
-    )
+    by_note = probe(with_year(deliveries), waiting, NOTE_KEY, F.min("id").alias("first_by_note"))
     return (
         lookup(lookup(waiting, by_file, ["page_file"]), by_note, NOTE_KEY)
         .select(

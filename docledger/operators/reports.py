@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.functions.periods import month_days, month_name, month_start
 from docledger.operators.duplicates import with_year
 from docledger.operators.ordering import number_rows
 from docledger.operators.plates import with_fleet_flag
+from docledger.schemas import NOTE_FIELDS
 
-OVERVIEW_FIELDS = ("doc_number", "doc_date", "company", "site", "quantity", "delivery_date", "plate")
-TRIP_FIELDS = ("date_a", "site_a", "spacer", "site_b", "date_b")
+OVERVIEW_FIELDS = tuple(field for field in NOTE_FIELDS if field != "doc_type")
 OTHER_VEHICLES = "OTHER"
 
 
@@ -45,7 +45,7 @@ def trip_summary(deliveries: DataFrame, plates: Sequence[str]) -> DataFrame:
         raise ValueError("a trip summary has room for two vehicles; trip_log takes any number")
     plate_a, plate_b = [*plates, None, None][:2]
 
-    def of(plate: str | None, column: str):
+    def of(plate: str | None, column: str) -> Column:
         return F.max(F.when(F.col("plate") == F.lit(plate), F.col(column)))
 
     trips = _numbered_trips(deliveries.where(F.col("plate").isin(*plates)))
@@ -98,9 +98,8 @@ def daily_figures(deliveries: DataFrame) -> DataFrame:
     days = month_calendar(deliveries).join(daily, "delivery_date", "left").fillna(0)
     days = days.select(month_name("delivery_date").alias("report_name"), "*")
     so_far = Window.partitionBy("report_name").orderBy("delivery_date")
-    return days.withColumns(
-        {"notes_to_date": F.sum("notes").over(so_far), "litres_to_date": F.sum("litres").over(so_far)}
-    )
+    totals = {f"{figure}_to_date": F.sum(figure).over(so_far) for figure in ("notes", "litres")}
+    return days.withColumns(totals)
 
 
 def daily_vehicle_sheet(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:

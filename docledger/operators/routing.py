@@ -84,7 +84,9 @@ def file_stats(routed: DataFrame) -> DataFrame:
     )
 
 
-def with_new_ids(routed: DataFrame, last_delivery: int, last_message: int, last_row: int) -> DataFrame:
+def with_new_ids(
+    routed: DataFrame, last_delivery: int, last_message: int, last_row: int
+) -> DataFrame:
     """Add the ids of the rows that each page adds, above the tables' last ids, or null if none.
 
     With the ids fixed here, a quarantine row can name its message without a join, and the three

@@ -87,7 +87,8 @@ def expand_ranges(ranges: DataFrame, bounds: tuple[str, str], number: str) -> Da
     spread over the cluster before they are expanded.
     """
     first, last = (F.col(bound).cast("bigint") for bound in bounds)
-    chunks = ranges.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_EXPANSION_CHUNK))))
+    starts = F.sequence(first, last, F.lit(_EXPANSION_CHUNK))
+    chunks = ranges.withColumn("_start", F.explode(starts))
     numbers = F.sequence("_start", F.least(F.col("_start") + _EXPANSION_CHUNK - 1, last))
     return (
         fan_out(chunks, "_start")

@@ -11,7 +11,16 @@ from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only
 from docledger.presets import DELIVERY_NOTE, PageRules
-from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NOTE_TYPES, PAGE_KEY, QUARANTINE, Table, ddl
+from docledger.schemas import (
+    DELIVERIES,
+    FLEET,
+    MESSAGES,
+    NOTE_TYPES,
+    PAGE_KEY,
+    QUARANTINE,
+    Table,
+    ddl,
+)
 from docledger.session import concurrently, scratch_path
 from docledger.sources.store import APPEND, UPSERT, Change, Store
 
@@ -80,7 +89,7 @@ def ingest(
 def record_pages(
     store: Store, pages: DataFrame, run_time: datetime, rules: PageRules = DELIVERY_NOTE
 ) -> DataFrame:
-    """The work of `ingest`, for jobs that add steps to its transaction. Returns the routed pages."""
+    """The work of `ingest`, for jobs that add to its transaction. Returns the routed pages."""
     notes = routing.read_notes(accepted_only(pages), store.read(FLEET), rules)
     return record_notes(store, notes, run_time)
 
@@ -137,6 +146,7 @@ def backfill(store: Store, pages: DataFrame, backlog: str = "backlog") -> list[R
         waiting = pages.where(F.col("day").isin(unfinished))
         notes = split_by_day(routing.read_notes(waiting, store.read(FLEET)))
         for day in unfinished:
+            run_time = datetime.combine(day, time.min)
             with store.transaction(runs[day].name):
-                record_notes(store, notes.where(F.col("day") == day), datetime.combine(day, time.min))
+                record_notes(store, notes.where(F.col("day") == day), run_time)
     return list(runs.values())

@@ -12,7 +12,7 @@ from docledger.plans.ingest import Run, record_pages
 from docledger.plans.publishing import refresh_overview_workbooks
 from docledger.plans.upkeep import raise_gap_alerts
 from docledger.schemas import DELIVERIES, PAGE_KEY, Table
-from docledger.session import concurrently, fan_out, materialize
+from docledger.session import concurrently, materialize
 from docledger.sources.blobs import read_files, write_files
 from docledger.sources.inbox import DISCARD_FOLDER
 from docledger.sources.pdf import cut_out_pages, decode_pages
@@ -86,7 +86,7 @@ def new_files(store: Store, listing: DataFrame) -> DataFrame:
 
 
 def readable_pages(files: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
-    return decode_pages(fan_out(files, "source"), reader).where("readable").drop("readable")
+    return decode_pages(files, reader).where("readable").drop("readable")
 
 
 def log_files(store: Store, files: DataFrame, routed: DataFrame, run_time: datetime) -> None:

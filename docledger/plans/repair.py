@@ -46,7 +46,7 @@ def apply_corrections(store: Store, corrections: DataFrame) -> None:
 def correct_and_replay(
     store: Store, corrections: DataFrame, pages: DataFrame, run_time: datetime
 ) -> Run:
-    """Apply corrections, then record the resubmitted page files among `pages`, in one transaction."""
+    """Apply corrections, then record the resubmitted files among `pages`, in one transaction."""
     run = Run(store, f"repair {run_time.isoformat()}")
     if not store.has_committed(run.name):
         with store.transaction(run.name):

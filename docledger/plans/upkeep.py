@@ -1,4 +1,4 @@
-"""Jobs that keep the store in order. Each is one transaction, and running it again changes nothing."""
+"""Jobs that keep the store in order. Each is one transaction, and a rerun changes nothing."""
 
 from datetime import datetime
 
@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from docledger.operators import alerts, gaps
 from docledger.operators.duplicates import surplus_copies
+from docledger.operators.joins import matching
 from docledger.operators.ordering import with_serial
 from docledger.operators.plates import plate_repairs
 from docledger.operators.quarantine import rows_out_of_step, stranded_rows
 from docledger.presets import DISCARD, GAP
-from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NUMBER_KEY, QUARANTINE, STATUS_EVENTS, Table
+from docledger.schemas import (
+    DELIVERIES,
+    FLEET,
+    MESSAGES,
+    NUMBER_KEY,
+    QUARANTINE,
+    STATUS_EVENTS,
+    Table,
+)
 from docledger.session import materialize
 from docledger.sources.store import UPSERT, Change, Store
 
@@ -60,7 +69,7 @@ def apply_status_events(store: Store, events: DataFrame) -> None:
 
     Events may come late or twice, here or in a later call. Those of unknown messages are ignored.
     """
-    known = store.read(MESSAGE_STATUS).join(events.select("message_id").distinct(), "message_id", "left_semi")
+    known = matching(store.read(MESSAGE_STATUS), events, ["message_id"])
     latest = alerts.latest_status(events.unionByName(known))
     messages = store.read(MESSAGES).drop("is_open")
     touched = materialize(messages.join(latest, F.col("id") == F.col("message_id")), "status")

@@ -87,6 +87,6 @@ def flag_misread_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's trips on each day of the latest year, beside the forecast from earlier years."""
+    """Each vehicle's daily trips in the latest year, beside the forecast from earlier years."""
     deliveries, fleet = read_tables(spark, data_dir, DELIVERIES, FLEET)
     return forecast_trips(deliveries, fleet, _latest_year(deliveries))

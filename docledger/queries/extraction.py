@@ -61,13 +61,13 @@ def discover_page_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, INBOX_FILES).selectExpr("path as source", "content")
+    files = read_table(spark, data_dir, INBOX_FILES).selectExpr("path as source", "content")
+    return fill_cores(files, "source")
 
 
 def pdf_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every page of every stored file."""
-    files = fill_cores(_stored_files(spark, data_dir), "source")
-    return decode_pages(files).withColumnRenamed("source", "path")
+    return decode_pages(_stored_files(spark, data_dir)).withColumnRenamed("source", "path")
 
 
 def split_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def split_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     failed = recording.split_failed_pages(_stored_files(spark, data_dir), folder)
     origins = failed.select(page_file_name(*map(F.col, PAGE_KEY)).alias("page_file"), *PAGE_KEY)
     written = (
-        decode_pages(read_files(spark, folder).select("source", "path"))
+        decode_pages(read_files(spark, folder))
         .groupBy(F.col("source").alias("page_file"))
         .agg(F.max("page").alias("page_count"), F.min_by("text", "page").alias("text"))
     )

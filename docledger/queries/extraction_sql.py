@@ -10,7 +10,8 @@ def accepted(source: str) -> str:
 
 
 def canonical(source: str) -> str:
-    return rf"if({accepted(source)}, regexp_replace({source}, '{_ACCEPTED_NAME}', '\1\2.pdf'), NULL)"
+    shortened = rf"regexp_replace({source}, '{_ACCEPTED_NAME}', '\1\2.pdf')"
+    return f"if({accepted(source)}, {shortened}, NULL)"
 
 
 def _upper(text: str) -> str:

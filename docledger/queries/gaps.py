@@ -26,12 +26,12 @@ _GAPS_BY_MONTH = """
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's missing numbers, their likely month, and whether a discarded page explains them."""
+    """Each year's missing numbers, their likely month, and whether a discard explains them."""
     return gaps.gap_report(*read_tables(spark, data_dir, DELIVERIES, MESSAGES))
 
 
 def gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing numbers as ranges between files, so that lost batches and misread numbers stand out."""
+    """Missing numbers as ranges between files, which shows up lost batches and misread numbers."""
     return gaps.gap_ranges(*read_tables(spark, data_dir, DELIVERIES, MESSAGES))
 
 
@@ -68,6 +68,11 @@ def locate_headerless_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.locate_headerless(*read_tables(spark, data_dir, MESSAGES, DELIVERIES))
 
 
+def misread_doc_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored notes whose number breaks the sequence of their file, with the number that fits."""
+    return lineage.misread_numbers(read_table(spark, data_dir, DELIVERIES))
+
+
 def reconcile_file_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every page of each processed file ended as a delivery or a discard message."""
     return lineage.reconcile_pages(*read_tables(spark, data_dir, DELIVERIES, MESSAGES))

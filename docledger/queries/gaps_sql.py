@@ -98,6 +98,27 @@ SELECT g.* EXCLUDE (in_step), if(in_step, n.copies IS NULL, NULL) AS is_missing
 FROM guesses g LEFT JOIN {_NUMBERS} n ON n.year = g.year AND n.doc_number = g.suggested_number
 """
 
+MISREAD_NUMBERS = f"""
+WITH notes AS (
+    SELECT id, source, page, doc_number, year(doc_date)::INT AS year,
+           count(*) OVER (PARTITION BY source, year, doc_number::BIGINT - page) AS in_step,
+           row_number() OVER (PARTITION BY source, year, page ORDER BY id) AS copy
+    FROM deliveries WHERE source IS NOT NULL AND page IS NOT NULL
+), strays AS (
+    SELECT n.id, n.source, n.page, n.doc_number, n.year,
+           (v.doc_number::BIGINT + n.page - v.page)::INT AS suggested_number
+    FROM notes n JOIN notes v USING (source, year)
+    WHERE n.in_step = 1 AND v.copy = 1 AND abs(v.page - n.page) BETWEEN 1 AND 3
+    GROUP BY 1, 2, 3, 4, 5, 6
+    HAVING count(*) >= 2
+    QUALIFY row_number() OVER (
+        PARTITION BY n.id ORDER BY count(*) DESC, min(abs(v.page - n.page)), suggested_number
+    ) = 1 AND abs(suggested_number - n.doc_number) > 20
+)
+SELECT s.*, n.copies IS NULL AS is_missing
+FROM strays s LEFT JOIN {_NUMBERS} n ON n.year = s.year AND n.doc_number = s.suggested_number
+"""
+
 PAGE_RECONCILIATION = f"""
 SELECT source, max(page) AS last_page, count(*) FILTER (recorded) AS recorded_pages,
        count(*) FILTER (NOT recorded) AS discarded_pages, max(page) - count(*) AS unaccounted_pages,

@@ -76,7 +76,8 @@ def ingest_new_messages(
 ) -> DataFrame:
     """The discard messages and plate warnings that the run logs, each with its page."""
     run = _run(spark, data_dir, run_time)
-    pages = run.pages.select(*PAGE_KEY, F.explode(F.array_compact(F.array("discard_id", "warning_id"))).alias("id"))
+    message_ids = F.array_compact(F.array("discard_id", "warning_id"))
+    pages = run.pages.select(*PAGE_KEY, F.explode(message_ids).alias("id"))
     return pages.join(run.added(MESSAGES), "id").select(*PAGE_KEY, "kind", "text", "is_open")
 
 
@@ -114,6 +115,6 @@ def duplicate_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a note that arrives again differs from the stored one, which rejecting it would hide."""
+    """Where a note that arrives again differs from the stored one, which rejection would hide."""
     deliveries = read_table(spark, data_dir, DELIVERIES)
     return duplicates.conflicts(parse_note_pages(spark, data_dir), deliveries)

@@ -1,7 +1,13 @@
 """The queries on a run in DuckDB SQL."""
 
 from docledger.queries.extraction_sql import HEADERS, PARSED_NOTES, accepted, canonical
-from docledger.queries.ledger_sql import COMPLETE, CORRECTED_QUARANTINE, FIELDS, OPEN_GAPS, same_note
+from docledger.queries.ledger_sql import (
+    COMPLETE,
+    CORRECTED_QUARANTINE,
+    FIELDS,
+    OPEN_GAPS,
+    same_note,
+)
 from docledger.schemas import NOTE_FIELDS
 
 _OFFERED = ", ".join(f"if(from_row, m.{field}, p.{field}) AS {field}" for field in NOTE_FIELDS)
@@ -109,7 +115,8 @@ SELECT source, page, outcome, quarantine_id, {_STORED} FROM routed
 
 DUPLICATE_COUNTS = f"""
 WITH pages AS (FROM ({HEADERS}) WHERE doc_number IS NOT NULL), hits AS (
-    SELECT p.source, p.page, d.id, 'page' AS test FROM pages p JOIN deliveries d USING (source, page)
+    SELECT p.source, p.page, d.id, 'page' AS test
+    FROM pages p JOIN deliveries d USING (source, page)
     UNION ALL
     SELECT p.source, p.page, d.id, 'note' FROM pages p JOIN deliveries d ON {same_note("d", "p")}
 )

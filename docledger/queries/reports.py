@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.operators import reports
@@ -10,6 +10,7 @@ from docledger.plans import publishing
 from docledger.schemas import DELIVERIES, FLEET
 from docledger.session import scratch_path
 from docledger.sources import workbooks
+from docledger.sources.sheets import Sheet
 from docledger.sources.store import Store
 from docledger.sources.tables import read_table, read_tables
 
@@ -27,7 +28,7 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_trip_summaries(deliveries, plates, folder).read(spark)
 
 
-def _per_workbook(spark: SparkSession, folder: str, sheet: workbooks.Sheet):
+def _per_workbook(spark: SparkSession, folder: str, sheet: Sheet) -> GroupedData:
     rows = workbooks.read_workbooks(spark, folder, sheet)
     return rows.groupBy(F.col("workbook").alias("file_name"))
 
@@ -77,8 +78,10 @@ def publish_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("delivery_date").alias("first_date"),
         F.max("delivery_date").alias("last_date"),
     )
-    trips = _trip_workbook_contents(spark, folder)
-    return overview.union(trips.selectExpr("file_name", "'trips'", "trip_rows", "first_date", "last_date"))
+    trips = _trip_workbook_contents(spark, folder).selectExpr(
+        "file_name", "'trips' as report", "trip_rows as data_rows", "first_date", "last_date"
+    )
+    return overview.unionByName(trips)
 
 
 def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

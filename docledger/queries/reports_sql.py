@@ -35,7 +35,8 @@ FROM deliveries GROUP BY 1
 TRIP_WORKBOOK_CONTENTS = f"""
 SELECT year || '_TRIPS.xlsx' AS file_name, count(*) AS trip_rows,
        count(date_a) AS trips_a, count(date_b) AS trips_b,
-       least(min(date_a), min(date_b)) AS first_date, greatest(max(date_a), max(date_b)) AS last_date
+       least(min(date_a), min(date_b)) AS first_date,
+       greatest(max(date_a), max(date_b)) AS last_date
 FROM ({TRIP_SUMMARY}) GROUP BY year
 """
 

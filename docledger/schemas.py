@@ -20,6 +20,17 @@ class Table:
         return ddl(self.types)
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """A column whose values must occur in another table, and what to call one that does not."""
+
+    table: str
+    column: str
+    parent: str
+    parent_column: str
+    problem: str
+
+
 def ddl(types: dict[str, str]) -> str:
     """Column types as a schema string."""
     return ", ".join(f"{column} {sql_type}" for column, sql_type in types.items())
@@ -113,3 +124,9 @@ INBOX_FILES = Table(
     {"path": "string", "modified_at": "timestamp_ntz", "content": "binary"},
     key=("path",),
 )
+
+FOREIGN_KEYS = (
+    ForeignKey("quarantine", "message_id", "messages", "id", "unknown_message"),
+    ForeignKey("status_events", "message_id", "messages", "id", "unknown_message"),
+    ForeignKey("corrections", "source", "quarantine", "source", "unknown_source"),
+)

@@ -1,24 +1,34 @@
 """Rows that hold whole files."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docledger.functions.names import base_name
 from docledger.session import fewer_tasks, ship_package
-from docledger.sources.files import make_folder, publish_file
+from docledger.sources.files import make_folder, publish_file, qualify
 from docledger.sources.tables import ANY_FILE_AGE
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_PATH_STEP = "[^/]+"
 _BATCH_BYTES = 16 << 20
 
 
-def _named(files: DataFrame) -> DataFrame:
-    return files.select(
+def _top_level(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, names: str
+) -> DataFrame:
+    # Left to itself, Spark would take a subfolder like `a=b` for a partition. So it is told to look
+    # everywhere, and a filter on metadata then drops the deeper files before any is opened.
+    reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
+    files = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
+    depth = len(re.findall(_PATH_STEP, qualify(spark, folder))) + 1
+    return files.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_STEP)) == depth).select(
         "path",
         base_name(F.col("path")).alias("source"),
         F.col("length").alias("size_bytes"),
@@ -33,14 +43,12 @@ def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     Returns `path`, `source` (the name), `size_bytes`, `modified_at` and `content`, which is read
     only if it is used. Spark takes names that start with a dot or an underscore for hidden.
     """
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", names)
-    return fewer_tasks(_named(reader.load(folder)))
+    return fewer_tasks(_top_level(spark, spark.read, folder, names))
 
 
 def stream_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """`read_files` as a stream, which reports each path once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _named(reader.options(pathGlobFilter=names, maxFileAge=ANY_FILE_AGE).load(folder))
+    return _top_level(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, names)
 
 
 def write_files(files: DataFrame, folder: str) -> int:

@@ -1,4 +1,8 @@
-"""Decoding and splitting PDF files on the executors. A file is the unit of work."""
+"""Decoding and splitting PDF files on the executors.
+
+Files come as rows of `source` and `content`, or as a listing with `source`, `path` and
+`size_bytes`. A listing can be filtered and shuffled for next to nothing before any file is read.
+"""
 
 from collections.abc import Iterator
 
@@ -12,12 +16,16 @@ from docledger.sources.blobs import flat_map
 from docledger.sources.files import open_file
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 
+# A listed file is shared among one task per so many bytes. Each of them checks the whole file,
+# so that they agree on whether it is readable, and more than a few would gain nothing.
+SHARE_BYTES = 4 << 20
+_MAX_SHARES = 8
 # The pages to cut out of one file are shared among tasks in blocks of this many page numbers.
 _SPLIT_BLOCK = 5_000
 
 
-def _data_column(files: DataFrame) -> str:
-    return "content" if "content" in files.columns else "path"
+def _is_listing(files: DataFrame) -> bool:
+    return "content" not in files.columns
 
 
 def _load(data: bytes | str | None) -> bytes:
@@ -27,31 +35,35 @@ def _load(data: bytes | str | None) -> bytes:
         return file.read()
 
 
-def decode_pages(files: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
+def decode_pages(
+    files: DataFrame, reader: PdfReader = PlainPdf, share_bytes: int = SHARE_BYTES
+) -> DataFrame:
     """One row of `source`, `page`, `text` and `readable` per page of each file.
 
-    `files` has `source` and either the `content` or, for a listing that has been narrowed down
-    before anything is read, the `path`. A file that cannot be decoded or has no page gives one
-    row with page 0 that is not readable.
+    A file that cannot be decoded or has no page gives one row with page 0 that is not readable.
     """
 
-    def pages(source: str, data: bytes | str | None) -> list[tuple]:
+    def pages(source: str, data: bytes | str | None, share: int = 0, shares: int = 1) -> list:
         content = _load(data)
         try:
-            texts = reader(content).texts()
+            texts = reader(content).texts(slice(share, None, shares))
         except ValueError:
-            texts = []
-        rows = [(source, page, text, True) for page, text in enumerate(texts, start=1)]
-        return rows or [(source, 0, None, False)]
+            return [] if share else [(source, 0, None, False)]
+        return [(source, share + n * shares + 1, text, True) for n, text in enumerate(texts)]
 
-    schema = "source string, page int, text string, readable boolean"
-    return flat_map(files.select("source", _data_column(files)), pages, schema)
+    if _is_listing(files):
+        shares = f"least(size_bytes div {share_bytes} + 1, {_MAX_SHARES})"
+        each = f"explode(sequence(0L, {shares} - 1)) as share"
+        work = fan_out(files.selectExpr("source", "path", each, shares), "source", "share")
+    else:
+        work = files.select("source", "content")
+    return flat_map(work, pages, "source string, page int, text string, readable boolean")
 
 
 def cut_out_pages(files: DataFrame, pages: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
     """Each of `pages` as a PDF of its own: `source`, `page`, `content` and the file's `name`.
 
-    A file is opened once for all its pages, and its content is not copied per page.
+    A file is opened once for a block of pages, and its content is not copied per page.
     """
 
     def cut(source: str, data: bytes | str, numbers: list[int]) -> Iterator[tuple]:
@@ -60,7 +72,9 @@ def cut_out_pages(files: DataFrame, pages: DataFrame, reader: PdfReader = PlainP
 
     wanted = pages.groupBy("source", F.expr(f"page div {_SPLIT_BLOCK}").alias("block"))
     work = files.join(wanted.agg(F.collect_set("page").alias("numbers")), "source")
-    work = fan_out(work, F.xxhash64("source", "block"))
-    work = work.select("source", _data_column(files), "numbers")
+    if _is_listing(files):
+        work = fan_out(work, F.xxhash64("source", "block")).select("source", "path", "numbers")
+    else:
+        work = work.select("source", "content", "numbers")
     cuts = flat_map(work, cut, "source string, page int, content binary")
     return cuts.withColumn("name", page_file_name(*map(F.col, PAGE_KEY)))

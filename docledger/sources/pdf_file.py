@@ -22,7 +22,7 @@ _SHOWN = re.compile(rb"\(((?:%s|\((?:%s)*+\))*+)\)\s*Tj" % (_PLAIN_TEXT, _PLAIN_
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 # Python's codec refuses the five unassigned bytes, which Windows reads as control characters.
-_WINDOWS_1252 = "".join(bytes([byte]).decode("cp1252", "ignore") or chr(byte) for byte in range(256))
+_WINDOWS_1252 = "".join(bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(256))
 
 
 def _required(match: re.Match | None) -> re.Match:
@@ -36,7 +36,14 @@ def _unescape(escape: re.Match) -> bytes:
     return bytes([int(octal, 8) & 0xFF]) if octal else _CONTROLS.get(character, character)
 
 
+def _shown_text(operators: bytes) -> str:
+    lines = b"\r\n".join([*_SHOWN.findall(operators), b""])
+    return codecs.charmap_decode(_ESCAPE.sub(_unescape, lines), "strict", _WINDOWS_1252)[0]
+
+
 class PlainPdf:
+    """A PDF with a classic cross-reference table and plain or deflated pages."""
+
     def __init__(self, content: bytes):
         if not content.startswith(b"%PDF-"):
             raise ValueError("not a PDF")
@@ -47,9 +54,11 @@ class PlainPdf:
         catalog, _ = self._object(int(_required(re.search(rb"/Root\s+(\d+)", trailer))[1]))
         self._paths = self._walk(int(_required(re.search(rb"/Pages\s+(\d+)", catalog))[1]))
 
-    def texts(self) -> list[str]:
-        """The shown lines of each page, each followed by CRLF."""
-        return [self._text(path[-1]) for path in self._paths]
+    def texts(self, pages: slice = slice(None)) -> list[str]:
+        """The shown lines of the chosen pages, each followed by CRLF. Any damaged page raises."""
+        if not self._paths:
+            raise ValueError("the PDF has no page")
+        return list(map(_shown_text, [self._operators(path[-1]) for path in self._paths][pages]))
 
     def page_file(self, page: int) -> bytes:
         """A PDF of one page. Its ancestors come along, since it may inherit fonts and size."""
@@ -129,12 +138,10 @@ class PlainPdf:
                 paths.append(path)
         return paths
 
-    def _text(self, page_object: int) -> str:
+    def _operators(self, page_object: int) -> bytes:
         contents = _CONTENTS.search(self._head(page_object)[1])
         links = _LINK.findall(contents[1]) if contents else []
-        lines = _SHOWN.findall(b"\n".join(self._inflated(int(link)) for link in links))
-        shown = _ESCAPE.sub(_unescape, b"\r\n".join([*lines, b""]))
-        return codecs.charmap_decode(shown, "strict", _WINDOWS_1252)[0]
+        return b"\n".join(self._inflated(int(link)) for link in links)
 
     def _inflated(self, number: int) -> bytes:
         head, stream = self._object(number)
@@ -147,6 +154,8 @@ class PlainPdf:
 
 
 class PdfiumPdf:
+    """Any PDF, with the same two methods as `PlainPdf`."""
+
     def __init__(self, content: bytes):
         import pypdfium2
 
@@ -156,12 +165,14 @@ class PdfiumPdf:
         except pypdfium2.PdfiumError as error:
             raise ValueError("malformed PDF") from error
 
-    def texts(self) -> list[str]:
+    def texts(self, pages: slice = slice(None)) -> list[str]:
         try:
             texts = [page.get_textpage().get_text_bounded() for page in self._document]
         except self._library.PdfiumError as error:
             raise ValueError("malformed PDF") from error
-        return [text and f"{text}\r\n" for text in texts]
+        if not texts:
+            raise ValueError("the PDF has no page")
+        return [text and f"{text}\r\n" for text in texts[pages]]
 
     def page_file(self, page: int) -> bytes:
         single, content = self._library.PdfDocument.new(), io.BytesIO()

@@ -31,7 +31,7 @@ _KINDS = {
 
 SHEET_ROWS = 1_048_576
 _DAY_ZERO = "1899-12-30"
-_DAY_MILLIS = 86_400_000
+_DAY_SECONDS = 86_400
 _TEXT_START, _TEXT_END = ' t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 _HEADER_STYLE, _CAPTION_STYLE = Style("@", bold=True), Style("0")
 
@@ -133,8 +133,9 @@ def _cell_content(value: Column, kind: str) -> Column:
         value = F.datediff(value, F.lit(_DAY_ZERO))
     elif kind in ("time", "timestamp"):
         moment = (_xml(f"{_DAY_ZERO} ", value) if kind == "time" else value).cast("timestamp_ntz")
-        zero = F.lit(_DAY_ZERO).cast("timestamp_ntz")
-        value = F.timestamp_diff("millisecond", zero, moment) / _DAY_MILLIS
+        # `timestamp_diff` would go through the session's time zone and its daylight saving.
+        seconds = (moment - F.lit(_DAY_ZERO).cast("timestamp_ntz")).cast("decimal(18, 3)")
+        value = seconds.cast("double") / _DAY_SECONDS
     elif kind == "float":
         # A cell cannot hold NaN or an infinity.
         value = F.when(F.abs(value) < float("inf"), value)
@@ -175,7 +176,7 @@ def _cell_value(marked: Column, kind: str, sql_type: str) -> Column:
     if kind == "date":
         value = F.date_add(F.lit(_DAY_ZERO), value.cast("int"))
     elif kind in ("time", "timestamp"):
-        millis = F.rint(value.cast("double") * _DAY_MILLIS).cast("bigint")
+        millis = F.rint(value.cast("double") * (_DAY_SECONDS * 1000)).cast("bigint")
         value = F.lit(_DAY_ZERO).cast("timestamp_ntz") + F.expr("interval 1 millisecond") * millis
         if kind == "time":
             value = F.substring_index(value.cast("string"), " ", -1)

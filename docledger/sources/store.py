@@ -36,9 +36,9 @@ class Change:
     rows: DataFrame
 
 
-@dataclass
+@dataclass(frozen=True)
 class Part:
-    """The folder that one change wrote, relative to the store unless it was adopted."""
+    """The folder that a change wrote. An adopted one has an absolute path and no figures."""
 
     table: str
     mode: str
@@ -112,10 +112,15 @@ class Store:
 
     def last_id(self, table: Table) -> int:
         """The highest `id` ever written. Writes note it, so only an adopted table is scanned."""
+
+        def highest(part: Part) -> int:
+            if part.row_count is None:
+                return self._scan(table, [part]).agg(F.max("id")).first()[0] or 0
+            return part.last_id or 0
+
         parts = self._parts(table)
-        if parts and parts[-1].last_id is None:
-            parts[-1].last_id = self._scan(table, parts[-1:]).agg(F.max("id")).first()[0] or 0
-        return max((part.last_id or 0 for part in parts), default=0)
+        appends = [n for n, part in enumerate(parts) if part.mode == APPEND and part.row_count]
+        return max(map(highest, parts[max(appends, default=0) :]), default=0)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, whose ids must lie above `last_id`, and return them as stored."""
@@ -149,12 +154,12 @@ class Store:
         if change.mode == UPSERT and (earlier := self._last_upsert(table)):
             # Each upsert folder includes the earlier ones, so a reader needs a single anti join.
             rows = _overlay(table, self._scan(table, earlier), rows)
-        has_ids = table.key == ("id",)
-        figures = F.count("*").alias("rows"), F.max("id" if has_ids else F.lit(0)).alias("last_id")
+        figures = [F.count("*").alias("row_count")]
+        if table.key == ("id",):
+            figures.append(F.max("id").alias("last_id"))
         path = f"{table.name}/{len(self._commits):08d}-{change.mode}-{uuid.uuid4().hex[:12]}"
         rows.observe(written, *figures).write.parquet(f"{self.location}/{path}")
-        last_id = max(written.get["last_id"] or 0, self.last_id(table)) if has_ids else 0
-        return Part(table.name, change.mode, path, written.get["rows"], last_id)
+        return Part(table.name, change.mode, path, **written.get)
 
     def _parts(self, table: Table) -> list[Part]:
         committed = (part for _, parts in self._commits for part in parts)

@@ -49,7 +49,7 @@ def deflate(xml: bytes, last: bool = False) -> Block:
 
 
 def sheet_title(name: str, part: int) -> str:
-    """`name` for a sheet's first part, then `name (2)` and so on, within the 31 characters allowed."""
+    """`name` for a sheet's first part, then `name (2)` and so on, in 31 characters at most."""
     suffix = f" ({part + 1})" if part else ""
     return name[: 31 - len(suffix)] + suffix
 
@@ -71,7 +71,8 @@ class WorkbookWriter:
 
     def close(self) -> None:
         numbers = range(1, len(self._titles) + 1)
-        parts = {f"worksheets/sheet{n}.xml": "worksheet" for n in numbers} | {"styles.xml": "styles"}
+        parts = {f"worksheets/sheet{n}.xml": "worksheet" for n in numbers}
+        parts["styles.xml"] = "styles"
         sheets = "".join(
             f'<sheet name={quoteattr(title)} sheetId="{n}" r:id="rId{n}"/>'
             for n, title in zip(numbers, self._titles)
@@ -82,7 +83,8 @@ class WorkbookWriter:
         )
         self._add_xml(
             "xl/workbook.xml",
-            f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}"><sheets>{sheets}</sheets></workbook>',
+            f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">'
+            f"<sheets>{sheets}</sheets></workbook>",
         )
         self._add_xml("xl/_rels/workbook.xml.rels", _relationships(parts))
         self._add_xml("_rels/.rels", _relationships({"xl/workbook.xml": "officeDocument"}))

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docledger.operators.alerts import gap_messages
@@ -71,7 +70,8 @@ def _match_arrivals(store: Store, batch: DataFrame) -> None:
     """Pair new alerts with all deliveries, and earlier alerts with the new deliveries."""
 
     def pairs(alerts: DataFrame, notes: DataFrame) -> DataFrame:
-        alerts, notes = alerts.where("is_alert").alias("alert"), notes.where("not is_alert").alias("note")
+        alerts = alerts.where("is_alert").alias("alert")
+        notes = notes.where("not is_alert").alias("note")
         return alerts.join(notes, list(NUMBER_KEY)).selectExpr(
             "alert.id as message_id",
             "note.id as delivery_id",

@@ -10,7 +10,7 @@ from docledger.operators.sequences import holes, number_bitmaps
 from docledger.schemas import Table
 from docledger.session import materialize
 from docledger.sources.store import Store
-from docledger.streaming.runner import start_transactions
+from docledger.streaming.runner import start_transactions, start_upserts
 
 MONTHLY_TOTALS = Table(
     "monthly_totals",
@@ -42,9 +42,7 @@ def track_monthly_totals(
         F.sum("quantity").alias("total_quantity"),
         F.max("recorded_at").alias("last_recorded_at"),
     )
-    return start_transactions(
-        totals, store, lambda changed: store.upsert(MONTHLY_TOTALS, changed), checkpoint, every, "update"
-    )
+    return start_upserts(totals, store, MONTHLY_TOTALS, checkpoint, every)
 
 
 def track_holes(
@@ -62,7 +60,8 @@ def track_holes(
         merged = arrived.unionByName(earlier).groupBy(*SEEN_NUMBERS.key)
         store.upsert(SEEN_NUMBERS, merged.agg(F.bit_or("bits").alias("bits")))
 
-        touched = F.col("year").isin([row.year for row in arrived.select("year").distinct().collect()])
+        years = [row.year for row in arrived.select("year").distinct().collect()]
+        touched = F.col("year").isin(years)
         current = holes(store.read(SEEN_NUMBERS).where(touched), "year")
         store.replace(HOLES, store.read(HOLES).where(~touched).unionByName(current))
 

@@ -13,7 +13,7 @@ from docledger.operators.extraction import accepted_only, distinct_pages, parse_
 from docledger.schemas import DELIVERIES, NOTE_KEY, PAGE_KEY, Table
 from docledger.session import materialize
 from docledger.sources.store import Store
-from docledger.streaming.runner import start_transactions
+from docledger.streaming.runner import start_transactions, start_upserts
 
 NEW_NOTES = Table(
     "new_notes",
@@ -58,12 +58,14 @@ def pass_on_new_notes(
 
     def append_unseen(batch: DataFrame) -> None:
         keys = [*PAGE_KEY, *NOTE_KEY]
-        known = with_year(store.read(DELIVERIES)).select(keys).union(store.read(NEW_NOTES).select(keys))
+        stored, passed_on = with_year(store.read(DELIVERIES)), store.read(NEW_NOTES)
+        known = stored.select(keys).union(passed_on.select(keys))
         notes = materialize(batch, "notes", store.spark)
         store.append(NEW_NOTES, first_new_notes(notes, known, "company", "quantity"))
 
-    notes = with_year(parse_pages(accepted_only(pages)).where("error is null"))
-    return start_transactions(notes.select(NEW_NOTES.columns), store, append_unseen, checkpoint, every)
+    parsed = parse_pages(accepted_only(pages)).where("error is null")
+    offers = with_year(parsed).select(NEW_NOTES.columns)
+    return start_transactions(offers, store, append_unseen, checkpoint, every)
 
 
 def track_error_rates(
@@ -86,6 +88,4 @@ def track_error_rates(
         *(F.count_if(F.col("error") == code).alias(name) for name, code in _ERROR_COUNTS.items()),
         (F.count("error") / F.count("*")).alias("failure_rate"),
     )
-    return start_transactions(
-        rates, store, lambda changed: store.upsert(ERROR_RATES, changed), checkpoint, every, "update"
-    )
+    return start_upserts(rates, store, ERROR_RATES, checkpoint, every)

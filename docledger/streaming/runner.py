@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from docledger.session import shuffle_partitions
+from docledger.schemas import Table
+from docledger.session import materialize, shuffle_partitions
 from docledger.sources.store import Store
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,3 +78,15 @@ def start_transactions(
             work(batch)
 
     return start_batches(rows, store, commit_once, checkpoint, every, output_mode)
+
+
+def start_upserts(
+    totals: DataFrame, store: Store, table: Table, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregation, by upserting the rows that change."""
+
+    def upsert(changed: DataFrame) -> None:
+        # An upsert reads its rows twice, and a stateful batch should be computed only once.
+        store.upsert(table, materialize(changed, table.name, store.spark))
+
+    return start_transactions(totals, store, upsert, checkpoint, every, output_mode="update")

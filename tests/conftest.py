@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": 8,
+            # A zone with daylight saving, so that a shifted wall-clock time shows.
+            "spark.sql.session.timeZone": "Europe/Rome",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,

@@ -40,8 +40,8 @@ def whole_number(digits: str) -> int | None:
 
 
 def header(text: str) -> tuple:
-    day = r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
-    found = regex.search(rf"Num\. D\.D\.T\. ([0-9.]+)/([{WORD}]{{2}}) Data D\.D\.T\. {day} Pag", text)
+    number, day = rf"([0-9.]+)/([{WORD}]{{2}})", r"([0-9]{2})/([0-9]{2})/([0-9]{4})"
+    found = regex.search(rf"Num\. D\.D\.T\. {number} Data D\.D\.T\. {day} Pag", text)
     if not found or whole_number(found[1]) is None:
         return None, None, None
     try:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docledger.schemas import DELIVERIES, FLEET, MESSAGES, QUARANTINE, Table
+from docledger.schemas import LEDGER_TABLES, Table
 from docledger.sources.store import REPLACE, Change, Store
 
 NOW = datetime(2025, 3, 10, 6)
@@ -127,8 +127,9 @@ def page_text(
 
 def new_store(spark, folder, deliveries=(), messages=(), quarantine=(), fleet=PLATES) -> Store:
     store = Store(spark, str(folder))
-    given = [(DELIVERIES, deliveries), (MESSAGES, messages), (QUARANTINE, quarantine), (FLEET, fleet)]
-    store.write(*(Change(REPLACE, t, frame(spark, t, rows).coalesce(1)) for t, rows in given if rows))
+    given = zip(LEDGER_TABLES, (deliveries, messages, quarantine, fleet))
+    frames = [(table, frame(spark, table, rows).coalesce(1)) for table, rows in given if rows]
+    store.write(*(Change(REPLACE, table, rows) for table, rows in frames))
     return store
 
 
@@ -143,7 +144,8 @@ def pdf_of_objects(objects: dict[int, bytes]) -> bytes:
 
 
 def pdf_stream(operators: bytes, deflated: bool = False) -> bytes:
-    data, coding = (zlib.compress(operators), b" /Filter /FlateDecode") if deflated else (operators, b"")
+    data = zlib.compress(operators) if deflated else operators
+    coding = b" /Filter /FlateDecode" if deflated else b""
     return b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(data), coding, data)
 
 
@@ -157,6 +159,7 @@ def pdf_of(*texts: str) -> bytes:
     for index, text in reversed(list(enumerate(texts))):
         escaped = text.translate({ord(c): f"\\{c}" for c in "\\()"}).encode("cp1252")
         shown = b"".join(b"(%s) Tj T*\n" % line for line in escaped.split(b"\r\n")[:-1])
-        objects[3 + 2 * index] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (4 + 2 * index)
-        objects[4 + 2 * index] = pdf_stream(b"BT\n%sET" % shown, deflated=bool(index % 2))
+        page = 3 + 2 * index
+        objects[page] = b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (page + 1)
+        objects[page + 1] = pdf_stream(b"BT\n%sET" % shown, deflated=bool(index % 2))
     return pdf_of_objects(objects)

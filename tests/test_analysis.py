@@ -5,7 +5,7 @@ import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
-from itertools import combinations
+from itertools import combinations, product
 
 from docledger.models.plates import PlateModel
 from docledger.models.quantities import QuantityModel
@@ -17,8 +17,9 @@ from docledger.schemas import DELIVERIES, FLEET
 from tests.support import PLATES, delivery, frame, new_store, rows_of, waiting_row
 
 ODD_NAMES = [
-    *("ROSSI S.R.L.", "ROSSI S.R.L.", "ROSSI SRL", "ROSI SRL", "R0SI SRL", "R0SI SRLS", "rossi srl"),
-    *("CAFFÈ 𝒜", "CAFFE 𝒜", "CAFFÈ", "ABCD", "BACD", "A", "B", "", "...", "-*-", "AAAA", "AAAAAA"),
+    *("ROSSI S.R.L.", "ROSSI S.R.L.", "ROSSI SRL", "ROSI SRL", "R0SI SRL", "R0SI SRLS"),
+    *("rossi srl", "CAFFÈ 𝒜", "CAFFE 𝒜", "CAFFÈ"),
+    *("ABCD", "BACD", "A", "B", "", "...", "-*-", "AAAA", "AAAAAA"),
 ]
 LATEST_YEAR = "(SELECT max(year(doc_date)) FROM deliveries)"
 
@@ -132,11 +133,11 @@ def test_top_destinations_are_complete_and_close(spark, data_dir, duck):
 def test_top_destinations_hold_with_more_destinations_than_counters(spark):
     notes = spark.range(500_000).selectExpr(
         "date'2024-01-01' as delivery_date",
-        "case when id % 500 = 0 then '1 𝒜' when id % 1002 = 1 then 'B' else string(id) end company",
+        "if(id % 500 = 0, '1 𝒜', if(id % 1002 = 1, 'B', string(id))) as company",
         "' X' as site",
     )
-    ((company, site, trips),) = rows_of(estimates.top_destinations(notes), "company", "site", "trips")
-    assert (company, site) == ("1 𝒜", " X") and abs(trips - 1000) <= 500
+    (top,) = estimates.top_destinations(notes).collect()
+    assert (top.company, top.site) == ("1 𝒜", " X") and abs(top.trips - 1000) <= 500
 
 
 def test_plate_suggestions_are_as_good_as_the_usual_plate_of_the_site(spark, data_dir, duck):
@@ -152,12 +153,14 @@ def test_plate_suggestions_are_as_good_as_the_usual_plate_of_the_site(spark, dat
         LEFT JOIN (SELECT site, mode(plate ORDER BY plate) AS usual FROM history GROUP BY site)
             USING (site)
         WHERE year(doc_date) = {LATEST_YEAR}"""
-    ((sound, model, baseline),) = with_result(duck, analysis.suggest_plates(spark, data_dir), scores)
+    suggested = analysis.suggest_plates(spark, data_dir)
+    ((sound, model, baseline),) = with_result(duck, suggested, scores)
     assert sound and model >= baseline - 0.005
 
 
 def test_suggestions_back_off_from_site_to_company_to_the_busiest_vehicle(spark, tmp_path):
-    notes = [delivery(1, 1), delivery(2, 2), delivery(3, 3, site="ASTI", company="B", plate="EF456GH")]
+    elsewhere = delivery(3, 3, site="ASTI", company="B", plate="EF456GH")
+    notes = [delivery(1, 1), delivery(2, 2), elsewhere]
     rows = [
         waiting_row(1, "x.pdf", 1, plate=None, site="ASTI"),
         waiting_row(2, "x.pdf", 1, plate=None, site="NEW", company="B"),
@@ -166,8 +169,8 @@ def test_suggestions_back_off_from_site_to_company_to_the_busiest_vehicle(spark,
         waiting_row(5, "x.pdf", 1),
     ]
     store = new_store(spark, tmp_path, notes, quarantine=rows)
-    stored = suggest_missing_plates(store, PlateModel.fit(store.read(DELIVERIES), store.read(FLEET)))
-    suggested = rows_of(stored, "quarantine_id", "suggested_plate")
+    model = PlateModel.fit(store.read(DELIVERIES), store.read(FLEET))
+    suggested = rows_of(suggest_missing_plates(store, model), "quarantine_id", "suggested_plate")
     assert suggested == [(1, "EF456GH"), (2, "EF456GH"), (3, "AB123CD")]
 
 
@@ -178,7 +181,8 @@ def test_expected_quantities_are_as_good_as_the_median_of_the_company(spark, dat
                avg(abs(ln(d.quantity / expected_quantity))),
                avg(abs(ln(d.quantity / coalesce(usual, (SELECT median(quantity) FROM history)))))
         FROM deliveries d LEFT JOIN result USING (id)
-        LEFT JOIN (SELECT company, median(quantity) AS usual FROM history GROUP BY 1) USING (company)
+        LEFT JOIN (SELECT company, median(quantity) AS usual FROM history GROUP BY 1)
+            USING (company)
         WHERE d.quantity > 0 AND year(doc_date) = {LATEST_YEAR}"""
     flagged = analysis.flag_misread_quantities(spark, data_dir)
     ((sound, model, baseline),) = with_result(duck, flagged, scores)
@@ -188,7 +192,8 @@ def test_expected_quantities_are_as_good_as_the_median_of_the_company(spark, dat
 def test_a_misread_note_in_the_history_does_not_hide_the_next(spark):
     history = [delivery(n, n, quantity=q) for n, q in enumerate([900, 1000, 1100, 1000, 10**6, 0])]
     model = QuantityModel.fit(frame(spark, DELIVERIES, history))
-    notes = [delivery(1, 1, quantity=q, company=c) for q in (100, 1200, 10**4) for c in ("ROSSI", "NEW")]
+    cases = product((100, 1200, 10**4), ("ROSSI", "NEW"))
+    notes = [delivery(1, 1, quantity=quantity, company=company) for quantity, company in cases]
     flags = rows_of(model.flag(frame(spark, DELIVERIES, notes)), "quantity", "suspicious")
     assert set(flags) == {(100, True), (1200, False), (10**4, True)}
 

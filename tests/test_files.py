@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docledger.schemas import DELIVERIES
-from docledger.sources.blobs import write_files
+from docledger.sources.blobs import read_files, write_files
 from docledger.sources.database import Database
 from docledger.sources.files import publish_file
 from docledger.sources.inbox import scan_inbox
@@ -23,7 +23,7 @@ NESTED = pdf_of_objects(
     {
         9: pdf_stream(b"BT (second) Tj T* ET", deflated=True),
         1: b"<< /Type /Catalog /Pages 2 0 R >>",
-        2: b"<< /Type /Pages /Resources << /Font << /F1 10 0 R >> >> /Kids [5 0 R 3 0 R] /Count 3 >>",
+        2: b"<< /Type /Pages /Resources <</Font <</F1 10 0 R>> >> /Kids [5 0 R 3 0 R] /Count 3 >>",
         3: b"<< /Type /Pages /Parent 2 0 R /Kids [4 0 R 6 0 R] /Count 2 >>",
         4: b"<< /Type /Page /Parent 3 0 R /Contents [9 0 R] >>",
         5: b"<< /Type /Page /Parent 2 0 R /Contents 7 0 R >>",
@@ -49,8 +49,11 @@ def test_a_page_file_is_a_whole_pdf_with_what_the_page_inherits(page):
         assert content[int(offset) :].startswith(b"%d 0 obj" % number)
 
 
+BYTE_CHANGES = st.tuples(st.integers(0, len(NESTED) - 1), st.sampled_from(b"02379 (]/x"))
+
+
 @settings(max_examples=2000)
-@given(st.lists(st.tuples(st.integers(0, len(NESTED) - 1), st.sampled_from(b"02379 (]/x")), max_size=4))
+@given(st.lists(BYTE_CHANGES, max_size=4))
 def test_a_damaged_pdf_raises_nothing_but_value_errors(changes):
     content = bytearray(NESTED)
     for offset, byte in changes:
@@ -75,6 +78,19 @@ def test_a_broken_file_gives_one_unreadable_row(spark):
     ]
 
 
+def test_tasks_that_share_a_large_file_agree_on_it(spark, tmp_path):
+    texts = [f"page {page}\r\n" for page in range(1, 21)]
+    (tmp_path / "whole").write_bytes(pdf_of(*texts))
+    (tmp_path / "short").write_bytes(pdf_of(*texts[:1]))
+    (tmp_path / "one bad page").write_bytes(pdf_of(*texts).replace(b"stream\nx", b"stream\ny", 1))
+    pages = decode_pages(read_files(spark, str(tmp_path)).drop("content"), share_bytes=100)
+    assert rows_of(pages, "source", "page", "text") == [
+        ("one bad page", 0, None),
+        ("short", 1, texts[0]),
+        *(("whole", page, text) for page, text in enumerate(texts, start=1)),
+    ]
+
+
 def test_the_pdfium_reader_ends_lines_alike_and_reports_damage_alike(monkeypatch):
     library, page = MagicMock(PdfiumError=RuntimeError), MagicMock()
     monkeypatch.setitem(sys.modules, "pypdfium2", library)
@@ -86,9 +102,9 @@ def test_the_pdfium_reader_ends_lines_alike_and_reports_damage_alike(monkeypatch
 
 
 def test_a_scan_lists_the_top_level_files_that_have_content(spark, tmp_path):
-    names = [batch(1), "Copia più (1)+%20.pdf", f"recorded/{batch(2)}"]
+    names = [batch(1), "Copia più (1)+%20.pdf", f"recorded/old/{batch(2)}", "year=2024/x.pdf"]
     files = [*((name, b"abc") for name in names), (batch(3), b"")]
-    assert write_files(frame(spark, "name string, content binary", files), str(tmp_path)) == 4
+    assert write_files(frame(spark, "name string, content binary", files), str(tmp_path)) == 5
     listed = rows_of(scan_inbox(spark, str(tmp_path)), "source", "left(sha256, 8)", "accepted")
     assert listed == [(names[0], "ba7816bf", True), (names[1], "ba7816bf", False)]
 

@@ -95,6 +95,14 @@ def test_a_headerless_page_gets_a_number_only_between_neighbours_in_step(spark):
     ]
 
 
+def test_a_number_out_of_step_with_its_file_is_traced_to_the_gap_it_left(spark):
+    pages = {1: 101, 2: 7102, 4: 104, 5: 905, 6: 106, 7: 500, 8: 501}
+    notes = [delivery(page, n, source="x.pdf", page=page) for page, n in pages.items()]
+    found = lineage.misread_numbers(frame(spark, DELIVERIES, [*notes, delivery(9, 105)]))
+    suggestions = rows_of(found, "id", "suggested_number", "is_missing")
+    assert suggestions == [(2, 102, True), (5, 105, False)]
+
+
 def test_pages_are_recorded_discarded_or_unaccounted(spark):
     places = [("x.pdf", 1), ("x.pdf", 1), ("x.pdf", 70), ("y.pdf", 2), ("y.pdf", 0), (None, 1)]
     notes = [delivery(n, n, source=source, page=page) for n, (source, page) in enumerate(places)]

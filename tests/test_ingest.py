@@ -77,7 +77,8 @@ def test_every_distinct_page_of_an_accepted_file_gets_its_outcome(run):
 
 def test_own_plates_are_snapped_and_repairs_are_stored_as_typed(run):
     assert run.added_count(DELIVERIES) == 5
-    assert rows_of(run.added(DELIVERIES), "source", "page", "doc_number", "plate", "recorded_at") == [
+    added = run.added(DELIVERIES)
+    assert rows_of(added, "source", "page", "doc_number", "plate", "recorded_at") == [
         (batch(2), 2, 10, "AB123CD", NOW),
         (batch(2), 3, 10, "AB123CD", NOW),
         (batch(2), 4, 11, "AB123CD", NOW),
@@ -177,7 +178,8 @@ def test_a_backfill_stopped_halfway_ends_like_working_page_by_page(spark, tmp_pa
 
     stored = [delivery(n, number(), source=source(), page=chance.randint(1, 6)) for n in range(15)]
     waiting = [
-        waiting_row(n, source(), chance.choice([None, number()]), message_id=n // 2) for n in range(25)
+        waiting_row(n, source(), chance.choice([None, number()]), message_id=n // 2)
+        for n in range(25)
     ]
     days = [datetime(2025, 1, 6, 9) + timedelta(days=n) for n in range(3)]
     pages = {

@@ -122,7 +122,8 @@ def test_cleaning_keeps_the_first_recording_with_unknown_files_last(spark, tmp_p
     store = new_store(spark, tmp_path, notes)
     removed = rows_of(upkeep.remove_duplicates(store), "id", "kept_id", "same_content")
     assert removed == [(1, 3, True), (2, 3, True), (4, 3, False)]
-    assert rows_of(store.read(DELIVERIES)) == rows_of(frame(spark, DELIVERIES, [notes[2], notes[4]]))
+    kept = frame(spark, DELIVERIES, [notes[2], notes[4]])
+    assert rows_of(store.read(DELIVERIES)) == rows_of(kept)
     assert upkeep.remove_duplicates(store).isEmpty()
 
 

@@ -27,7 +27,7 @@ def drop(inbox, name: str, content: bytes, at: datetime = NOW) -> None:
     os.utime(inbox / name, (at.timestamp(), at.timestamp()))
 
 
-def test_a_run_records_discards_alerts_and_reports_and_the_next_finds_nothing(spark, inbox, tmp_path):
+def test_a_run_does_every_step_and_the_next_finds_nothing(spark, inbox, tmp_path):
     earlier = delivery(1, 1, doc_date=datetime(2020, 5, 1).date())
     store = new_store(spark, tmp_path / "store", [earlier])
     content = pdf_of(page_text("1"), NO_PLATE, page_text("4"), page_text("4"))

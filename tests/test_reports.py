@@ -123,7 +123,8 @@ def test_the_current_workbooks_have_typed_cells_and_calendars(spark, tmp_path):
 
 
 def test_any_value_survives_an_export(spark, tmp_path):
-    texts = ["", " a\t", "=1+1", "<b>&amp;]]>", "Forlì 𝒜", "a\r\nb\x00\x1f￿", "_x0041__x000D\r"]
+    texts = ["", " a\t", "=1+1", "<b>&amp;]]>", "Forlì 𝒜"]
+    texts += ["a\r\nb\x00\x1f\uffff", "_x0041__x000D\r"]
     moment = datetime(2024, 3, 31, 2, 30, 59, 999000)
     rows = [
         ("A/B", n, text, 2**53, 0.1, Decimal("1.50"), date(1500, 1, 1), moment, bool(n % 2))
@@ -135,12 +136,13 @@ def test_any_value_survives_an_export(spark, tmp_path):
         "day date, moment timestamp_ntz, flag boolean"
     )
     table = frame(spark, schema, rows)
-    sheet = export_workbooks(table, str(tmp_path), ["name"], ["n"], sheet_name="R&D", font="Cambria")
+    sheet = export_workbooks(table, str(tmp_path), ["name"], ["n"], sheet_name="R&D", font="Lato")
     assert rows_of(read_workbooks(spark, str(tmp_path), sheet), *table.columns) == rows_of(table)
 
     sheets = [open_workbook(path)["R&D"] for path in tmp_path.iterdir()]
     cells = max(sheets, key=len)
-    assert (len(sheets), cells["filter"], cells["C1"]) == (6, "A1:I8", ("text", "@", "Cambria", True))
+    assert len(sheets) == 6
+    assert (cells["filter"], cells["C1"]) == ("A1:I8", ("text", "@", "Lato", True))
     assert [cells[f"{column}2"][1] for column in "CDEGH"] == [
         *("@", "#,##0", "#,##0.00"),
         *("dd/mm/yyyy", "dd/mm/yyyy h:mm:ss;@"),

@@ -92,7 +92,10 @@ def test_alerts_and_deliveries_pair_once_whichever_comes_first(feed):
         return feed(alerts.track_resolutions, (MESSAGES, log), (DELIVERIES, notes))
 
     earlier, later = datetime(2024, 1, 31, 23), datetime(2024, 2, 4)
-    arrive([gap_alert(1, 7), gap_alert(2, 9)], [delivery(1, 7), delivery(2, 8, recorded_at=earlier)])
+    arrive(
+        [gap_alert(1, 7), gap_alert(2, 9)],
+        [delivery(1, 7), delivery(2, 8, recorded_at=earlier)],
+    )
     store = arrive(
         [gap_alert(3, 8, is_open=False), gap_alert(4, 7), gap_alert(5, "?")],
         [delivery(3, 7, recorded_at=later)],
