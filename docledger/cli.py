@@ -1,6 +1,7 @@
 """The command line. Every command works on the store named by its first argument."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -89,6 +90,12 @@ def _report(store: Store, options: argparse.Namespace) -> None:
     print(f"{publishing.publish_current_reports(store, options.folder, options.today)} written")
 
 
+def _refresh(store: Store, options: argparse.Namespace) -> None:
+    """Rewrite the workbooks of the months that a day's runs added to."""
+    deliveries, day = store.read(DELIVERIES), options.day or date.today()
+    print(f"{len(publishing.refresh_overview_workbooks(deliveries, options.folder, day))} written")
+
+
 def _sql(store: Store, options: argparse.Namespace) -> None:
     """Show the first rows of a SELECT over the tables and views, or save all of them."""
     result = views.select(store, options.statement, options.values)
@@ -133,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_status, "events")
     command(_upkeep).add_argument("jobs", nargs="+", choices=_UPKEEP_JOBS)
     command(_report, "folder").add_argument("--today", type=date.fromisoformat)
+    command(_refresh, "folder").add_argument("--day", type=date.fromisoformat)
 
     sql = command(_sql, "statement")
     sql.add_argument("values", nargs="*", help="one for each ? in the statement")
@@ -148,4 +156,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     options.action(Store(build_session(), options.store), options)

@@ -74,13 +74,16 @@ def similar_pairs(
     names = names.withColumn("pieces", F.array_distinct(F.expr(pieces)))
     band_match = min(threshold**_HASHES_PER_BAND, recall)
     bands = math.ceil(math.log1p(-recall) / math.log1p(-band_match))
-    names = names.withColumns(
-        {"name_id": F.xxhash64("company"), "buckets": _band_hashes("pieces", bands)}
-    )
+    summaries = {
+        "name_id": F.xxhash64("company"),
+        "size": F.size("pieces"),
+        "parity": F.expr("aggregate(pieces, 0L, (bits, p) -> bits ^ shiftleft(1L, int(p & 63)))"),
+    }
+    names = names.withColumns(summaries).withColumn("buckets", _band_hashes("pieces", bands))
     names = materialize(names, "companies")
 
-    entries = fan_out(names.select("name_id", "buckets"), "name_id")
-    candidates = _bucket_mates(entries.selectExpr("name_id", "explode(buckets) as bucket"), tile)
+    entries = names.select(*summaries, F.explode("buckets").alias("bucket"))
+    candidates = _plausible_pairs(entries, threshold, tile)
     for side in "ab":
         details = names.selectExpr(f"name_id as id_{side}", f"struct(company, pieces) as {side}")
         candidates = lookup(candidates, details, [f"id_{side}"], "inner")
@@ -110,13 +113,24 @@ def _band_hashes(pieces: str, bands: int) -> Column:
     return band_hashes(pieces)
 
 
-def _bucket_mates(entries: DataFrame, tile: int) -> DataFrame:
-    """The distinct pairs `id_a` < `id_b` that share a bucket."""
+def _plausible_pairs(entries: DataFrame, threshold: float, tile: int) -> DataFrame:
+    """The distinct pairs `id_a` < `id_b` that share a bucket and may reach the threshold.
+
+    Each bit in which two parities differ stands for a piece that only one of the names has. That
+    rules out most chance neighbours inside the join, before they are shuffled, and no true pair.
+    """
     shared = entries.groupBy("bucket").count().where("count > 1")
     shared = shared.select("bucket", F.ceil(F.col("count") / tile).alias("tiles"))
-    members = materialize(lookup(entries, shared, ["bucket"], "inner"), "buckets")
-    own, every = "pmod(xxhash64(name_id), tiles)", "explode(sequence(0L, tiles - 1))"
-    left = members.selectExpr("bucket", "name_id as id_a", f"{own} as row", f"{every} as col")
-    right = members.selectExpr("bucket", "name_id as id_b", f"{every} as row", f"{own} as col")
-    pairs = fan_out(left, "bucket", "row", "col").join(right, ["bucket", "row", "col"])
-    return pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
+    members = lookup(entries, shared, ["bucket"], "inner")
+    name = "struct(name_id, size, parity)"
+    own, every = "pmod(name_id, tiles)", "explode(sequence(0L, tiles - 1))"
+    left = members.selectExpr("bucket", f"{name} as a", f"{own} as row", f"{every} as col")
+    right = members.selectExpr("bucket", f"{name} as b", f"{every} as row", f"{own} as col")
+    sizes, apart = F.expr("a.size + b.size"), F.expr("bit_count(a.parity ^ b.parity)")
+    return (
+        fan_out(left, "bucket", "row", "col")
+        .join(right, ["bucket", "row", "col"])
+        .where(F.expr("a.name_id < b.name_id") & ((sizes - apart) / (sizes + apart) >= threshold))
+        .selectExpr("a.name_id as id_a", "b.name_id as id_b")
+        .distinct()
+    )

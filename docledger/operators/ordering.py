@@ -14,7 +14,7 @@ from docledger.session import shuffle_partitions
 
 SLICE_ROWS = 20_000
 # Slices grow beyond SLICE_ROWS rather than exceed this count, which bounds both broadcasts below.
-MAX_CUTS = 100_000
+MAX_CUTS = 50_000
 # Cutting at every so many sampled rows makes slices even, and leaves small groups whole.
 _SAMPLES_PER_SLICE = 16
 

@@ -41,7 +41,7 @@ def has_outcome(*outcomes: str) -> Column:
 
 def read_notes(pages: DataFrame, fleet: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:
     """Each distinct page as a parsed note whose plate has been matched with the fleet."""
-    return distinct_pages(snap_plates(parse_pages(pages, rules), fleet))
+    return snap_plates(distinct_pages(parse_pages(pages, rules)), fleet)
 
 
 def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from docledger import presets
 from docledger.functions.periods import in_months, in_period, local_time, month_name
 from docledger.operators import reports
 from docledger.schemas import DELIVERIES, FLEET, NOTE_TYPES, Table
-from docledger.session import concurrently, ship_package
+from docledger.session import concurrently
 from docledger.sources.report_folder import ReportFolder
 from docledger.sources.store import Store
 from docledger.sources.workbooks import Sheet, write_workbooks
@@ -128,7 +128,6 @@ def publish_current_reports(store: Store, folder: str, today: date | None = None
     """Write the workbooks of today's month and year, and return how many had rows."""
     today = today or date.today()
     deliveries, plates = store.read(DELIVERIES), reports.main_vehicles(store.read(FLEET))
-    ship_package(store.spark)
     written = concurrently(
         store.spark,
         lambda: publish_overview_workbooks(deliveries, folder, today.year, today.month),

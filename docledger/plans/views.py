@@ -27,4 +27,6 @@ def select(store: Store, statement: str, values: Sequence = ()) -> DataFrame:
     The column names are the result's `columns`.
     """
     register_views(store)
+    # Only a query can be described, so this refuses a command that could change the store's files.
+    store.spark.sql(f"DESCRIBE QUERY {statement}", args=list(values))
     return store.spark.sql(statement, args=list(values))

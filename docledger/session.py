@@ -1,45 +1,50 @@
-"""What jobs need from the Spark session: settings, scratch space and the package on executors."""
+"""What jobs need from the Spark session: settings, scratch space and parallelism."""
 
-import io
 import tempfile
 import uuid
-import zipfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from importlib import resources
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from docledger.sources import files
 
-_shipped_to: set[SparkContext] = set()
+_SETTINGS = {
+    # Adaptive execution is what splits a hot join key.
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.skewJoin.enabled": True,
+    # A run generates more classes than the default cache holds, and the next run needs the same.
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    # Noting the Python line of every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+}
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the jobs. Anything not given here comes from `spark-submit`."""
-    builder = SparkSession.builder.appName("docledger")
-    if master:
-        builder = builder.master(master)
-    adaptive = {"spark.sql.adaptive.enabled": True, "spark.sql.adaptive.skewJoin.enabled": True}
-    return builder.config(map=adaptive | (settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("docledger").config(map=_SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
-@cache
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
+
+
+@cache
+def _scratch_root(spark: SparkSession, shared: str) -> str:
     return files.make_temporary_folder(spark, shared, "docledger")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_root(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -91,22 +96,3 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         jobs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in jobs]
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks, so that executors need not have it installed."""
-    if spark.sparkContext in _shipped_to:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        folders = [(__package__, resources.files(__package__))]
-        for prefix, folder in folders:
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{prefix}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-    path = f"{scratch_path(spark, __package__)}.zip"
-    files.create_small_file(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _shipped_to.add(spark.sparkContext)

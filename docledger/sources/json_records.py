@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docledger.functions.text import iso_date
+from docledger.functions.text import iso_date, quoted
 from docledger.session import fewer_tasks
 
 # The variant types that each column type is read from.
@@ -18,6 +18,11 @@ _JSON_TYPES = {
     "boolean": "BOOLEAN",
 }
 _VALUE_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def read_json_records(
@@ -26,21 +31,28 @@ def read_json_records(
     """The objects whose `key` is exactly `value`, as the file's name (`path`) and typed columns.
 
     `types` maps keys to `string`, `int`, `bigint`, `double`, `boolean` or `date`. A value of
-    another JSON type is null, and a file that is not one whole array gives no rows. The files are
-    parsed as variants because Spark's JSON source would also take a lone object, and would turn
-    numbers into text.
+    another JSON type is null, and a file that is not one whole array gives no rows. The values are
+    parsed as variants because Spark's JSON source would turn numbers into text, and would also
+    take a lone object.
     """
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     files = spark.read.text(path, wholetext=True).select(name.alias("path"), "value")
-    # The parser ignores whatever follows a first value. Inside a frame, that is an error.
-    framed = F.try_parse_json(F.concat(F.lit('{"records":'), "value", F.lit("}")))
-    records = F.try_variant_get(framed, "$.records", "array<variant>")
+    record = f"struct<{', '.join(f'{quoted(field)}: variant' for field in {key: None, **types})}>"
+    # An array with anything but objects in it fails the first parse, and gets the slower second.
+    records = F.coalesce(_array_of(record), _array_of("variant").try_cast(f"array<{record}>"))
     objects = fewer_tasks(files).select("path", F.explode(records).alias("record"))
     columns = (_typed(field, sql_type).alias(field) for field, sql_type in types.items())
     return objects.where(_typed(key, _VALUE_TYPES[type(value)]) == value).select("path", *columns)
 
 
+def _array_of(element: str) -> Column:
+    # The parser ignores whatever follows a first value. Inside a frame, that is an error.
+    framed = F.concat(F.lit('{"records":'), "value", F.lit("}"))
+    parsed = F.from_json(framed, f"records array<{element}>, damage string", _STRICT)
+    return F.when(parsed["damage"].isNull(), parsed["records"])
+
+
 def _typed(field: str, sql_type: str) -> Column:
-    value = F.try_variant_get("record", f'$["{field}"]', "variant")
+    value = F.col("record")[field]
     typed = iso_date(value.cast("string")) if sql_type == "date" else value.try_cast(sql_type)
     return F.when(F.schema_of_variant(value).rlike(f"^({_JSON_TYPES[sql_type]})"), typed)

@@ -27,7 +27,10 @@ class ReportFolder:
     format: str = "parquet"
 
     def publish(self, rows: DataFrame) -> None:
-        """Replace the report of each period that has rows, and leave all others untouched."""
+        """Replace the report of each period that has rows, and leave all others untouched.
+
+        Each file is in order. A large report has several, which the place column interleaves.
+        """
         period, _ = self.table.key
         ordered = rows.select(*self.table.columns).sortWithinPartitions(*self.table.key)
         writer = ordered.write.format(self.format).options(**_CSV_OPTIONS).partitionBy(period)

@@ -10,6 +10,7 @@ There is one writer at a time. A writer that has missed a commit fails instead o
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,8 @@ from docledger.sources.tables import table_path
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -46,6 +49,10 @@ class Part:
     row_count: int | None = None
     last_id: int | None = None
 
+    @property
+    def is_adopted(self) -> bool:
+        return self.row_count is None
+
 
 class Store:
     """The tables under `location`, as of the last commit plus this object's own writes."""
@@ -93,6 +100,8 @@ class Store:
             content = json.dumps(commit, indent=1).encode()
             files.create_small_file(self.spark, self._next_commit_path(), content)
             self._commits.append((name, self._pending))
+            sizes = [(part.table, part.mode, part.row_count) for part in self._pending]
+            _log.info("committed %s to %s: %s", name or "changes", self.location, sizes)
         finally:
             self._pending = None
 
@@ -114,7 +123,7 @@ class Store:
         """The highest `id` ever written. Writes note it, so only an adopted table is scanned."""
 
         def highest(part: Part) -> int:
-            if part.row_count is None:
+            if part.is_adopted:
                 return self._scan(table, [part]).agg(F.max("id")).first()[0] or 0
             return part.last_id or 0
 
@@ -174,11 +183,7 @@ class Store:
         return [part for part in self._current_parts(table) if part.mode == UPSERT][-1:]
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        paths = [
-            part.path if ":" in part.path else f"{self.location}/{part.path}"
-            for part in parts
-            if part.row_count != 0
-        ]
+        paths = [p.path if p.is_adopted else f"{self.location}/{p.path}" for p in parts]
         if not paths:
             return empty_frame(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.text import quoted
 from docledger.operators.ordering import number_rows
-from docledger.session import fan_out, ship_package
+from docledger.session import fan_out
 from docledger.sources import workbook_file
 from docledger.sources.blobs import arrow_rows, flat_map, read_files
 from docledger.sources.files import make_folder, open_file, publish_file
@@ -67,10 +67,8 @@ def write_workbooks(
     Besides its sheet's columns, each frame has the two `keys`: the name of the file, and the
     row's place on the sheet, counting from 1.
     """
-    spark = sheets[0][1].sparkSession
-    ship_package(spark)
-    folder = make_folder(spark, folder)
-    layouts = [sheet for sheet, _ in sheets]
+    layouts, frames = zip(*sheets)
+    folder = make_folder(frames[0].sparkSession, folder)
     styles = sorted({style for sheet in layouts for style in sheet.styles})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@ from hypothesis import HealthCheck, settings
 from docledger.session import build_session
 from tests.support import open_duckdb
 
+# The tables are tiny, so the JVM's optimizing compiler would cost more than it saves.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 settings.register_profile(
     "spark", deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
@@ -20,7 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 8,
             # A zone with daylight saving, so that a shifted wall-clock time shows.
             "spark.sql.session.timeZone": "Europe/Rome",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.enabled": False,
             "spark.ui.showConsoleProgress": False,
         },

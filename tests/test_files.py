@@ -127,6 +127,8 @@ def test_json_values_of_the_wrong_type_are_null_and_broken_files_are_skipped(spa
             {"type": "DF", "number": 2147483648, "site": {"type": "DF"}},
             {"type": "df"}, {"type": "DF "}, {"type": null}, {"TYPE": "DF"}, {}, 3, null
         ]""",
+        "twice.json": '[{"type": "DV", "type": "DF", "number": 8}]',
+        "quotes.json": "[{'type': 'DF'}]",
         "lone.json": '{"type": "DF"}',
         "cut.json": '[{"type": "DF"}, {"type": "D',
         "trailing.json": '[{"type": "DF"}] []',
@@ -138,6 +140,7 @@ def test_json_values_of_the_wrong_type_are_null_and_broken_files_are_skipped(spa
     assert rows_of(read_json_records(spark, str(tmp_path), types, "type", "DF")) == [
         *[("a b+c.json", None, None, None)] * 3,
         ("a b+c.json", 7, date(2024, 1, 15), "Forlì"),
+        ("twice.json", 8, None, None),
     ]
     by_number = read_json_records(spark, str(tmp_path), types, "number", 7)
     assert rows_of(by_number, "site") == [("Forlì",)]

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import ParseException
 
 from docledger.operators import gaps, lineage
 from docledger.plans import upkeep, views
@@ -78,6 +79,12 @@ def test_sql_values_are_never_read_as_sql(store):
     assert rows_of(views.select(store, statement, ["' OR ''='", date(2024, 1, 1)])) == [(0,)]
 
 
+def test_sql_refuses_anything_but_a_query(store):
+    with pytest.raises(ParseException):
+        views.select(store, "INSERT INTO deliveries SELECT * FROM deliveries")
+    assert views.select(store, "WITH g AS (FROM gap_report) SELECT * FROM g;").count() == 3
+
+
 def test_a_headerless_page_gets_a_number_only_between_neighbours_in_step(spark):
     pages = {1: 101, 4: 104, 5: 300, 6: 106, 9: 110, None: 999}
     notes = [delivery(n, n, source="x.pdf", page=page) for page, n in pages.items()]
