@@ -158,4 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.action(Store(build_session(), options.store), options)
+    store = Store(build_session(), options.store)
+    if store.is_new and options.action is not _init:
+        raise SystemExit(f"{store.location} is not a store; create it with the init command")
+    options.action(store, options)

@@ -15,15 +15,11 @@ def _pieces(kind: str) -> list[tuple[str, str | None]]:
     return [(wording, field) for wording, field, _, _ in Formatter().parse(MESSAGE_TEXTS[kind])]
 
 
-def message_text(kind: str, **values: Column) -> Column:
-    """Fill in a kind's text. A field that is not given is read from the column of its name."""
-    pieces = []
-    for wording, field in _pieces(kind):
-        pieces.append(F.lit(wording))
-        if field:
-            value = values[field] if field in values else F.col(field)
-            pieces.append(F.coalesce(value.cast("string"), F.lit(MISSING_VALUE)))
-    return F.concat(*pieces)
+def message_text(kind: str) -> Column:
+    """A kind's text, with each field filled in from the column of its name."""
+    fields = [field for _, field in _pieces(kind) if field]
+    values = (F.expr(f"coalesce(string({field}), '{MISSING_VALUE}')") for field in fields)
+    return F.format_string(MESSAGE_TEXTS[kind].format_map(dict.fromkeys(fields, "%s")), *values)
 
 
 def _form(kind: str) -> str:

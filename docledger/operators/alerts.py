@@ -1,12 +1,10 @@
 """The alert log: typed views of its texts, and its open flags."""
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.functions.messages import discard_fields, gap_fields, message_text
-from docledger.functions.periods import local_time, month_start
+from docledger.functions.periods import month_start
 from docledger.presets import DISCARD, GAP
 
 
@@ -31,15 +29,16 @@ def open_gaps(messages: DataFrame) -> DataFrame:
     return gap_messages(messages.where("is_open")).select("id", "doc_number", "year")
 
 
-def new_message(kind: str, message_id: Column, now: datetime, **values: Column) -> list[Column]:
-    """The columns of a new, open message whose text is filled in from the current row."""
-    return [
-        message_id.alias("id"),
-        F.lit(kind).alias("kind"),
-        message_text(kind, **values).alias("text"),
-        local_time(now).alias("created_at"),
-        F.lit(True).alias("is_open"),
-    ]
+def as_messages(rows: DataFrame, kind: str, id_column: str, time_column: str) -> DataFrame:
+    """A new, open message for each row with an id. Its text is filled in from the row's columns."""
+    worded = rows.where(f"{id_column} is not null").withColumn("text", message_text(kind))
+    return worded.selectExpr(
+        f"{id_column} as id",
+        f"'{kind}' as kind",
+        "text",
+        f"{time_column} as created_at",
+        "true as is_open",
+    )
 
 
 def latest_status(events: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     aggregation's shuffle and so lose the split; joining on the keys packed in a struct keeps it.
     Null keys match nothing, as in a plain join.
     """
-    key = F.struct(*keys)
+    key = f"struct({', '.join(keys)})"
     values = [column for column in table.columns if column not in keys]
-    packed = table.dropna(subset=list(keys)).select(key.alias("_key"), *values)
-    return rows.join(packed, key == F.col("_key"), how).drop("_key")
+    packed = table.dropna(subset=list(keys)).selectExpr(f"{key} as _key", *values)
+    return rows.join(packed, F.expr(f"{key} = _key"), how).drop("_key")
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,14 +9,12 @@
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.names import canonical_name, page_file_name
-from docledger.functions.periods import local_time
-from docledger.operators.alerts import gap_messages, new_message
+from docledger.operators.alerts import as_messages, gap_messages
 from docledger.operators.duplicates import first_new_notes, with_year
 from docledger.operators.extraction import distinct_pages, parse_pages
 from docledger.operators.joins import lookup, matching
@@ -58,7 +56,7 @@ def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame)
     pages = materialize(pages.withColumn("repair", F.when(~parses, F.col("repair"))), "pages")
 
     offers_note = parses | F.col("repair").isNotNull()
-    candidates = with_year(pages.where(offers_note).select(*PAGE_KEY, *offered(HEADER_FIELDS)))
+    candidates = with_year(pages.where(offers_note).selectExpr(*PAGE_KEY, *offered(HEADER_FIELDS)))
     winners = first_new_notes(candidates, with_year(deliveries))
     winners = winners.select(*PAGE_KEY, F.lit(True).alias("wins"))
     outcome = (
@@ -70,9 +68,9 @@ def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame)
     return pages.join(winners, list(PAGE_KEY), "left").withColumn("outcome", outcome).drop("wins")
 
 
-def offered(fields: Sequence[str]) -> list[Column]:
-    """What a routed page offers for recording: its repair's fields if it has one, else its own."""
-    return [F.expr(f"coalesce(repair.{field}, {field}) as {field}") for field in fields]
+def offered(fields: Sequence[str]) -> list[str]:
+    """SQL for what a routed page offers for recording: its repair's fields, or else its own."""
+    return [f"coalesce(repair.{field}, {field}) as {field}" for field in fields]
 
 
 def file_stats(routed: DataFrame) -> DataFrame:
@@ -103,34 +101,34 @@ def with_new_ids(
     return with_serial(routed, PAGE_KEY).withColumns(ids).drop("serial")
 
 
-def new_deliveries(routed: DataFrame, run_time: datetime) -> DataFrame:
-    """The offered note of each accepted page, under the page's own file name and number."""
-    return routed.where("delivery_id is not null").select(
-        F.col("delivery_id").alias("id"),
+def new_deliveries(routed: DataFrame) -> DataFrame:
+    """The offered note of each accepted page, under the page's own name and its `run_time`."""
+    return routed.where("delivery_id is not null").selectExpr(
+        "delivery_id as id",
         *offered(NOTE_FIELDS),
-        F.lit(None).cast("string").alias("driver"),
+        "string(null) as driver",
         *PAGE_KEY,
-        local_time(run_time).alias("recorded_at"),
+        "run_time as recorded_at",
     )
 
 
-def new_messages(routed: DataFrame, run_time: datetime) -> DataFrame:
+def new_messages(routed: DataFrame) -> DataFrame:
     """A message for each discarded page, and a warning for each plate outside the fleet."""
     reason = F.when(has_outcome(QUARANTINED), F.col("error")).otherwise(DUPLICATE_ERROR)
-    discard = new_message(DISCARD, F.col("discard_id"), run_time, error=reason)
-    warning = new_message(WARNING, F.col("warning_id"), run_time)
-    return routed.select(*discard).union(routed.select(*warning)).where("id is not null")
+    discards = as_messages(routed.withColumn("error", reason), DISCARD, "discard_id", "run_time")
+    return discards.union(as_messages(routed, WARNING, "warning_id", "run_time"))
 
 
 def new_quarantine_rows(routed: DataFrame) -> DataFrame:
     """What could be read of each quarantined page, under the name of its one-page file."""
-    return routed.where("new_row_id is not null").select(
-        F.col("new_row_id").alias("id"),
-        F.col("discard_id").alias("message_id"),
+    pages = routed.where("new_row_id is not null")
+    return pages.withColumn("source", page_file_name(F.col("source"), F.col("page"))).selectExpr(
+        "new_row_id as id",
+        "discard_id as message_id",
         *NOTE_FIELDS,
-        F.lit(None).cast("string").alias("driver"),
-        page_file_name(F.col("source"), F.col("page")).alias("source"),
-        F.lit(True).alias("is_open"),
+        "string(null) as driver",
+        "source",
+        "true as is_open",
     )
 
 
@@ -140,7 +138,7 @@ def settled_messages(routed: DataFrame, messages: DataFrame) -> DataFrame:
     A page settles the gap alerts for its number and the discard message of its quarantine row.
     """
     accepted = routed.where(has_outcome(*ACCEPTED))
-    accepted = accepted.select(*PAGE_KEY, "message_id", *offered(HEADER_FIELDS))
+    accepted = accepted.selectExpr(*PAGE_KEY, "message_id", *offered(HEADER_FIELDS))
     first_page = F.min(F.struct(*PAGE_KEY)).alias("first_page")
     numbers = with_year(accepted).groupBy(*NUMBER_KEY).agg(first_page)
     repairs = accepted.groupBy(F.col("message_id").alias("id")).agg(first_page)

@@ -113,8 +113,8 @@ def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFram
     with store.transaction():
         routed = store.append(PAGE_LOG, decisions)
         store.write(
-            Change(APPEND, DELIVERIES, routing.new_deliveries(routed, run_time)),
-            Change(APPEND, MESSAGES, routing.new_messages(routed, run_time)),
+            Change(APPEND, DELIVERIES, routing.new_deliveries(routed)),
+            Change(APPEND, MESSAGES, routing.new_messages(routed)),
             Change(APPEND, QUARANTINE, routing.new_quarantine_rows(routed)),
             Change(UPSERT, MESSAGES, routing.settled_messages(routed, messages)),
             Change(UPSERT, QUARANTINE, routing.settled_quarantine_rows(routed, quarantine)),
@@ -133,11 +133,12 @@ def list_days(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in rows.select("day").distinct().collect())
 
 
-def backfill(store: Store, pages: DataFrame, backlog: str = "backlog") -> list[Run]:
+def backfill(store: Store, pages: DataFrame, backlog: str) -> list[Run]:
     """Work off pages as one run per calendar day of `received_at`, in date order.
 
-    Each run commits by itself and sees the earlier ones. Started again with the same `backlog`
-    name, the job goes on with the first unfinished day. The pages are parsed once for all days.
+    Each run commits by itself and sees the earlier ones. `backlog` names this set of pages: started
+    again under that name, the job goes on with the first unfinished day. The pages are parsed once
+    for all days.
     """
     pages = accepted_only(pages).withColumn("day", F.to_date("received_at"))
     runs = {day: Run(store, f"{backlog} {day}") for day in list_days(pages)}

@@ -14,7 +14,7 @@ from docledger import presets
 from docledger.functions.periods import in_months, in_period, local_time, month_name
 from docledger.operators import reports
 from docledger.schemas import DELIVERIES, FLEET, NOTE_TYPES, Table
-from docledger.session import concurrently
+from docledger.session import concurrently, materialize
 from docledger.sources.report_folder import ReportFolder
 from docledger.sources.store import Store
 from docledger.sources.workbooks import Sheet, write_workbooks
@@ -43,14 +43,6 @@ OVERVIEW_SHEET = Sheet(
     header=list(_OVERVIEW_TYPES),
     formats={"doc_number": "0", "doc_date": _DATE, "delivery_date": _DATE},
 )
-DAILY_SHEET = Sheet(
-    presets.DAILY_SHEETS[0],
-    {"delivery_date": "date"},
-    first_row=3,
-    caption="year",
-    formats={"delivery_date": _DATE},
-    copies=presets.DAILY_SHEETS[1:],
-)
 TRIPS_SHEET = Sheet(
     presets.TRIPS_SHEET,
     _TRIP_TYPES,
@@ -62,6 +54,20 @@ TRIPS_SHEET = Sheet(
 )
 
 
+def _daily_sheet(names: Sequence[str], *figures: str) -> Sheet:
+    types = {"delivery_date": "date", **dict.fromkeys(figures, "bigint")}
+    formats = {"delivery_date": _DATE}
+    return Sheet(names[0], types, first_row=3, caption="year", formats=formats, copies=names[1:])
+
+
+DAILY_SHEET = _daily_sheet([presets.AMOUNT_SHEET, presets.LITRE_SHEET, *presets.MANUAL_SHEETS])
+FIGURE_SHEETS = (
+    _daily_sheet([presets.AMOUNT_SHEET], "notes", "notes_to_date"),
+    _daily_sheet([presets.LITRE_SHEET], "litres", "litres_to_date"),
+    _daily_sheet(presets.MANUAL_SHEETS),
+)
+
+
 def _delivered_in(deliveries: DataFrame, year: int | None, month: int | None) -> DataFrame:
     if month and not year:
         raise ValueError("a month needs a year")
@@ -100,16 +106,27 @@ def publish_trip_summaries(
 
 
 def publish_overview_workbooks(
-    deliveries: DataFrame, folder: str, year: int | None = None, month: int | None = None
+    deliveries: DataFrame,
+    folder: str,
+    year: int | None = None,
+    month: int | None = None,
+    figures: bool = False,
 ) -> int:
-    """Write `2023_04.xlsx` and so on: the month's deliveries and four sheets that list its days."""
+    """Write `2023_04.xlsx` and so on: the month's deliveries and four sheets that list its days.
+
+    With `figures`, the first two of those also get each day's notes and litres.
+    """
     deliveries = _delivered_in(deliveries, year, month)
     workbook = F.concat(month_name("delivery_date"), F.lit(".xlsx"))
     details = reports.monthly_overview(deliveries).withColumn("workbook", workbook)
-    days = reports.month_calendar(deliveries).withColumns(
+    if figures:
+        days, daily_sheets = materialize(reports.daily_figures(deliveries), "days"), FIGURE_SHEETS
+    else:
+        days, daily_sheets = reports.month_calendar(deliveries), [DAILY_SHEET]
+    days = days.withColumns(
         {"workbook": workbook, "position": F.day("delivery_date"), "year": F.year("delivery_date")}
     )
-    sheets = [(OVERVIEW_SHEET, details), (DAILY_SHEET, days)]
+    sheets = [(OVERVIEW_SHEET, details), *((sheet, days) for sheet in daily_sheets)]
     return write_workbooks(sheets, folder, presets.REPORT_FONT)
 
 

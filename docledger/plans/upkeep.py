@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docledger.functions.periods import local_time
 from docledger.operators import alerts, gaps
 from docledger.operators.duplicates import surplus_copies
 from docledger.operators.joins import matching
@@ -31,8 +32,9 @@ MESSAGE_STATUS = Table("message_status", STATUS_EVENTS.types, key=("message_id",
 def raise_gap_alerts(store: Store, now: datetime) -> DataFrame:
     """Log an alert for each missing number that nothing accounts for. Returns the new messages."""
     missing = gaps.unalerted_gaps(store.read(DELIVERIES), store.read(MESSAGES))
-    message = alerts.new_message(GAP, F.col("serial") + store.last_id(MESSAGES), now)
-    return store.append(MESSAGES, with_serial(missing, NUMBER_KEY).select(*message))
+    stamps = {"id": F.col("serial") + store.last_id(MESSAGES), "now": local_time(now)}
+    missing = with_serial(missing, NUMBER_KEY).withColumns(stamps)
+    return store.append(MESSAGES, alerts.as_messages(missing, GAP, "id", "now"))
 
 
 def _closed(rows: DataFrame, named_by: DataFrame, id_column: str) -> DataFrame:

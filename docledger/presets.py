@@ -60,7 +60,9 @@ PLATE_THRESHOLD = 0.5
 
 # Sheet names, font and date format of the two report workbooks.
 OVERVIEW_SHEET = "consegne"
-DAILY_SHEETS = ("cifre", "litri", "cifre manuale", "litri manuale")
+AMOUNT_SHEET = "cifre"
+LITRE_SHEET = "litri"
+MANUAL_SHEETS = ("cifre manuale", "litri manuale")
 TRIPS_SHEET = "viaggi"
 REPORT_FONT = "Arial"
 REPORT_DATE_FORMAT = "dd/mm"

@@ -48,7 +48,7 @@ def _table_after(run: Run, table: Table) -> DataFrame:
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is recorded, repaired, a duplicate, quarantined or waiting for repair."""
     routed = _routed(spark, data_dir)
-    return routed.select(*PAGE_KEY, "outcome", "quarantine_id", *routing.offered(HEADER_FIELDS))
+    return routed.selectExpr(*PAGE_KEY, "outcome", "quarantine_id", *routing.offered(HEADER_FIELDS))
 
 
 def ingest_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +103,9 @@ def correct_and_replay(
 def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's outcome if the pages are worked off in one run per day of arrival."""
     store = Store.preview(spark, data_dir)
-    backfill(store, read_pages(spark, data_dir))
+    backfill(store, read_pages(spark, data_dir), backlog=data_dir)
     pages = store.read(PAGE_LOG).withColumn("run_date", F.to_date("run_time"))
-    return pages.select(*PAGE_KEY, "run_date", "outcome", *routing.offered(HEADER_FIELDS))
+    return pages.selectExpr(*PAGE_KEY, "run_date", "outcome", *routing.offered(HEADER_FIELDS))
 
 
 def duplicate_probe(spark: SparkSession, data_dir: str) -> DataFrame:

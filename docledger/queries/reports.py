@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docledger.operators import reports
 from docledger.plans import publishing
+from docledger.presets import LITRE_SHEET
 from docledger.schemas import DELIVERIES, FLEET
 from docledger.session import scratch_path
 from docledger.sources import workbooks
@@ -43,7 +44,7 @@ def monthly_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by("doc_number", "position").alias("last_number"),
         F.sum("quantity").alias("total_quantity"),
     )
-    days = _per_workbook(spark, folder, replace(publishing.DAILY_SHEET, name="litri")).agg(
+    days = _per_workbook(spark, folder, replace(publishing.DAILY_SHEET, name=LITRE_SHEET)).agg(
         F.count("delivery_date").cast("int").alias("calendar_days")
     )
     return details.join(days, "file_name")

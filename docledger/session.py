@@ -28,6 +28,15 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session like `spark` with some settings changed, which leaves `spark` as it is."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

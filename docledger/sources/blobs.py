@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docledger.functions.names import base_name
-from docledger.session import fewer_tasks
+from docledger.session import fewer_tasks, session_with, shuffle_partitions
 from docledger.sources.files import make_folder, publish_file, qualify
 from docledger.sources.tables import ANY_FILE_AGE
 
@@ -48,7 +48,10 @@ def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """`read_files` as a stream, which reports each path once."""
-    return _top_level(spark, spark.readStream.option("maxFileAge", ANY_FILE_AGE), folder, names)
+    # A file stream looks up the files of each batch again, by default in one task per file.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
+    reader = session_with(spark, tasks).readStream.option("maxFileAge", ANY_FILE_AGE)
+    return _top_level(spark, reader, folder, names)
 
 
 def write_files(files: DataFrame, folder: str) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.functions.text import iso_date, quoted
-from docledger.session import fewer_tasks
+from docledger.sources.blobs import read_files
 
 # The variant types that each column type is read from.
 _JSON_TYPES = {
@@ -26,7 +26,12 @@ _STRICT = {
 
 
 def read_json_records(
-    spark: SparkSession, path: str, types: Mapping[str, str], key: str, value: str | float | bool
+    spark: SparkSession,
+    folder: str,
+    types: Mapping[str, str],
+    key: str,
+    value: str | float | bool,
+    names: str = "*",
 ) -> DataFrame:
     """The objects whose `key` is exactly `value`, as the file's name (`path`) and typed columns.
 
@@ -35,21 +40,31 @@ def read_json_records(
     parsed as variants because Spark's JSON source would turn numbers into text, and would also
     take a lone object.
     """
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    files = spark.read.text(path, wholetext=True).select(name.alias("path"), "value")
     record = f"struct<{', '.join(f'{quoted(field)}: variant' for field in {key: None, **types})}>"
-    # An array with anything but objects in it fails the first parse, and gets the slower second.
-    records = F.coalesce(_array_of(record), _array_of("variant").try_cast(f"array<{record}>"))
-    objects = fewer_tasks(files).select("path", F.explode(records).alias("record"))
+    records = F.when(_is_whole("objects"), F.col("objects.records")).when(
+        _is_whole("mixed"), F.col("mixed.records").try_cast(f"array<{record}>")
+    )
     columns = (_typed(field, sql_type).alias(field) for field, sql_type in types.items())
-    return objects.where(_typed(key, _VALUE_TYPES[type(value)]) == value).select("path", *columns)
+    return (
+        read_files(spark, folder, names)
+        .withColumn("objects", _parsed(record))
+        # An array that also holds other values fails the first parse and gets a second.
+        .withColumn("mixed", F.when(~_is_whole("objects"), _parsed("variant")))
+        .select(F.col("source").alias("path"), F.explode(records).alias("record"))
+        .where(_typed(key, _VALUE_TYPES[type(value)]) == value)
+        .select("path", *columns)
+    )
 
 
-def _array_of(element: str) -> Column:
-    # The parser ignores whatever follows a first value. Inside a frame, that is an error.
-    framed = F.concat(F.lit('{"records":'), "value", F.lit("}"))
-    parsed = F.from_json(framed, f"records array<{element}>, damage string", _STRICT)
-    return F.when(parsed["damage"].isNull(), parsed["records"])
+def _parsed(element: str) -> Column:
+    """A file's array as `records`, and as `damage` its text if it is no array of such elements."""
+    # The parser stops after a first value. Inside a frame, it has to get to the file's `end`.
+    framed = F.concat(F.lit('{"records":'), F.col("content").cast("string"), F.lit(',"end":true}'))
+    return F.from_json(framed, f"records array<{element}>, end boolean, damage string", _STRICT)
+
+
+def _is_whole(parsed: str) -> Column:
+    return F.col(parsed)["end"].isNotNull() & F.col(parsed)["damage"].isNull()
 
 
 def _typed(field: str, sql_type: str) -> Column:

@@ -116,8 +116,8 @@ def row_xml(sheet: Sheet, styles: Sequence[Style]) -> Column:
     return F.concat_ws("", F.when(row == sheet.first_row, _xml("", *top)), whole(row, cells))
 
 
-def _xml(*pieces: str | Column) -> Column:
-    return F.concat(*(F.lit(piece).cast("string") for piece in pieces))
+def _xml(*pieces: str | int | Column) -> Column:
+    return F.concat(*map(F.lit, pieces))
 
 
 def _cell_content(value: Column, kind: str) -> Column:

@@ -73,11 +73,17 @@ class Store:
 
     def adopt(self, data_dir: str) -> None:
         """Take the ledger tables found in a folder as the current ones, without copying them."""
+        folder = files.qualify(self.spark, data_dir)
+        parts = [Part(table.name, REPLACE, table_path(folder, table)) for table in LEDGER_TABLES]
+        found = [part for part in parts if files.exists(self.spark, part.path)]
+        if not found:
+            raise FileNotFoundError(f"no ledger table in {folder}")
         with self.transaction():
-            for table in LEDGER_TABLES:
-                path = files.qualify(self.spark, table_path(data_dir, table))
-                if files.exists(self.spark, path):
-                    self._pending.append(Part(table.name, REPLACE, path))
+            self._pending.extend(found)
+
+    @property
+    def is_new(self) -> bool:
+        return not self._commits
 
     def refresh(self) -> None:
         """Catch up with the commits made since the store was opened."""
@@ -140,6 +146,7 @@ class Store:
         self.write(Change(UPSERT, table, rows))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table, and return them as stored."""
         return self.write(Change(REPLACE, table, rows))[0]
 
     def write(self, *changes: Change) -> list[DataFrame]:

@@ -96,7 +96,7 @@ def _add_sheet(workbook: WorkbookWriter, sheet: Sheet, part: int, blocks: list[t
 def _deflated_blocks(
     sheet: Sheet, rows: DataFrame, index: int, keys: tuple[str, str], styles: list[Style]
 ) -> DataFrame:
-    """The sheet's rows as deflated XML. They are shuffled as values and rendered afterwards."""
+    """The sheet's rows as deflated XML. They are shuffled and sorted before they are rendered."""
     workbook, position = keys
     offset = (F.col(position) - 1) % sheet.capacity
     placed = rows.select(
@@ -117,6 +117,7 @@ def _deflated_blocks(
     block_key = ["workbook", "part", "block"]
     return (
         fan_out(placed, *block_key)
+        .sortWithinPartitions(*block_key)
         .select(*block_key, "row", row_xml(sheet, styles).cast("binary").alias("xml"))
         .groupBy(*block_key)
         .applyInArrow(

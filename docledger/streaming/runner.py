@@ -7,26 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docledger.schemas import Table
-from docledger.session import materialize, shuffle_partitions
+from docledger.session import materialize
 from docledger.sources.store import Store
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark state only grows, so it belongs on disk, checkpointed by its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults for settings that the session leaves open. A stream copies them when it starts."""
-    defaults = {
-        # Without a watermark state only grows, so it belongs on disk, checkpointed by its changes.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-        # A file stream looks up the files of each batch again, by default in one task per file.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark),
-    }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, defaults[key])
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         yield
     finally:
@@ -55,7 +54,7 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _stream_settings(rows.sparkSession):
+    with _state_settings(rows.sparkSession):
         return writer.option("checkpointLocation", checkpoint).start()
 
 

@@ -132,6 +132,7 @@ def test_json_values_of_the_wrong_type_are_null_and_broken_files_are_skipped(spa
         "lone.json": '{"type": "DF"}',
         "cut.json": '[{"type": "DF"}, {"type": "D',
         "trailing.json": '[{"type": "DF"}] []',
+        "brace.json": '[{"type": "DF"}]}',
         "empty.json": "",
     }
     for name, body in bodies.items():

@@ -154,7 +154,7 @@ def test_a_run_that_fails_between_its_writes_leaves_no_trace(spark, tmp_path, mo
         return [Store(spark, location).read(t).count() for t in (DELIVERIES, MESSAGES, QUARANTINE)]
 
     with monkeypatch.context() as patch:
-        patch.setattr(routing, "new_messages", lambda routed, _: routed.select("source"))
+        patch.setattr(routing, "new_messages", lambda routed: routed.select("source"))
         with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
             ingest(Store(spark, location), pages, NOW)
     assert list(tmp_path.glob("deliveries/*/*.parquet"))
@@ -206,13 +206,13 @@ def test_a_backfill_stopped_halfway_ends_like_working_page_by_page(spark, tmp_pa
 
     monkeypatch.setattr(ingest_job, "record_notes", stop_once_on_the_second_day)
     with pytest.raises(InterruptedError):
-        backfill(Store(spark, location), backlog)
+        backfill(Store(spark, location), backlog, "january")
     store = Store(spark, location)
-    backfill(store, backlog)
+    backfill(store, backlog, "january")
 
     assert started == [date(2025, 1, day) for day in (6, 7, 7, 8)]
-    logged = store.read(PAGE_LOG).select("source", "page", "outcome", *routing.offered(NOTE_FIELDS))
-    assert rows_of(logged) == sorted(
+    offered = routing.offered(NOTE_FIELDS)
+    assert rows_of(store.read(PAGE_LOG), "source", "page", "outcome", *offered) == sorted(
         (*key, outcome, *fields.values()) for key, (outcome, fields) in expected.items()
     )
     still_open = rows_of(store.read(QUARANTINE).where("is_open"), "source")

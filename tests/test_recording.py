@@ -94,6 +94,8 @@ def test_a_page_is_repaired_from_the_command_line(spark, inbox, tmp_path, capsys
         main([command, str(tmp_path / "store"), *map(str, arguments)])
         return capsys.readouterr().out
 
+    with pytest.raises(SystemExit, match="not a store"):
+        run("record", inbox)
     run("init", "--fleet", "AB123CD", "EF456GH")
     drop(inbox, batch(1), pdf_of(page_text("1"), NO_PLATE))
     assert "2 pages, 1 stored, 1 discarded" in run("record", inbox)

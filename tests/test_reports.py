@@ -122,6 +122,18 @@ def test_the_current_workbooks_have_typed_cells_and_calendars(spark, tmp_path):
     assert publishing.publish_current_reports(store, str(folder), date(2030, 1, 1)) == 0
 
 
+def test_daily_figures_go_on_the_first_two_calendars(notes, tmp_path):
+    publishing.publish_overview_workbooks(notes, str(tmp_path), 2024, 1, figures=True)
+    _, *calendars = open_workbook(tmp_path / "2024_01.xlsx").items()
+    third = {name: [cells[c][0] for c in ("B5", "C5") if c in cells] for name, cells in calendars}
+    assert third == {
+        "cifre": ["1", "3"],
+        "litri": ["1500", "4500"],
+        "cifre manuale": [],
+        "litri manuale": [],
+    }
+
+
 def test_any_value_survives_an_export(spark, tmp_path):
     texts = ["", " a\t", "=1+1", "<b>&amp;]]>", "Forlì 𝒜"]
     texts += ["a\r\nb\x00\x1f\uffff", "_x0041__x000D\r"]
