@@ -85,6 +85,13 @@ def _upkeep(store: Store, options: argparse.Namespace) -> None:
         _UPKEEP_JOBS[job](store)
 
 
+def _audit(store: Store, options: argparse.Namespace) -> None:
+    """Count the stored rows that break a limit or a key."""
+    problems = upkeep.audit(store).groupBy("table_name", "problem")
+    figures = F.count("*").alias("findings"), F.min("key_value").alias("example")
+    problems.agg(*figures).orderBy("table_name", "problem").show(100, truncate=False)
+
+
 def _report(store: Store, options: argparse.Namespace) -> None:
     """Write the workbooks of the current month and year."""
     print(f"{publishing.publish_current_reports(store, options.folder, options.today)} written")
@@ -139,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_correct, "corrections")
     command(_status, "events")
     command(_upkeep).add_argument("jobs", nargs="+", choices=_UPKEEP_JOBS)
+    command(_audit)
     command(_report, "folder").add_argument("--today", type=date.fromisoformat)
     command(_refresh, "folder").add_argument("--day", type=date.fromisoformat)
 

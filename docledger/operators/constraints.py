@@ -7,17 +7,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.schemas import MAX_LENGTHS, NOTE_FIELDS, POSITIVE_FIELDS, ForeignKey
+from docledger.schemas import NOTE_FIELDS, NOTE_LIMITS, ForeignKey, Limits
 
 
-def limit_tests() -> dict[str, tuple[str, Column]]:
+def limit_tests(limits: Limits = NOTE_LIMITS) -> dict[str, tuple[str, Column]]:
     """Per limited field, the name of its rule and whether the value breaks it. Null never does."""
-    positive = {field: ("positive", F.col(field) <= 0) for field in POSITIVE_FIELDS}
-    short = {field: ("max_length", F.length(field) > n) for field, n in MAX_LENGTHS.items()}
-    return positive | short
+    tests = {field: ("positive", F.expr(f"{field} <= 0")) for field in limits.positive}
+    for field, length in limits.max_lengths.items():
+        tests[field] = "max_length", F.expr(f"length({field}) > {length}")
+    return tests
 
 
 def breaks_a_limit() -> Column:
+    """Whether any business field has a value that the store would refuse."""
     tests = (broken for _, broken in limit_tests().values())
     return F.coalesce(reduce(operator.or_, tests), F.lit(False))
 
@@ -27,11 +29,10 @@ def is_complete() -> Column:
     return F.expr(" and ".join(f"{field} is not null" for field in NOTE_FIELDS))
 
 
-def violations(rows: DataFrame, required: bool) -> DataFrame:
-    """One row per field that the deliveries table would refuse, with `column_name` and `rule`."""
-    tests = [(field, rule, broken) for field, (rule, broken) in limit_tests().items()]
-    if required:
-        tests += [(field, "not_null", F.col(field).isNull()) for field in NOTE_FIELDS]
+def violations(rows: DataFrame, limits: Limits = NOTE_LIMITS) -> DataFrame:
+    """One row per field that breaks a limit, with `column_name` and `rule`."""
+    tests = [(field, rule, broken) for field, (rule, broken) in limit_tests(limits).items()]
+    tests += [(field, "not_null", F.col(field).isNull()) for field in limits.required]
     findings = (
         F.when(broken, F.struct(F.lit(field).alias("column_name"), F.lit(rule).alias("rule")))
         for field, rule, broken in tests

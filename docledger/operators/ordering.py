@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from docledger.session import shuffle_partitions
 
-SLICE_ROWS = 20_000
+SLICE_ROWS = 50_000
+# A small table gets smaller slices, down to this size, so that there are a few for every core.
+_MIN_SLICE_ROWS = 500
 # Slices grow beyond SLICE_ROWS rather than exceed this count, which bounds both broadcasts below.
 MAX_CUTS = 50_000
 # Cutting at every so many sampled rows makes slices even, and leaves small groups whole.
@@ -67,7 +69,9 @@ def number_rows(
 def _slice(keyed: DataFrame, slice_rows: int) -> DataFrame:
     """Add `_slice`, the number of its group's cuts at or before the row, and `_is_cut`."""
     keys = keyed.select("_group", "_order")
-    slice_rows = max(slice_rows, keys.count() / MAX_CUTS, _SAMPLES_PER_SLICE)
+    total, cores = keys.count(), keys.sparkSession.sparkContext.defaultParallelism
+    slice_rows = min(slice_rows, max(total / (3 * cores), _MIN_SLICE_ROWS))
+    slice_rows = max(slice_rows, total / MAX_CUTS, _SAMPLES_PER_SLICE)
     sample = keys.sample(fraction=_SAMPLES_PER_SLICE / slice_rows, seed=0)
     in_order = F.sort_array(F.collect_set("_order"))
     spaced = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.periods import local_time
-from docledger.operators import alerts, gaps
+from docledger.operators import alerts, constraints, gaps
 from docledger.operators.duplicates import surplus_copies
 from docledger.operators.joins import matching
 from docledger.operators.ordering import with_serial
@@ -16,6 +16,7 @@ from docledger.presets import DISCARD, GAP
 from docledger.schemas import (
     DELIVERIES,
     FLEET,
+    FOREIGN_KEYS,
     MESSAGES,
     NUMBER_KEY,
     QUARANTINE,
@@ -104,6 +105,26 @@ def remove_duplicates(store: Store) -> DataFrame:
     return surplus
 
 
+def audit(store: Store) -> DataFrame:
+    """What a database would have refused: each broken limit or key, with the id or key value.
+
+    The jobs keep to the limits, so this is for tables that were adopted or edited by other means.
+    """
+    audited = DELIVERIES, MESSAGES, QUARANTINE
+    tables = {table.name: store.read(table) for table in audited}
+    foreign_keys = [key for key in FOREIGN_KEYS if key.table in tables]
+    findings = constraints.key_violations(tables, dict.fromkeys(tables, "id"), foreign_keys)
+    findings = findings.drop("row_count")
+    for table in audited:
+        broken = constraints.violations(tables[table.name], table.limits).selectExpr(
+            f"'{table.name}' as table_name",
+            "concat(column_name, ' ', rule) as problem",
+            "string(id) as key_value",
+        )
+        findings = findings.unionByName(broken)
+    return findings
+
+
 def compact(store: Store) -> None:
     """Fold the folders of many runs into one per table, with deliveries in date order."""
     with store.transaction():

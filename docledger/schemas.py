@@ -1,15 +1,25 @@
 """The tables: their columns, keys and value limits."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+
+@dataclass(frozen=True)
+class Limits:
+    """The columns that must have a value, be above zero, or be at most so many characters long."""
+
+    required: tuple[str, ...] = ()
+    positive: tuple[str, ...] = ()
+    max_lengths: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its column types in order, and the columns that identify a row."""
+    """A table's name, its column types in order, the columns that identify a row, its limits."""
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...]
+    limits: Limits = field(default_factory=Limits)
 
     @property
     def columns(self) -> list[str]:
@@ -56,9 +66,13 @@ PAGE_KEY = ("source", "page")
 NOTE_KEY = ("doc_number", "doc_type", "year")
 NUMBER_KEY = ("year", "doc_number")
 
-# What the deliveries table accepts.
-POSITIVE_FIELDS = ("doc_number", "quantity")
-MAX_LENGTHS = {"doc_type": 2, "company": 255, "site": 255, "plate": 7}
+# What a note must meet to be recorded.
+NOTE_LIMITS = Limits(
+    required=NOTE_FIELDS,
+    positive=("doc_number", "quantity"),
+    max_lengths={"doc_type": 2, "company": 255, "site": 255, "plate": 7},
+)
+_STORED_LENGTHS = {**NOTE_LIMITS.max_lengths, "driver": 255, "source": 255}
 
 DELIVERIES = Table(
     "deliveries",
@@ -71,6 +85,7 @@ DELIVERIES = Table(
         "recorded_at": "timestamp_ntz",
     },
     key=("id",),
+    limits=Limits((*NOTE_FIELDS, "recorded_at"), (*NOTE_LIMITS.positive, "page"), _STORED_LENGTHS),
 )
 MESSAGES = Table(
     "messages",
@@ -82,6 +97,7 @@ MESSAGES = Table(
         "is_open": "boolean",
     },
     key=("id",),
+    limits=Limits(("kind", "text", "created_at", "is_open"), (), {"kind": 255, "text": 255}),
 )
 QUARANTINE = Table(
     "quarantine",
@@ -94,6 +110,7 @@ QUARANTINE = Table(
         "is_open": "boolean",
     },
     key=("id",),
+    limits=Limits(("message_id", "source", "is_open"), NOTE_LIMITS.positive, _STORED_LENGTHS),
 )
 FLEET = Table("fleet", {"plate": "string", "priority": "int"}, key=("plate",))
 LEDGER_TABLES = (DELIVERIES, MESSAGES, QUARANTINE, FLEET)

@@ -22,7 +22,7 @@ from docledger.sources.files import make_folder, open_file, publish_file
 from docledger.sources.sheets import DEFAULT_FONT, Sheet, parse_rows, row_xml
 from docledger.sources.workbook_file import Block, Style, WorkbookWriter
 
-_BLOCK_ROWS = 16_384
+_BLOCK_ROWS = 4_096
 _READ_BYTES = 8 << 20
 
 

@@ -8,7 +8,6 @@ from docledger.functions.periods import month_start
 from docledger.operators.duplicates import with_year
 from docledger.operators.sequences import holes, number_bitmaps
 from docledger.schemas import Table
-from docledger.session import materialize
 from docledger.sources.store import Store
 from docledger.streaming.runner import start_transactions, start_upserts
 
@@ -51,18 +50,15 @@ def track_holes(
     """Keep `HOLES` current: the runs of numbers missing from each year so far.
 
     The numbers seen are kept as bitmaps, one bit each, which merge in any order. A micro-batch
-    merges its own into them and works out anew the holes of the years it has notes of.
+    appends its own and works out anew the holes of the years it has notes of.
     """
 
     def update(batch: DataFrame) -> None:
-        arrived = materialize(number_bitmaps(batch, "year", "doc_number"), "numbers", store.spark)
-        earlier = store.read(SEEN_NUMBERS).join(arrived, list(SEEN_NUMBERS.key), "left_semi")
-        merged = arrived.unionByName(earlier).groupBy(*SEEN_NUMBERS.key)
-        store.upsert(SEEN_NUMBERS, merged.agg(F.bit_or("bits").alias("bits")))
-
+        arrived = store.append(SEEN_NUMBERS, number_bitmaps(batch, "year", "doc_number"))
         years = [row.year for row in arrived.select("year").distinct().collect()]
         touched = F.col("year").isin(years)
-        current = holes(store.read(SEEN_NUMBERS).where(touched), "year")
+        seen = store.read(SEEN_NUMBERS).where(touched).groupBy("year", "word")
+        current = holes(seen.agg(F.bit_or("bits").alias("bits")), "year")
         store.replace(HOLES, store.read(HOLES).where(~touched).unionByName(current))
 
     numbers = with_year(deliveries).select("year", "doc_number")

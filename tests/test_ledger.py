@@ -89,7 +89,7 @@ def test_limits_count_code_points_and_let_empty_text_pass(spark):
         waiting_row(1, "x.pdf", 1, company="𝒜" * 255, site=""),
         waiting_row(2, "x.pdf", 0, plate="AB123CD ", site=None),
     ]
-    found = constraints.violations(frame(spark, QUARANTINE, rows), required=True)
+    found = constraints.violations(frame(spark, QUARANTINE, rows))
     assert rows_of(found, "id", "column_name", "rule") == [
         (2, "doc_number", "positive"),
         (2, "plate", "max_length"),
@@ -97,6 +97,19 @@ def test_limits_count_code_points_and_let_empty_text_pass(spark):
     ]
 
 
+def test_an_audit_finds_what_a_database_would_have_refused(spark, tmp_path):
+    notes = [delivery(1, 7, page=0), delivery(2, 8), delivery(2, 9)]
+    log = [message(1, "NOTE", "x" * 256), message(2, None, "x" * 255)]
+    store = new_store(spark, tmp_path, notes, log, [waiting_row(9, "x.pdf", None)])
+    assert rows_of(upkeep.audit(store)) == [
+        ("deliveries", "page positive", "1"),
+        ("deliveries", "repeated_id", "2"),
+        ("messages", "kind not_null", "2"),
+        ("messages", "text max_length", "1"),
+        ("quarantine", "unknown_message", "9"),
+    ]
+
+
 def test_a_message_stays_open_while_a_row_that_is_not_stranded_needs_it(spark, tmp_path):
     notes = [delivery(1, 7), delivery(2, 8, source=batch(1, 2, 1))]
     rows = [
