@@ -30,7 +30,7 @@ def name_clusters(deliveries: DataFrame) -> DataFrame:
     companies = deliveries.groupBy("company").agg(F.count("*").alias("deliveries"))
     companies = materialize(companies.withColumn("node", bare_name("company")), "companies")
     bare_names = companies.where("node != ''").select("node").distinct()
-    roots = connected_components(_one_edit_links(bare_names))
+    roots = connected_components(materialize(_one_edit_links(bare_names), "links"))
     cluster = F.coalesce("root", F.nullif("node", F.lit("")), "company")
     members = lookup(companies, roots, ["node"]).withColumn("cluster", cluster)
     clusters = members.groupBy("cluster").agg(

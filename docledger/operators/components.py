@@ -15,21 +15,35 @@ from pyspark.sql import functions as F
 from docledger.operators.joins import lookup
 from docledger.session import materialize
 
+TASK_LINKS = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For each `node` or `peer` of an edge between different nodes, the lowest it is connected to.
 
-    Returns `node` and `root`. Nodes may be numbers or text.
+    Returns `node` and `root`. Nodes may be numbers or text. `edges` is read several times, so it
+    should be materialized. A task holds about `task_links` links at most.
     """
-    links = edges.select("node", "peer")
+    links = edges.selectExpr("greatest(node, peer) as node", "least(node, peer) as peer")
+    # A node whose only link points to a lower one connects nothing. Leaving such nodes out until
+    # the end keeps even a huge group of copies out of the passes.
+    stars = _as_stars(lookup(links, _unsettled(links), ["node"], "left_semi"), task_links)
+    rooted = lookup(links, stars.selectExpr("node as peer", "peer as root"), ["peer"])
+    ends = rooted.selectExpr("explode(array(node, peer)) as node", "coalesce(root, peer) as root")
+    return ends.distinct()
+
+
+def _as_stars(links: DataFrame, task_links: int) -> DataFrame:
+    """Links with the same components, each from a `node` straight to its component's lowest."""
+    links = materialize(links, "links")
+    # No pass adds links, so the first count holds for all.
+    tasks = links.count() // task_links + 1
     while True:
-        balanced = links.hint("rebalance", "peer")
-        links = materialize(balanced.mapInPandas(_merge_partition, links.schema), "components")
-        if _are_stars(links):
-            members = links.select("node", F.col("peer").alias("root"))
-            roots = links.select(F.col("peer").alias("node"), F.col("peer").alias("root"))
-            return members.unionByName(roots.distinct())
-        links = _small_star(materialize(_large_star(links), "components"))
+        spread = links.repartition(tasks, F.xxhash64("node", "peer"))
+        links = materialize(spread.mapInPandas(_merge_partition, links.schema), "links")
+        if _unsettled(links).isEmpty():
+            return links
+        links = _small_star(materialize(_large_star(links), "links"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -46,11 +60,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(peer = lowest, node, peer) as node", "lowest as peer").distinct()
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points somewhere does so once, and is not pointed at itself."""
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that point somewhere and have another link as well. Stars have none."""
     ends = links.selectExpr("stack(2, node, true, peer, false) as (node, points)")
     unsettled = F.bool_or("points") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled")
 
 
 def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -61,11 +61,16 @@ def settings_of(spark, settings: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def frame(spark, schema: Table | str, rows) -> DataFrame:
-    """A frame from tuples, or from dicts whose missing columns are null."""
+def arrow_table(schema: Table | str, rows) -> pa.Table:
+    """A table from tuples, or from dicts whose missing columns are null."""
     struct = StructType.fromDDL(schema.schema if isinstance(schema, Table) else schema)
     dicts = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(dicts, to_arrow_schema(struct))
+
+
+def frame(spark, schema: Table | str, rows) -> DataFrame:
+    ddl = schema.schema if isinstance(schema, Table) else schema
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
 def note(number: int | None, **fields) -> dict:

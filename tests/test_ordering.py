@@ -9,7 +9,7 @@ from docledger.operators.components import connected_components
 from docledger.operators.joins import lookup, points_in_ranges
 from docledger.operators.ordering import number_rows, with_serial
 from docledger.operators.sequences import expand_ranges, holes, number_bitmaps, with_neighbours
-from tests.support import frame, rows_of, settings_of
+from tests.support import frame, rows_of
 
 
 @pytest.mark.parametrize("slice_rows", [1, 40, 10**9])
@@ -100,6 +100,5 @@ def test_components_span_partitions(spark):
         *zip(ring, ring[1:] + ring[:1]),
         *zip(ring[1:], ring),
     ]
-    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        found = connected_components(frame(spark, "node bigint, peer bigint", edges))
+    found = connected_components(frame(spark, "node bigint, peer bigint", edges), task_links=100)
     assert rows_of(found) == sorted((n, min(part)) for part in (chain, star, ring) for n in part)
