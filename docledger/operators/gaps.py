@@ -8,6 +8,7 @@ from docledger.operators.duplicates import with_year
 from docledger.operators.joins import flag_matches, lookup, points_in_ranges, probe
 from docledger.operators.sequences import expand_ranges, holes, number_bitmaps, with_neighbours
 from docledger.schemas import NUMBER_KEY
+from docledger.session import materialize
 
 _BOUNDS = ("first_missing", "last_missing")
 
@@ -58,6 +59,8 @@ def gap_ranges(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
     hole = ["year", *_BOUNDS, "missing"]
     sides = F.array(F.col("first_missing") - 1, F.col("last_missing") + 1)
     borders = numbering_holes(deliveries).withColumn("doc_number", F.explode(sides))
+    # Once Spark knows how few the borders are, it need not shuffle the deliveries to find them.
+    borders = materialize(borders, "borders")
     is_before = F.col("doc_number") < F.col("first_missing")
     ranges = (
         with_year(deliveries)

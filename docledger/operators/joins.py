@@ -13,13 +13,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle
     and nothing downstream relies on the join's partitioning. A plain join would reuse the
-    aggregation's shuffle and so lose the split; joining on the keys packed in a struct keeps it.
-    Null keys match nothing, as in a plain join.
+    aggregation's shuffle and so lose the split. Joining on a hash of the keys as well keeps it,
+    and gives the join's sort a number to go by. Null keys match nothing, as in a plain join.
     """
-    key = f"struct({', '.join(keys)})"
-    values = [column for column in table.columns if column not in keys]
-    packed = table.dropna(subset=list(keys)).selectExpr(f"{key} as _key", *values)
-    return rows.join(packed, F.expr(f"{key} = _key"), how).drop("_key")
+    types, theirs = dict(rows.dtypes), {key: f"_their_{key}" for key in keys}
+    # Equal values of different types would hash differently.
+    alike = (f"try_cast({their} as {types[key]})" for key, their in theirs.items())
+    hashes = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(alike)})"
+    same = " and ".join([hashes, *(f"{key} = {their}" for key, their in theirs.items())])
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,9 +62,9 @@ def points_in_ranges(
     first, last = bounds
     blocks = F.sequence(*(F.shiftright(bound, _RANGE_BLOCK_BITS) for bound in bounds))
     ranges = ranges.withColumn("_block", F.explode(blocks))
-    block = F.shiftright(number, _RANGE_BLOCK_BITS).alias("_block")
-    points = points.select(F.struct(group, block).alias("_place"), number).distinct()
-    inside = (F.struct(group, "_block") == F.col("_place")) & F.col(number).between(
-        F.col(first), F.col(last)
+    block = F.shiftright(number, _RANGE_BLOCK_BITS).alias("_point_block")
+    points = points.select(block, F.col(group).alias("_point_group"), number).distinct()
+    inside = F.expr(
+        f"_block = _point_block and {group} = _point_group and {number} between {first} and {last}"
     )
-    return ranges.join(points, inside, how).drop("_block", "_place")
+    return ranges.join(points, inside, how).drop("_block", "_point_block", "_point_group")

@@ -91,6 +91,12 @@ def test_null_keys_find_nothing_in_a_lookup(spark):
     assert rows_of(lookup(rows, table, ["a", "b"])) == [(1, None, None), (1, 1, "yes")]
 
 
+def test_a_lookup_matches_equal_keys_of_different_widths(spark):
+    narrow, wide = frame(spark, "a int", [(1,), (2,)]), frame(spark, "a bigint", [(1,), (2**40,)])
+    for rows, table in ((narrow, wide), (wide, narrow)):
+        assert rows_of(lookup(rows, table, ["a"], "inner")) == [(1,)]
+
+
 def test_components_span_partitions(spark):
     nodes = random.Random(2).sample(range(10**6), 1500)
     chain, star, ring = nodes[:700], nodes[700:1400], nodes[1400:]
