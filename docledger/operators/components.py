@@ -74,12 +74,17 @@ def _merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     ends = [batch[end] for end in ("node", "peer") for batch in batches]
     codes, nodes = pd.factorize(pd.concat(ends), sort=True)
-    left, right = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        pairs = np.stack([root[left], root[right]])
-        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), *np.split(codes, 2))
     moved = root != np.arange(len(nodes))
     yield pd.DataFrame({"node": nodes[moved], "peer": nodes[root[moved]]})
+
+
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node, from that before and the further links of two lists."""
+    root = root.copy()
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
