@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docledger.llm.bpe import BytePairCodec
 from docledger.llm.unigram import UnigramCounter
-from docledger.session import fill_cores
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 JUNK, TOXIC, CLEAN = range(3)
@@ -15,13 +14,22 @@ JUNK, TOXIC, CLEAN = range(3)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return fill_cores(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    return _read_spread(spark, f"{folder}/documents.parquet", "doc_id")
 
 
 def read_web_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return fill_cores(spark.read.parquet(f"{folder}/pages.parquet"), "page_id")
+    return _read_spread(spark, f"{folder}/pages.parquet", "page_id")
+
+
+def _read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Read a table, and shuffle it only if it is too small to give every core a split."""
+    rows, cores = spark.read.parquet(path), spark.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, key) if int(str(size)) < cores * _LEAST_SPLIT_BYTES else rows
 
 
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
