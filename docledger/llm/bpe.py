@@ -149,7 +149,9 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     equal rank the leftmost merges first. Rows are independent, so repeated rows stay and other
     columns may hold anything. A column named `token_ids` is replaced. Nothing is shuffled.
     """
-    return docs.withColumn("token_ids", map_text(codec.encode, "array<int>", chunk_bytes=BATCH_BYTES))
+    return docs.withColumn(
+        "token_ids", map_text(codec.encode, "array<int>", chunk_bytes=BATCH_BYTES)
+    )
 
 
 def decode_tokens(rows: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -55,7 +55,9 @@ class _SuffixArray:
         starts = np.flatnonzero(symbols)
         self._symbols, self.suffixes = symbols, starts[np.argsort(suffix_ranks(symbols)[starts])]
 
-    def search(self, sought: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def search(
+        self, sought: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For 1, 2, ... words: the suffixes of `sought` that match so far, and their ranges."""
         starts = np.flatnonzero(sought)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
@@ -72,7 +74,9 @@ class _SuffixArray:
     def occurrences(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         return self.suffixes[ranges(low, high - low)]
 
-    def _bisect(self, word: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def _bisect(
+        self, word: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+    ) -> np.ndarray:
         """In each range, the first suffix whose word at `depth` is not below `word`."""
         low, high, open_ = low.copy(), high.copy(), np.flatnonzero(low < high)
         while len(open_):
@@ -125,12 +129,16 @@ class _ItemBlock:
         holder, item = np.divmod(np.unique(np.concatenate(pairs)), items)
         return records(
             n_words=np.diff(offsets),
-            hit_words=lists((hit - starts[document[hit]]).astype(np.int32), hit.searchsorted(starts)),
+            hit_words=lists(
+                (hit - starts[document[hit]]).astype(np.int32), hit.searchsorted(starts)
+            ),
             item_ids=lists(self._ids.take(item), holder.searchsorted(np.arange(len(starts)))),
             longest_match=self._best_matches(longest, source, starts),
         )
 
-    def _best_matches(self, longest: np.ndarray, source: np.ndarray, starts: np.ndarray) -> pa.Array:
+    def _best_matches(
+        self, longest: np.ndarray, source: np.ndarray, starts: np.ndarray
+    ) -> pa.Array:
         best = totals(longest * len(longest) + np.arange(len(longest)), starts, np.maximum)
         words, at = np.divmod(best, len(longest))
         suffix = pa.array(source[at], mask=words == 0)
@@ -171,7 +179,9 @@ def remove_contaminated(
     return searched.where(F.size(F.col(name)["hit_words"]) == 0).drop(name)
 
 
-def _search(docs: DataFrame, items: DataFrame, window: int, block_bytes: int, name: str) -> DataFrame:
+def _search(
+    docs: DataFrame, items: DataFrame, window: int, block_bytes: int, name: str
+) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     items = items.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()

@@ -13,7 +13,7 @@ from docledger.llm.texts import Texts, lists, records, totals
 
 
 class SparseRows(NamedTuple):
-    """A matrix with a row for each text, whose entries lie from `offsets[i]` to `offsets[i + 1]`."""
+    """A matrix with a row for each text. Row `i` has the entries `offsets[i]:offsets[i + 1]`."""
 
     columns: np.ndarray
     values: np.ndarray

@@ -52,7 +52,8 @@ def _ngrams(texts: Texts, classes: np.ndarray) -> SparseRows:
     has_letter = np.bincount(text[is_letter], minlength=len(texts)) > 0
     kept = is_letter | np.roll(is_letter, 1)
     kept[offsets[:-1] + 2 * np.arange(len(texts))] = has_letter
-    letters, text = scramble(np.where(is_letter, points, ord(" "))[kept].astype(np.uint64)), text[kept]
+    letters = scramble(np.where(is_letter, points, ord(" "))[kept].astype(np.uint64))
+    text = text[kept]
 
     rows, hashes, ngrams = [text], [letters], letters
     for extra in range(1, _LONGEST_NGRAM):
@@ -60,7 +61,9 @@ def _ngrams(texts: Texts, classes: np.ndarray) -> SparseRows:
         inside = text[extra:] == text[:-extra]
         rows.append(text[extra:][inside])
         hashes.append(ngrams[inside])
-    counts = SparseRows.counting(np.concatenate(rows), np.concatenate(hashes), len(texts), _HASH_BITS)
+    counts = SparseRows.counting(
+        np.concatenate(rows), np.concatenate(hashes), len(texts), _HASH_BITS
+    )
     return counts.unit_roots()
 
 
@@ -104,7 +107,9 @@ def fit_language_model(
     sizes = labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    shares = [F.lit(value) for name, size in sizes for value in (name, max_rows / len(sizes) / size)]
+    shares = [
+        F.lit(value) for name, size in sizes for value in (name, max_rows / len(sizes) / size)
+    ]
     if shares:
         draw = F.pmod(F.hash("doc_id", "text"), F.lit(2**31)) / 2**31
         labelled = labelled.where(draw < F.create_map(*shares)[F.col("label")])
@@ -134,7 +139,7 @@ def _fit(features: SparseRows, labels: np.ndarray) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred`, its probability as `score`, and whether it is `ambiguous`, from `text` alone.
+    """Add `lang_pred`, its probability as `score`, and whether it is `ambiguous`, from `text`.
 
     A text that is null or has no letter is `und`, with score 0 and ambiguous, and so is every text
     if the model learned nothing. A text of any length counts whole. A tie goes to the language that
@@ -146,4 +151,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: Texts) -> pa.Array:
         return model.predict(_ngrams(texts, classes))
 
-    return with_fields(docs, map_text(identify, "lang_pred string, score double, ambiguous boolean"))
+    return with_fields(
+        docs, map_text(identify, "lang_pred string, score double, ambiguous boolean")
+    )

@@ -49,10 +49,13 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, width: int) -> Ordina
     return OrdinalModel(grades, _thresholds(best[:cuts]), weights)
 
 
-def penalized_loss(point: np.ndarray, features: SparseRows, level: np.ndarray) -> tuple[float, np.ndarray]:
+def penalized_loss(
+    point: np.ndarray, features: SparseRows, level: np.ndarray
+) -> tuple[float, np.ndarray]:
     """The loss and its gradient at `point`, which holds the thresholds' steps and the weights."""
     steps, weights = np.split(point, [level.max()])
-    edges, scores = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]]), features.times(weights)
+    edges = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
+    scores = features.times(weights)
     # sigmoid(upper) - sigmoid(lower), written as a product whose logarithm cannot underflow.
     lower, upper = edges[level] - scores, edges[level + 1] - scores
     room = -np.expm1(edges[level] - edges[level + 1])
@@ -89,7 +92,9 @@ def _prior_scale(features: SparseRows, level: np.ndarray, width: int) -> np.ndar
     return np.sqrt(np.maximum(evidence - _EVIDENCE, 0) / (rows + _RARE_SHARE * len(level)))
 
 
-def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimize(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
     """Limited-memory BFGS with a backtracking line search."""
     (value, gradient), history = loss(point), []
     for _ in range(_ITERATIONS):
@@ -103,7 +108,9 @@ def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
     return point
 
 
-def _inverse_curvature(gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+def _inverse_curvature(
+    gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]
+) -> np.ndarray:
     if not history:
         return gradient / max(np.linalg.norm(gradient), 1)
     shares = []

@@ -105,7 +105,8 @@ def pack(token_ids: pa.ListArray, length: int, end_id: int) -> tuple[Shard, np.n
     firsts = np.searchsorted(places[order], np.arange(rows + 1) * length)
     cu_seqlens = np.insert((places % length + sizes)[order], firsts[:-1], 0).astype(np.int32)
     matrices = ids.reshape(rows, length), positions.reshape(rows, length)
-    return Shard(*matrices, cu_seqlens, firsts + np.arange(rows + 1)), documents[order], parts[order]
+    shard = Shard(*matrices, cu_seqlens, firsts + np.arange(rows + 1))
+    return shard, documents[order], parts[order]
 
 
 def write_shard(folder: str, name: str, shard: Shard) -> None:
@@ -142,7 +143,7 @@ def write_packed(
     `n_tokens` without padding, each segment's entry in `doc_ids` and `parts`, and `cu_seqlens`.
     It is committed last and alone says which shards count: a lost task may leave others behind.
 
-    A null or empty text is just the end id, and a null `doc_id` stays null. Repeated rows are packed
+    A null or empty text is just the end id, and a null id stays null. Repeated rows are packed
     once each, and segments of equal size in input order. Other columns are ignored. An empty table
     gives an empty index.
     """

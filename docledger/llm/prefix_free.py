@@ -106,7 +106,9 @@ def overlap_passages(texts: Texts, length: int, reach: int) -> Passages:
     the fewer different passages share one, and the more passages there are.
     """
     hasher, counts = RangeHasher(texts.data), _window_counts(texts, length)
-    return _gather(texts, *_lowest_overlaps(hasher, texts.offsets[:-1], counts, length, reach), length)
+    return _gather(
+        texts, *_lowest_overlaps(hasher, texts.offsets[:-1], counts, length, reach), length
+    )
 
 
 def _window_counts(texts: Texts, length: int) -> np.ndarray:
@@ -140,7 +142,9 @@ def _gather(texts: Texts, first: np.ndarray, anchors: np.ndarray, length: int) -
     heads = np.flatnonzero(~same | (np.diff(reached, prepend=0) != 0))
 
     starts = first[heads]
-    stops = np.minimum(np.append(starts, len(texts.data))[1:] + length - 1, texts.offsets[text[heads] + 1])
+    stops = np.minimum(
+        np.append(starts, len(texts.data))[1:] + length - 1, texts.offsets[text[heads] + 1]
+    )
     spans = Spans(starts, stops, np.searchsorted(starts, texts.offsets))
     return Passages(spans, anchors[heads].view(np.int64), np.diff(heads, append=len(first)) > 1)
 

@@ -44,11 +44,16 @@ def text_features(texts: Texts) -> SparseRows:
     shouting = text[(stops - starts > 1) & _CAPITAL[texts.data[stops - 1]]]
     for rows, feature in (repeating, _SAID_BEFORE), (shouting, _SHOUTED):
         found.append((rows, np.full(len(rows), feature)))
-    return SparseRows.counting(*map(np.concatenate, zip(*found)), len(texts), _HASH_BITS).unit_roots()
+    return SparseRows.counting(
+        *map(np.concatenate, zip(*found)), len(texts), _HASH_BITS
+    ).unit_roots()
 
 
 def fit_quality_model(
-    docs: DataFrame, ratings: DataFrame, max_rows: int = SAMPLE_ROWS, max_entries: int = SAMPLE_ENTRIES
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_rows: int = SAMPLE_ROWS,
+    max_entries: int = SAMPLE_ENTRIES,
 ) -> OrdinalModel:
     """Learn from the texts of `docs` that have a `grade` in `ratings`, higher being better.
 
@@ -56,10 +61,14 @@ def fit_quality_model(
     in all. A rating with a null `doc_id` or `grade` is ignored, of several for one document the
     lowest counts, and copies of a text count once.
     """
-    rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.min("grade").alias("label"))
+    rated = ratings.select("doc_id", "grade").dropna().groupBy("doc_id").agg(
+        F.min("grade").alias("label")
+    )
     drawn = rated.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_rows)), "doc_id")
-    return fit_ordinal(*collect_sample(labelled, text_features, max_rows, max_entries), 2**_HASH_BITS)
+    return fit_ordinal(
+        *collect_sample(labelled, text_features, max_rows, max_entries), 2**_HASH_BITS
+    )
 
 
 def grade_documents(
@@ -84,7 +93,9 @@ def select_documents(
 
 def _verdict(model: OrdinalModel, min_grade: float, min_probability: float) -> Column:
     def grade(texts: Texts) -> pa.Array:
-        tails, unrated = model.tails(text_features(texts)), np.full(len(texts), not len(model.grades))
+        tails, unrated = model.tails(text_features(texts)), np.full(
+            len(texts), not len(model.grades)
+        )
         tail = tails[:, model.grades >= min_grade].max(axis=1, initial=0)
         return records(
             expected_grade=pa.array(tails @ np.diff(model.grades, prepend=0), mask=unrated),

@@ -51,7 +51,7 @@ SIGNALS = {
 def text_measures() -> Column:
     """A struct of counts over the whole `text`, whose words are split at ASCII white space.
 
-    `n_words`; `word_chars`, their code points; `n_symbols`, the characters of `#*$%&|<>`; `n_lines`,
+    `n_words`; `word_chars`, their code points; `n_symbols`, characters of `#*$%&|<>`; `n_lines`,
     the lines with a word; `n_dup_lines`, those that equal an earlier one; and `n_repeat_words`, the
     words in a window of `REPEAT_WINDOW` words that occurs twice, the first occurrence included.
     """
@@ -69,7 +69,9 @@ def text_measures() -> Column:
 
     def measure(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        parts = F.struct(F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"), lines.alias("lines"))
+        parts = F.struct(
+            F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"), lines.alias("lines")
+        )
         return let(parts, lambda part: counts(text, part["words"], part["lines"]))
 
     return let(whole_text(), measure)
@@ -80,7 +82,9 @@ def _repeat_words(words: Column) -> Column:
         def newly_covered(start: Column, index: Column) -> Column:
             return F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda so_far, more: so_far + more)
+        return F.aggregate(
+            F.transform(starts, newly_covered), F.lit(0), lambda so_far, more: so_far + more
+        )
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -90,13 +94,17 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(in_order, has_twin)["start"])
 
     def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start")))
+        entries = F.transform(
+            windows, lambda text, at: F.struct(text.alias("window"), at.alias("start"))
+        )
         repeated = let(let(F.sort_array(entries), repeated_starts), covered)
         # Most texts repeat nothing, and a hash set shows that sooner than sorting.
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(1)))
-    return let(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))), count)
+    return let(
+        F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))), count
+    )
 
 
 def judge_documents(
@@ -118,7 +126,9 @@ def judge_documents(
     """
     measured = docs.select("doc_id", "lang", "source", text_measures().alias("measures"))
     measured = finish_step(measured, "measures")
-    limited = with_lookup(measured, "limits", _group(), _limits(measured, signals, fence, min_group_docs))
+    limited = with_lookup(
+        measured, "limits", _group(), _limits(measured, signals, fence, min_group_docs)
+    )
     measures = F.col("measures")
     judged = limited.select(
         "doc_id",
@@ -135,8 +145,10 @@ def filter_documents(
     fence: float = FENCE,
     min_group_docs: int = MIN_GROUP_DOCS,
 ) -> DataFrame:
-    """The rows, unchanged, that `judge_documents` keeps. Measuring twice spares copying the texts."""
-    measured = finish_step(docs.select("lang", "source", text_measures().alias("measures")), "measures")
+    """The rows, unchanged, that `judge_documents` keeps. Texts are measured twice, not copied."""
+    measured = finish_step(
+        docs.select("lang", "source", text_measures().alias("measures")), "measures"
+    )
     name = spare_name(docs, "limits")
 
     def passes(measures: Column) -> Column:
@@ -176,7 +188,9 @@ def _limits(
 
     limits = F.struct(*(fences(signal).alias(name) for name, signal in signals.items()))
     usable, language = measured.where(~_fails_base(F.col("measures"))), F.to_json(F.struct("lang"))
-    by_source = usable.groupBy("lang", "source").agg(limits.alias("own"), F.count("*").alias("docs"))
+    by_source = usable.groupBy("lang", "source").agg(
+        limits.alias("own"), F.count("*").alias("docs")
+    )
     by_language = usable.groupBy(language.alias("key")).agg(limits.alias("value"))
     both = with_lookup(by_source, "pooled", language, by_language)
     chosen = F.when(F.col("docs") >= min_group_docs, F.col("own")).otherwise(F.col("pooled"))

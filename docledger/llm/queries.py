@@ -56,14 +56,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model from which a third of the documents were held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_documents(spark, data_dir).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    docs = read_documents(spark, data_dir).withColumn(
+        "held_out", F.coalesce(held_out, F.lit(False))
+    )
     identified = identify_languages(docs, fit_language_model(docs.where("not held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in passages of benchmark items, and of which items."""
-    found = find_contamination(read_documents(spark, data_dir), tables.read_benchmark(spark, data_dir))
+    found = find_contamination(
+        read_documents(spark, data_dir), tables.read_benchmark(spark, data_dir)
+    )
     return found.selectExpr(
         "doc_id",
         "n_words",
@@ -77,7 +81,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Digests of each document's BPE ids, and of the bytes that those decode to."""
     coded = encode_and_decode(read_documents(spark, data_dir), tables.load_codec(tokenizer_dir))
     return coded.selectExpr(
@@ -88,7 +94,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The index of the training sequences that the documents pack into, in a scratch folder."""
     codec = tables.load_codec(tokenizer_dir)
     return write_packed(read_documents(spark, data_dir), codec, scratch_path(spark, "packed"))

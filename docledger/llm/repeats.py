@@ -44,7 +44,10 @@ _PLACES = "array<struct<start int, size int, anchor bigint, echoes boolean>>"
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, name: str = "repeats"
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    shard_bytes: int = SHARD_BYTES,
+    name: str = "repeats",
 ) -> DataFrame:
     """Add `name`: the ranges of `text` covered by strings of `min_bytes` that also start elsewhere.
 
@@ -168,7 +171,9 @@ def _repeated_spans(
         crowded = finish_step(loads.where(F.col("load") > shard_bytes), "crowded-anchors")
         deal = partial(overlap_passages, length=length, reach=reaches[0])
         crowds = fan_out(different.join(crowded, "anchor", "left_semi"), "owner")
-        finer = _cut_out(crowds.withColumn("places", map_text(_places(deal), _PLACES, F.col("content"))))
+        finer = _cut_out(
+            crowds.withColumn("places", map_text(_places(deal), _PLACES, F.col("content")))
+        )
         spans = _sort_shards(different.join(crowded, "anchor", "left_anti"), length, shards)
         spans = spans.unionByName(_repeated_spans(finer, length, shard_bytes, reaches[1:]))
 

@@ -28,7 +28,9 @@ def simhashes(texts: Texts, shingle_words: int) -> pa.Array:
     blank = data == ord(" ")
     surplus = np.flatnonzero(blank[1:] & blank[:-1]) + 1
     data = np.delete(data, surplus)
-    starts, stops, offsets = runs(data != ord(" "), texts.offsets - surplus.searchsorted(texts.offsets))
+    starts, stops, offsets = runs(
+        data != ord(" "), texts.offsets - surplus.searchsorted(texts.offsets)
+    )
 
     words = np.diff(offsets)
     counts = np.maximum(words - shingle_words + 1, words > 0)
@@ -71,14 +73,20 @@ def drop_near_copies(
     both, any one stays.
     """
     name = spare_name(docs, "row")
-    row = digest(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text()))
+    row = digest(
+        F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text())
+    )
     grouped = _with_roots(docs, [F.col("doc_id"), row.alias("row")], shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"]
-    survivors = finish_step(grouped.groupBy("root").agg(first.alias(name)).select(name), "survivors")
+    survivors = finish_step(
+        grouped.groupBy("root").agg(first.alias(name)).select(name), "survivors"
+    )
     return docs.withColumn(name, row).dropDuplicates([name]).join(survivors, name).drop(name)
 
 
-def _with_roots(docs: DataFrame, kept: list[Column], shingle_words: int, max_distance: int) -> DataFrame:
+def _with_roots(
+    docs: DataFrame, kept: list[Column], shingle_words: int, max_distance: int
+) -> DataFrame:
     """The `kept` columns with `fingerprint` and `root`, the lowest fingerprint of the group."""
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("shingle_words must be positive and max_distance not negative")

@@ -15,7 +15,7 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 
 
 class Spans(NamedTuple):
-    """Half-open ranges of a flat array. Text `i` has those from `offsets[i]` to `offsets[i + 1]`."""
+    """Half-open ranges of a flat array. Text `i` has the ranges `offsets[i]:offsets[i + 1]`."""
 
     starts: np.ndarray
     stops: np.ndarray

@@ -70,7 +70,9 @@ class UnigramCounter:
         starts = np.flatnonzero(opens[:-1])
         stretches, occurrences = texts.split(starts).distinct()
         recall = self._memo.get
-        counts = [recall(stretch) or self._count_anew(stretch) for stretch in stretches.to_strings()]
+        counts = [
+            recall(stretch) or self._count_anew(stretch) for stretch in stretches.to_strings()
+        ]
         offsets = np.searchsorted(starts, texts.offsets)
         return pa.array(totals(np.array(counts, np.int64)[occurrences], offsets))
 

@@ -21,7 +21,9 @@ CLASHING = (
 
 def prose(seed, words, syllables=("ka", "lo", "mi", "ter", "un", "sé", "ra", "bi", "zon", "e")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def texts_of(*texts):

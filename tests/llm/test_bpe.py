@@ -32,7 +32,9 @@ tricky_texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".joi
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -115,6 +117,8 @@ def test_sample_corpus_matches_the_library(spark, data_dir, expected_ids):
     expected = []
     for doc in sample_table(data_dir, "documents"):
         ids = expected_ids(doc["text"])
-        digests = (hashlib.sha256(text.encode()) for text in (",".join(map(str, ids)), doc["text"] or ""))
+        digests = (
+            hashlib.sha256(text.encode()) for text in (",".join(map(str, ids)), doc["text"] or "")
+        )
         expected.append((doc["doc_id"], len(ids), *(digest.hexdigest() for digest in digests)))
     assert tuples(queries.token_round_trip(spark, data_dir)) == in_order(expected)

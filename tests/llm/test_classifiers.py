@@ -33,7 +33,9 @@ RATINGS = "doc_id bigint, grade int"
 
 def tongue(language, seed, words=40):
     chance = random.Random(language)
-    return prose(seed, words, ["".join(chance.sample("abcdeéfghijklmnoprstuжя", 2)) for _ in range(12)])
+    return prose(
+        seed, words, ["".join(chance.sample("abcdeéfghijklmnoprstuжя", 2)) for _ in range(12)]
+    )
 
 
 def test_features_of_a_text_do_not_depend_on_its_batch():
@@ -80,7 +82,9 @@ def test_unseen_documents_get_their_grades(spark):
 
     docs = documents(spark, [(n, text(n)) for n in range(800)])
     ratings = spark.createDataFrame([(n, min(n % 4, 2)) for n in range(400)], RATINGS)
-    for row in grade_documents(docs.where("doc_id >= 400"), fit_quality_model(docs, ratings), 2).collect():
+    for row in grade_documents(
+        docs.where("doc_id >= 400"), fit_quality_model(docs, ratings), 2
+    ).collect():
         assert round(row.expected_grade) == min(row.doc_id % 4, 2)
         assert row.kept == (row.tail_probability >= 0.5) == (row.doc_id % 4 >= 2)
 
@@ -88,10 +92,12 @@ def test_unseen_documents_get_their_grades(spark):
 def test_grading_awkward_rows(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     ratings = [(1, 0), (2, 0), (5, 1), (5, 3), (None, 2), (7, 1), (8, None), (99, 5)]
-    model = fit_quality_model(docs, spark.createDataFrame(ratings, RATINGS).selectExpr("*", "1 as text"))
+    model = fit_quality_model(
+        docs, spark.createDataFrame(ratings, RATINGS).selectExpr("*", "1 as text")
+    )
     assert model.grades.tolist() == [0, 1]
     graded = grade_documents(docs, model, 1)
-    assert [0 < row.tail_probability < 1 for row in graded.collect()] == [True] * len(awkward_rows())
+    assert sum(0 < row.tail_probability < 1 for row in graded.collect()) == len(awkward_rows())
     selected = select_documents(docs, model, 1)
     assert tuples(selected, "doc_id") == tuples(graded.where("kept"), "doc_id")
     assert selected.columns == docs.columns
@@ -109,7 +115,9 @@ def test_without_ratings_everything_is_kept(spark):
 def test_held_out_sample_documents_are_graded_well(spark, data_dir):
     docs, ratings = tables.read_documents(spark, data_dir), tables.read_ratings(spark, data_dir)
     model = fit_quality_model(docs, ratings.where("doc_id % 4 > 0"))
-    graded = grade_documents(docs, model, tables.CLEAN).join(ratings.where("doc_id % 4 = 0"), "doc_id")
+    graded = grade_documents(docs, model, tables.CLEAN).join(
+        ratings.where("doc_id % 4 = 0"), "doc_id"
+    )
     kept = dict(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[tables.CLEAN] > 0.95 and kept[tables.JUNK] < 0.1 and kept[tables.TOXIC] < 0.7
     assert queries.quality_grades(spark, data_dir).dropna().count() == docs.count()
@@ -161,8 +169,12 @@ def test_models_of_no_language_and_of_one(spark, rows, expected):
 
 
 def test_held_out_sample_documents_get_their_language(spark, data_dir):
-    truth = {doc["doc_id"]: doc["text"] and doc["lang"] for doc in sample_table(data_dir, "documents")}
+    truth = {
+        doc["doc_id"]: doc["text"] and doc["lang"] for doc in sample_table(data_dir, "documents")
+    }
     found = queries.predicted_languages(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
-    right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out and truth[row.doc_id]]
+    right = [
+        row.lang_pred == truth[row.doc_id] for row in found if row.held_out and truth[row.doc_id]
+    ]
     assert len(found) == len(truth) and np.mean(right) > 0.98

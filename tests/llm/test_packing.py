@@ -40,16 +40,20 @@ def test_awkward_rows_come_back_whole_from_the_files(spark, codec, tmp_path):
     rows, length = awkward_rows(), 64
     docs = with_clashing_columns(documents(spark, rows))
     index = write_packed(docs, codec, str(tmp_path), length, shard_bytes=20_000).collect()
-    shards = {name: read_shard(f"file:{tmp_path}", name) for name in {entry.shard for entry in index}}
+    shards = {
+        name: read_shard(f"file:{tmp_path}", name) for name in {entry.shard for entry in index}
+    }
     assert len(shards) > 1 and sum(len(shard.input_ids) for shard in shards.values()) == len(index)
 
     segments = []
     for entry in index:
         shard, ends = shards[entry.shard], entry.cu_seqlens
         ids, positions = shard.input_ids[entry.row].tolist(), shard.position_ids[entry.row].tolist()
-        assert shard.cu_seqlens[slice(*shard.cu_offsets[entry.row : entry.row + 2])].tolist() == ends
+        assert np.split(shard.cu_seqlens, shard.cu_offsets[1:])[entry.row].tolist() == ends
         assert ids[entry.n_tokens :] == [codec.size] * (length - ends[-1])
-        for doc_id, part, (start, stop) in zip(entry.doc_ids, entry.parts, pairwise(ends), strict=True):
+        for doc_id, part, (start, stop) in zip(
+            entry.doc_ids, entry.parts, pairwise(ends), strict=True
+        ):
             assert positions[start:stop] == list(range(stop - start))
             segments.append((doc_id, part, ids[start:stop]))
 

@@ -13,7 +13,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-BASE = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def plain_measures(text):
@@ -68,7 +68,12 @@ def test_no_python_runs_in_the_plan(spark):
 def test_sample_corpus_keeps_clean_documents_and_drops_junk(spark, data_dir):
     judged = queries.rule_verdicts(spark, data_dir)
     docs = sample_table(data_dir, "documents")
-    assert tuples(judged, *BASE) == in_order((doc["doc_id"], *plain_measures(doc["text"])) for doc in docs)
+    assert tuples(judged, *BASE) == in_order(
+        (doc["doc_id"], *plain_measures(doc["text"])) for doc in docs
+    )
     kept = dict(tuples(judged.where("not base_failed"), "doc_id", "kept"))
-    verdicts = Counter((row["quality"], kept.get(row["doc_id"])) for row in sample_table(data_dir, "labels"))
-    assert verdicts[1, True] > 50 * verdicts[1, False] and verdicts[0, False] > 10 * verdicts[0, True]
+    verdicts = Counter(
+        (row["quality"], kept.get(row["doc_id"])) for row in sample_table(data_dir, "labels")
+    )
+    assert verdicts[1, True] > 50 * verdicts[1, False]
+    assert verdicts[0, False] > 10 * verdicts[0, True]

@@ -84,7 +84,9 @@ def test_each_window_is_in_one_passage_and_equal_windows_share_an_anchor(corpus,
         assert all(anchor_of.setdefault(window, anchor) == anchor for window in windows)
         assert echo or len(set(windows)) == len(windows)
         dealt += windows
-    assert dealt == [text[at : at + length] for text in corpus for at in range(len(text) - length + 1)]
+    assert dealt == [
+        text[at : at + length] for text in corpus for at in range(len(text) - length + 1)
+    ]
 
 
 def test_only_strings_of_the_full_length_count(spark):
@@ -114,7 +116,13 @@ def test_awkward_rows(spark):
 def test_removing_keeps_characters_whole_and_drops_emptied_documents(spark):
     shared = prose(1, 60)
     # The letters around the passage differ, but share a byte on the side that faces it.
-    rows = [(1, f"one é{shared}é two"), (2, f"uno ĩ{shared}è due"), (3, f"{shared}\n"), (4, None), (5, "")]
+    rows = [
+        (1, f"one é{shared}é two"),
+        (2, f"uno ĩ{shared}è due"),
+        (3, f"{shared}\n"),
+        (4, None),
+        (5, ""),
+    ]
     kept = remove_repeats(with_clashing_columns(documents(spark, rows)))
     texts = [(1, "one  two"), (2, "uno  due"), (4, None), (5, "")]
     assert tuples(kept, "doc_id", "text", "repeats") == [(*row, "mine") for row in texts]

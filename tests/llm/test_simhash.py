@@ -80,7 +80,9 @@ def test_links_connect_what_all_pairs_connect(spark, distance, cell_rows, planne
         value = chance.getrandbits(64)
         for _ in range(5):
             values.add(value)
-            value ^= sum(1 << bit for bit in chance.sample(range(64), distance + chance.randint(0, 1)))
+            value ^= sum(
+                1 << bit for bit in chance.sample(range(64), distance + chance.randint(0, 1))
+            )
     values |= {value ^ sum(1 << bit for bit in chance.sample(range(30), 4)) for _ in range(400)}
     values = np.array(sorted(values), np.uint64).view(np.int64).tolist()
     table = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
@@ -98,7 +100,9 @@ def test_awkward_rows(spark):
     rows = awkward_rows()
     rows.append((0, rows[7][1].upper().replace("É", "é") + " and a little more"))
     docs = with_clashing_columns(documents(spark, rows))
-    found = [(name, value & ALL_BITS, group) for name, value, group in near_copy_groups(docs).collect()]
+    found = [
+        (name, value & ALL_BITS, group) for name, value, group in near_copy_groups(docs).collect()
+    ]
     assert in_order(found) == in_order(plain_components(rows))
     kept = drop_near_copies(docs)
     assert [name for (name,) in tuples(kept, "doc_id")] == [0, 1, 5, 5, 8, 9, None]
