@@ -9,17 +9,13 @@ from docledger.operators.joins import lookup
 
 # A misread digit group changes a quantity at least tenfold. Real orders stay within this factor.
 SUSPICIOUS_FACTOR = 5
-# How many notes' worth of weight the overall level has against a company's own.
-_PRIOR_NOTES = 0.25
-_MEDIAN_ACCURACY = 1_000
 
 
 @dataclass(frozen=True)
 class QuantityModel:
     """A customer's tank has one size, so the model expects the company's median quantity.
 
-    Medians ignore the misread notes in the history. A company with few notes is pulled towards
-    the overall median, which is also what an unseen company gets. `levels` are logarithms.
+    Medians ignore the misread notes in the history. An unseen company gets the overall median.
     """
 
     levels: DataFrame
@@ -28,19 +24,15 @@ class QuantityModel:
     @classmethod
     def fit(cls, deliveries: DataFrame) -> "QuantityModel":
         notes = deliveries.where("quantity > 0")
-        middle = F.percentile_approx(F.log("quantity"), [0.4999, 0.5001], _MEDIAN_ACCURACY)
-        median = ((middle[0] + middle[1]) / 2).alias("level")
-        levels = notes.groupBy("company").agg(median, F.count("*").alias("notes"))
-        return cls(levels, notes.agg(median))
+        median = F.median("quantity").alias("level")
+        return cls(notes.groupBy("company").agg(median), notes.agg(median))
 
     def flag(self, notes: DataFrame) -> DataFrame:
         """Add `expected_quantity`, and `suspicious` for a quantity far above or below it."""
-        pull = f"coalesce((level - overall) * notes / (notes + {_PRIOR_NOTES}d), 0)"
         quantity, expected = F.col("quantity").cast("double"), F.col("expected_quantity")
         is_far = F.greatest(quantity, expected) > SUSPICIOUS_FACTOR * F.least(quantity, expected)
         return (
             lookup(notes, self.levels, ["company"])
-            .withColumn("overall", F.coalesce(self.overall.scalar(), F.lit(0.0)))
-            .withColumn("expected_quantity", F.expr(f"round(exp(overall + {pull}), 3)"))
+            .withColumn("expected_quantity", F.coalesce("level", self.overall.scalar(), F.lit(1.0)))
             .select(*notes.columns, "expected_quantity", is_far.alias("suspicious"))
         )

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from docledger.session import materialize
 
-# A day counts for at most this many times a busy day of its vehicle and year. A batch that was
-# stored many times over then says little about the future.
-_OUTLIER_FACTOR = 3
 # How many trips' worth of weight "no season at all" has against one month of history.
 _PRIOR_TRIPS = 20
 
@@ -22,9 +19,7 @@ def forecast_trips(deliveries: DataFrame, fleet: DataFrame, year: int) -> DataFr
     earlier years. Nothing delivered from `year` on is learnt from.
     """
     daily = deliveries.groupBy("plate", "delivery_date").agg(F.count("*").alias("trips"))
-    busy_day = F.percentile("trips", 0.9).over(Window.partitionBy("plate", F.year("delivery_date")))
-    usual = F.least("trips", busy_day * _OUTLIER_FACTOR)
-    daily = materialize(daily.withColumn("usual", usual), "days")
+    daily = materialize(daily, "days")
 
     days = F.sequence(F.lit(date(year - 1, 1, 1)), F.lit(date(year, 12, 31)))
     grid = fleet.select("plate", F.explode(days).alias("delivery_date"))
@@ -32,26 +27,32 @@ def forecast_trips(deliveries: DataFrame, fleet: DataFrame, year: int) -> DataFr
 
     is_past = F.year("delivery_date") < year
     same_weekday = Window.partitionBy("plate", F.dayofweek("delivery_date"))
-    level = F.avg(F.when(is_past, F.col("usual"))).over(same_weekday)
+    level = F.avg(F.when(is_past, F.col("trips"))).over(same_weekday)
     factor = _seasonal_factors(daily.where(is_past)).scalar()[F.month("delivery_date")]
     forecast = grid.withColumn("forecast", level * F.coalesce(factor, F.lit(1.0)))
-    return forecast.where(~is_past).drop("usual")
+    return forecast.where(~is_past)
 
 
 def _seasonal_factors(daily: DataFrame) -> DataFrame:
     """One row that maps each month to its trips per day relative to the year's, in a typical year.
 
     Only years with trips in every month count, since a part of a year says nothing on seasons.
+    A factor is only as far from 1 as both its quartiles over the years are. So a batch that was
+    stored many times over, or any other single year, makes no season.
     """
     months = daily.groupBy(F.last_day("delivery_date").alias("end"))
-    months = months.agg(F.sum("usual").alias("trips"))
+    months = months.agg(F.sum("trips").alias("trips"))
     same_year = Window.partitionBy(F.year("end"))
     even_share = F.sum("trips").over(same_year) * F.day("end") / 365.25
     factor = (F.col("trips") + _PRIOR_TRIPS) / (even_share + _PRIOR_TRIPS)
+    quartiles = (
+        f"percentile_disc({share}) within group (order by factor)" for share in (0.25, 0.75)
+    )
+    agreed = F.expr("least(greatest({}, 1), {})".format(*quartiles))
     return (
         months.withColumns({"factor": factor, "months": F.count("*").over(same_year)})
         .where("months = 12")
         .groupBy(F.month("end").alias("month"))
-        .agg(F.median("factor").alias("factor"))
+        .agg(F.when(F.count("*") > 1, agreed).alias("factor"))
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "factor"))))
     )

@@ -4,7 +4,7 @@ import math
 import unicodedata
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations, product
 
 from docledger.models.plates import PlateModel
@@ -226,3 +226,17 @@ def test_the_forecast_ignores_its_own_year(spark):
     history = [delivery(n, n, doc_date=date(2023, n, 1)) for n in range(1, 13)]
     blind = forecast(history)
     assert len(blind) == 2 * 366 and blind == forecast([*history, *[delivery(0, 1)] * 50])
+
+
+def test_a_customer_who_always_orders_the_same_is_expected_to_do_so_again(spark):
+    history = [delivery(n, n, company=f"C{n % 3}", quantity=10 ** (2 + n % 3)) for n in range(6)]
+    notes = frame(spark, DELIVERIES, history)
+    flagged = rows_of(QuantityModel.fit(notes).flag(notes), "quantity", "expected_quantity")
+    assert set(flagged) == {(100, 100), (1000, 1000), (10_000, 10_000)}
+
+
+def test_a_batch_stored_many_times_over_makes_no_season(spark):
+    days = [date(2022, 1, 1) + timedelta(days=n) for n in range(730)] + [date(2022, 6, 1)] * 5000
+    history = frame(spark, DELIVERIES, [delivery(n, n, doc_date=day) for n, day in enumerate(days)])
+    forecast = forecast_trips(history, frame(spark, FLEET, PLATES[:1]), 2024)
+    assert all(abs(trips - 1) < 0.01 for (trips,) in rows_of(forecast, "forecast"))
