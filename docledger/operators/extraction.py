@@ -17,9 +17,9 @@ from docledger.presets import DELIVERY_NOTE, PageRules
 from docledger.schemas import HEADER_FIELDS, NOTE_FIELDS, PAGE_KEY
 
 
-def _cut(pattern: str) -> Column:
+def _cut(pattern: str, text: Column | str = "text") -> Column:
     """The leftmost match, or empty text. The page is searched once; groups come from the cut."""
-    return F.regexp_extract("text", unicode_pattern(pattern), 0)
+    return F.regexp_extract(text, unicode_pattern(pattern), 0)
 
 
 def _groups(cut: str, pattern: str) -> Callable[[int], Column]:
@@ -61,8 +61,11 @@ def extract_consignee(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> Dat
         )
         return F.when(F.col(f"_{layout}") != "", fields)
 
-    cuts = pages.withColumn("_right", _cut(rules.right_address))
-    cuts = cuts.withColumn("_left", F.when(F.col("_right") == "", _cut(rules.left_address)))
+    # No address can reach beyond the last possible end of one. A search that may look there tries
+    # every pair of later lines as company and town.
+    reach = _cut(rf"(?s)\A.*{rules.address_end}")
+    cuts = pages.withColumn("_right", _cut(rules.right_address, reach))
+    cuts = cuts.withColumn("_left", F.when(F.col("_right") == "", _cut(rules.left_address, reach)))
     found = F.coalesce(address("right", rules.right_address), address("left", rules.left_address))
     return _add_fields(pages, cuts, found)
 

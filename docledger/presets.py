@@ -8,7 +8,7 @@ class PageRules:
     r"""Where the fields stand on a page. `\w` and `\s` have their Unicode meaning.
 
     `header` captures number, type and date; the addresses capture company and town; `quantity`
-    and `plate` capture their value.
+    and `plate` capture their value. `address_end` matches the end of every address, if given.
     """
 
     header: str
@@ -16,6 +16,7 @@ class PageRules:
     left_address: str
     quantity: str
     plate: str
+    address_end: str = ""
 
 
 # The printed layout of a delivery note.
@@ -29,6 +30,7 @@ DELIVERY_NOTE = PageRules(
     ),
     quantity=r"(?:Quantità Prezzo\r\n[^\n]+)? (?:L|KG) ([\d.]+),000\s",
     plate=r"Peso soggetto accisa\r\n(\w{7})\r\n",
+    address_end=r" \(?\w{2}\)?\r\n",
 )
 
 # A batch file's name without extension, and the suffix of a page cut out of it.
