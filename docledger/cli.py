@@ -1,17 +1,31 @@
 """The command line. Every command works on the store named by its first argument."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.plans import publishing, recording, repair, upkeep, views
-from docledger.plans.ingest import backfill
-from docledger.schemas import CORRECTIONS, DELIVERIES, FLEET, NOTE_PAGES, STATUS_EVENTS, Table
+from docledger.plans import editing, housekeeping, publishing, recording, repair, upkeep, views
+from docledger.plans.database_runs import load_from_database, record_into_database
+from docledger.plans.ingest import Run, backfill
+from docledger.schemas import (
+    CORRECTIONS,
+    DELIVERIES,
+    DELIVERY_EDITS,
+    DELIVERY_PRICES,
+    FLEET,
+    NOTE_PAGES,
+    STATUS_EVENTS,
+    Table,
+)
 from docledger.session import build_session
+from docledger.sources.database import Database
 from docledger.sources.inbox import DISCARD_FOLDER
 from docledger.sources.pdf_file import PdfiumPdf, PlainPdf
 from docledger.sources.store import Store
@@ -19,6 +33,7 @@ from docledger.sources.workbooks import export_workbooks
 from docledger.streaming.inbox import watch_inbox
 
 _PDF_READERS = {"plain": PlainPdf, "pdfium": PdfiumPdf}
+_DATABASE_HELP = "JSON file with url, and optionally options (user, password), connections, tables"
 _UPKEEP_JOBS = {
     "raise-gap-alerts": lambda store: upkeep.raise_gap_alerts(store, datetime.now()),
     "close-filled-gaps": upkeep.close_filled_gaps,
@@ -26,7 +41,8 @@ _UPKEEP_JOBS = {
     "sync-quarantine": upkeep.sync_quarantine,
     "rematch-plates": upkeep.rematch_plates,
     "remove-duplicates": upkeep.remove_duplicates,
-    "compact": upkeep.compact,
+    "renumber-misread-notes": lambda store: editing.renumber_misread_notes(store, datetime.now()),
+    "compact": housekeeping.compact,
 }
 
 
@@ -34,11 +50,29 @@ def _read(store: Store, path: str, table: Table) -> DataFrame:
     return store.spark.read.schema(table.schema).parquet(path)
 
 
+def _prices(store: Store, options: argparse.Namespace) -> DataFrame | None:
+    return _read(store, options.prices, DELIVERY_PRICES) if options.prices else None
+
+
+def _workbook_publisher(store: Store, options: argparse.Namespace) -> publishing.Publisher:
+    folder, prices = options.reports or f"{store.location}/reports", _prices(store, options)
+    return partial(publishing.publish_overview_workbooks, folder=folder, prices=prices)
+
+
+def _database_of(path: str) -> tuple[Database, dict | None]:
+    """Settings come from a file, since a password on a command line is there for all to see."""
+    settings = json.loads(Path(path).read_text())
+    names = settings.pop("tables", None)
+    return Database(**settings), names
+
+
 def _init(store: Store, options: argparse.Namespace) -> None:
-    """Start from existing Parquet tables, set the fleet, or both."""
+    """Start from existing Parquet or database tables, set the fleet, or both."""
     with store.transaction():
         if options.tables:
             store.adopt(options.tables)
+        if options.database:
+            load_from_database(store, *_database_of(options.database))
         if options.fleet:
             vehicles = [(plate, n) for n, plate in enumerate(dict.fromkeys(options.fleet), 1)]
             store.replace(FLEET, store.spark.createDataFrame(vehicles, FLEET.schema).coalesce(1))
@@ -47,7 +81,8 @@ def _init(store: Store, options: argparse.Namespace) -> None:
 def _record(store: Store, options: argparse.Namespace) -> None:
     """Record the PDF files waiting in an inbox."""
     run_time, reader = options.run_time or datetime.now(), _PDF_READERS[options.pdf]
-    run = recording.record_inbox(store, options.inbox, run_time, options.reports, reader)
+    extras = {"prices": _prices(store, options), "archive": options.archive}
+    run = recording.record_inbox(store, options.inbox, run_time, options.reports, reader, **extras)
     totals = run.added(recording.FILE_LOG).agg(
         F.count("*").alias("files"),
         F.count_if(~F.col("readable")).alias("unreadable"),
@@ -57,10 +92,27 @@ def _record(store: Store, options: argparse.Namespace) -> None:
 
 
 def _watch(store: Store, options: argparse.Namespace) -> None:
-    """Record PDF files as they arrive in an inbox."""
-    discards, reader = f"{options.inbox}/{DISCARD_FOLDER}", _PDF_READERS[options.pdf]
-    stream = watch_inbox(store, options.inbox, options.checkpoint, options.every, discards, reader)
-    stream.awaitTermination()
+    """Make a recording run for the PDF files that arrive in an inbox, as they arrive."""
+    watch_inbox(
+        store,
+        options.inbox,
+        options.checkpoint,
+        options.every,
+        f"{options.inbox}/{DISCARD_FOLDER}",
+        _PDF_READERS[options.pdf],
+        gap_alerts=not options.record_only,
+        publish=None if options.record_only else _workbook_publisher(store, options),
+        archive=options.archive,
+    ).awaitTermination()
+
+
+def _database(store: Store, options: argparse.Namespace) -> None:
+    """Record a table of page texts against a database's tables, and write the changes back."""
+    (database, names), pages = _database_of(options.settings), _read(
+        store, options.pages, NOTE_PAGES
+    )
+    run = record_into_database(store, database, pages, options.run_time or datetime.now(), names)
+    print(f"{run.name}: {run.added_count(DELIVERIES)} stored")
 
 
 def _backfill(store: Store, options: argparse.Namespace) -> None:
@@ -70,8 +122,37 @@ def _backfill(store: Store, options: argparse.Namespace) -> None:
 
 
 def _correct(store: Store, options: argparse.Namespace) -> None:
-    """Apply a table of clerks' corrections to the quarantine."""
-    repair.apply_corrections(store, _read(store, options.corrections, CORRECTIONS))
+    """Apply a table of clerks' corrections to the quarantine, or to recorded deliveries."""
+    corrections = _read(store, options.corrections, CORRECTIONS)
+    if options.recorded:
+        publish = _workbook_publisher(store, options)
+        _print_outcomes(editing.correct_deliveries(store, corrections, datetime.now(), publish))
+    else:
+        repair.apply_corrections(store, corrections)
+
+
+def _edit(store: Store, options: argparse.Namespace) -> None:
+    """Apply a table of edits to recorded deliveries, and rewrite their months' workbooks."""
+    edits = _read(store, options.edits, DELIVERY_EDITS)
+    publish = _workbook_publisher(store, options)
+    _print_outcomes(
+        editing.edit_deliveries(store, edits, options.run_time or datetime.now(), publish)
+    )
+
+
+def _print_outcomes(run: Run) -> None:
+    outcomes = run.added(editing.EDIT_LOG).groupBy("outcome").count().collect()
+    print(", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes)) or "nothing to do")
+
+
+def _backup(store: Store, options: argparse.Namespace) -> None:
+    """Copy all tables to a backup named by its date."""
+    print(housekeeping.back_up(store, options.folder, options.day or date.today()))
+
+
+def _restore(store: Store, options: argparse.Namespace) -> None:
+    """Create the store from a backup."""
+    housekeeping.restore(store.spark, options.backup, store.location)
 
 
 def _status(store: Store, options: argparse.Namespace) -> None:
@@ -94,13 +175,19 @@ def _audit(store: Store, options: argparse.Namespace) -> None:
 
 def _report(store: Store, options: argparse.Namespace) -> None:
     """Write the workbooks of the current month and year."""
-    print(f"{publishing.publish_current_reports(store, options.folder, options.today)} written")
+    prices = _prices(store, options)
+    print(
+        publishing.publish_current_reports(store, options.reports, options.today, prices), "written"
+    )
 
 
 def _refresh(store: Store, options: argparse.Namespace) -> None:
-    """Rewrite the workbooks of the months that a day's runs added to."""
+    """Rewrite the workbooks of the months that a day's runs added to, and of any left stale."""
     deliveries, day = store.read(DELIVERIES), options.day or date.today()
-    print(f"{len(publishing.refresh_overview_workbooks(deliveries, options.folder, day))} written")
+    prices = _prices(store, options)
+    stale = publishing.publish_stale_reports(store, _workbook_publisher(store, options))
+    touched = publishing.refresh_overview_workbooks(deliveries, options.reports, day, prices)
+    print(len({*stale, *touched}), "written")
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
@@ -132,23 +219,36 @@ def _parser() -> argparse.ArgumentParser:
 
     init = command(_init)
     init.add_argument("--tables", help="folder with deliveries.parquet and the like, used in place")
+    init.add_argument("--database", metavar="SETTINGS", help=_DATABASE_HELP)
     init.add_argument("--fleet", nargs="+", metavar="PLATE", help="main vehicles first")
 
-    record = command(_record, "inbox")
-    record.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
-    record.add_argument("--reports", help="default: the store's reports folder")
-    watch = command(_watch, "inbox", "checkpoint")
+    record, watch = command(_record, "inbox"), command(_watch, "inbox", "checkpoint")
     watch.add_argument("--every", help="such as '1 minute'; default: stop when caught up")
+    watch.add_argument("--record-only", action="store_true", help="no gap alerts and no workbooks")
     for reading in (record, watch):
         reading.add_argument("--pdf", choices=_PDF_READERS, default="plain")
-
+        reading.add_argument("--archive", action="store_true", help="move recorded files away")
+    database = command(_database, "pages")
+    database.add_argument("settings", help=_DATABASE_HELP)
     command(_backfill, "pages")
-    command(_correct, "corrections")
+
+    correct, edit = command(_correct, "corrections"), command(_edit, "edits")
+    correct.add_argument("--recorded", action="store_true", help="correct deliveries instead")
     command(_status, "events")
     command(_upkeep).add_argument("jobs", nargs="+", choices=_UPKEEP_JOBS)
     command(_audit)
-    command(_report, "folder").add_argument("--today", type=date.fromisoformat)
-    command(_refresh, "folder").add_argument("--day", type=date.fromisoformat)
+    command(_backup, "folder").add_argument("--day", type=date.fromisoformat)
+    command(_restore, "backup")
+
+    report, refresh = command(_report, "reports"), command(_refresh, "reports")
+    report.add_argument("--today", type=date.fromisoformat)
+    refresh.add_argument("--day", type=date.fromisoformat)
+    for timed in (record, database, edit):
+        timed.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
+    for changing in (record, watch, correct, edit):
+        changing.add_argument("--reports", help="default: the store's reports folder")
+    for reporting in (record, watch, correct, edit, report, refresh):
+        reporting.add_argument("--prices", help="table of units and prices, for the daily figures")
 
     sql = command(_sql, "statement")
     sql.add_argument("values", nargs="*", help="one for each ? in the statement")
@@ -167,6 +267,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     store = Store(build_session(), options.store)
-    if store.is_new and options.action is not _init:
+    if store.is_new and options.action not in (_init, _restore):
         raise SystemExit(f"{store.location} is not a store; create it with the init command")
     options.action(store, options)

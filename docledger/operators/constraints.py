@@ -18,9 +18,9 @@ def limit_tests(limits: Limits = NOTE_LIMITS) -> dict[str, tuple[str, Column]]:
     return tests
 
 
-def breaks_a_limit() -> Column:
-    """Whether any business field has a value that the store would refuse."""
-    tests = (broken for _, broken in limit_tests().values())
+def breaks_a_limit(limits: Limits = NOTE_LIMITS) -> Column:
+    """Whether any field has a value that the store would refuse."""
+    tests = (broken for _, broken in limit_tests(limits).values())
     return F.coalesce(reduce(operator.or_, tests), F.lit(False))
 
 

@@ -25,9 +25,15 @@ def first_new_notes(candidates: DataFrame, deliveries: DataFrame, *carried: str)
 
     The two keys are tested in two equi-joins, since one join on either would be a nested loop.
     Copies of a note collapse before the shuffle, so a note sent a million times is no hot key.
+    Only the candidates' years and range of file names are read from `deliveries`.
     """
-    stored_pages = probe(deliveries, candidates, PAGE_KEY)
-    stored_notes = probe(deliveries, candidates, NOTE_KEY)
+    years, first, last = candidates.agg(
+        F.collect_set("year"), F.min("source"), F.max("source")
+    ).first()
+    stored_pages = probe(
+        deliveries.where(F.col("source").between(first, last)), candidates, PAGE_KEY
+    )
+    stored_notes = probe(deliveries.where(F.col("year").isin(years)), candidates, NOTE_KEY)
     firsts = (
         lookup(candidates, stored_pages, PAGE_KEY, "left_anti")
         .groupBy(*NOTE_KEY)

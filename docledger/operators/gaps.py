@@ -45,6 +45,18 @@ def unalerted_gaps(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
     return missing.join(known.distinct(), list(NUMBER_KEY), "left_anti")
 
 
+def true_alerts(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The open gap alerts whose number lies within its year's range and is not stored."""
+    alerts, stored = open_gaps(messages), with_year(deliveries)
+    ranges = stored.groupBy("year").agg(
+        F.min("doc_number").alias("low"), F.max("doc_number").alias("high")
+    )
+    # One row per calendar year, whatever the size of the table.
+    inside = alerts.join(F.broadcast(ranges), "year").where("doc_number between low and high")
+    missing = lookup(inside, probe(stored, alerts, NUMBER_KEY), NUMBER_KEY, "left_anti")
+    return missing.select(*alerts.columns)
+
+
 def filled_gaps(messages: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The open gap alerts whose number is stored, each with the first delivery that has it."""
     alerts = open_gaps(messages).withColumnRenamed("id", "message_id")

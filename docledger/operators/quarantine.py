@@ -1,5 +1,7 @@
 """The quarantine: partly read pages that wait for a clerk to complete them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,17 +76,24 @@ def split_corrections(corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     return distinct.where(~is_invalid), distinct.where(is_invalid)
 
 
-def corrected_rows(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The open rows that valid corrections name, as corrected, with their number of `edits`.
+def merge_corrections(
+    corrections: DataFrame, key: str, fields: Iterable[str] = NOTE_FIELDS
+) -> DataFrame:
+    """Per `key`, the struct `edit` with the latest value given for each field, and their `edits`.
 
-    Each field takes the latest value given for it. Null in a correction means no change.
+    Null in a correction means no change.
     """
     made = F.struct("corrected_at", "correction_id")
-    latest = (F.max_by(f, F.when(F.col(f).isNotNull(), made)).alias(f) for f in NOTE_FIELDS)
-    valid, _ = split_corrections(corrections)
-    edits = valid.groupBy("source").agg(
+    latest = (F.max_by(f, F.when(F.col(f).isNotNull(), made)).alias(f) for f in fields)
+    return corrections.groupBy(key).agg(
         F.struct(*latest).alias("edit"), F.count("*").alias("edits")
     )
+
+
+def corrected_rows(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The open rows that valid corrections name, as corrected, with their number of `edits`."""
+    valid, _ = split_corrections(corrections)
+    edits = merge_corrections(valid, "source")
     return (
         lookup(quarantine.where("is_open"), edits, ["source"], "inner")
         .withColumns({field: F.coalesce(f"edit.{field}", field) for field in NOTE_FIELDS})

@@ -87,19 +87,31 @@ def touched_months(deliveries: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("deliveries"), F.count_if(elsewhere).alias("delivered_elsewhere"))
 
 
-def daily_figures(deliveries: DataFrame) -> DataFrame:
-    """Notes and litres for each day of each reported month, and for the month so far.
+def daily_figures(deliveries: DataFrame, prices: DataFrame) -> DataFrame:
+    """Quantities and euros for each day of each reported month, and for the month so far.
 
-    Notes carry no price and no unit, so the amount is a count, and kilograms count as litres.
+    Litres and kilograms are told apart by the unit, and not converted. `incomplete` counts the
+    notes that lack a price or one of these two units.
     """
-    daily = deliveries.groupBy("delivery_date").agg(
-        F.count("*").alias("notes"), F.sum("quantity").alias("litres")
+    priced = deliveries.join(prices, F.col("id") == F.col("delivery_id"), "left")
+    daily = priced.groupBy("delivery_date").agg(
+        F.expr("count(*) as notes"),
+        F.expr("sum(quantity) as quantity"),
+        F.expr("sum(quantity) filter (where unit = 'L') as litres"),
+        F.expr("sum(quantity) filter (where unit = 'KG') as kilograms"),
+        # In thousandths of a euro until the end, so that no sum depends on the order of the rows.
+        F.expr("sum(cast(bigint(quantity) * unit_price as decimal(20))) as amount"),
+        F.expr(
+            "count_if(unit_price is null or unit is null or unit not in ('L', 'KG')) as incomplete"
+        ),
     )
-    days = month_calendar(deliveries).join(daily, "delivery_date", "left").fillna(0)
-    days = days.select(month_name("delivery_date").alias("report_name"), "*")
-    so_far = Window.partitionBy("report_name").orderBy("delivery_date")
-    totals = {f"{figure}_to_date": F.sum(figure).over(so_far) for figure in ("notes", "litres")}
-    return days.withColumns(totals)
+    days = month_calendar(daily).join(daily, "delivery_date", "left").fillna(0)
+    so_far = Window.partitionBy(month_start("delivery_date")).orderBy("delivery_date")
+    totals = {
+        f"{name}_to_date": F.sum(name).over(so_far) for name in ("quantity", "litres", "amount")
+    }
+    euros = {name: F.col(name).cast("double") / 1000 for name in ("amount", "amount_to_date")}
+    return days.withColumns(totals).withColumns(euros)
 
 
 def daily_vehicle_sheet(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame)
 
     Also adds `quarantine_id` and `message_id` of the page's open quarantine row and, if the page
     fails and that row is complete, the row's business fields as the struct `repair`.
+    `deliveries` comes with its `year`.
     """
     repair = F.when(~F.col("incomplete"), F.struct(*NOTE_FIELDS)).alias("repair")
     waiting = waiting_pages(quarantine).select("page_file", "quarantine_id", "message_id", repair)
@@ -57,7 +58,7 @@ def route_pages(notes: DataFrame, deliveries: DataFrame, quarantine: DataFrame)
 
     offers_note = parses | F.col("repair").isNotNull()
     candidates = with_year(pages.where(offers_note).selectExpr(*PAGE_KEY, *offered(HEADER_FIELDS)))
-    winners = first_new_notes(candidates, with_year(deliveries))
+    winners = first_new_notes(candidates, deliveries)
     winners = winners.select(*PAGE_KEY, F.lit(True).alias("wins"))
     outcome = (
         F.when(F.col("wins"), F.when(parses, RECORDED).otherwise(REPAIRED))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from functools import partial
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,10 +56,13 @@ class Run:
     name: str
 
     def added(self, table: Table) -> DataFrame:
-        return self.store.appended(table, self.name)[0]
+        return self.store.written(table, self.name)[0]
 
     def added_count(self, table: Table) -> int:
-        return self.store.appended(table, self.name)[1]
+        return self.store.written(table, self.name)[1]
+
+    def updated(self, table: Table) -> DataFrame:
+        return self.store.written(table, self.name, UPSERT)[0]
 
     @property
     def pages(self) -> DataFrame:
@@ -96,7 +100,8 @@ def record_pages(
 
 def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFrame:
     """Route parsed pages and make the changes that follow. Returns the routed pages."""
-    deliveries, messages, quarantine = map(store.read, (DELIVERIES, MESSAGES, QUARANTINE))
+    deliveries = store.read_partitioned(DELIVERIES)
+    messages, quarantine = store.read(MESSAGES), store.read(QUARANTINE)
 
     def last_message_id() -> int:
         # A quarantine row whose message is missing must not come to share a new page's message.
@@ -122,6 +127,12 @@ def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFram
     return routed
 
 
+def unused_name(store: Store, name: str) -> str:
+    """`name`, with a number added if a transaction has had it before."""
+    names = chain([name], (f"{name} ({number})" for number in count(2)))
+    return next(filterfalse(store.has_committed, names))
+
+
 def split_by_day(notes: DataFrame) -> DataFrame:
     """Parsed pages as a scratch table with a folder per `day`, so that a run reads only its own."""
     path = scratch_path(notes.sparkSession, "days")
@@ -136,18 +147,17 @@ def list_days(rows: DataFrame) -> list[date]:
 def backfill(store: Store, pages: DataFrame, backlog: str) -> list[Run]:
     """Work off pages as one run per calendar day of `received_at`, in date order.
 
-    Each run commits by itself and sees the earlier ones. `backlog` names this set of pages: started
-    again under that name, the job goes on with the first unfinished day. The pages are parsed once
-    for all days.
+    Each run commits by itself, is named after `backlog` and sees the earlier ones. Pages that a run
+    of their day has logged are left out. Started again, the job thus goes on with the first
+    unfinished day, and pages added to a finished day get a further run. Returns the runs it made.
     """
+    done = store.read(PAGE_LOG).select(*PAGE_LOG.key)
     pages = accepted_only(pages).withColumn("day", F.to_date("received_at"))
-    runs = {day: Run(store, f"{backlog} {day}") for day in list_days(pages)}
-    unfinished = [day for day, run in runs.items() if not store.has_committed(run.name)]
-    if unfinished:
-        waiting = pages.where(F.col("day").isin(unfinished))
-        notes = split_by_day(routing.read_notes(waiting, store.read(FLEET)))
-        for day in unfinished:
-            run_time = datetime.combine(day, time.min)
-            with store.transaction(runs[day].name):
-                record_notes(store, notes.where(F.col("day") == day), run_time)
-    return list(runs.values())
+    pages = pages.withColumn("run_time", F.col("day").cast("timestamp_ntz"))
+    waiting = pages.join(done, list(PAGE_LOG.key), "left_anti").drop("run_time")
+    notes, runs = split_by_day(routing.read_notes(waiting, store.read(FLEET))), []
+    for day in list_days(notes):
+        runs.append(Run(store, unused_name(store, f"{backlog} {day}")))
+        with store.transaction(runs[-1].name):
+            record_notes(store, notes.where(F.col("day") == day), datetime.combine(day, time.min))
+    return runs

@@ -6,6 +6,8 @@ periods that a call does not cover stay as they are.
 
 from collections.abc import Sequence
 from datetime import date, datetime, time
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,20 +56,30 @@ TRIPS_SHEET = Sheet(
 )
 
 
-def _daily_sheet(names: Sequence[str], *figures: str) -> Sheet:
-    types = {"delivery_date": "date", **dict.fromkeys(figures, "bigint")}
+def _daily_sheet(names: Sequence[str], **figures: str) -> Sheet:
+    types = {"delivery_date": "date", **figures}
     formats = {"delivery_date": _DATE}
     return Sheet(names[0], types, first_row=3, caption="year", formats=formats, copies=names[1:])
 
 
 DAILY_SHEET = _daily_sheet([presets.AMOUNT_SHEET, presets.LITRE_SHEET, *presets.MANUAL_SHEETS])
-FIGURE_SHEETS = (
-    _daily_sheet([presets.AMOUNT_SHEET], "notes", "notes_to_date"),
-    _daily_sheet([presets.LITRE_SHEET], "litres", "litres_to_date"),
-    _daily_sheet(presets.MANUAL_SHEETS),
+AMOUNT_SHEET = _daily_sheet([presets.AMOUNT_SHEET], amount="double", amount_to_date="double")
+LITRE_SHEET = _daily_sheet([presets.LITRE_SHEET], litres="bigint", litres_to_date="bigint")
+FIGURE_SHEETS = (AMOUNT_SHEET, LITRE_SHEET, _daily_sheet(presets.MANUAL_SHEETS))
+
+# The months that each job changed, and whether their report has been written since.
+REPORT_LOG = Table(
+    "report_log",
+    {"run_time": "timestamp_ntz", "month": "date", "is_written": "boolean"},
+    key=("run_time", "month"),
 )
 
 
+class Publisher(Protocol):
+    def __call__(self, deliveries: DataFrame, emptied: Sequence[date] = ()) -> object:
+        """Write the report of each month of the deliveries, and a blank one for each `emptied`."""
+
+
 def _delivered_in(deliveries: DataFrame, year: int | None, month: int | None) -> DataFrame:
     if month and not year:
         raise ValueError("a month needs a year")
@@ -85,10 +97,16 @@ def publish_overviews(
     year: int | None = None,
     month: int | None = None,
     format: str = "parquet",
+    emptied: Sequence[date] = (),
 ) -> ReportFolder:
-    """Write the overview of every month, or only of the given year or month."""
+    """Write the overview of every month, or only of the given year or month.
+
+    The `emptied` months have lost their last delivery, and get a report without rows.
+    """
     published = ReportFolder(folder, OVERVIEW, format)
     published.publish(reports.monthly_overview(_delivered_in(deliveries, year, month)))
+    for first_day in emptied:
+        published.publish_blank(deliveries.sparkSession, f"{first_day.year}_{first_day.month:02d}")
     return published
 
 
@@ -110,24 +128,29 @@ def publish_overview_workbooks(
     folder: str,
     year: int | None = None,
     month: int | None = None,
-    figures: bool = False,
+    prices: DataFrame | None = None,
+    emptied: Sequence[date] = (),
 ) -> int:
     """Write `2023_04.xlsx` and so on: the month's deliveries and four sheets that list its days.
 
-    With `figures`, the first two of those also get each day's notes and litres.
+    With `prices`, the first two of those also get each day's amount and litres. The `emptied`
+    months have lost their last delivery, and get a workbook with only the days.
     """
     deliveries = _delivered_in(deliveries, year, month)
     workbook = F.concat(month_name("delivery_date"), F.lit(".xlsx"))
     details = reports.monthly_overview(deliveries).withColumn("workbook", workbook)
-    if figures:
-        days, daily_sheets = materialize(reports.daily_figures(deliveries), "days"), FIGURE_SHEETS
+    if prices is None:
+        calendars = [(DAILY_SHEET, reports.month_calendar(deliveries))]
     else:
-        days, daily_sheets = reports.month_calendar(deliveries), [DAILY_SHEET]
-    days = days.withColumns(
-        {"workbook": workbook, "position": F.day("delivery_date"), "year": F.year("delivery_date")}
-    )
-    sheets = [(OVERVIEW_SHEET, details), *((sheet, days) for sheet in daily_sheets)]
-    return write_workbooks(sheets, folder, presets.REPORT_FONT)
+        figures = materialize(reports.daily_figures(deliveries, prices), "days")
+        calendars = [(sheet, figures) for sheet in FIGURE_SHEETS]
+    if emptied:
+        idle = deliveries.sparkSession.createDataFrame(zip(emptied), "delivery_date date")
+        calendars.append((DAILY_SHEET, reports.month_calendar(idle)))
+    day = F.col("delivery_date")
+    places = {"workbook": workbook, "position": F.day(day), "year": F.year(day)}
+    calendars = [(sheet, days.withColumns(places)) for sheet, days in calendars]
+    return write_workbooks([(OVERVIEW_SHEET, details), *calendars], folder, presets.REPORT_FONT)
 
 
 def publish_trip_workbooks(
@@ -141,13 +164,15 @@ def publish_trip_workbooks(
     )
 
 
-def publish_current_reports(store: Store, folder: str, today: date | None = None) -> int:
+def publish_current_reports(
+    store: Store, folder: str, today: date | None = None, prices: DataFrame | None = None
+) -> int:
     """Write the workbooks of today's month and year, and return how many had rows."""
     today = today or date.today()
     deliveries, plates = store.read(DELIVERIES), reports.main_vehicles(store.read(FLEET))
     written = concurrently(
         store.spark,
-        lambda: publish_overview_workbooks(deliveries, folder, today.year, today.month),
+        lambda: publish_overview_workbooks(deliveries, folder, today.year, today.month, prices),
         lambda: publish_trip_workbooks(deliveries, plates, folder, today.year),
     )
     return sum(written)
@@ -159,15 +184,45 @@ def months_touched_on(deliveries: DataFrame, run_day: date) -> list[date]:
     return reports.list_months(deliveries.where(F.col("recorded_at").between(start, end)))
 
 
+def _copy_of_months(deliveries: DataFrame, months: list[date]) -> DataFrame:
+    """A report reads its rows several times. With this copy the table is scanned only once."""
+    chosen = deliveries.where(in_months("delivery_date", months))
+    return materialize(chosen.select("id", *reports.OVERVIEW_FIELDS), "months")
+
+
+def publish_months(deliveries: DataFrame, months: list[date], publish: Publisher) -> list[date]:
+    """Publish and return some months that have deliveries."""
+    if months:
+        publish(_copy_of_months(deliveries, months))
+    return months
+
+
 def refresh_overviews(deliveries: DataFrame, folder: str, run_day: date) -> list[date]:
     """Rebuild the overviews of the months that a day's runs touched, and return those months."""
-    months = months_touched_on(deliveries, run_day)
-    publish_overviews(deliveries.where(in_months("delivery_date", months)), folder)
-    return months
+    publish = partial(publish_overviews, folder=folder)
+    return publish_months(deliveries, months_touched_on(deliveries, run_day), publish)
 
 
-def refresh_overview_workbooks(deliveries: DataFrame, folder: str, run_day: date) -> list[date]:
+def refresh_overview_workbooks(
+    deliveries: DataFrame, folder: str, run_day: date, prices: DataFrame | None = None
+) -> list[date]:
     """Rebuild the workbooks of the months that a day's runs touched, and return those months."""
-    months = months_touched_on(deliveries, run_day)
-    publish_overview_workbooks(deliveries.where(in_months("delivery_date", months)), folder)
+    publish = partial(publish_overview_workbooks, folder=folder, prices=prices)
+    return publish_months(deliveries, months_touched_on(deliveries, run_day), publish)
+
+
+def note_stale_reports(store: Store, changed: DataFrame, run_time: datetime) -> None:
+    """Note, within a job's transaction, that the reports which hold these deliveries are stale."""
+    state = {"run_time": local_time(run_time), "is_written": F.lit(False)}
+    store.upsert(REPORT_LOG, reports.reported_months(changed).withColumns(state))
+
+
+def publish_stale_reports(store: Store, publish: Publisher) -> list[date]:
+    """Rewrite and return the months noted as stale, also by a job that stopped before doing so."""
+    stale = store.read(REPORT_LOG).where("not is_written")
+    months = sorted(row.month for row in stale.select("month").distinct().collect())
+    if months:
+        rows = _copy_of_months(store.read(DELIVERIES), months)
+        publish(rows, emptied=sorted(set(months) - set(reports.list_months(rows))))
+        store.upsert(REPORT_LOG, stale.withColumn("is_written", F.lit(True)))
     return months

@@ -1,32 +1,39 @@
 """The whole recording run, from a folder of PDF batches to tables, page files and reports."""
 
 from datetime import datetime
+from functools import partial
+from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docledger.functions.names import page_file_name
 from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only, parse_pages
+from docledger.operators.joins import flag_matches
+from docledger.operators.reports import list_months
 from docledger.plans.ingest import Run, record_pages
-from docledger.plans.publishing import refresh_overview_workbooks
+from docledger.plans.publishing import publish_months, publish_overview_workbooks
 from docledger.plans.upkeep import raise_gap_alerts
-from docledger.schemas import DELIVERIES, PAGE_KEY, Table
-from docledger.session import concurrently, materialize
-from docledger.sources.blobs import read_files, write_files
-from docledger.sources.inbox import DISCARD_FOLDER
-from docledger.sources.pdf import cut_out_pages, decode_pages
+from docledger.schemas import DELIVERIES, PAGE_KEY, Table, ddl
+from docledger.session import concurrently, fan_out, fill_cores, materialize
+from docledger.sources.blobs import flat_map, list_files, read_files
+from docledger.sources.files import is_taken, make_folder, move_file
+from docledger.sources.inbox import ARCHIVE_FOLDER, ARCHIVE_SUFFIX, DISCARD_FOLDER
+from docledger.sources.pdf import decode_pages, write_page_files
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 from docledger.sources.store import Store
 
-# The files that runs have taken. They are marked here, in the run's own transaction, and stay in
-# the inbox as they are. A file that is dropped again has a new time and is taken again.
+# What tells one arrival of a file from another.
+_ARRIVAL = {"source": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+
+# The files that runs have taken. They are marked here, in the run's own transaction, so they may
+# stay in the inbox. A file that is dropped again has a new time and is taken again.
 FILE_LOG = Table(
     "file_log",
     {
-        "source": "string",
-        "size_bytes": "bigint",
-        "modified_at": "timestamp",
+        **_ARRIVAL,
         "run_time": "timestamp_ntz",
         "readable": "boolean",
         "pages": "bigint",
@@ -34,7 +41,13 @@ FILE_LOG = Table(
         "discarded": "bigint",
         "pending": "bigint",
     },
-    key=("source", "size_bytes", "modified_at"),
+    key=tuple(_ARRIVAL),
+)
+# The files that have left the inbox, which lifts their mark, and where they went.
+ARCHIVE_LOG = Table("archive_log", {**_ARRIVAL, "target": "string"}, key=("target",))
+# The discarded pages for which no page file could be written.
+UNWRITTEN_PAGES = Table(
+    "unwritten_pages", {"source": "string", "page": "int", "problem": "string"}, key=PAGE_KEY
 )
 
 
@@ -44,32 +57,73 @@ def record_inbox(
     run_time: datetime,
     report_folder: str | None = None,
     reader: PdfReader = PlainPdf,
+    prices: DataFrame | None = None,
+    archive: bool = False,
 ) -> Run:
     """Record the files waiting in an inbox.
 
     Besides changing the tables, the run writes each discarded page to the inbox's `discarded`
     folder, raises gap alerts, and rewrites the workbook of each month it touched, by default in
     the store's `reports` folder. The files are written before the commit and can be written twice,
-    so a run that stops at any point is completed by the next.
+    so a run that stops at any point is completed by the next. With `prices` the workbooks get daily
+    figures, and with `archive` the recorded files are moved away after the commit.
     """
     run = Run(store, f"record {run_time.isoformat()}")
-    if store.has_committed(run.name):
-        return run
-    report_folder = report_folder or f"{store.location}/reports"
-    files = new_files(store, read_files(store.spark, inbox, "*.pdf"))
-    with store.transaction(run.name):
-        routed = record_pages(store, readable_pages(files, reader), run_time)
-        deliveries = store.read(DELIVERIES)
-        concurrently(
-            store.spark,
-            lambda: log_files(store, files, routed, run_time),
-            lambda: raise_gap_alerts(store, run_time),
-            lambda: write_discarded_pages(files, routed, f"{inbox}/{DISCARD_FOLDER}", reader),
-            lambda: refresh_overview_workbooks(deliveries, report_folder, run_time.date()),
-        )
+    folder = report_folder or f"{store.location}/reports"
+    publish = partial(publish_overview_workbooks, folder=folder, prices=prices)
+    if not store.has_committed(run.name):
+        files = new_files(store, list_files(store.spark, inbox))
+        with store.transaction(run.name):
+            routed = record_pages(store, readable_pages(files, reader), run_time)
+            deliveries, added = store.read(DELIVERIES), routing.new_deliveries(routed)
+            concurrently(
+                store.spark,
+                lambda: log_files(store, files, routed, run_time),
+                lambda: raise_gap_alerts(store, run_time),
+                lambda: write_discarded_pages(
+                    store, files, routed, f"{inbox}/{DISCARD_FOLDER}", reader
+                ),
+                lambda: publish_months(deliveries, list_months(added), publish),
+            )
+    if archive:
+        archive_recorded_files(store, inbox)
     return run
 
 
+def archive_recorded_files(store: Store, inbox: str) -> DataFrame:
+    """Move the readable files that committed runs took to the inbox's `recorded` folder.
+
+    A name that is taken there gets the first free ending of `.1`, `.2` and so on. The moves follow
+    from the store, so after a stop they are finished by calling this again. Returns those made.
+    """
+    folder = make_folder(store.spark, f"{inbox}/{ARCHIVE_FOLDER}")
+
+    def choose_target(source: str, *rest: object) -> list[tuple]:
+        target = f"{folder}/{source}{ARCHIVE_SUFFIX}"
+        names = chain([target], (f"{target}.{number}" for number in count(1)))
+        return [(source, *rest, next(filterfalse(is_taken, names)))]
+
+    def move(source: str, size: int, modified_at: datetime, path: str, target: str) -> list[tuple]:
+        if is_taken(path):
+            move_file(path, target)
+        return [(source, size, modified_at, target)] if is_taken(target) else []
+
+    recorded = store.read(FILE_LOG).where("readable")
+    done = list_files(store.spark, inbox).join(_marks(store, recorded), list(_ARRIVAL), "left_semi")
+    done = fan_out(done.select(*_ARRIVAL, "path"), "source")
+    # The names are settled first, so that a task that is run again reports the same ones.
+    planned = flat_map(done, choose_target, f"{ddl(_ARRIVAL)}, path string, target string")
+    planned = fill_cores(materialize(planned, "moves"), "source")
+    return store.append(ARCHIVE_LOG, flat_map(planned, move, ARCHIVE_LOG.schema))
+
+
+def _marks(store: Store, taken: DataFrame) -> DataFrame:
+    """The arrivals among `taken` that have not been archived since."""
+    if not store.has_table(ARCHIVE_LOG):
+        return taken.select(*_ARRIVAL)
+    return taken.select(*_ARRIVAL).exceptAll(store.read(ARCHIVE_LOG).select(*_ARRIVAL))
+
+
 def run_summary(run: Run) -> DataFrame:
     """A recording run page by page. A file that could not be read is page 0, `unreadable`."""
     unreadable = run.added(FILE_LOG).where("not readable")
@@ -78,10 +132,31 @@ def run_summary(run: Run) -> DataFrame:
     return pages.unionByName(unreadable, allowMissingColumns=True)
 
 
+def inbox_contents(run: Run, inbox: str) -> DataFrame:
+    """Every file anywhere in the inbox: its `path` there, its `state` and its `sha256`.
+
+    A file is `archived`, or `discarded` if it is a page file of this run, or else `untouched`. Page
+    files have no digest, since their bytes depend on the PDF reader.
+    """
+    page_file = F.concat(F.lit(f"{DISCARD_FOLDER}/"), page_file_name(*map(F.col, PAGE_KEY)))
+    discarded = run.pages.where(routing.has_outcome(*routing.DISCARDED))
+    discarded = discarded.select(page_file.alias("source"))
+    archived = run.store.read(ARCHIVE_LOG).selectExpr("target as path")
+    files = read_files(run.store.spark, inbox, recursive=True)
+    files = files.select("path", "source", F.sha2("content", 256).alias("sha256"))
+    files = flag_matches(
+        flag_matches(files, discarded, ["source"], "cut"), archived, ["path"], "moved"
+    )
+    state = "case when moved then 'archived' when cut then 'discarded' else 'untouched' end"
+    return files.selectExpr(
+        "source as path", f"{state} as state", "if(cut, null, sha256) as sha256"
+    )
+
+
 def new_files(store: Store, listing: DataFrame) -> DataFrame:
     """The listed files with an accepted name that no run has taken. No file is opened for this."""
     waiting = accepted_only(listing).select("path", *FILE_LOG.key)
-    fresh = waiting.join(store.read(FILE_LOG), list(FILE_LOG.key), "left_anti")
+    fresh = waiting.join(_marks(store, store.read(FILE_LOG)), list(FILE_LOG.key), "left_anti")
     return materialize(fresh, "files", store.spark)
 
 
@@ -102,19 +177,21 @@ def log_files(store: Store, files: DataFrame, routed: DataFrame, run_time: datet
 
 
 def write_discarded_pages(
-    files: DataFrame, routed: DataFrame, folder: str, reader: PdfReader = PlainPdf
-) -> int:
+    store: Store, files: DataFrame, routed: DataFrame, folder: str, reader: PdfReader = PlainPdf
+) -> None:
+    """Write the page files, and note in `UNWRITTEN_PAGES` those that cannot be written."""
     discarded = routed.where(routing.has_outcome(*routing.DISCARDED))
-    return write_files(cut_out_pages(files, discarded, reader), folder)
+    store.append(UNWRITTEN_PAGES, write_page_files(files, discarded, folder, reader))
 
 
 def split_failed_pages(files: DataFrame, folder: str, reader: PdfReader = PlainPdf) -> DataFrame:
     """Write each page that fails extraction as a PDF of its own, and return those pages.
 
-    This needs no store, so it shows what a clerk will get before anything is recorded.
+    Each has its `error`, and a `problem` if its file could not be written. This needs no store, so
+    it shows what a clerk will get before anything is recorded.
     """
     files = accepted_only(files)
     failed = parse_pages(readable_pages(files, reader)).where("error is not null")
     failed = materialize(failed.select(*PAGE_KEY, "error"), "failed")
-    write_files(cut_out_pages(files, failed, reader), folder)
-    return failed
+    problems = materialize(write_page_files(files, failed, folder, reader), "problems")
+    return failed.join(problems, list(PAGE_KEY), "left")

@@ -20,6 +20,7 @@ from docledger.schemas import (
     MESSAGES,
     NUMBER_KEY,
     QUARANTINE,
+    RECORDED_TABLES,
     STATUS_EVENTS,
     Table,
 )
@@ -38,7 +39,8 @@ def raise_gap_alerts(store: Store, now: datetime) -> DataFrame:
     return store.append(MESSAGES, alerts.as_messages(missing, GAP, "id", "now"))
 
 
-def _closed(rows: DataFrame, named_by: DataFrame, id_column: str) -> DataFrame:
+def closed_rows(rows: DataFrame, named_by: DataFrame, id_column: str) -> DataFrame:
+    """The open rows whose id stands in `id_column` of `named_by`, closed."""
     ids = named_by.select(F.col(id_column).alias("id"))
     return rows.where("is_open").join(ids, "id", "left_semi").withColumn("is_open", F.lit(False))
 
@@ -47,7 +49,7 @@ def close_filled_gaps(store: Store) -> DataFrame:
     """Close the gap alerts whose note is stored, and return them with the delivery."""
     messages = store.read(MESSAGES)
     filled = materialize(gaps.filled_gaps(messages, store.read(DELIVERIES)), "filled")
-    store.upsert(MESSAGES, _closed(messages, filled, "message_id"))
+    store.upsert(MESSAGES, closed_rows(messages, filled, "message_id"))
     return filled
 
 
@@ -59,11 +61,11 @@ def close_stranded_rows(store: Store) -> DataFrame:
     quarantine = store.read(QUARANTINE)
     stranded = materialize(stranded_rows(quarantine, store.read(DELIVERIES)), "stranded")
     with store.transaction():
-        store.upsert(QUARANTINE, _closed(quarantine, stranded, "quarantine_id"))
+        store.upsert(QUARANTINE, closed_rows(quarantine, stranded, "quarantine_id"))
         needed = store.read(QUARANTINE).where("is_open").select("message_id").distinct()
         done = stranded.select("message_id").distinct().join(needed, "message_id", "left_anti")
         discards = store.read(MESSAGES).where(F.col("kind") == DISCARD)
-        store.upsert(MESSAGES, _closed(discards, done, "message_id"))
+        store.upsert(MESSAGES, closed_rows(discards, done, "message_id"))
     return stranded
 
 
@@ -110,12 +112,11 @@ def audit(store: Store) -> DataFrame:
 
     The jobs keep to the limits, so this is for tables that were adopted or edited by other means.
     """
-    audited = DELIVERIES, MESSAGES, QUARANTINE
-    tables = {table.name: store.read(table) for table in audited}
+    tables = {table.name: store.read(table) for table in RECORDED_TABLES}
     foreign_keys = [key for key in FOREIGN_KEYS if key.table in tables]
     findings = constraints.key_violations(tables, dict.fromkeys(tables, "id"), foreign_keys)
     findings = findings.drop("row_count")
-    for table in audited:
+    for table in RECORDED_TABLES:
         broken = constraints.violations(tables[table.name], table.limits).selectExpr(
             f"'{table.name}' as table_name",
             "concat(column_name, ' ', rule) as problem",
@@ -123,11 +124,3 @@ def audit(store: Store) -> DataFrame:
         )
         findings = findings.unionByName(broken)
     return findings
-
-
-def compact(store: Store) -> None:
-    """Fold the folders of many runs into one per table, with deliveries in date order."""
-    with store.transaction():
-        store.compact(DELIVERIES, "doc_date", "doc_number", "id")
-        store.compact(MESSAGES, "is_open", "kind", "id")
-        store.compact(QUARANTINE, "is_open", "id")

@@ -31,7 +31,7 @@ PREVIEW_TIME = datetime(2025, 3, 10, 6)
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, quarantine, fleet = read_tables(spark, data_dir, DELIVERIES, QUARANTINE, FLEET)
     notes = routing.read_notes(accepted_only(read_pages(spark, data_dir)), fleet)
-    return routing.route_pages(notes, deliveries, quarantine)
+    return routing.route_pages(notes, duplicates.with_year(deliveries), quarantine)
 
 
 def _run(spark: SparkSession, data_dir: str, run_time: datetime) -> Run:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docledger.operators import reports
 from docledger.plans import publishing
 from docledger.presets import LITRE_SHEET
-from docledger.schemas import DELIVERIES, FLEET
+from docledger.schemas import DELIVERIES, DELIVERY_PRICES, FLEET
 from docledger.session import scratch_path
 from docledger.sources import workbooks
 from docledger.sources.sheets import Sheet
@@ -98,8 +98,23 @@ def export_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sheet_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notes and litres for each day on the calendar sheets of the monthly workbooks."""
-    return reports.daily_figures(read_table(spark, data_dir, DELIVERIES))
+    """Each day's figures, with the amount and litres as read back from the monthly workbooks."""
+    deliveries, prices = read_tables(spark, data_dir, DELIVERIES, DELIVERY_PRICES)
+    folder = scratch_path(spark, "reports")
+    publishing.publish_overview_workbooks(deliveries, folder, prices=prices)
+    amounts = workbooks.read_workbooks(spark, folder, publishing.AMOUNT_SHEET)
+    litres = workbooks.read_workbooks(spark, folder, publishing.LITRE_SHEET)
+    days = (
+        reports.daily_figures(deliveries, prices)
+        .drop("amount", "litres")
+        .join(
+            amounts.selectExpr("delivery_date", "workbook as file_name", "amount"), "delivery_date"
+        )
+        .join(litres.select("delivery_date", "litres"), "delivery_date")
+    )
+    daily = "notes", "quantity", "litres", "kilograms", "amount", "incomplete"
+    so_far = "quantity_to_date", "litres_to_date", "amount_to_date"
+    return days.select("delivery_date", "file_name", *daily, *so_far)
 
 
 def daily_vehicle_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

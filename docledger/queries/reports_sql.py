@@ -63,13 +63,21 @@ _CALENDAR = """(
     FROM (SELECT DISTINCT date_trunc('month', delivery_date) AS month FROM deliveries))"""
 
 DAILY_FIGURES = f"""
-SELECT strftime(delivery_date, '%Y_%m') AS report_name, delivery_date,
-       count(id) AS notes, coalesce(sum(quantity), 0)::BIGINT AS litres,
-       (sum(notes) OVER month)::BIGINT AS notes_to_date,
-       (sum(litres) OVER month)::BIGINT AS litres_to_date
-FROM {_CALENDAR} LEFT JOIN deliveries USING (delivery_date)
-GROUP BY delivery_date
-WINDOW month AS (PARTITION BY report_name ORDER BY delivery_date)
+SELECT delivery_date, file_name, notes, quantity, litres, kilograms, thousandths / 1000 AS amount,
+       incomplete, (sum(quantity) OVER month)::BIGINT AS quantity_to_date,
+       (sum(litres) OVER month)::BIGINT AS litres_to_date,
+       sum(thousandths) OVER month / 1000 AS amount_to_date
+FROM (
+    SELECT delivery_date, strftime(delivery_date, '%Y_%m.xlsx') AS file_name, count(id) AS notes,
+           sum(coalesce(quantity, 0))::BIGINT AS quantity,
+           sum(if(unit = 'L', quantity, 0))::BIGINT AS litres,
+           sum(if(unit = 'KG', quantity, 0))::BIGINT AS kilograms,
+           sum(coalesce(quantity::BIGINT * unit_price, 0)) AS thousandths,
+           count(id) - count(unit_price) FILTER (unit IN ('L', 'KG')) AS incomplete
+    FROM {_CALENDAR} LEFT JOIN deliveries USING (delivery_date)
+    LEFT JOIN delivery_prices ON id = delivery_id
+    GROUP BY delivery_date)
+WINDOW month AS (PARTITION BY file_name ORDER BY delivery_date)
 """
 
 DAILY_VEHICLE_SHEET = f"""

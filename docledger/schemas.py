@@ -20,6 +20,8 @@ class Table:
     types: dict[str, str]
     key: tuple[str, ...]
     limits: Limits = field(default_factory=Limits)
+    # The columns that name its subfolders in a store, each with its SQL. New ones are integers.
+    partitions: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -58,6 +60,7 @@ NOTE_TYPES = {
     "plate": "string",
 }
 NOTE_FIELDS = tuple(NOTE_TYPES)
+EDITABLE_TYPES = {**NOTE_TYPES, "driver": "string"}
 HEADER_FIELDS = ("doc_number", "doc_type", "doc_date")
 
 # A note is a duplicate if either of the first two keys is stored already. Numbers are handed out
@@ -86,6 +89,7 @@ DELIVERIES = Table(
     },
     key=("id",),
     limits=Limits((*NOTE_FIELDS, "recorded_at"), (*NOTE_LIMITS.positive, "page"), _STORED_LENGTHS),
+    partitions={"year": "year(doc_date)"},
 )
 MESSAGES = Table(
     "messages",
@@ -113,7 +117,8 @@ QUARANTINE = Table(
     limits=Limits(("message_id", "source", "is_open"), NOTE_LIMITS.positive, _STORED_LENGTHS),
 )
 FLEET = Table("fleet", {"plate": "string", "priority": "int"}, key=("plate",))
-LEDGER_TABLES = (DELIVERIES, MESSAGES, QUARANTINE, FLEET)
+RECORDED_TABLES = (DELIVERIES, MESSAGES, QUARANTINE)
+LEDGER_TABLES = (*RECORDED_TABLES, FLEET)
 
 # Inputs. Rows that share a key are copies of one another.
 NOTE_PAGES = Table(
@@ -126,6 +131,18 @@ CORRECTIONS = Table(
     {"correction_id": "bigint", "source": "string", **NOTE_TYPES, "corrected_at": "timestamp_ntz"},
     key=("correction_id",),
 )
+DELIVERY_EDITS = Table(
+    "delivery_edits",
+    {"correction_id": "bigint", "id": "bigint", **EDITABLE_TYPES, "corrected_at": "timestamp_ntz"},
+    key=("correction_id",),
+    limits=Limits((), NOTE_LIMITS.positive, {**NOTE_LIMITS.max_lengths, "driver": 255}),
+)
+# `unit` is L or KG, and `unit_price` is in thousandths of a euro.
+DELIVERY_PRICES = Table(
+    "delivery_prices",
+    {"delivery_id": "bigint", "unit": "string", "unit_price": "int"},
+    key=("delivery_id",),
+)
 STATUS_EVENTS = Table(
     "status_events",
     {

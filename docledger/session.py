@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,8 @@ _SETTINGS = {
     # Noting the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
+# The thread's current scratch folder, as a Spark property so that helper threads inherit it.
+_SCRATCH_SCOPE = "docledger.scratch"
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -28,15 +31,6 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: dict) -> SparkSession:
-    """A session like `spark` with some settings changed, which leaves `spark` as it is."""
-    session = spark.newSession()
-    for key, value in (spark.conf.getAll | settings).items():
-        if session.conf.isModifiable(key) or not key.startswith("spark."):
-            session.conf.set(key, value)
-    return session
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
@@ -52,8 +46,26 @@ def _scratch_root(spark: SparkSession, shared: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path under `spark.checkpoint.dir` that lasts as long as the application."""
-    return f"{_scratch_root(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path under `spark.checkpoint.dir`, which lasts as long as the application.
+
+    Within a `scratch_scope` it lasts as long as that.
+    """
+    scope = spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE)
+    folder = scope or _scratch_root(spark, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes when it ends, as a long stream must."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    with files.temporary_folder(spark, _scratch_root(spark, _shared_folder(spark))) as folder:
+        context.setLocalProperty(_SCRATCH_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_SCOPE, outer)
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -88,12 +100,6 @@ def fill_cores(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
-def fewer_tasks(scan: DataFrame) -> DataFrame:
-    """Bundle a scan of tiny files, of which Spark would otherwise give a task only 32."""
-    spark = scan.sparkSession
-    return scan.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,57 +1,36 @@
 """Rows that hold whole files."""
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from docledger.functions.names import base_name
-from docledger.session import fewer_tasks, session_with, shuffle_partitions
-from docledger.sources.files import make_folder, publish_file, qualify
-from docledger.sources.tables import ANY_FILE_AGE
+from docledger.session import fan_out
+from docledger.sources.files import list_folder, make_folder, publish_file, qualify, read_file
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PATH_STEP = "[^/]+"
+LISTING = "path string, source string, size_bytes bigint, modified_at timestamp"
 _BATCH_BYTES = 16 << 20
 
 
-def _top_level(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, names: str
-) -> DataFrame:
-    # Left to itself, Spark would take a subfolder like `a=b` for a partition. So it is told to look
-    # everywhere, and a filter on metadata then drops the deeper files before any is opened.
-    reader = reader.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.options(pathGlobFilter=names, recursiveFileLookup=True).load(folder)
-    depth = len(re.findall(_PATH_STEP, qualify(spark, folder))) + 1
-    return files.where(F.regexp_count("_metadata.file_path", F.lit(_PATH_STEP)) == depth).select(
-        "path",
-        base_name(F.col("path")).alias("source"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-
+def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """The non-empty files at the top level of a folder, with the columns of `LISTING`.
 
-def read_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """The non-empty files at the top level of a folder whose name matches the glob `names`.
-
-    Returns `path`, `source` (the name), `size_bytes`, `modified_at` and `content`, which is read
-    only if it is used. Spark takes names that start with a dot or an underscore for hidden.
+    A task lists the names. Spark's file sources would do that on the driver, enter subfolders,
+    hide names that start with a dot or an underscore, and fail on a name with a colon.
     """
-    return fewer_tasks(_top_level(spark, spark.read, folder, names))
+    folder = qualify(spark, folder)
+    once = spark.range(1, numPartitions=1)
+    return flat_map(once, lambda _: list_folder(folder, recursive), LISTING)
 
 
-def stream_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """`read_files` as a stream, which reports each path once."""
-    # A file stream looks up the files of each batch again, by default in one task per file.
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
-    reader = session_with(spark, tasks).readStream.option("maxFileAge", ANY_FILE_AGE)
-    return _top_level(spark, reader, folder, names)
+def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """`list_files` with each file's `content`, read by all tasks: null if the file has gone."""
+    listing = fan_out(list_files(spark, folder, recursive), "source")
+    return flat_map(
+        listing, lambda *entry: [(*entry, read_file(entry[0]))], f"{LISTING}, content binary"
+    )
 
 
 def write_files(files: DataFrame, folder: str) -> int:

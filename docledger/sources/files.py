@@ -7,6 +7,8 @@ systems, which also work inside tasks, and expect a path that `qualify` has comp
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +18,15 @@ from pyspark.sql import SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+class Entry(NamedTuple):
+    """A listed file. `source` is its path within the listed folder."""
+
+    path: str
+    source: str
+    size_bytes: int
+    modified_at: datetime
+
+
 def _hadoop(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -47,6 +58,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named folder in `parent` that is removed when the block ends."""
+    path = make_folder(spark, f"{parent}/{uuid.uuid4().hex}")
+    try:
+        yield path
+    finally:
+        system, location = _hadoop(spark, path)
+        system.delete(location, True)
+
+
 def read_small_file(spark: SparkSession, path: str) -> bytes:
     system, location = _hadoop(spark, path)
     stream = system.open(location)
@@ -80,6 +102,41 @@ def _arrow(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
+def list_folder(folder: str, recursive: bool = False) -> Iterator[Entry]:
+    """The files with content in a folder, whatever their names."""
+    system, location = _arrow(folder)
+    for found in system.get_file_info(fs.FileSelector(location, recursive=recursive)):
+        if found.is_file and found.size:
+            try:
+                path = found.path
+            except UnicodeDecodeError as error:
+                path = error.object.decode(errors="replace")
+            source = path.removeprefix(location).lstrip("/")
+            yield Entry(f"{folder}/{source}", source, found.size, found.mtime)
+
+
+def is_taken(path: str) -> bool:
+    system, location = _arrow(path)
+    return system.get_file_info(location).type != fs.FileType.NotFound
+
+
+def move_file(path: str, target: str) -> None:
+    """Move a file within its file system. Raises FileExistsError rather than replace one."""
+    if is_taken(target):
+        raise FileExistsError(target)
+    system, location = _arrow(path)
+    system.move(location, _arrow(target)[1])
+
+
+def read_file(path: str) -> bytes | None:
+    """A file's content, or None if it has gone. Other errors may pass, and so are raised."""
+    try:
+        with open_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     system, location = _arrow(path)
@@ -88,16 +145,18 @@ def open_file(path: str) -> pa.NativeFile:
 
 @contextmanager
 def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and give it its own when it is whole.
+    """Write a file in a subfolder of its own, and move it into place when it is whole.
 
     A task that is lost or run twice therefore never leaves a partial file in view.
     """
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} does not name a file inside {folder}")
     system, target = _arrow(f"{folder}/{name}")
-    if "/" in name:
-        system.create_dir(target.rpartition("/")[0])
-    draft = _draft_name(target)
-    with system.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    system.move(draft, target)
+    drafts = _draft_name(target)
+    system.create_dir(drafts)
+    try:
+        with system.open_output_stream(f"{drafts}/content", compression=None) as stream:
+            yield stream
+        system.move(f"{drafts}/content", target)
+    finally:
+        system.delete_dir(drafts)

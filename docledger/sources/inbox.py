@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from docledger.functions.names import is_accepted
 from docledger.sources.blobs import read_files
 
-# The inbox's subfolder for the pages that a run discards.
-DISCARD_FOLDER = "discarded"
+# The inbox's subfolders for the pages that a run discards and for the files it has recorded.
+DISCARD_FOLDER, ARCHIVE_FOLDER = "discarded", "recorded"
+ARCHIVE_SUFFIX = ".recorded"
 
 
 def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """JSON files that each hold one array of flat objects."""
 
-from collections.abc import Mapping
+import json
+import math
+from collections.abc import Collection, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +34,6 @@ def read_json_records(
     types: Mapping[str, str],
     key: str,
     value: str | float | bool,
-    names: str = "*",
 ) -> DataFrame:
     """The objects whose `key` is exactly `value`, as the file's name (`path`) and typed columns.
 
@@ -40,31 +42,71 @@ def read_json_records(
     parsed as variants because Spark's JSON source would turn numbers into text, and would also
     take a lone object.
     """
-    record = f"struct<{', '.join(f'{quoted(field)}: variant' for field in {key: None, **types})}>"
-    records = F.when(_is_whole("objects"), F.col("objects.records")).when(
-        _is_whole("mixed"), F.col("mixed.records").try_cast(f"array<{record}>")
-    )
-    columns = (_typed(field, sql_type).alias(field) for field, sql_type in types.items())
+    fields = list({key: None, **types})
+
+    def simplify(bodies: pa.Array) -> pa.Array:
+        return pa.array(
+            [body and _flat_objects(body, fields) for body in bodies.to_pylist()], pa.string()
+        )
+
+    # Spark's parser also refuses some sound files, such as one with a number among its objects.
+    refused = F.arrow_udf(simplify, "string")(F.when(F.isnull("records"), F.col("content")))
+    records = F.coalesce("records", _records(F.col("simplified"), fields))
     return (
-        read_files(spark, folder, names)
-        .withColumn("objects", _parsed(record))
-        # An array that also holds other values fails the first parse and gets a second.
-        .withColumn("mixed", F.when(~_is_whole("objects"), _parsed("variant")))
+        read_files(spark, folder)
+        .withColumn("records", _records(F.col("content").cast("string"), fields))
+        .withColumn("simplified", refused)
         .select(F.col("source").alias("path"), F.explode(records).alias("record"))
         .where(_typed(key, _VALUE_TYPES[type(value)]) == value)
-        .select("path", *columns)
+        .select(
+            "path", *(_typed(field, sql_type).alias(field) for field, sql_type in types.items())
+        )
     )
 
 
-def _parsed(element: str) -> Column:
-    """A file's array as `records`, and as `damage` its text if it is no array of such elements."""
-    # The parser stops after a first value. Inside a frame, it has to get to the file's `end`.
-    framed = F.concat(F.lit('{"records":'), F.col("content").cast("string"), F.lit(',"end":true}'))
-    return F.from_json(framed, f"records array<{element}>, end boolean, damage string", _STRICT)
+def _records(body: Column, fields: list[str]) -> Column:
+    """The objects of a text that is exactly one array of objects, else null.
+
+    The parser stops after a first value. So the text is put in a list between two seals, and has to
+    come out as the only entry there. A seal holds the text's hash, which no text can contain, so
+    none can end the list early and pass off a seal of its own.
+    """
+    record, digest = ", ".join(f"{quoted(field)}: variant" for field in fields), F.md5(body)
+    seal = F.concat(F.lit(f'[{{{json.dumps(fields[0])}:"'), digest, F.lit('"}]'))
+    framed = F.concat(F.lit('{"list":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+
+    def unframe(parsed: Column) -> Column:
+        first, last = (F.get(F.get(parsed["list"], n), 0)[fields[0]] for n in (0, 2))
+        sealed = (first.try_cast("string") == digest) & (last.try_cast("string") == digest)
+        return F.when(sealed & parsed["damage"].isNull(), parsed["list"][1])
 
+    parsed = F.from_json(framed, f"list array<array<struct<{record}>>>, damage string", _STRICT)
+    return F.transform(F.array(parsed), unframe)[0]
 
-def _is_whole(parsed: str) -> Column:
-    return F.col(parsed)["end"].isNotNull() & F.col(parsed)["damage"].isNull()
+
+def _flat_objects(body: bytes, fields: Collection[str]) -> str | None:
+    """A well-formed array reduced to its objects and their plain values for `fields`, else None."""
+
+    def number(digits: str) -> float | None:
+        return float(digits) if math.isfinite(float(digits)) else None
+
+    def integer(digits: str) -> float | None:
+        return int(digits) if len(digits) <= 20 else number(digits)
+
+    try:
+        # `int` refuses NaN and Infinity, which are no JSON.
+        array = json.loads(body.decode(), parse_float=number, parse_int=integer, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(array, list):
+        return None
+    objects = (entry.items() for entry in array if isinstance(entry, dict))
+    return json.dumps(
+        [
+            {k: v for k, v in items if k in fields and not isinstance(v, list | dict)}
+            for items in objects
+        ]
+    )
 
 
 def _typed(field: str, sql_type: str) -> Column:

@@ -4,6 +4,7 @@ Files come as rows of `source` and `content`, or as a listing with `source`, `pa
 `size_bytes`. A listing can be filtered and shuffled for next to nothing before any file is read.
 """
 
+import errno
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -11,15 +12,15 @@ from pyspark.sql import functions as F
 
 from docledger.functions.names import page_file_name
 from docledger.schemas import PAGE_KEY
-from docledger.session import fan_out
+from docledger.session import fan_out, materialize
 from docledger.sources.blobs import flat_map
-from docledger.sources.files import open_file
+from docledger.sources.files import make_folder, publish_file, read_file
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 
-# A listed file is shared among one task per so many bytes. Each of them checks the whole file,
-# so that they agree on whether it is readable, and more than a few would gain nothing.
+# A listed file is shared among one task per so many bytes. Each inflates only its own pages, but
+# has to read the whole file, which is why their number is limited.
 SHARE_BYTES = 4 << 20
-_MAX_SHARES = 8
+_MAX_SHARES = 64
 # The pages to cut out of one file are shared among tasks in blocks of this many page numbers.
 _SPLIT_BLOCK = 5_000
 
@@ -29,10 +30,7 @@ def _is_listing(files: DataFrame) -> bool:
 
 
 def _load(data: bytes | str | None) -> bytes:
-    if not isinstance(data, str):
-        return data or b""
-    with open_file(data) as file:
-        return file.read()
+    return (read_file(data) if isinstance(data, str) else data) or b""
 
 
 def decode_pages(
@@ -40,7 +38,8 @@ def decode_pages(
 ) -> DataFrame:
     """One row of `source`, `page`, `text` and `readable` per page of each file.
 
-    A file that cannot be decoded or has no page gives one row with page 0 that is not readable.
+    A file that cannot be decoded, has no page or has gone since it was listed gives one row with
+    page 0 that is not readable. A listing is read more than once, so it should be materialized.
     """
 
     def pages(source: str, data: bytes | str | None, share: int = 0, shares: int = 1) -> list:
@@ -48,33 +47,63 @@ def decode_pages(
         try:
             texts = reader(content).texts(slice(share, None, shares))
         except ValueError:
-            return [] if share else [(source, 0, None, False)]
+            return [(source, 0, None, False)]
         return [(source, share + n * shares + 1, text, True) for n, text in enumerate(texts)]
 
-    if _is_listing(files):
-        shares = f"least(size_bytes div {share_bytes} + 1, {_MAX_SHARES})"
-        each = f"explode(sequence(0L, {shares} - 1)) as share"
-        work = fan_out(files.selectExpr("source", "path", each, shares), "source", "share")
-    else:
-        work = files.select("source", "content")
-    return flat_map(work, pages, "source string, page int, text string, readable boolean")
-
-
-def cut_out_pages(files: DataFrame, pages: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
-    """Each of `pages` as a PDF of its own: `source`, `page`, `content` and the file's `name`.
+    def decode(work: DataFrame) -> DataFrame:
+        return flat_map(work, pages, "source string, page int, text string, readable boolean")
+
+    if not _is_listing(files):
+        return decode(files.select("source", "content"))
+    is_large = F.col("size_bytes") >= share_bytes
+    small, large = files.where(~is_large).select("source", "path"), files.where(is_large)
+    decoded = decode(fan_out(small, "source"))
+    if large.isEmpty():
+        return decoded
+
+    shares = f"least(size_bytes div {share_bytes} + 1, {_MAX_SHARES})"
+    work = large.selectExpr(
+        "source", "path", f"explode(sequence(0L, {shares} - 1)) as share", shares
+    )
+    shared = materialize(decode(fan_out(work, "source", "share")), "shared-pages")
+    # A damaged page in any share makes its whole file unreadable.
+    broken = shared.where("not readable").distinct()
+    return decoded.union(broken).union(shared.join(broken, "source", "left_anti"))
+
+
+def write_page_files(
+    files: DataFrame, pages: DataFrame, folder: str, reader: PdfReader = PlainPdf
+) -> DataFrame:
+    """Computing the result writes each of `pages` into `folder` as a PDF of its own.
 
-    A file is opened once for a block of pages, and its content is not copied per page.
+    The result has `source`, `page` and the `problem` of each page that no retry could write: its
+    name is too long, or its file has gone or changed. A file is opened once for a block of pages.
     """
+    folder = make_folder(files.sparkSession, folder)
 
-    def cut(source: str, data: bytes | str, numbers: list[int]) -> Iterator[tuple]:
-        document = reader(_load(data))
-        return ((source, page, document.page_file(page)) for page in numbers)
-
-    wanted = pages.groupBy("source", F.expr(f"page div {_SPLIT_BLOCK}").alias("block"))
-    work = files.join(wanted.agg(F.collect_set("page").alias("numbers")), "source")
+    def write(source: str, data: bytes | str, wanted: list[dict]) -> Iterator[tuple]:
+        content = _load(data)
+        try:
+            document = reader(content)
+        except ValueError:
+            yield from ((source, cut["page"], "the file is no longer readable") for cut in wanted)
+            return
+        for page, name in map(dict.values, wanted):
+            try:
+                with publish_file(folder, name) as file:
+                    file.write(document.page_file(page))
+            except IndexError:
+                yield source, page, "the file no longer has this page"
+            except OSError as error:
+                if error.errno != errno.ENAMETOOLONG:
+                    raise
+                yield source, page, "the name of the page file is too long"
+
+    cut = F.struct("page", page_file_name(*map(F.col, PAGE_KEY)).alias("name"))
+    blocks = pages.groupBy("source", F.expr(f"page div {_SPLIT_BLOCK}").alias("block"))
+    work = files.join(blocks.agg(F.collect_set(cut).alias("wanted")), "source")
     if _is_listing(files):
-        work = fan_out(work, F.xxhash64("source", "block")).select("source", "path", "numbers")
+        work = fan_out(work, F.xxhash64("source", "block")).select("source", "path", "wanted")
     else:
-        work = work.select("source", "content", "numbers")
-    cuts = flat_map(work, cut, "source string, page int, content binary")
-    return cuts.withColumn("name", page_file_name(*map(F.col, PAGE_KEY)))
+        work = work.select("source", "content", "wanted")
+    return flat_map(work, write, "source string, page int, problem string")

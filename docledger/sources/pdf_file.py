@@ -2,7 +2,8 @@
 
 `PlainPdf` needs no other package. It reads what simple print software writes: a classic
 cross-reference table, and pages that show one Windows-1252 string per line. `PdfiumPdf` reads
-any PDF, where `pypdfium2` is installed on the executors. Both raise ValueError on a broken file.
+any PDF, where `pypdfium2` is installed on the executors. Both raise ValueError on a broken file,
+and `PlainPdf` also on text that is shown in any other way, rather than lose it.
 """
 
 import codecs
@@ -17,8 +18,10 @@ _LENGTH = re.compile(rb"/Length\s+(\d+)(\s+\d+\s+R)?")
 _OBJECT = re.compile(rb"\s*\d+\s+\d+\s+obj(.*?)(?:endobj|(stream)\r?\n)", re.S)
 _XREF = re.compile(rb"\s*xref(.*?)trailer(.*?)startxref", re.S)
 _XREF_LINE = re.compile(rb"(\d+) +(\d+)(?: +([nf]))?")
-_PLAIN_TEXT = rb"[^\\()]++|\\."
-_SHOWN = re.compile(rb"\(((?:%s|\((?:%s)*+\))*+)\)\s*Tj" % (_PLAIN_TEXT, _PLAIN_TEXT), re.S)
+_END = re.compile(rb"startxref\s+(\d+)\s+%%EOF[\s\0]*\Z")
+_BRACKET = re.compile(rb"\\.|[()]", re.S)
+_SHOWN = re.compile(rb"\(\)\s*Tj")
+_OTHER_TEXT = re.compile(rb"""[()'"]|T[jJ]""")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
 _CONTROLS = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 # Python's codec refuses the five unassigned bytes, which Windows reads as control characters.
@@ -37,7 +40,17 @@ def _unescape(escape: re.Match) -> bytes:
 
 
 def _shown_text(operators: bytes) -> str:
-    lines = b"\r\n".join([*_SHOWN.findall(operators), b""])
+    # The pieces are by turns operators and the inside of a string.
+    pieces, start, depth = [], 0, 0
+    for bracket in _BRACKET.finditer(operators):
+        step = (bracket[0] == b"(") - (bracket[0] == b")")
+        depth += step
+        if (step, depth) in ((1, 1), (-1, 0)):
+            pieces.append(operators[start : bracket.start()])
+            start = bracket.end()
+    if depth or _OTHER_TEXT.search(_SHOWN.sub(b" ", b"()".join([*pieces[::2], operators[start:]]))):
+        raise ValueError("the page shows text in a way that this reader does not decode")
+    lines = b"\r\n".join([*pieces[1::2], b""])
     return codecs.charmap_decode(_ESCAPE.sub(_unescape, lines), "strict", _WINDOWS_1252)[0]
 
 
@@ -49,16 +62,16 @@ class PlainPdf:
             raise ValueError("not a PDF")
         self._content = content
         self._offsets: dict[int, int] = {}
-        end = _required(re.search(rb"startxref\s+(\d+)\s+%%EOF[\s\0]*\Z", content[-1024:]))
+        end = self._at(_END, max(content.rfind(b"startxref"), 0))
         trailer = self._read_cross_references(int(end[1]))
         catalog, _ = self._object(int(_required(re.search(rb"/Root\s+(\d+)", trailer))[1]))
         self._paths = self._walk(int(_required(re.search(rb"/Pages\s+(\d+)", catalog))[1]))
 
     def texts(self, pages: slice = slice(None)) -> list[str]:
-        """The shown lines of the chosen pages, each followed by CRLF. Any damaged page raises."""
+        """The shown lines of the chosen pages, each followed by CRLF. No other page is inflated."""
         if not self._paths:
             raise ValueError("the PDF has no page")
-        return list(map(_shown_text, [self._operators(path[-1]) for path in self._paths][pages]))
+        return [_shown_text(self._operators(path[-1])) for path in self._paths[pages]]
 
     def page_file(self, page: int) -> bytes:
         """A PDF of one page. Its ancestors come along, since it may inherit fonts and size."""
@@ -166,13 +179,14 @@ class PdfiumPdf:
             raise ValueError("malformed PDF") from error
 
     def texts(self, pages: slice = slice(None)) -> list[str]:
+        if not len(self._document):
+            raise ValueError("the PDF has no page")
         try:
-            texts = [page.get_textpage().get_text_bounded() for page in self._document]
+            chosen = (self._document[index] for index in range(len(self._document))[pages])
+            texts = [page.get_textpage().get_text_bounded() for page in chosen]
         except self._library.PdfiumError as error:
             raise ValueError("malformed PDF") from error
-        if not texts:
-            raise ValueError("the PDF has no page")
-        return [text and f"{text}\r\n" for text in texts[pages]]
+        return [text and f"{text}\r\n" for text in texts]
 
     def page_file(self, page: int) -> bytes:
         single, content = self._library.PdfDocument.new(), io.BytesIO()

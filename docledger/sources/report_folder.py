@@ -29,13 +29,20 @@ class ReportFolder:
     def publish(self, rows: DataFrame) -> None:
         """Replace the report of each period that has rows, and leave all others untouched.
 
-        Each file is in order. A large report has several, which the place column interleaves.
+        A large report is written by several tasks. Its files, taken by name, hold it in order.
         """
         period, _ = self.table.key
-        ordered = rows.select(*self.table.columns).sortWithinPartitions(*self.table.key)
+        ranges = rows.select(*self.table.columns).repartitionByRange(*self.table.key)
+        ordered = ranges.sortWithinPartitions(*self.table.key)
         writer = ordered.write.format(self.format).options(**_CSV_OPTIONS).partitionBy(period)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
+    def publish_blank(self, spark: SparkSession, name: str) -> None:
+        """Replace the report of one period with one that has no rows."""
+        period, _ = self.table.key
+        writer = empty_frame(spark, self.table.schema).drop(period).write.format(self.format)
+        writer.options(**_CSV_OPTIONS).mode("overwrite").save(f"{self.path}/{period}={name}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         if not files.exists(spark, self.path):
             return empty_frame(spark, self.table.schema)

@@ -15,17 +15,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from docledger.schemas import LEDGER_TABLES, Table
+from docledger.schemas import LEDGER_TABLES, Table, ddl
 from docledger.session import concurrently, empty_frame, scratch_path
 from docledger.sources import files
 from docledger.sources.tables import table_path
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
+# A column of upserted rows that says which of those with one key is the latest.
+_VERSION = "_version"
 
 _log = logging.getLogger(__name__)
 
@@ -37,6 +39,8 @@ class Change:
     mode: str
     table: Table
     rows: DataFrame
+    # The columns to sort each written file by.
+    order: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -114,16 +118,31 @@ class Store:
     def has_committed(self, name: str) -> bool:
         return any(name == committed for committed, _ in self._commits)
 
+    def has_table(self, table: Table) -> bool:
+        return bool(self._parts(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows: what was appended, with the upserted rows laid over it."""
-        rows = self._scan(table, [p for p in self._current_parts(table) if p.mode != UPSERT])
-        upserted = self._last_upsert(table)
-        return _overlay(table, rows, self._scan(table, upserted)) if upserted else rows
-
-    def appended(self, table: Table, name: str) -> tuple[DataFrame, int]:
-        """The rows that the named transaction appended to a table, and their number."""
-        parts = [p for p in dict(self._commits)[name] if (p.table, p.mode) == (table.name, APPEND)]
-        return self._scan(table, parts), sum(part.row_count for part in parts)
+        return self.read_partitioned(table).select(*table.columns)
+
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """`read` with the table's partition columns. A filter on those skips whole folders."""
+        parts = [part for part in self._current_parts(table) if part.row_count != 0]
+        rows = self._scan(table, [part for part in parts if part.mode != UPSERT])
+        upserts = [part for part in parts if part.mode == UPSERT]
+        if not upserts:
+            return rows
+        newer = self._scan(table, upserts, {_VERSION: "int"})
+        kept = rows.join(newer.select(*table.key), list(table.key), "left_anti")
+        if len(upserts) > 1:
+            latest = F.max_by(F.struct(*rows.columns), _VERSION).alias("latest")
+            newer = newer.groupBy(*table.key).agg(latest).select("latest.*")
+        return kept.unionByName(newer.drop(_VERSION))
+
+    def written(self, table: Table, name: str, mode: str = APPEND) -> tuple[DataFrame, int]:
+        """The rows that the named transaction wrote to a table in one mode, and their number."""
+        parts = [p for p in dict(self._commits)[name] if (p.table, p.mode) == (table.name, mode)]
+        return self._scan(table, parts).select(*table.columns), sum(p.row_count for p in parts)
 
     def last_id(self, table: Table) -> int:
         """The highest `id` ever written. Writes note it, so only an adopted table is scanned."""
@@ -156,25 +175,30 @@ class Store:
         with self.transaction():
             parts = concurrently(self.spark, *(partial(self._write, c) for c in changes))
             self._pending.extend(parts)
-        return [self._scan(change.table, [part]) for change, part in zip(changes, parts)]
+        tables = [change.table for change in changes]
+        return [
+            self._scan(table, [part]).select(*table.columns) for table, part in zip(tables, parts)
+        ]
 
     def compact(self, table: Table, *order: str) -> None:
         """Rewrite a table as one folder, sorted so that range filters can skip most files."""
         order = order or table.key
-        ranges = self.read(table).repartitionByRange(*order)
-        self.replace(table, ranges.sortWithinPartitions(*order))
+        self.write(Change(REPLACE, table, self.read(table).repartitionByRange(*order), order))
 
     def _write(self, change: Change) -> Part:
         table, written = change.table, Observation()
         rows = change.rows.selectExpr(*(f"cast({c} as {t}) {c}" for c, t in table.types.items()))
-        if change.mode == UPSERT and (earlier := self._last_upsert(table)):
-            # Each upsert folder includes the earlier ones, so a reader needs a single anti join.
-            rows = _overlay(table, self._scan(table, earlier), rows)
+        rows = rows.withColumns(_partition_values(table))
+        if change.order:
+            rows = rows.sortWithinPartitions(*table.partitions, *change.order)
+        if change.mode == UPSERT:
+            rows = rows.withColumn(_VERSION, F.lit(len(self._parts(table))))
         figures = [F.count("*").alias("row_count")]
         if table.key == ("id",):
             figures.append(F.max("id").alias("last_id"))
-        path = f"{table.name}/{len(self._commits):08d}-{change.mode}-{uuid.uuid4().hex[:12]}"
-        rows.observe(written, *figures).write.parquet(f"{self.location}/{path}")
+        path = f"{table.name}/part={len(self._commits):08d}-{change.mode}-{uuid.uuid4().hex[:12]}"
+        writer = rows.observe(written, *figures).write.partitionBy(*table.partitions)
+        writer.parquet(f"{self.location}/{path}")
         return Part(table.name, change.mode, path, **written.get)
 
     def _parts(self, table: Table) -> list[Part]:
@@ -186,19 +210,22 @@ class Store:
         replaced = [index for index, part in enumerate(parts) if part.mode == REPLACE]
         return parts[max(replaced, default=0) :]
 
-    def _last_upsert(self, table: Table) -> list[Part]:
-        return [part for part in self._current_parts(table) if part.mode == UPSERT][-1:]
-
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        paths = [p.path if p.is_adopted else f"{self.location}/{p.path}" for p in parts]
-        if not paths:
-            return empty_frame(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def _scan(self, table: Table, parts: list[Part], extra: dict | None = None) -> DataFrame:
+        added = {name: "int" for name in table.partitions if name not in table.types}
+        types, derived = table.types | added | (extra or {}), _partition_values(table)
+        scans = [
+            self.spark.read.schema(table.schema).parquet(part.path).withColumns(derived)
+            for part in parts
+            if part.is_adopted
+        ]
+        if paths := [f"{self.location}/{part.path}" for part in parts if part.row_count]:
+            reader = self.spark.read.option("basePath", f"{self.location}/{table.name}")
+            scans.append(reader.schema(ddl(types)).parquet(*paths).select(*types))
+        return reduce(DataFrame.unionByName, scans or [empty_frame(self.spark, ddl(types))])
 
     def _next_commit_path(self) -> str:
         return f"{self.location}/_commits/{len(self._commits):08d}.json"
 
 
-def _overlay(table: Table, rows: DataFrame, newer: DataFrame) -> DataFrame:
-    kept = rows.join(newer.select(*table.key), list(table.key), "left_anti")
-    return kept.select(*table.columns).unionByName(newer)
+def _partition_values(table: Table) -> dict[str, Column]:
+    return {name: F.expr(sql) for name, sql in table.partitions.items()}

@@ -17,7 +17,7 @@ from docledger.functions.text import quoted
 from docledger.operators.ordering import number_rows
 from docledger.session import fan_out
 from docledger.sources import workbook_file
-from docledger.sources.blobs import arrow_rows, flat_map, read_files
+from docledger.sources.blobs import arrow_rows, flat_map, list_files
 from docledger.sources.files import make_folder, open_file, publish_file
 from docledger.sources.sheets import DEFAULT_FONT, Sheet, parse_rows, row_xml
 from docledger.sources.workbook_file import Block, Style, WorkbookWriter
@@ -132,7 +132,6 @@ def read_workbooks(
     spark: SparkSession,
     folder: str,
     sheet: Sheet,
-    names: str = "*.xlsx",
     split_bytes: int = _READ_BYTES,
 ) -> DataFrame:
     """One sheet of the files that `write_workbooks` made: `workbook`, `position` and its columns.
@@ -152,7 +151,8 @@ def read_workbooks(
             return [(name, part, workbook_file.rows_starting_in(file, member, start, split_bytes))]
 
     place = "workbook string, part bigint"
-    listing = read_files(spark, folder, names).select("source", "path")
+    listing = list_files(spark, folder).where(F.col("source").endswith(".xlsx"))
+    listing = fan_out(listing.select("source", "path"), "source")
     ranges = flat_map(listing, splits, f"{place}, path string, member string, start bigint")
     pieces = flat_map(fan_out(ranges, "workbook", "part", "start"), inflate, f"{place}, xml string")
     rows = parse_rows(pieces, sheet)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docledger.operators.alerts import gap_messages
@@ -18,6 +19,7 @@ ARRIVALS = Table(
     "arrivals",
     {"is_alert": "boolean", "id": "bigint", "year": "int", "doc_number": "int", "day": "date"},
     key=("is_alert", "id"),
+    partitions={"is_alert": "is_alert", "year": "year"},
 )
 RESOLUTIONS = Table(
     "resolutions",
@@ -81,4 +83,5 @@ def _match_arrivals(store: Store, batch: DataFrame) -> None:
 
     earlier = store.read(ARRIVALS)
     new = store.append(ARRIVALS, batch)
-    store.append(RESOLUTIONS, pairs(new, store.read(ARRIVALS)).union(pairs(earlier, new)))
+    earlier = earlier.where(F.col("year").isin(new.agg(F.collect_set("year")).first()[0]))
+    store.append(RESOLUTIONS, pairs(new, earlier.union(new)).union(pairs(earlier, new)))

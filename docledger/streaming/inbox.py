@@ -1,17 +1,19 @@
 """Recording PDF files as they arrive."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docledger.operators.routing import read_notes
-from docledger.plans.ingest import list_days, record_notes, split_by_day
-from docledger.plans.recording import log_files, new_files, readable_pages, write_discarded_pages
+from docledger.operators.routing import new_deliveries, read_notes
+from docledger.plans import recording
+from docledger.plans.ingest import list_days, record_notes, split_by_day, unused_name
+from docledger.plans.publishing import Publisher, note_stale_reports, publish_stale_reports
+from docledger.plans.upkeep import raise_gap_alerts
 from docledger.schemas import FLEET
-from docledger.session import fewer_tasks
-from docledger.sources.blobs import stream_files
+from docledger.session import concurrently
+from docledger.sources.folder_stream import stream_listings
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 from docledger.sources.store import Store
 from docledger.streaming.runner import start_batches
@@ -24,31 +26,55 @@ def watch_inbox(
     every: str | None = None,
     discard_folder: str | None = None,
     reader: PdfReader = PlainPdf,
+    *,
+    gap_alerts: bool = False,
+    publish: Publisher | None = None,
+    archive: bool = False,
+    arrival_day: date | None = None,
 ) -> StreamingQuery:
-    """Record each file that arrives in a folder exactly once.
+    """Record each file that arrives in a folder exactly once, also under a name seen before.
 
     A micro-batch makes one run per calendar day on which its files arrived, in date order, so
-    catching up after a stop gives the same store as not stopping. A run marks its files in its
-    own transaction, and a replayed micro-batch finds nothing left to take.
+    catching up after a stop gives the same store as not stopping. That day is the one of a file's
+    modification time, unless `arrival_day` says otherwise. A run marks its files in its own
+    transaction, and a replayed micro-batch finds nothing left to take.
 
-    A file stream reports a path only once. A file that is dropped again under its old name is
-    taken by the batch job, `record_inbox`, which shares the marks with this one.
+    Optionally each run also raises `gap_alerts`, has `publish` rewrite the months it added to, and
+    moves its files to the `archive`. Reports and moves that a stop left undone are made on restart.
     """
 
+    def finish_reports() -> None:
+        if publish:
+            publish_stale_reports(store, publish)
+
+    def run(files: DataFrame, notes: DataFrame, run_time: datetime) -> None:
+        routed = record_notes(store, notes, run_time)
+        steps = [lambda: recording.log_files(store, files, routed, run_time)]
+        if discard_folder:
+            steps.append(
+                lambda: recording.write_discarded_pages(
+                    store, files, routed, discard_folder, reader
+                )
+            )
+        if gap_alerts:
+            steps.append(lambda: raise_gap_alerts(store, run_time))
+        if publish:
+            steps.append(lambda: note_stale_reports(store, new_deliveries(routed), run_time))
+        concurrently(store.spark, *steps)
+
     def record(listing: DataFrame, batch_name: str) -> None:
-        files = new_files(store, fewer_tasks(listing)).withColumn("day", F.to_date("modified_at"))
-        days = list_days(files)
-        if not days:
-            return
-        notes = read_notes(readable_pages(files, reader), store.read(FLEET))
-        notes = split_by_day(notes.join(files.select("source", "day"), "source"))
-        for day in days:
-            run_time, of_day = datetime.combine(day, time.min), F.col("day") == day
-            with store.transaction(f"{batch_name} {day}"):
-                routed = record_notes(store, notes.where(of_day), run_time)
-                log_files(store, files.where(of_day), routed, run_time)
-                if discard_folder:
-                    write_discarded_pages(files.where(of_day), routed, discard_folder, reader)
-
-    listing = stream_files(store.spark, inbox, "*.pdf").drop("content")
-    return start_batches(listing, store, record, checkpoint, every)
+        finish_reports()
+        arrived = F.lit(arrival_day) if arrival_day else F.to_date("modified_at")
+        files = recording.new_files(store, listing).withColumn("day", arrived)
+        if days := list_days(files):
+            notes = read_notes(recording.readable_pages(files, reader), store.read(FLEET))
+            notes = split_by_day(notes.join(files.select("source", "day"), "source"))
+            for day in days:
+                of_day = F.col("day") == day
+                with store.transaction(unused_name(store, f"{batch_name} {day}")):
+                    run(files.where(of_day), notes.where(of_day), datetime.combine(day, time.min))
+                finish_reports()
+        if archive:
+            recording.archive_recorded_files(store, inbox)
+
+    return start_batches(stream_listings(store.spark, inbox), store, record, checkpoint, every)

@@ -27,6 +27,7 @@ NEW_NOTES = Table(
         "quantity": "int",
     },
     key=NOTE_KEY,
+    partitions={"year": "year"},
 )
 
 _ERROR_COUNTS = {
@@ -58,7 +59,7 @@ def pass_on_new_notes(
 
     def append_unseen(batch: DataFrame) -> None:
         keys = [*PAGE_KEY, *NOTE_KEY]
-        stored, passed_on = with_year(store.read(DELIVERIES)), store.read(NEW_NOTES)
+        stored, passed_on = store.read_partitioned(DELIVERIES), store.read(NEW_NOTES)
         known = stored.select(keys).union(passed_on.select(keys))
         notes = materialize(batch, "notes", store.spark)
         store.append(NEW_NOTES, first_new_notes(notes, known, "company", "quantity"))

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from docledger.schemas import Table
-from docledger.session import materialize
+from docledger.session import scratch_scope
 from docledger.sources.store import Store
 
 # Without a watermark state only grows, so it belongs on disk, checkpointed by its changes.
@@ -50,7 +51,8 @@ def start_batches(
         # The id is kept in the checkpoint, so a new checkpoint cannot be taken for an old one.
         stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         store.refresh()
-        work(batch, f"stream {stream_id} batch {batch_id}")
+        with scratch_scope(store.spark):
+            work(batch, f"stream {stream_id} batch {batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
@@ -83,9 +85,5 @@ def start_upserts(
     totals: DataFrame, store: Store, table: Table, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, by upserting the rows that change."""
-
-    def upsert(changed: DataFrame) -> None:
-        # An upsert reads its rows twice, and a stateful batch should be computed only once.
-        store.upsert(table, materialize(changed, table.name, store.spark))
-
+    upsert = partial(store.upsert, table)
     return start_transactions(totals, store, upsert, checkpoint, every, output_mode="update")

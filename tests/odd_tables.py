@@ -64,6 +64,9 @@ def write_odd_tables(folder) -> str:
     message_ids = [*(row["id"] for row in log[:60]), 2**40 + 1]
     events = [(n, pick(message_ids), pick([True, False]), pick(TIMES)) for n in ids(100)]
     pages = [(source, page, text(), pick(TIMES)) for source in SOURCES for page in range(8, 24)]
+    prices = (
+        (n, pick(["L", "L", "KG", "l", None]), pick([None, 0, 1451, -3])) for n in range(1500)
+    )
     for table, rows in [
         (schemas.DELIVERIES, map(delivery, ids(400))),
         (schemas.MESSAGES, log),
@@ -72,6 +75,7 @@ def write_odd_tables(folder) -> str:
         (schemas.STATUS_EVENTS, events * 2),
         (schemas.FLEET, [("EF456GH", 1), ("AB123CD", 1), ("AB123CE", -3), ("OTHER", 5)]),
         (schemas.NOTE_PAGES, pages * 2),
+        (schemas.DELIVERY_PRICES, prices),
     ]:
         pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
     return str(folder)

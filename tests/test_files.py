@@ -1,5 +1,6 @@
 """PDF, JSON and database input and output. The damaged files are made up for these tests."""
 
+import json
 import re
 import sys
 from datetime import date, datetime
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docledger.schemas import DELIVERIES
-from docledger.sources.blobs import read_files, write_files
+from docledger.sources.blobs import list_files, write_files
 from docledger.sources.database import Database
 from docledger.sources.files import publish_file
 from docledger.sources.inbox import scan_inbox
@@ -39,6 +40,29 @@ def test_pages_come_in_tree_order_with_escapes_resolved():
     assert PlainPdf(NESTED).texts() == NESTED_TEXTS
 
 
+def one_page(operators: bytes) -> bytes:
+    tree = {1: b"<< /Pages 2 0 R >>", 2: b"<< /Kids [3 0 R] >>", 3: b"<< /Contents 4 0 R >>"}
+    return pdf_of_objects(tree | {4: pdf_stream(operators)})
+
+
+def test_brackets_nest_to_any_depth_and_padding_may_follow_the_end():
+    content = one_page(rb"BT (a (b (c \( 'TJ')) d) Tj T* ET") + b"\0" * 5000
+    assert PlainPdf(content).texts() == ["a (b (c ( 'TJ')) d\r\n"]
+
+
+@pytest.mark.parametrize(
+    "shown", [b"[(Num)-20(x)] TJ", b"<4142> Tj", b"(b) '", b"(open Tj", b") Tj"]
+)
+def test_text_shown_in_another_way_is_refused_rather_than_lost(shown):
+    with pytest.raises(ValueError):
+        PlainPdf(one_page(b"BT (a) Tj %s ET" % shown)).texts()
+
+
+def test_only_the_chosen_pages_are_inflated():
+    damaged = pdf_of("one\r\n", "two\r\n", "three\r\n").replace(b"stream\nx", b"stream\ny", 1)
+    assert PlainPdf(damaged).texts(slice(0, None, 2)) == ["one\r\n", "three\r\n"]
+
+
 @pytest.mark.parametrize("page", [1, 2, 3])
 def test_a_page_file_is_a_whole_pdf_with_what_the_page_inherits(page):
     content = PlainPdf(NESTED).page_file(page)
@@ -83,7 +107,7 @@ def test_tasks_that_share_a_large_file_agree_on_it(spark, tmp_path):
     (tmp_path / "whole").write_bytes(pdf_of(*texts))
     (tmp_path / "short").write_bytes(pdf_of(*texts[:1]))
     (tmp_path / "one bad page").write_bytes(pdf_of(*texts).replace(b"stream\nx", b"stream\ny", 1))
-    pages = decode_pages(read_files(spark, str(tmp_path)).drop("content"), share_bytes=100)
+    pages = decode_pages(list_files(spark, str(tmp_path)), share_bytes=100)
     assert rows_of(pages, "source", "page", "text") == [
         ("one bad page", 0, None),
         ("short", 1, texts[0]),
@@ -109,6 +133,15 @@ def test_a_scan_lists_the_top_level_files_that_have_content(spark, tmp_path):
     assert listed == [(names[0], "ba7816bf", True), (names[1], "ba7816bf", False)]
 
 
+def test_no_name_hides_a_file(spark, tmp_path):
+    names = sorted(["_a.json", ".b.json", "c.json._COPYING_", "d 10:30.json", "[e]*{f}?.json"])
+    for name in names:
+        (tmp_path / name).write_text('[{"n": 1}]')
+    assert rows_of(scan_inbox(spark, str(tmp_path)), "source") == [(name,) for name in names]
+    records = read_json_records(spark, str(tmp_path), {}, "n", 1)
+    assert rows_of(records) == [(name,) for name in names]
+
+
 def test_a_file_appears_only_when_whole_and_only_inside_its_folder(tmp_path):
     with publish_file(f"file:{tmp_path}", "x.gz") as file:
         file.write(b"abc")
@@ -147,6 +180,28 @@ def test_json_values_of_the_wrong_type_are_null_and_broken_files_are_skipped(spa
     assert rows_of(by_number, "site") == [("Forlì",)]
 
 
+def test_a_json_file_counts_exactly_if_it_is_one_well_formed_array(spark, tmp_path):
+    note = '{"type": "DF", "n": 1}'
+    shapes = [
+        '[X],"x":1', '[X],"end":true} junk', "[X],[X]", "[X]]}", '[X]],"list":[[X]', "[X],", ",[X]"
+    ]
+    shapes += [
+        '[X]],"x":[[X]', '[1,X,{"z":1,"z":2}]', '[X,{"type":"DF","n":{"a":1,"a":2}}]', "null"
+    ]
+    shapes += ["[X,]", " [X, X, null, [X]]\r\n", '[X,{"type":"DF","n":1e999}]', '[X,{"n":01}]', " "]
+    expected = []
+    for number, shape in enumerate(shapes):
+        body = shape.replace("X", note)
+        (tmp_path / f"{number:02d}").write_text(body)
+        try:
+            objects = [entry for entry in json.loads(body) or [] if isinstance(entry, dict)]
+        except ValueError:
+            continue
+        numbers = [entry["n"] if entry["n"] == 1 else None for entry in objects if "type" in entry]
+        expected += [(f"{number:02d}", n) for n in sorted(numbers, key=bool)]
+    assert rows_of(read_json_records(spark, str(tmp_path), {"n": "int"}, "type", "DF")) == expected
+
+
 @pytest.fixture
 def notes(spark):
     odd = {"company": " Caffè & Co\t", "recorded_at": datetime(2024, 3, 31, 2, 30, 0, 123456)}

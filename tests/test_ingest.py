@@ -217,3 +217,12 @@ def test_a_backfill_stopped_halfway_ends_like_working_page_by_page(spark, tmp_pa
     )
     still_open = rows_of(store.read(QUARANTINE).where("is_open"), "source")
     assert Counter(page_file(name) for (name,) in still_open) == ledger.open_page_files()
+
+
+def test_pages_added_to_a_finished_day_of_a_backlog_get_a_further_run(spark, tmp_path):
+    store, pages = new_store(spark, tmp_path), [
+        (batch(1), n, page_text(str(n)), NOW) for n in (1, 2)
+    ]
+    made = [backfill(store, frame(spark, NOTE_PAGES, pages[:size]), "march") for size in (1, 2, 2)]
+    assert [[run.added_count(PAGE_LOG) for run in runs] for runs in made] == [[1], [1], []]
+    assert rows_of(store.read(PAGE_LOG), "page", "outcome") == [(1, "recorded"), (2, "recorded")]

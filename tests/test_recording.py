@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from docledger.cli import main
-from docledger.plans.recording import FILE_LOG, record_inbox, run_summary
+from docledger.plans import recording
+from docledger.plans.recording import FILE_LOG, UNWRITTEN_PAGES, record_inbox, run_summary
 from docledger.schemas import CORRECTIONS, DELIVERIES, MESSAGES
+from docledger.sources.blobs import LISTING, list_files
 from docledger.sources.pdf_file import PlainPdf
 from docledger.sources.store import Store
 from docledger.streaming.inbox import watch_inbox
@@ -89,6 +91,61 @@ def test_a_watcher_that_dies_within_a_batch_takes_each_file_once(spark, inbox, t
     assert sorted(os.listdir(inbox / "discarded")) == [batch(1, 1), batch(2, 2)]
 
 
+def test_a_watcher_takes_a_file_sent_again_and_finishes_a_stopped_run(spark, inbox, tmp_path):
+    def watch(publish):
+        steps = {"gap_alerts": True, "publish": publish, "archive": True}
+        watch_inbox(store, str(inbox), str(tmp_path / "checkpoint"), **steps).awaitTermination()
+
+    def fail(deliveries, emptied):
+        raise InterruptedError
+
+    store, published = new_store(spark, tmp_path / "store"), []
+    content = pdf_of(page_text("1"), page_text("3"))
+    drop(inbox, batch(1), content[:100])
+    watch(fail)
+    drop(inbox, batch(1), content)
+    with pytest.raises(Exception, match="InterruptedError"):
+        watch(fail)
+    watch(lambda deliveries, emptied: published.append(rows_of(deliveries, "doc_number")))
+
+    assert published == [[(1,), (3,)]]
+    assert rows_of(store.read(FILE_LOG), "readable", "stored") == [(False, 0), (True, 2)]
+    assert rows_of(store.read(MESSAGES), "text") == [("Found gap for doc number 2 of year 2024",)]
+    assert os.listdir(inbox) == ["recorded"]
+
+
+def test_archiving_is_finished_after_a_stop_and_overwrites_nothing(spark, inbox, tmp_path):
+    store, content = new_store(spark, tmp_path / "store"), pdf_of(page_text("1"))
+    earlier = {f"recorded/{batch(1)}.recorded{ending}": b"earlier" for ending in ("", ".1", ".3")}
+    staying = {batch(2): b"not a PDF", "other.pdf": content, **earlier}
+    (inbox / "recorded").mkdir()
+    for name, body in (staying | {batch(1): content}).items():
+        drop(inbox, name, body)
+
+    record_inbox(store, str(inbox), NOW)
+    assert [recording.archive_recorded_files(store, str(inbox)).count() for _ in range(2)] == [1, 0]
+    found = {str(p.relative_to(inbox)): p.read_bytes() for p in inbox.rglob("*") if p.is_file()}
+    assert found == staying | {f"recorded/{batch(1)}.recorded.2": content}
+
+    # The mark went with the file, so the very same one is taken if it is put back.
+    drop(inbox, batch(1), content)
+    waiting = recording.new_files(store, list_files(spark, str(inbox)))
+    assert rows_of(waiting, "source") == [(batch(1),)]
+
+
+def test_neither_a_long_name_nor_a_vanished_file_stops_a_run(spark, inbox, tmp_path, monkeypatch):
+    store, longest = new_store(spark, tmp_path / "store"), batch(1, 10**227)
+    drop(inbox, longest, pdf_of(page_text("1"), NO_PLATE))
+    vanished = frame(spark, LISTING, [(f"file:{inbox}/{batch(2)}", batch(2), 9, NOW)])
+    monkeypatch.setattr(recording, "list_files", lambda *place: list_files(*place).union(vanished))
+    run = record_inbox(store, str(inbox), NOW)
+    assert len(longest) == 255
+    assert rows_of(run_summary(run), "outcome") == [
+        ("quarantined",), ("recorded",), ("unreadable",)
+    ]
+    assert rows_of(store.read(UNWRITTEN_PAGES), "source", "page") == [(longest, 2)]
+
+
 def test_a_page_is_repaired_from_the_command_line(spark, inbox, tmp_path, capsys):
     def run(command, *arguments):
         main([command, str(tmp_path / "store"), *map(str, arguments)])

@@ -3,11 +3,13 @@ from datetime import date, datetime
 from decimal import Decimal
 from xml.etree import ElementTree
 
+import pyarrow.csv
+import pyarrow.parquet
 import pytest
 
 from docledger.operators.reports import trip_summary
 from docledger.plans import publishing
-from docledger.schemas import DELIVERIES
+from docledger.schemas import DELIVERIES, DELIVERY_PRICES
 from docledger.sources.sheets import Sheet
 from docledger.sources.workbooks import export_workbooks, read_workbooks, write_workbooks
 from tests.support import NOW, delivery, frame, new_store, rows_of, settings_of
@@ -77,6 +79,21 @@ def test_one_month_is_rebuilt_and_an_empty_one_is_not_written(spark, notes, tmp_
     ]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_the_files_of_a_large_report_hold_it_in_order(spark, tmp_path, file_format):
+    notes = frame(spark, DELIVERIES, [delivery(n, n * 37 % 3000) for n in range(3000)])
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        publishing.publish_overviews(notes, str(tmp_path / "position"), format=file_format)
+        publishing.publish_trip_summaries(
+            notes, MAIN, str(tmp_path / "trip_no"), format=file_format
+        )
+    read = pyarrow.csv.read_csv if file_format == "csv" else pyarrow.parquet.read_table
+    for place in ("position", "trip_no"):
+        paths = sorted((tmp_path / place).rglob(f"part-*.{file_format}"))
+        assert len(paths) > 1
+        assert [n for path in paths for n in read(path)[place].to_pylist()] == list(range(1, 3001))
+
+
 def test_a_year_without_trips_is_not_written(notes, tmp_path):
     for year in (2023, 2024):
         publishing.publish_trip_summaries(notes, MAIN, str(tmp_path), year)
@@ -122,18 +139,25 @@ def test_the_current_workbooks_have_typed_cells_and_calendars(spark, tmp_path):
     assert publishing.publish_current_reports(store, str(folder), date(2030, 1, 1)) == 0
 
 
-def test_daily_figures_go_on_the_first_two_calendars(notes, tmp_path):
-    publishing.publish_overview_workbooks(notes, str(tmp_path), 2024, 1, figures=True)
+def test_daily_figures_go_on_the_first_two_calendars(spark, notes, tmp_path):
+    prices = frame(spark, DELIVERY_PRICES, [(1, "L", 1000), (2, "L", None), (4, "L", 1451)])
+    publishing.publish_overview_workbooks(notes, str(tmp_path), 2024, 1, prices)
     _, *calendars = open_workbook(tmp_path / "2024_01.xlsx").items()
     third = {name: [cells[c][0] for c in ("B5", "C5") if c in cells] for name, cells in calendars}
     assert third == {
-        "cifre": ["1", "3"],
+        "cifre": ["2176.5", "3676.5"],
         "litri": ["1500", "4500"],
         "cifre manuale": [],
         "litri manuale": [],
     }
 
 
+def test_a_month_that_lost_its_last_delivery_keeps_only_its_days(notes, tmp_path):
+    publishing.publish_overview_workbooks(notes, str(tmp_path), 2024, 1, emptied=[date(2024, 3, 1)])
+    assert "consegne" in open_workbook(tmp_path / "2024_01.xlsx")
+    assert [len(cells) for cells in open_workbook(tmp_path / "2024_03.xlsx").values()] == [32] * 4
+
+
 def test_any_value_survives_an_export(spark, tmp_path):
     texts = ["", " a\t", "=1+1", "<b>&amp;]]>", "Forlì 𝒜"]
     texts += ["a\r\nb\x00\x1f\uffff", "_x0041__x000D\r"]

@@ -1,6 +1,7 @@
 """What has to hold for large tables: pruned scans, no quadratic joins, and no hot task."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from docledger.operators.extraction import parse_pages
 from docledger.operators.joins import lookup, probe
 from docledger.operators.ordering import number_rows
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NOTE_KEY, NOTE_PAGES, QUARANTINE
+from docledger.sources.store import Store
 from docledger.sources.tables import read_table
-from tests.support import settings_of
+from tests.support import delivery, frame, settings_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -47,6 +49,20 @@ def test_a_period_reaches_the_parquet_scan(table, plan):
     assert "LessThanOrEqual(delivery_date,2020-02-29)" in steps
 
 
+def test_a_run_reads_only_its_own_years_and_file_names_of_the_store(spark, table, plan, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.append(DELIVERIES, table(DELIVERIES))
+    offered = frame(
+        spark, DELIVERIES, [delivery(1, 1, doc_date=date(2020, 5, 1), source="x", page=1)]
+    )
+    new = duplicates.first_new_notes(
+        duplicates.with_year(offered), store.read_partitioned(DELIVERIES)
+    )
+    steps = plan(new, "formatted")
+    assert re.search(r"PartitionFilters: .*year#\d+ = 2020", steps)
+    assert "LessThanOrEqual(source,x)" in steps
+
+
 def test_the_gap_audit_reads_two_columns_of_the_deliveries(table, plan):
     steps = plan(gaps.gap_report(table(DELIVERIES), table(MESSAGES)), "formatted")
     assert set(re.findall("ReadSchema: struct<(.*)>", steps)) == {

@@ -5,7 +5,7 @@ import pytest
 from docledger.schemas import DELIVERIES, Table
 from docledger.session import materialize
 from docledger.sources.files import qualify
-from docledger.sources.store import Store
+from docledger.sources.store import UPSERT, Store
 from tests.support import frame, rows_of
 
 ITEMS = Table("items", {"id": "bigint", "name": "string"}, key=("id",))
@@ -43,6 +43,14 @@ def test_the_latest_upsert_wins_and_survives_compaction(store, items):
     assert rows_of(before) == [(1, "a"), (2, "b")]
 
 
+def test_an_upsert_writes_only_its_own_rows(store, items):
+    for number in range(6):
+        with store.transaction(f"change {number}"):
+            store.upsert(ITEMS, items((0, f"version {number}"), (number + 1, "new")))
+        assert store.written(ITEMS, f"change {number}", UPSERT)[1] == 2
+    assert reopened(store) == [(0, "version 5"), *((n, "new") for n in range(1, 7))]
+
+
 def test_the_id_of_a_removed_row_is_not_handed_out_again(store, items):
     store.append(ITEMS, items((1, "a"), (2, "b")))
     store.replace(ITEMS, items((1, "a")))

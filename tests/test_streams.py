@@ -1,8 +1,10 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from docledger.schemas import DELIVERIES, MESSAGES, NOTE_PAGES, QUARANTINE, STATUS_EVENTS
+from docledger.session import scratch_path
 from docledger.sources import files
 from docledger.sources.store import Store
 from docledger.sources.tables import stream_table
@@ -104,6 +106,13 @@ def test_alerts_and_deliveries_pair_once_whichever_comes_first(feed):
     assert pairs == [(1, 1, 0), (1, 3, 3), (3, 2, -1), (4, 1, 0), (4, 3, 3)]
 
 
+def test_a_batch_leaves_no_scratch_table(spark, feed):
+    scratch = Path(scratch_path(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    feed(pages.pass_on_new_notes, (NOTE_PAGES, [(batch(1), 1, page_text(), NOW)]))
+    assert set(scratch.iterdir()) == before
+
+
 def test_a_stale_event_in_a_later_batch_changes_nothing(spark, feed, tmp_path):
     new_store(spark, tmp_path / "store", [], [discard(1)], [waiting_row(1, "x.pdf", 7)])
     for event in [(1, 1, False, NOW), (2, 1, True, datetime(2024, 1, 1))]:
