@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,7 +154,8 @@ def write_packed(
     folder = files.make_folder(spark, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (task, doc_ids, texts) in enumerate(_shards(batches, shard_bytes)):
+        task = TaskContext.get().partitionId()
+        for number, (doc_ids, texts) in enumerate(_shards(batches, shard_bytes)):
             shard, documents, parts = pack(codec.encode(texts), sequence_length, codec.size)
             # With the content in the name, no attempt at a task can spoil the files of another.
             content = hashlib.sha256(shard.input_ids)
@@ -162,17 +164,16 @@ def write_packed(
             write_shard(folder, name, shard)
             yield _index_rows(name, shard, doc_ids.take(documents), parts)
 
-    rows = docs.select(F.spark_partition_id(), F.col("doc_id").cast("bigint"), whole_text())
-    index = rows.toDF("task", "doc_id", "text").mapInArrow(write_shards, _INDEX)
-    index.write.parquet(f"{folder}/index")
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    rows.mapInArrow(write_shards, _INDEX).write.parquet(f"{folder}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.Array, Texts]]:
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, Texts]]:
     for batch in batches:
         doc_ids = batch["doc_id"]
         for texts in Texts.of(batch["text"]).chunks(size):
-            yield batch["task"][0].as_py(), doc_ids[: len(texts)], texts
+            yield doc_ids[: len(texts)], texts
             doc_ids = doc_ids[len(texts) :]
 
 
