@@ -38,15 +38,10 @@ class BytePairCodec:
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(self.size)), pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
+        pairs = (value.to_bytes(2) for value in range(1 << 16))
+        self._byte_pair_ids = np.array([ranks.get(pair, self.size) for pair in pairs], np.int32)
         self._classes = character_classes()
-        merges = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        )
-        pairs, merged = zip(*merges, (2**63 - 1, self.size))
-        self._pairs, self._merged = np.array(pairs), np.array(merged, np.int32)
+        self._joins = _Joins(ranks, self.size)
 
     @classmethod
     def from_rank_file(cls, path: str) -> Self:
@@ -78,45 +73,74 @@ class BytePairCodec:
         return both.take(np.arange(len(words)) + len(words) * is_whole)
 
     def _merge(self, words: Texts) -> pa.ListArray:
-        chain = _SymbolChain(self, np.insert(self._byte_ids[words.data], words.offsets, self.size))
+        ranks = self._byte_pair_ids[words.data.astype(np.uint16) << 8 | np.roll(words.data, -1)]
+        ranks[words.offsets[1:] - 1] = self.size
+        apart = (
+            np.insert(ids, words.offsets, self.size) for ids in (self._byte_ids[words.data], ranks)
+        )
+        chain = _SymbolChain(self._joins, *apart)
         queue = RankQueue(self.size)
         queue.push(chain.ranks, np.arange(len(chain.ranks), dtype=np.int32))
         while queue:
             rank, positions = queue.pop()
             positions = positions[chain.ranks[positions] == rank]
             if len(positions):
-                waiting = chain.merge(rank, np.sort(positions))
-                queue.push(chain.ranks[waiting], waiting)
+                waiting = chain.merge(rank, np.sort(positions).astype(np.intp))
+                queue.push(chain.ranks[waiting], waiting.astype(np.int32))
         left = np.flatnonzero(chain.symbols != self.size)
         borders = words.offsets + np.arange(len(words) + 1)
         return lists(chain.symbols[left], np.searchsorted(left, borders))
 
-    def rank_of_pairs(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
-        """The token that each pair of symbols joins into, or `size` if there is none."""
-        pairs = np.left_shift(left, 32, dtype=np.int64) | right
-        found = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[found] == pairs, self._merged[found], self.size)
+
+class _Joins:
+    """For each token, the neighbours on either side that it joins with, and into what."""
+
+    def __init__(self, ranks: Mapping[bytes, int], nothing: int):
+        splits = [
+            (ranks[token[:cut]], ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        splits = np.array(splits, np.int32).reshape(-1, 3)
+        self.nothing, self._sides = nothing, []
+        for own in (1, 0):
+            ordered = splits[splits[:, own].argsort()]
+            starts = ordered[:, own].searchsorted(np.arange(nothing + 1))
+            self._sides.append((starts, ordered[:, 1 - own].astype(np.intp), ordered[:, 2].copy()))
+        self._table = np.full(nothing + 1, nothing, np.int32)
+
+    def beside(self, token: int, side: int, neighbours: np.ndarray) -> np.ndarray:
+        """What `token` makes with each of its neighbours on the left (side 0) or right (1)."""
+        starts, partners, joined = self._sides[side]
+        own = slice(starts[token], starts[token + 1])
+        self._table[partners[own]] = joined[own]
+        found = self._table.take(neighbours)
+        self._table[partners[own]] = self.nothing
+        return found
 
 
 class _SymbolChain:
-    """A doubly linked list of symbols, with an empty position on both sides of each pre-token."""
+    """A doubly linked list of symbols, with an empty position on both sides of each pre-token.
+
+    `ranks` says what each symbol would join into with the next.
+    """
 
-    def __init__(self, codec: BytePairCodec, symbols: np.ndarray):
-        self._rank_of, self._nothing = codec.rank_of_pairs, codec.size
-        self._before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
-        self._after = self._before + 2
-        self.symbols = symbols
-        # What each symbol would join into with the next.
-        self.ranks = self._rank_of(symbols[:-1], symbols[1:])
+    def __init__(self, joins: _Joins, symbols: np.ndarray, ranks: np.ndarray):
+        positions = np.arange(len(symbols), dtype=np.int32)
+        # The fields of a position lie together, so that a merge touches one or two cache lines.
+        nodes = np.stack([symbols, ranks, positions - 1, positions + 1], axis=1)
+        self._joins, (self.symbols, self.ranks, self._before, self._after) = joins, nodes.T
 
     def merge(self, rank: int, positions: np.ndarray) -> np.ndarray:
         """Join the pairs at ascending `positions`, as if one by one. Returns positions to queue."""
         heads = self._without_overlaps(positions)
-        tails = self._after[heads]
-        left, right = self._before[heads], self._after[tails]
+        tails = self._after[heads].astype(np.intp)
+        right = self._after[tails].astype(np.intp)
         follows_merge = np.concatenate([[False], right[:-1] == heads[1:]])
-        left_ranks = self._rank_of(np.where(follows_merge, rank, self.symbols[left]), rank)
-        right_ranks = self._rank_of(rank, self.symbols[right])
+        on_the_left = np.where(follows_merge, rank, self.symbols[self._before[heads]])
+        left_ranks = self._joins.beside(rank, 0, on_the_left)
+        right_ranks = self._joins.beside(rank, 1, self.symbols[right])
 
         # A merge that opens a pair of a lower rank ends the step, since that pair goes next.
         urgent = (np.minimum(left_ranks, right_ranks) < rank).nonzero()[0]
@@ -124,12 +148,12 @@ class _SymbolChain:
         heads, tails, right = heads[:count], tails[:count], right[:count]
 
         self.symbols[heads] = rank
-        self.symbols[tails] = self.ranks[tails] = self._nothing
+        self.symbols[tails] = self.ranks[tails] = self._joins.nothing
         self._after[heads], self._before[right] = right, heads
-        left = self._before[heads]
+        left = self._before[heads].astype(np.intp)
         self.ranks[heads] = right_ranks[:count]
         self.ranks[left] = left_ranks[:count]
-        postponed = positions[positions > tails[-1]]
+        postponed = positions[positions.searchsorted(tails[-1], "right") :]
         return np.concatenate([heads, left[~follows_merge[:count]], postponed])
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:

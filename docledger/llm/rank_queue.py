@@ -14,7 +14,7 @@ class RankQueue:
     """
 
     def __init__(self, limit: int):
-        self._limit = limit
+        self._limit, self._type = limit, np.min_scalar_type(limit)
         self._buckets: dict[int, list[np.ndarray]] = defaultdict(list)
         self._levels = [[0] * (limit // 64 + 1)]
         while len(self._levels[-1]) > 1:
@@ -25,10 +25,12 @@ class RankQueue:
 
     def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
         """File each position under its rank, leaving out ranks from the limit on."""
-        order = (ranks < self._limit).nonzero()[0]
-        if not len(order):
+        wanted = ranks < self._limit
+        # NumPy sorts types of up to 16 bits by radix.
+        ranks, positions = ranks[wanted].astype(self._type), positions[wanted]
+        if not len(ranks):
             return
-        order = order[ranks[order].argsort()]
+        order = ranks.argsort(kind="stable")
         ranks, positions = ranks[order], positions[order]
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):

@@ -49,7 +49,8 @@ def test_awkward_rows_come_back_whole_from_the_files(spark, codec, tmp_path):
     for entry in index:
         shard, ends = shards[entry.shard], entry.cu_seqlens
         ids, positions = shard.input_ids[entry.row].tolist(), shard.position_ids[entry.row].tolist()
-        assert np.split(shard.cu_seqlens, shard.cu_offsets[1:])[entry.row].tolist() == ends
+        first, last = shard.cu_offsets[entry.row : entry.row + 2]
+        assert shard.cu_seqlens[first:last].tolist() == ends
         assert ids[entry.n_tokens :] == [codec.size] * (length - ends[-1])
         for doc_id, part, (start, stop) in zip(
             entry.doc_ids, entry.parts, pairwise(ends), strict=True
