@@ -107,10 +107,9 @@ def _tiles(visits: DataFrame, cell_rows: int) -> DataFrame:
         F.expr(f"count_if(spent = 0) div {cell_rows} + 1 as entry_tiles"),
         F.expr(f"count(*) div {cell_rows} + 1 as probe_tiles"),
     )
-    sized = visits.join(
-        finish_step(crowded.where("probe_tiles > 1"), "crowded-cells"), _CELL, "left"
-    )
-    sized = sized.fillna(1).withColumns(
+    crowded = finish_step(crowded.where("probe_tiles > 1"), "crowded-cells")
+    sized = visits.join(crowded, _CELL, "left").fillna(1)
+    sized = sized.withColumns(
         {
             "own_entry_tile": F.expr("pmod(xxhash64(fingerprint), entry_tiles)"),
             "own_probe_tile": F.expr("pmod(xxhash64(fingerprint), probe_tiles)"),
@@ -135,10 +134,8 @@ def _link_cell(tile: pa.Table, rest: Segment, max_distance: int) -> pa.Table:
     nodes, spent = tile["fingerprint"].to_numpy(), tile["spent"].to_numpy()
     values, root = nodes.view(np.uint64), np.arange(len(nodes))
     keys = values >> np.uint64(rest.shift) & np.uint64(2**rest.bits - 1)
-    in_order = np.argsort(keys)
-    entries, probes = (
-        in_order[tile[role].to_numpy()[in_order]] for role in ("is_entry", "is_probe")
-    )
+    order = np.argsort(keys)
+    entries, probes = (order[tile[role].to_numpy()[order]] for role in ("is_entry", "is_probe"))
     table = keys[entries]
     for flipped in range(rest.radius + 1):
         probes = probes[spent[probes] + flipped <= rest.radius]

@@ -48,9 +48,8 @@ def _common_lengths(ours: Sequence[int], theirs: Sequence[int]) -> np.ndarray:
     """The length of the longest common subsequence of `ours` and each prefix of `theirs`."""
     theirs, lengths = np.array(theirs), np.zeros(len(theirs) + 1, np.int32)
     for line in ours:
-        lengths[1:] = np.maximum.accumulate(
-            np.maximum(lengths[1:], lengths[:-1] + (theirs == line))
-        )
+        extended = np.maximum(lengths[1:], lengths[:-1] + (theirs == line))
+        lengths[1:] = np.maximum.accumulate(extended)
     return lengths
 
 
@@ -113,24 +112,18 @@ def _neighbours(pages: DataFrame) -> DataFrame:
 
     outlined = map_text(outlines_of, "array<bigint>", _html()).alias("outline")
     outlines = pages.select(_address().alias("address"), outlined).dropna(subset="address")
-    outlines = finish_step(
-        outlines.groupBy("address").agg(F.min("outline").alias("outline")), "outlines"
-    )
+    lowest = F.min("outline").alias("outline")
+    outlines = finish_step(outlines.groupBy("address").agg(lowest), "outlines")
     addresses = outlines.select(F.substring_index("address", "#", 1).alias("host"), "address")
     adjacent = number_rows(addresses, ["host"], ["address"], previous="previous").dropna()
     pairs = adjacent.selectExpr("stack(2, address, previous, previous, address) as (key, address)")
-    return pairs.join(outlines, "address").groupBy("key").agg(
-        F.collect_list("outline").alias("value")
-    )
+    neighbours = pairs.join(outlines, "address")
+    return neighbours.groupBy("key").agg(F.collect_list("outline").alias("value"))
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for htmls, neighbours in batches:
-        for first in range(0, len(htmls), _ROWS_AT_ONCE):
-            rows = (
-                column.slice(first, _ROWS_AT_ONCE).to_pylist() for column in (htmls, neighbours)
-            )
-            texts, shared = zip(
-                *(main_text(read_page(html), near or []) for html, near in zip(*rows))
-            )
+    for columns in batches:
+        for first in range(0, len(columns[0]), _ROWS_AT_ONCE):
+            rows = zip(*(column.slice(first, _ROWS_AT_ONCE).to_pylist() for column in columns))
+            texts, shared = zip(*(main_text(read_page(html), near or []) for html, near in rows))
             yield records(text=pa.array(texts), n_shared_lines=pa.array(shared))

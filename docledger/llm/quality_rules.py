@@ -69,9 +69,8 @@ def text_measures() -> Column:
 
     def measure(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-        parts = F.struct(
-            F.regexp_extract_all(text, F.lit(_WORD), 0).alias("words"), lines.alias("lines")
-        )
+        words = F.regexp_extract_all(text, F.lit(_WORD), 0)
+        parts = F.struct(words.alias("words"), lines.alias("lines"))
         return let(parts, lambda part: counts(text, part["words"], part["lines"]))
 
     return let(whole_text(), measure)
@@ -82,9 +81,8 @@ def _repeat_words(words: Column) -> Column:
         def newly_covered(start: Column, index: Column) -> Column:
             return F.least(start - F.get(starts, index - 1), F.lit(REPEAT_WINDOW))
 
-        return F.aggregate(
-            F.transform(starts, newly_covered), F.lit(0), lambda so_far, more: so_far + more
-        )
+        gains = F.transform(starts, newly_covered)
+        return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -102,9 +100,8 @@ def _repeat_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(1)))
-    return let(
-        F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))), count
-    )
+    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    return let(windows, count)
 
 
 def judge_documents(

@@ -10,7 +10,8 @@ equal windows together, but they only need to meet in the same shard:
 3. Equal passages are merged and sharded by anchor. A shard is thus highly repetitive, and the
    suffix arrays of its dictionary and parse give its windows' order. Equal neighbours are repeats.
 
-Hashes of anchors only route. Whether two windows are equal is decided on their bytes.
+Hashes of anchors only route: windows are compared by their bytes. Whole texts and passages are
+known by 128 bits of their SHA-256.
 """
 
 from collections.abc import Callable, Sequence
@@ -171,9 +172,8 @@ def _repeated_spans(
         crowded = finish_step(loads.where(F.col("load") > shard_bytes), "crowded-anchors")
         deal = partial(overlap_passages, length=length, reach=reaches[0])
         crowds = fan_out(different.join(crowded, "anchor", "left_semi"), "owner")
-        finer = _cut_out(
-            crowds.withColumn("places", map_text(_places(deal), _PLACES, F.col("content")))
-        )
+        located = map_text(_places(deal), _PLACES, F.col("content"))
+        finer = _cut_out(crowds.withColumn("places", located))
         spans = _sort_shards(different.join(crowded, "anchor", "left_anti"), length, shards)
         spans = spans.unionByName(_repeated_spans(finer, length, shard_bytes, reaches[1:]))
 

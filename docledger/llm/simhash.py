@@ -27,10 +27,8 @@ def simhashes(texts: Texts, shingle_words: int) -> pa.Array:
     data = _BLANK_FOR_SPACE[texts.lower_ascii().data]
     blank = data == ord(" ")
     surplus = np.flatnonzero(blank[1:] & blank[:-1]) + 1
-    data = np.delete(data, surplus)
-    starts, stops, offsets = runs(
-        data != ord(" "), texts.offsets - surplus.searchsorted(texts.offsets)
-    )
+    data, borders = np.delete(data, surplus), texts.offsets - surplus.searchsorted(texts.offsets)
+    starts, stops, offsets = runs(data != ord(" "), borders)
 
     words = np.diff(offsets)
     counts = np.maximum(words - shingle_words + 1, words > 0)
@@ -73,14 +71,10 @@ def drop_near_copies(
     both, any one stays.
     """
     name = spare_name(docs, "row")
-    row = digest(
-        F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text())
-    )
+    row = digest(F.concat(F.concat_ws("", "doc_id"), F.lit(":"), whole_text()))
     grouped = _with_roots(docs, [F.col("doc_id"), row.alias("row")], shingle_words, max_distance)
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"]
-    survivors = finish_step(
-        grouped.groupBy("root").agg(first.alias(name)).select(name), "survivors"
-    )
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))["row"].alias(name)
+    survivors = finish_step(grouped.groupBy("root").agg(first).select(name), "survivors")
     return docs.withColumn(name, row).dropDuplicates([name]).join(survivors, name).drop(name)
 
 
