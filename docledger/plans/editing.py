@@ -41,7 +41,7 @@ REJECTED_EDITS = Table("rejected_edits", DELIVERY_EDITS.types, DELIVERY_EDITS.ke
 def edit_deliveries(
     store: Store, edits: DataFrame, run_time: datetime, publish: Publisher | None = None
 ) -> Run:
-    """Apply `DELIVERY_EDITS`, which name a delivery by `id` and set business fields or the driver.
+    """Apply `DELIVERY_EDITS`, which name a delivery by `id` and set business fields or `driver`.
 
     For each field the latest value wins, and null means no change. An edit that breaks a limit is
     set aside in `REJECTED_EDITS`. The run's rows of `EDIT_LOG` say what became of the others.

@@ -69,7 +69,7 @@ def record_inbox(
     figures, and with `archive` the recorded files are moved away after the commit.
     """
     run = Run(store, f"record {run_time.isoformat()}")
-    folder = report_folder or f"{store.location}/reports"
+    folder, discards = report_folder or f"{store.location}/reports", f"{inbox}/{DISCARD_FOLDER}"
     publish = partial(publish_overview_workbooks, folder=folder, prices=prices)
     if not store.has_committed(run.name):
         files = new_files(store, list_files(store.spark, inbox))
@@ -80,9 +80,7 @@ def record_inbox(
                 store.spark,
                 lambda: log_files(store, files, routed, run_time),
                 lambda: raise_gap_alerts(store, run_time),
-                lambda: write_discarded_pages(
-                    store, files, routed, f"{inbox}/{DISCARD_FOLDER}", reader
-                ),
+                lambda: write_discarded_pages(store, files, routed, discards, reader),
                 lambda: publish_months(deliveries, list_months(added), publish),
             )
     if archive:
@@ -144,12 +142,11 @@ def inbox_contents(run: Run, inbox: str) -> DataFrame:
     archived = run.store.read(ARCHIVE_LOG).selectExpr("target as path")
     files = read_files(run.store.spark, inbox, recursive=True)
     files = files.select("path", "source", F.sha2("content", 256).alias("sha256"))
-    files = flag_matches(
-        flag_matches(files, discarded, ["source"], "cut"), archived, ["path"], "moved"
-    )
-    state = "case when moved then 'archived' when cut then 'discarded' else 'untouched' end"
-    return files.selectExpr(
-        "source as path", f"{state} as state", "if(cut, null, sha256) as sha256"
+    files = flag_matches(files, discarded, ["source"], "cut")
+    return flag_matches(files, archived, ["path"], "moved").selectExpr(
+        "source as path",
+        "case when moved then 'archived' when cut then 'discarded' else 'untouched' end as state",
+        "if(cut, null, sha256) as sha256",
     )
 
 

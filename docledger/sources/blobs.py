@@ -17,8 +17,8 @@ _BATCH_BYTES = 16 << 20
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The non-empty files at the top level of a folder, with the columns of `LISTING`.
 
-    A task lists the names. Spark's file sources would do that on the driver, enter subfolders,
-    hide names that start with a dot or an underscore, and fail on a name with a colon.
+    A task lists the names. Spark's file sources would enter subfolders, hide names that start with
+    a dot or an underscore, and fail on a name with a colon.
     """
     folder = qualify(spark, folder)
     once = spark.range(1, numPartitions=1)

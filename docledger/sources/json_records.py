@@ -45,22 +45,20 @@ def read_json_records(
     fields = list({key: None, **types})
 
     def simplify(bodies: pa.Array) -> pa.Array:
-        return pa.array(
-            [body and _flat_objects(body, fields) for body in bodies.to_pylist()], pa.string()
-        )
+        texts = [body and _flat_objects(body, fields) for body in bodies.to_pylist()]
+        return pa.array(texts, pa.string())
 
     # Spark's parser also refuses some sound files, such as one with a number among its objects.
     refused = F.arrow_udf(simplify, "string")(F.when(F.isnull("records"), F.col("content")))
     records = F.coalesce("records", _records(F.col("simplified"), fields))
+    columns = (_typed(field, sql_type).alias(field) for field, sql_type in types.items())
     return (
         read_files(spark, folder)
         .withColumn("records", _records(F.col("content").cast("string"), fields))
         .withColumn("simplified", refused)
         .select(F.col("source").alias("path"), F.explode(records).alias("record"))
         .where(_typed(key, _VALUE_TYPES[type(value)]) == value)
-        .select(
-            "path", *(_typed(field, sql_type).alias(field) for field, sql_type in types.items())
-        )
+        .select("path", *columns)
     )
 
 
@@ -93,6 +91,9 @@ def _flat_objects(body: bytes, fields: Collection[str]) -> str | None:
     def integer(digits: str) -> float | None:
         return int(digits) if len(digits) <= 20 else number(digits)
 
+    def flatten(entry: dict) -> dict:
+        return {k: v for k, v in entry.items() if k in fields and not isinstance(v, list | dict)}
+
     try:
         # `int` refuses NaN and Infinity, which are no JSON.
         array = json.loads(body.decode(), parse_float=number, parse_int=integer, parse_constant=int)
@@ -100,13 +101,7 @@ def _flat_objects(body: bytes, fields: Collection[str]) -> str | None:
         return None
     if not isinstance(array, list):
         return None
-    objects = (entry.items() for entry in array if isinstance(entry, dict))
-    return json.dumps(
-        [
-            {k: v for k, v in items if k in fields and not isinstance(v, list | dict)}
-            for items in objects
-        ]
-    )
+    return json.dumps([flatten(entry) for entry in array if isinstance(entry, dict)])
 
 
 def _typed(field: str, sql_type: str) -> Column:
