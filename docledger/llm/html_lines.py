@@ -17,7 +17,7 @@ _BLOCKS = _PROSE | set(
 _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 
 # Words in a class, id or role that mark an element as the article, or as furniture around it.
-_ARTICLE_WORDS = re.compile(r"(?:article|entry|post|story)[-_]?(?:body|content|text)|^main$")
+_ARTICLE_WORDS = re.compile(r"(?:article|entry|post|story)[-_]?(?:body|content|text)")
 _FURNITURE_WORDS = re.compile(
     r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
     r"(?:ad|advert|advertisement|banner|breadcrumb|comment|complementary|consent|contentinfo"
@@ -25,6 +25,11 @@ _FURNITURE_WORDS = re.compile(
     r"|promo|related|share|sidebar|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])"
 )
 
+# How closely an element is marked as the article. Only the closest marking on a page counts.
+_UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
+# An unmarked line with more than this share of its characters in links is a menu.
+_MENU_SHARE = 0.6
+
 # Whatever is left open runs to the end of the page, as in a browser, so no match is tried twice.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -56,7 +61,8 @@ class Page(NamedTuple):
 class _Element(NamedTuple):
     tag: str = ""
     block: str = ""
-    in_article: bool = False
+    marking: int = _UNMARKED
+    in_article_tag: bool = False
     # The outermost element around this one that is furniture.
     furniture: str = ""
 
@@ -64,7 +70,7 @@ class _Element(NamedTuple):
 def read_page(html: str) -> Page:
     """One line for each block with text: references decoded, white space as single blanks."""
     reader, title, position = _LineReader(), "", 0
-    html = html.removeprefix("﻿")
+    html = html.removeprefix("\ufeff")
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             reader.add_text(html[position : markup.start()])
@@ -110,13 +116,13 @@ class _LineReader:
 
     def finish(self) -> list[Line]:
         self._end_line()
-        has_article = any(place.in_article and not place.furniture for _, place, _ in self._lines)
+        closest = max((at.marking for _, at, _ in self._lines if not at.furniture), default=0)
         lines = []
-        for text, place, only_links in self._lines:
-            outside = not place.in_article and (has_article or only_links)
-            is_furniture = bool(place.furniture) or outside
-            is_prose = place.in_article and place.block in _PROSE and not is_furniture
-            lines.append(Line(text, is_furniture, is_prose))
+        for text, at, is_menu in self._lines:
+            inside = at.marking == closest != _UNMARKED and not at.furniture
+            outside = is_menu or (at.marking < closest and at.block != "h1")
+            is_furniture = bool(at.furniture) or (outside and not inside)
+            lines.append(Line(text, is_furniture, is_prose=inside and at.block in _PROSE))
         return lines
 
     def _end_line(self) -> None:
@@ -126,14 +132,21 @@ class _LineReader:
             shown, pieces = content, [piece for piece in pieces if not piece[1].furniture]
         if shown:
             text = " ".join("".join(piece[0] for piece in pieces).split())
-            self._lines.append((text, shown[0][1], all(piece[2] for piece in shown)))
+            links = "".join(part for part, _, in_link in shown if in_link)
+            is_menu = len("".join(links.split())) > _MENU_SHARE * len(text.replace(" ", ""))
+            self._lines.append((text, shown[0][1], is_menu))
 
 
 def _element(tag: str, attributes: str, parent: _Element) -> _Element:
-    is_article, is_furniture = tag in ("article", "main"), tag in _FURNITURE
+    marking = {"article": _IN_ARTICLE, "main": _IN_MAIN}.get(tag, _UNMARKED)
+    # An article within another is, by the HTML standard, a comment on it or the like.
+    is_furniture = tag in _FURNITURE or (tag == "article" and parent.in_article_tag)
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role", "itemprop"):
-            is_article |= bool(_ARTICLE_WORDS.search(value.strip("\"'")))
+            if _ARTICLE_WORDS.search(value):
+                marking = _IN_ARTICLE
+            elif value.strip("\"'") == "main":
+                marking = max(marking, _IN_MAIN)
             # The id of a heading is made from its words, and says nothing about its role.
             if name != "id" or tag not in _PROSE:
                 is_furniture |= bool(_FURNITURE_WORDS.search(value))
@@ -142,8 +155,9 @@ def _element(tag: str, attributes: str, parent: _Element) -> _Element:
 
     furniture = parent.furniture or (tag if is_furniture else "")
     # Some sites wrap the whole page in a form, and many put the headline into a header.
-    is_headline = tag == "h1" and parent.in_article and furniture == "header"
-    if tag in ("html", "body", "main") or is_headline or (is_article and furniture == "form"):
+    is_headline = tag == "h1" and parent.marking and furniture == "header"
+    if tag in ("html", "body", "main") or is_headline or (marking and furniture == "form"):
         furniture = ""
     block = tag if tag in _BLOCKS else parent.block
-    return _Element(tag, block, parent.in_article or is_article, furniture)
+    in_article_tag = parent.in_article_tag or tag == "article"
+    return _Element(tag, block, max(parent.marking, marking), in_article_tag, furniture)

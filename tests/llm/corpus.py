@@ -50,7 +50,7 @@ def awkward_rows():
         (5, prose(6, 40), "en", "web", 1),
         (7, prose(7, 120_000), "en", "web", 1),
         (8, "a" * 30_000, "en", "web", 1),
-        (9, "It's 12½ °C — 日本語 🙂\x00 <|endoftext|>\r\n\r\n  WE'LL see ", "ja", "web", 1),
+        (9, "It's 12½ °C\u00a0— 日本語 🙂\x00 <|endoftext|>\r\n\r\n  WE'LL see ", "ja", "web", 1),
         (None, None, None, None, None),
     ]
 

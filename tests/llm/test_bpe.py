@@ -27,7 +27,7 @@ from tests.llm.corpus import (
 )
 
 CLASSES = character_classes()
-PARTS = [*"' \n\tsStrevmld1.é日  \x1c\x85½́🙂", "'s", "'re", "'ll", "  "]
+PARTS = [*"' \n\tsStrevmld1.é日\u00a0\u2028\x1c\x85½\u0301🙂", "'s", "'re", "'ll", "  "]
 tricky_texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=5)
 
 

@@ -53,7 +53,7 @@ def plain_components(rows):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.text("aAÉb  \n\t\x0b\x1c ", max_size=25), max_size=5))
+@given(st.lists(st.text("aAÉb  \n\t\x0b\x1c\u00a0", max_size=25), max_size=5))
 def test_fingerprints_match_the_plain_definition(texts):
     found = simhashes(texts_of(*texts), 4).to_pylist()
     assert [value & ALL_BITS for value in found] == list(map(plain_fingerprint, texts))
