@@ -25,6 +25,7 @@ from docledger.llm.texts import Texts, lists, records
 # A pre-token is merged once per batch, so larger batches save work and cost memory.
 BATCH_BYTES = 12 << 20
 _MERGE_BYTES = 3 << 20
+_DECODE_ROWS = 256
 
 
 class BytePairCodec:
@@ -52,16 +53,24 @@ class BytePairCodec:
     def encode(self, texts: Texts) -> pa.ListArray:
         starts = pretoken_starts(texts, self._classes)
         words, occurrences = texts.split(starts).distinct()
+        first_words = starts.searchsorted(texts.offsets)
+        # Arrow's allocator keeps what it has freed, which NumPy's arrays could not reuse.
+        pa.default_memory_pool().release_unused()
         parts = [self._encode_words(chunk) for chunk in words.chunks(_MERGE_BYTES)]
         encoded = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(occurrences)
-        offsets = encoded.offsets.to_numpy()[np.searchsorted(starts, texts.offsets)]
-        return lists(encoded.values, offsets)
+        return lists(encoded.values, encoded.offsets.to_numpy()[first_words])
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """Each list's bytes. A null list, or one with a null or unknown id, gives null."""
-        ids = token_ids.values
+        firsts = range(0, len(token_ids), _DECODE_ROWS)
+        parts = [self._decode_rows(token_ids.slice(first, _DECODE_ROWS)) for first in firsts]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+    def _decode_rows(self, token_ids: pa.ListArray) -> pa.Array:
+        offsets = token_ids.offsets.to_numpy()
+        ids = token_ids.values[offsets[0] : offsets[-1]]
         ids = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self.size)), ids, None)
-        tokens = lists(self._tokens.cast(pa.binary()).take(ids), token_ids.offsets.to_numpy())
+        tokens = lists(self._tokens.cast(pa.binary()).take(ids), offsets - offsets[0])
         return pc.if_else(token_ids.is_valid(), pc.binary_join(tokens, b""), None)
 
     def _encode_words(self, words: Texts) -> pa.ListArray:
