@@ -1,15 +1,18 @@
 """Hashed features of texts, and the bounded samples that classifiers are fitted on."""
 
-from collections.abc import Callable
-from typing import NamedTuple, Self
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.llm.frames import finish_step, map_text
-from docledger.llm.texts import Texts, lists, records, totals
+from docledger.llm.texts import Texts, lists, offsets_of, records, totals
+
+Model = TypeVar("Model")
 
 
 class SparseRows(NamedTuple):
@@ -38,14 +41,22 @@ class SparseRows(NamedTuple):
         return totals(weights.take(self.columns) * self.values, self.offsets)
 
 
-def collect_sample(
-    labelled: DataFrame, featurize: Callable[[Texts], SparseRows], max_rows: int, max_entries: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and `label` of different texts, in a fixed random order, within both bounds.
+def fit_on_sample(
+    labelled: DataFrame,
+    featurize: Callable[[Texts], SparseRows],
+    fit: Callable[[SparseRows, np.ndarray], Model],
+    max_rows: int,
+    max_entries: int,
+) -> Model:
+    """Call `fit` with the features and `label` of different texts, within both bounds.
 
-    Tasks compute the features of whole texts. An entry takes 8 bytes on the way to the fit.
+    All tasks compute the features of whole texts. One then fits on the sample, which comes in a
+    fixed random order and takes 8 bytes an entry, and sends back only the model.
     """
 
+    def fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [cloudpickle.dumps(fit(*_gather(batches)))]})
+
     def entries(texts: Texts) -> pa.Array:
         columns, values, offsets = featurize(texts)
         return records(columns=lists(columns, offsets), values=lists(values, offsets))
@@ -55,9 +66,20 @@ def collect_sample(
     drawn = finish_step(drawn.withColumn("size", F.size("features.columns")), "training-sample")
     sizes = drawn.select("draw", "size").distinct().orderBy("draw").limit(max_rows).toArrow()
     fitting = sizes["draw"].filter(np.cumsum(sizes["size"].to_numpy()) <= max_entries)
-    chosen = F.col("draw") <= fitting[-1].as_py() if len(fitting) else F.lit(False)
-    sample = drawn.where(chosen).dropDuplicates(["draw"]).select("draw", "label", "features.*")
-    sample = sample.toArrow().sort_by("draw")
-    columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
-    parts = columns.flatten(), values.flatten(), columns.offsets
-    return SparseRows(*(part.to_numpy() for part in parts)), sample["label"].to_numpy()
+    if not len(fitting):
+        return fit(*_gather(iter([])))
+    chosen = F.col("draw") <= fitting[-1].as_py()
+    sample = drawn.where(chosen).dropDuplicates(["draw"]).repartition(1)
+    sample = sample.sortWithinPartitions("draw").select("label", "size", "features.*")
+    return cloudpickle.loads(sample.mapInArrow(fit_rows, "model binary").collect()[0].model)
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> tuple[SparseRows, np.ndarray]:
+    columns, values, sizes, labels = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], [], []
+    for batch in batches:
+        columns.append(batch["columns"].flatten().to_numpy())
+        values.append(batch["values"].flatten().to_numpy())
+        sizes += batch["size"].to_pylist()
+        labels += batch["label"].to_pylist()
+    offsets = offsets_of(np.array(sizes, np.int64))
+    return SparseRows(np.concatenate(columns), np.concatenate(values), offsets), np.array(labels)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.llm.characters import LETTER, character_classes, code_points
-from docledger.llm.features import SparseRows, collect_sample
+from docledger.llm.features import SparseRows, fit_on_sample
 from docledger.llm.frames import map_text, with_fields
 from docledger.llm.texts import Texts, owners, records, scramble
 
@@ -114,7 +114,7 @@ def fit_language_model(
         draw = F.pmod(F.hash("doc_id", "text"), F.lit(2**31)) / 2**31
         labelled = labelled.where(draw < F.create_map(*shares)[F.col("label")])
     featurize = partial(_ngrams, classes=character_classes())
-    return _fit(*collect_sample(labelled, featurize, max_rows, max_entries))
+    return fit_on_sample(labelled, featurize, _fit, max_rows, max_entries)
 
 
 def _fit(features: SparseRows, labels: np.ndarray) -> LanguageModel:

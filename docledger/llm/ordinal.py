@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import numpy as np
 
 from docledger.llm.features import SparseRows
-from docledger.llm.texts import offsets_of, owners
 
 _RIDGE = 1e-3
 _ITERATIONS = 80
@@ -40,8 +39,8 @@ def fit_ordinal(features: SparseRows, ratings: np.ndarray, width: int) -> Ordina
     if cuts < 1:
         return OrdinalModel(grades, np.zeros(0), weights)
     scale = _prior_scale(features, level, width)
-    used, kept = np.flatnonzero(scale), scale[features.columns] > 0
-    columns, offsets = features.columns[kept], offsets_of(kept)[features.offsets]
+    used, kept = np.flatnonzero(scale), np.flatnonzero((scale > 0)[features.columns])
+    columns, offsets = features.columns[kept], kept.searchsorted(features.offsets)
     scaled = SparseRows(used.searchsorted(columns), features.values[kept] * scale[columns], offsets)
 
     best = _minimize(lambda point: penalized_loss(point, scaled, level), np.zeros(cuts + len(used)))
@@ -83,10 +82,11 @@ def _prior_scale(features: SparseRows, level: np.ndarray, width: int) -> np.ndar
 
     Without it the few words that spoil a text would drown among the many that mean nothing.
     """
-    entry_level = level[owners(features.offsets)]
-    rows, evidence = np.bincount(features.columns, minlength=width), np.zeros(width)
+    sizes, rows, evidence = np.diff(features.offsets), np.zeros(width), np.zeros(width)
+    np.add.at(rows, features.columns, 1.0)
     for grade in range(level.max() + 1):
-        seen = np.bincount(features.columns[entry_level == grade], minlength=width)
+        seen = np.zeros(width)
+        np.add.at(seen, features.columns[np.repeat(level == grade, sizes)], 1.0)
         at = np.flatnonzero(seen)
         evidence[at] += seen[at] * np.log(seen[at] / rows[at] * rows.sum() / seen.sum())
     return np.sqrt(np.maximum(evidence - _EVIDENCE, 0) / (rows + _RARE_SHARE * len(level)))

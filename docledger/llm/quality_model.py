@@ -1,5 +1,6 @@
 """Grade documents with an ordinal regression learned from rated ones, and select the good ones."""
 
+from functools import partial
 from string import ascii_letters, ascii_uppercase, digits, whitespace
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.llm.features import SparseRows, collect_sample
+from docledger.llm.features import SparseRows, fit_on_sample
 from docledger.llm.frames import map_text, with_fields
 from docledger.llm.ordinal import OrdinalModel, fit_ordinal
 from docledger.llm.texts import RangeHasher, Texts, byte_set, owners, records, runs, scramble
@@ -66,9 +67,8 @@ def fit_quality_model(
     )
     drawn = rated.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_rows)), "doc_id")
-    return fit_ordinal(
-        *collect_sample(labelled, text_features, max_rows, max_entries), 2**_HASH_BITS
-    )
+    fit = partial(fit_ordinal, width=2**_HASH_BITS)
+    return fit_on_sample(labelled, text_features, fit, max_rows, max_entries)
 
 
 def grade_documents(

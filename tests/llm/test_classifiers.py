@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docledger.llm import queries, tables
-from docledger.llm.features import SparseRows, collect_sample
+from docledger.llm.features import SparseRows, fit_on_sample
 from docledger.llm.language import LanguageModel, codewords, fit_language_model, identify_languages
 from docledger.llm.ordinal import fit_ordinal, penalized_loss
 from docledger.llm.quality_model import (
@@ -48,11 +48,13 @@ def test_features_of_a_text_do_not_depend_on_its_batch():
 
 
 def test_a_sample_keeps_both_bounds_and_counts_copies_once(spark):
+    def size_of_sample(*bounds):
+        return fit_on_sample(labelled, text_features, lambda x, y: (len(y), len(x.values)), *bounds)
+
     rows = [(n, prose(n % 50, 30)) for n in range(200)]
     labelled = documents(spark, rows).withColumn("label", F.lit(1))
-    sizes = [len(collect_sample(labelled, text_features, most, 10**6)[1]) for most in (20, 100)]
-    assert sizes == [20, 50]
-    assert 400 < len(collect_sample(labelled, text_features, 100, 500)[0].columns) <= 500
+    assert [size_of_sample(most, 10**6)[0] for most in (20, 100)] == [20, 50]
+    assert 400 < size_of_sample(100, 500)[1] <= 500
 
 
 def test_gradient_of_the_ordinal_loss_matches_differences():
