@@ -12,7 +12,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from docledger.llm.suffixes import suffix_ranks, terminated
-from docledger.llm.texts import RangeHasher, Spans, Texts, offsets_of, owners, ranges
+from docledger.llm.texts import RangeHasher, Spans, Texts, offsets_of, owners, ranges, totals
 
 # A power of two, since the hash is rolled by doubling.
 TRIGGER_BYTES = 8
@@ -67,16 +67,18 @@ def corpus_order(texts: Texts, positions: np.ndarray) -> np.ndarray:
     return positions[np.argsort(rests * len(parse_ranks) + sequel_ranks[phrase])]
 
 
-def repeated_windows(texts: Texts, length: int) -> np.ndarray:
-    """For each position, whether the `length` bytes from there also start at another one."""
-    windows = ranges(texts.offsets[:-1], _window_counts(texts, length))
-    order, repeated = corpus_order(texts, windows), np.zeros(len(texts.data), bool)
+def repeated_windows(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position: do its `length` bytes start at another too, and is it the first such."""
+    order = corpus_order(texts, ranges(texts.offsets[:-1], _window_counts(texts, length)))
+    differs = np.ones(len(order) + 1, bool)
     for first in range(0, len(order) - 1, _COMPARED_AT_ONCE):
         neighbours = order[first : first + _COMPARED_AT_ONCE + 1]
         content = sliding_window_view(texts.data, length)[neighbours]
-        same = (content[1:] == content[:-1]).all(axis=1)
-        repeated[neighbours[1:][same]] = repeated[neighbours[:-1][same]] = True
-    return repeated
+        differs[first + 1 : first + len(content)] = (content[1:] != content[:-1]).any(axis=1)
+    classes, (repeated, leads) = np.flatnonzero(differs), np.zeros((2, len(texts.data)), bool)
+    repeated[order] = np.repeat(np.diff(classes) > 1, np.diff(classes))
+    leads[totals(order, classes, np.minimum)] = True
+    return repeated, leads
 
 
 def phrase_passages(texts: Texts, length: int) -> Passages:

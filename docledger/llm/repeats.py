@@ -14,8 +14,7 @@ Hashes of anchors only route: windows are compared by their bytes. Whole texts a
 known by 128 bits of their SHA-256.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from docledger.llm.frames import (
     whole_text,
     with_lookup,
 )
-from docledger.llm.prefix_free import Passages, overlap_passages, phrase_passages, repeated_windows
+from docledger.llm.prefix_free import overlap_passages, phrase_passages, repeated_windows
 from docledger.llm.texts import Texts, lists, owners, ranges, records, runs
 from docledger.operators.joins import lookup
 from docledger.session import fan_out
@@ -42,6 +41,10 @@ SHARD_BYTES = 1 << 19
 # The passages of a crowded anchor are dealt anew with these reaches. At 1 no crowd is left.
 _REACHES = (32, 4, 1)
 _PLACES = "array<struct<start int, size int, anchor bigint, echoes boolean>>"
+_PASSAGES = (
+    "owner binary, start int, size int, copies bigint, anchor bigint, echoes boolean, "
+    "content binary"
+)
 
 
 def find_repeats(
@@ -116,32 +119,23 @@ def _merge_touching(spans: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"]))
 
 
-def _places(deal: Callable[[Texts], Passages]) -> Callable[[Texts], pa.Array]:
+def _shared_passages(docs: DataFrame, length: int) -> DataFrame:
+    """The passages whose anchor occurs twice, once for each different text."""
+
     def locate(texts: Texts) -> pa.Array:
-        (starts, stops, offsets), anchors, echoes = deal(texts)
+        (starts, stops, offsets), anchors, echoes = phrase_passages(texts, length)
         start, size = np.array([starts - texts.offsets[owners(offsets)], stops - starts], np.int32)
         return lists(records(start=start, size=size, anchor=anchors, echoes=echoes), offsets)
 
-    return locate
-
-
-def _cut_out(rows: DataFrame) -> DataFrame:
-    """A passage for each of the `places` in a row's `content`."""
-
-    def passages(data: Column) -> Column:
+    def cut_out(data: Column) -> Column:
         def cut(place: Column) -> Column:
             return place.withField("content", F.substring(data, place["start"] + 1, place["size"]))
 
         return F.transform("places", cut)
 
-    return rows.select("owner", "copies", F.inline(let(F.col("content"), passages)))
-
-
-def _shared_passages(docs: DataFrame, length: int) -> DataFrame:
-    """The passages whose anchor occurs twice, once for each different text."""
     content = whole_text().cast("binary")
     texts = docs.select(digest(content).alias("owner"), content.alias("content"))
-    located = map_text(_places(partial(phrase_passages, length=length)), _PLACES, F.col("content"))
+    located = map_text(locate, _PLACES, F.col("content"))
     places = finish_step(texts.select("owner", F.inline(located)), "parse")
 
     shared = places.groupBy("anchor").agg(F.expr("count(*) > 1 or bool_or(echoes) as shared"))
@@ -149,7 +143,8 @@ def _shared_passages(docs: DataFrame, length: int) -> DataFrame:
     in_order = F.sort_array(F.collect_set(F.struct("start", "size", "anchor", "echoes")))
     wanted = finish_step(wanted.agg(in_order.alias("places")), "shared-places")
     one_of_each = F.first("content").alias("content"), F.count("*").alias("copies")
-    return _cut_out(texts.groupBy("owner").agg(*one_of_each).join(wanted, "owner"))
+    different = texts.groupBy("owner").agg(*one_of_each).join(wanted, "owner")
+    return different.select("owner", "copies", F.inline(let(F.col("content"), cut_out)))
 
 
 def _repeated_spans(
@@ -167,21 +162,59 @@ def _repeated_spans(
     if heaviest <= shard_bytes or not reaches:
         spans = _sort_shards(different, length, shards)
     else:
-        # A common line anchors passages that differ all around it. Longer anchors part them.
         different = finish_step(different, "different-passages")
         crowded = finish_step(loads.where(F.col("load") > shard_bytes), "crowded-anchors")
-        deal = partial(overlap_passages, length=length, reach=reaches[0])
-        crowds = fan_out(different.join(crowded, "anchor", "left_semi"), "owner")
-        located = map_text(_places(deal), _PLACES, F.col("content"))
-        finer = _cut_out(crowds.withColumn("places", located))
+        thinned = _thin_out(different.join(crowded, "anchor"), length, shard_bytes, reaches[0])
+        thinned = finish_step(thinned, "thinned-crowds")
+        settled = thinned.where("anchor is null").selectExpr("owner", "start", "start + size")
+        finer = _repeated_spans(thinned.dropna(), length, shard_bytes, reaches[1:])
         spans = _sort_shards(different.join(crowded, "anchor", "left_anti"), length, shards)
-        spans = spans.unionByName(_repeated_spans(finer, length, shard_bytes, reaches[1:]))
+        spans = spans.union(settled).union(finer)
 
     spans = spans.toDF("passage", "inner_start", "inner_stop")
     placed = passages.select("owner", "passage", "start").join(spans, "passage")
     return placed.selectExpr("owner", "start + inner_start as start", "start + inner_stop as stop")
 
 
+def _thin_out(crowds: DataFrame, length: int, shard_bytes: int, reach: int) -> DataFrame:
+    """Split anchors with too many different passages, such as those around a common line.
+
+    A crowd is sorted in parts. A window that equals an earlier one of its part is settled, and its
+    run comes back without an anchor. The others still have to meet the other parts, and come back
+    as shorter passages under longer anchors.
+    """
+
+    def thin(part: pa.Table) -> pa.Table:
+        def placed(starts: np.ndarray, sizes: np.ndarray, **more: np.ndarray) -> pa.Table:
+            passage = texts.offsets.searchsorted(starts, "right") - 1
+            start, size = np.array([starts - texts.offsets[passage], sizes], np.int32)
+            return pa.table(dict(owner=part["owner"].take(passage), start=start, size=size, **more))
+
+        def dealt_anew(windows: np.ndarray, copies: int) -> pa.Table:
+            first, beyond, _ = runs(windows, texts.offsets)
+            rests = texts.cut(first, beyond + length - 1)
+            (starts, stops, offsets), anchors, echoes = overlap_passages(rests, length, reach)
+            return placed(
+                starts + (first - rests.offsets[:-1])[owners(offsets)],
+                stops - starts,
+                copies=np.full(len(starts), copies),
+                anchor=anchors,
+                echoes=echoes,
+                content=rests.cut(starts, stops).to_arrow().cast(pa.binary()),
+            )
+
+        texts = Texts.of(part["content"])
+        repeated, leads = repeated_windows(texts, length)
+        twice = repeated | (part["copies"].to_numpy() > 1)[owners(texts.offsets)]
+        first, beyond, _ = runs(repeated & ~leads, texts.offsets)
+        rests = [dealt_anew(leads & ~twice, copies=1), dealt_anew(leads & twice, copies=2)]
+        settled = placed(first, beyond - first + length - 1)
+        return pa.concat_tables([*rests, settled], promote_options="default").combine_chunks()
+
+    parts = crowds.withColumn("part", F.expr(f"pmod(hash(owner), load div {shard_bytes} + 1)"))
+    return fan_out(parts, "anchor", "part").groupBy("anchor", "part").applyInArrow(thin, _PASSAGES)
+
+
 def _sort_shards(passages: DataFrame, length: int, shards: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         texts, copied = Texts.of(shard["content"]), shard["copies"].to_numpy() > 1
@@ -192,7 +225,7 @@ def _sort_shards(passages: DataFrame, length: int, shards: int) -> DataFrame:
         undecided = (has_rivals & (np.bincount(anchor, ~copied) > 0))[anchor]
         repeated = np.zeros(len(texts.data), bool)
         compared = Texts.of(shard["content"].filter(undecided))
-        repeated[np.repeat(undecided, sizes)] = repeated_windows(compared, length)
+        repeated[np.repeat(undecided, sizes)] = repeated_windows(compared, length)[0]
         repeated[ranges(starts[copied], sizes[copied] - length + 1)] = True
 
         found = runs(repeated, texts.offsets)
