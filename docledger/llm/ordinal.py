@@ -14,8 +14,9 @@ from docledger.llm.features import SparseRows
 _RIDGE = 1e-3
 _ITERATIONS = 80
 _REMEMBERED_STEPS = 8
-# The log-likelihood ratio from which a feature counts as telling grades apart.
-_EVIDENCE = 6.0
+# The log-likelihood ratio from which a feature counts as telling grades apart. With three grades,
+# chance alone reaches it about one time in twenty.
+_EVIDENCE = 3.0
 # A feature in fewer than this share of the rows is trusted less.
 _RARE_SHARE = 0.02
 

@@ -33,7 +33,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade (0 junk, 1 toxic, 2 clean), and whether it is likely clean."""
+    """Each document's expected grade (0 toxic, 1 junk, 2 clean), and whether it is likely clean."""
     docs = read_documents(spark, data_dir)
     model = fit_quality_model(docs, tables.read_ratings(spark, data_dir))
     graded = grade_documents(docs, model, tables.CLEAN)

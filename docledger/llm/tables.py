@@ -9,7 +9,8 @@ from docledger.llm.bpe import BytePairCodec
 from docledger.llm.unigram import UnigramCounter
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-JUNK, TOXIC, CLEAN = range(3)
+# Toxic is lowest, so that each further insult moves a text deeper into its grade and not out of it.
+TOXIC, JUNK, CLEAN = range(3)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -39,8 +40,8 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def read_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The two flags of `labels` as one `grade`, which is null if a missing flag leaves it open."""
     quality, toxic = F.col("quality"), F.col("toxic")
-    readable = F.when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
-    grade = F.when(quality == 0, JUNK).when(quality == 1, readable)
+    harmless = F.when(quality == 0, JUNK).when(quality == 1, CLEAN)
+    grade = F.when(toxic == 1, TOXIC).when(toxic == 0, harmless)
     return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", grade.alias("grade"))
 
 

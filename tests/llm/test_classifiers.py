@@ -114,6 +114,15 @@ def test_without_ratings_everything_is_kept(spark):
     assert grade_documents(nothing, model, 1).collect() == []
 
 
+def test_flags_become_grades_unless_a_missing_one_leaves_them_open(spark, tmp_path):
+    flags = [(1, 0), (0, 0), (1, 1), (0, 1), (None, 1), (None, 0), (1, None), (None, None)]
+    rows = [(n, *pair) for n, pair in enumerate(flags)]
+    labels = spark.createDataFrame(rows, "doc_id bigint, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    grades = [row.grade for row in tables.read_ratings(spark, tmp_path).sort("doc_id").collect()]
+    assert grades == [tables.CLEAN, tables.JUNK, *[tables.TOXIC] * 3, None, None, None]
+
+
 def test_held_out_sample_documents_are_graded_well(spark, data_dir):
     docs, ratings = tables.read_documents(spark, data_dir), tables.read_ratings(spark, data_dir)
     model = fit_quality_model(docs, ratings.where("doc_id % 4 > 0"))
@@ -121,7 +130,7 @@ def test_held_out_sample_documents_are_graded_well(spark, data_dir):
         ratings.where("doc_id % 4 = 0"), "doc_id"
     )
     kept = dict(graded.groupBy("grade").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[tables.CLEAN] > 0.95 and kept[tables.JUNK] < 0.1 and kept[tables.TOXIC] < 0.7
+    assert kept[tables.CLEAN] > 0.95 and kept[tables.JUNK] < 0.1 and kept[tables.TOXIC] < 0.3
     assert queries.quality_grades(spark, data_dir).dropna().count() == docs.count()
 
 
