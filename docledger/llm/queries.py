@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.llm import tables
+from docledger.llm.best_fit import cut_documents, place_pieces
 from docledger.llm.bpe import encode_and_decode
 from docledger.llm.decontamination import find_contamination
 from docledger.llm.frames import whole_text
@@ -114,3 +115,12 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     outliers = F.array_join("outliers", ",").alias("outliers")
     return judged.select("doc_id", *counts, "base_failed", "kept", outliers)
+
+
+def placed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where online best-fit puts each piece of each document, with a checksum of its ids."""
+    codec = tables.load_packing_codec(tokenizer_dir)
+    pieces = cut_documents(read_documents(spark, data_dir), codec, tables.PACKING_END_ID)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

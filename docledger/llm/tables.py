@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.llm.bpe import BytePairCodec
+from docledger.llm.tokenizer_json import read_tokenizer_json
 from docledger.llm.unigram import UnigramCounter
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -14,6 +15,8 @@ TOXIC, JUNK, CLEAN = range(3)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
+# The tokenizer for online packing, and the id that ends each document there.
+PACKING_FILE, PACKING_END_ID = "byte_bpe_50k.json", 0
 
 _LEAST_SPLIT_BYTES = 4 << 20
 
@@ -49,6 +52,10 @@ def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec.from_rank_file(tokenizer_file(RANK_FILE, tokenizer_dir))
 
 
+def load_packing_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
+    return read_tokenizer_json(tokenizer_file(PACKING_FILE, tokenizer_dir))
+
+
 def load_counter(tokenizer_dir: str | None = None) -> UnigramCounter:
     return UnigramCounter.from_sentencepiece(tokenizer_file(PIECE_FILE, tokenizer_dir))
 
