@@ -180,7 +180,8 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     A null or empty text has no tokens, and a text of any length is encoded whole. Of pairs with
     equal rank the leftmost merges first. Rows are independent, so repeated rows stay and other
-    columns may hold anything. A column named `token_ids` is replaced. Nothing is shuffled.
+    columns may hold anything. A column named `token_ids` is replaced, an empty table stays empty,
+    and nothing is shuffled.
     """
     return docs.withColumn(
         "token_ids", map_text(codec.encode, "array<int>", chunk_bytes=BATCH_BYTES)

@@ -1,12 +1,15 @@
 """Find benchmark items in a training corpus, by suffix arrays over the corpus's words.
 
 Each task cuts the documents it reads into shards, sorts the suffixes of each, and binary-searches
-every suffix of every item in them. The items travel to the tasks, so the corpus is not shuffled.
+every suffix of every item in them. The items' suffixes are sorted once, so those that begin alike
+are searched for together. They travel to the tasks in blocks of bounded size.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 from string import ascii_lowercase, digits
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.llm.frames import finish_step, map_text, spare_name, whole_text, with_fields
+from docledger.llm.frames import (
+    digest,
+    finish_step,
+    map_text,
+    spare_name,
+    whole_text,
+    with_fields,
+    with_lookup,
+)
 from docledger.llm.suffixes import suffix_ranks, terminated
 from docledger.llm.texts import (
     Texts,
@@ -33,6 +44,8 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
+# So many pairs of a document and an item are spelled out before repeats are removed.
+_PAIRS_AT_ONCE = 1 << 20
 _IN_WORD = byte_set((digits + ascii_lowercase).encode() + bytes(range(0x80, 0x100)))
 _FINDINGS = (
     "n_words bigint, hit_words array<int>, item_ids array<string>, "
@@ -48,43 +61,60 @@ def _words(texts: Texts) -> tuple[Texts, np.ndarray]:
     return Texts(data[in_word], offsets_of(stops - starts)), offsets
 
 
+class _Groups(NamedTuple):
+    """Suffixes that begin alike. Group `i` is `suffixes[offsets[i]:offsets[i + 1]]`."""
+
+    suffixes: np.ndarray
+    offsets: np.ndarray
+
+    def keys(self, symbols: np.ndarray, depth: int) -> np.ndarray:
+        """Each suffix's group and next word as one number. Sorted suffixes give sorted keys."""
+        return owners(self.offsets) << 32 | symbols[self.suffixes + depth]
+
+    def narrowed(self, low: np.ndarray, high: np.ndarray) -> Self:
+        return _Groups(self.suffixes[ranges(low, high - low)], offsets_of(high - low))
+
+
 class _SuffixArray:
     """The sorted suffixes of sequences of word numbers, each of which ends with a 0."""
 
     def __init__(self, symbols: np.ndarray):
-        starts = np.flatnonzero(symbols)
-        self._symbols, self.suffixes = symbols, starts[np.argsort(suffix_ranks(symbols)[starts])]
-
-    def search(
-        self, sought: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For 1, 2, ... words: the suffixes of `sought` that match so far, and their ranges."""
-        starts = np.flatnonzero(sought)
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.suffixes))
+        starts = np.flatnonzero(symbols).astype(np.int32)
+        in_order = starts[np.argsort(suffix_ranks(symbols)[starts])]
+        self._symbols, self._all = symbols, _Groups(in_order, np.array([0, len(starts)]))
+
+    def search(self, sought: Self) -> Iterator[tuple[int, _Groups, _Groups]]:
+        """For 1, 2, ... words, a group here and one in `sought` for each prefix that both have."""
+        ours, theirs = self._all, sought._all
         for depth in count():
-            word = sought[starts + depth]
-            low = self._bisect(word, depth, low, high)
-            high = self._bisect(word + 1, depth, low, high)
-            matching = (word > 0) & (low < high)
-            if not matching.any():
+            keys, wanted = ours.keys(self._symbols, depth), theirs.keys(sought._symbols, depth)
+            heads = np.flatnonzero(np.diff(wanted, prepend=-1))
+            low, high = (keys.searchsorted(wanted[heads], side) for side in ("left", "right"))
+            found = np.flatnonzero((low < high) & (wanted[heads] & 2**32 - 1 > 0))
+            if not len(found):
                 return
-            starts, low, high = starts[matching], low[matching], high[matching]
-            yield depth + 1, starts, low, high
+            ours = ours.narrowed(low[found], high[found])
+            theirs = theirs.narrowed(heads[found], np.append(heads, len(wanted))[found + 1])
+            yield depth + 1, ours, theirs
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) > 0]
 
-    def occurrences(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        return self.suffixes[ranges(low, high - low)]
 
-    def _bisect(
-        self, word: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
-    ) -> np.ndarray:
-        """In each range, the first suffix whose word at `depth` is not below `word`."""
-        low, high, open_ = low.copy(), high.copy(), np.flatnonzero(low < high)
-        while len(open_):
-            middle = (low[open_] + high[open_]) // 2
-            below = self._symbols[self.suffixes[middle] + depth] < word[open_]
-            low[open_[below]], high[open_[~below]] = middle[below] + 1, middle[~below]
-            open_ = open_[low[open_] < high[open_]]
-        return low
+def _with_pairs(pairs: np.ndarray, documents: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """Add to `pairs` each document and item that share a window.
+
+    All three hold two numbers in one: a document and an item, or a window and one of those.
+    """
+    windows, documents = np.divmod(_distinct(documents), 2**32)
+    their_windows, items = np.divmod(_distinct(items), 2**32)
+    low, high = (their_windows.searchsorted(windows, side) for side in ("left", "right"))
+    cuts = np.flatnonzero(np.diff(np.cumsum(high - low) // _PAIRS_AT_ONCE)) + 1
+    for own, first, size in zip(*(np.split(each, cuts) for each in (documents, low, high - low))):
+        pairs = _distinct(np.append(pairs, np.repeat(own, size) << 32 | items[ranges(first, size)]))
+    return pairs
 
 
 class _ItemBlock:
@@ -94,8 +124,8 @@ class _ItemBlock:
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, offsets = _words(Texts.of(items["text"]))
         vocabulary, numbers = words.distinct()
-        self._vocabulary, self._symbols = vocabulary.to_arrow(), terminated(numbers + 1, offsets)
-        self._ids = items["item_id"].unique()
+        self._suffixes = _SuffixArray(terminated(numbers + 1, offsets))
+        self._vocabulary, self._ids = vocabulary.to_arrow(), items["item_id"].unique()
 
         # For each suffix: its item, its place there, and how many words make it a window.
         starts = offsets + np.arange(len(offsets))
@@ -109,24 +139,21 @@ class _ItemBlock:
         # No match runs over a word that the items lack, so such a word ends a suffix.
         numbers = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(-1).to_numpy() + 1
         symbols, starts = terminated(numbers, offsets), offsets + np.arange(len(offsets))
-        array, document, items = _SuffixArray(symbols), owners(starts), max(len(self._ids), 1)
+        document, pairs = owners(starts), np.zeros(0, np.int64)
 
         longest, source, reach = np.zeros((3, len(symbols)), np.int64)
-        pairs = [np.zeros(0, np.int64)]
-        for depth, suffixes, low, high in array.search(self._symbols):
-            # Suffixes that agree so far have the same range, which is read only once.
-            _, one = np.unique(low, return_index=True)
-            found = array.occurrences(low[one], high[one])
-            longest[found], source[found] = depth, np.repeat(suffixes[one], (high - low)[one])
-
-            item, whole = self._item[suffixes], np.flatnonzero(self._window[suffixes] == depth)
-            one = whole[np.unique((low * items + item)[whole], return_index=True)[1]]
-            found = array.occurrences(low[one], high[one])
-            reach[found] = found + depth
-            pairs.append(document[found] * items + np.repeat(item[one], (high - low)[one]))
+        for depth, (found, here), (quoted, there) in _SuffixArray(symbols).search(self._suffixes):
+            longest[found] = depth
+            source[found] = np.repeat(totals(quoted, there, np.minimum), np.diff(here))
+            if (is_window := self._window[quoted] == depth).any():
+                is_hit = np.repeat(totals(is_window, there, np.logical_or), np.diff(here))
+                reach[found[is_hit]] = found[is_hit] + depth
+                holders = owners(here)[is_hit] << 32 | document[found[is_hit]]
+                sources = owners(there)[is_window] << 32 | self._item[quoted[is_window]]
+                pairs = _with_pairs(pairs, holders, sources)
 
         hit = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(reach)))
-        holder, item = np.divmod(np.unique(np.concatenate(pairs)), items)
+        holder, item = np.divmod(pairs, 2**32)
         return records(
             n_words=np.diff(offsets),
             hit_words=lists(
@@ -164,7 +191,11 @@ def find_contamination(
 
     Null and empty texts have no words, and texts of any length are searched whole. Items with one
     id, or with none, count as one. Documents are independent, so repeated rows stay and ids may be
-    null. Without items nothing is hit. Columns with the new names are replaced.
+    null. Without items nothing is hit, and an empty table stays empty. Columns with the new names
+    are replaced.
+
+    Items of up to `block_bytes` need no shuffle. For more, the corpus is read once for each block,
+    only the findings are written, and one join brings them to their documents.
     """
     name = spare_name(docs, "findings")
     return with_fields(_search(docs, items, window, block_bytes, name), F.col(name)).drop(name)
@@ -193,17 +224,19 @@ def _search(
         block = _ItemBlock(chosen.toArrow(), window)
         return map_text(block.find_in, _FINDINGS, chunk_bytes=SHARD_BYTES)
 
-    docs = docs.withColumn(name, findings(0))
-    for number in range(1, blocks):
-        # Writing the rows between passes keeps a task from holding two blocks.
-        docs = finish_step(docs, "searched").withColumn(name, _both(F.col(name), findings(number)))
-    return docs
+    if blocks == 1:
+        return docs.withColumn(name, findings(0))
+    key = digest(whole_text()).alias("key")
+    found = (docs.select(key, findings(number).alias("found")) for number in range(blocks))
+    found = reduce(DataFrame.union, [finish_step(rows, "findings") for rows in found])
+    return with_lookup(docs, name, key, _merged(found))
 
 
-def _both(one: Column, other: Column) -> Column:
+def _merged(found: DataFrame) -> DataFrame:
+    """The findings of all blocks as one `value` for each `key`. Copies of a text add nothing."""
     unions = [
-        F.array_sort(F.array_union(one[field], other[field])).alias(field)
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(f"found.{field}")))).alias(field)
         for field in ("hit_words", "item_ids")
     ]
-    longest = F.greatest(one["longest_match"], other["longest_match"])
-    return F.struct(one["n_words"].alias("n_words"), *unions, longest.alias("longest_match"))
+    words, longest = (F.max(f"found.{name}").alias(name) for name in ("n_words", "longest_match"))
+    return found.groupBy("key").agg(F.struct(words, *unions, longest).alias("value"))

@@ -1,29 +1,56 @@
-"""Cut a page into its lines of text, and note what the markup says about each."""
+"""Cut a page into its lines of text, and note what the markup says about each.
+
+Tags such as `nav` are believed. A word such as "sidebar" in a class only raises a suspicion, since
+themes also put it on the article and on the wrappers around it, and so does a form. If the page's
+weightiest text turns out to lie under suspicion, it is read again with those elements cleared.
+"""
 
 import re
 from collections import Counter
+from collections.abc import Container
+from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 # Tag names of HTML, by how they are treated here.
 _UNSHOWN = "script|style|title|textarea|noscript|template|iframe"
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
-_FURNITURE = set("aside button dialog footer form header label menu nav select svg".split())
+_FURNITURE = set("aside button dialog footer header label menu nav select svg".split())
 _BLOCKS = _PROSE | set(
     "address article aside body br center details dialog div dl fieldset figure footer form header "
     "hr html main menu nav ol section summary table tr ul".split()
 )
+_WHOLE_PAGE = {"html", "body", "main"}
 _CLOSED_BY_SIBLING = set("dd dt li td th tr".split())
 
 # Words in a class, id or role that mark an element as the article, or as furniture around it.
 _ARTICLE_WORDS = re.compile(r"(?:article|entry|post|story)[-_]?(?:body|content|text)")
-_FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-)"
+_FURNITURE_WORD = (
     r"(?:ad|advert|advertisement|banner|breadcrumb|comment|complementary|consent|contentinfo"
     r"|cookie|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|pagination|popup"
-    r"|promo|related|share|sidebar|social|sponsor|sponsored|subscribe|widget)s?(?![a-z])"
+    r"|promo|related|share|sidebar|social|sponsor|sponsored|subscribe|widget)s?"
+)
+_FURNITURE_WORDS = re.compile(
+    rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?<!tag-)(?<!category-){_FURNITURE_WORD}(?![a-z])"
 )
+# An id that consists of nothing but such words and names for boxes and lists.
+_FURNITURE_ID = re.compile(
+    rf"{_FURNITURE_WORD}"
+    rf"(?:[-_](?:{_FURNITURE_WORD}|area|articles|bar|box|links|list|posts|section|stories|\d+))*"
+)
+# Words that themes give to the article and to the wrappers around it.
+_WRAPPER_WORDS = re.compile(
+    r"(?<![a-z])(?:container|content|entry|layout|main|page|post|wrap|wrapper)(?![a-z])"
+)
+
+# What an element's text weighs, in the search for the article, if it is a form or named both as
+# furniture and as a wrapper, if it is named only as furniture, and if its tag settles the matter.
+_DOUBTED, _SUSPECTED, _CONDEMNED = 1 / 3, 1 / 30, 0.0
+# A headline and an article marking each make a text weigh so many times more.
+_EVIDENCE = 3
+# Marked text without the page's headline is a teaser if so many times as much lies outside it.
+_TEASER_FACTOR = 2
 
 # How closely an element is marked as the article. Only the closest marking on a page counts.
 _UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -58,7 +85,25 @@ class Page(NamedTuple):
     lines: list[Line]
 
 
+@dataclass(slots=True)
+class _Zone:
+    """A marked or suspected element, and the text in it that lies in no other zone."""
+
+    number: int = 0
+    parent: Self | None = None
+    trust: float = 1.0
+    is_marked: bool = False
+    has_headline: bool = False
+    characters: int = 0
+
+    def weight(self) -> float:
+        evidence = self.is_marked + self.has_headline
+        is_candidate = evidence or self.trust > _SUSPECTED
+        return self.characters * self.trust * _EVIDENCE**evidence if is_candidate else 0
+
+
 class _Element(NamedTuple):
+    zone: _Zone
     tag: str = ""
     block: str = ""
     marking: int = _UNMARKED
@@ -69,62 +114,94 @@ class _Element(NamedTuple):
 
 def read_page(html: str) -> Page:
     """One line for each block with text: references decoded, white space as single blanks."""
-    reader, title, position = _LineReader(), "", 0
-    html = html.removeprefix("\ufeff")
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > position:
-            reader.add_text(html[position : markup.start()])
-        position = markup.end()
-        unshown, body, end, tag, attributes = markup.groups()
-        if end:
-            reader.close(tag.lower())
-        elif tag:
-            reader.open(tag.lower(), attributes)
-        elif unshown and not title and unshown.lower() == "title":
-            title = " ".join(body.split())
-    reader.add_text(html[position:])
-    return Page(title, reader.finish())
+    reader = _LineReader(html, cleared=())
+    if around_article := reader.suspects_around_article():
+        reader = _LineReader(html, cleared=around_article)
+    return Page(reader.title, reader.judged_lines())
 
 
 class _LineReader:
-    def __init__(self):
-        self._stack, self._open = [_Element()], Counter()
+    def __init__(self, html: str, cleared: Container[int]):
+        self.title, self._cleared, self._zones = "", cleared, [_Zone()]
+        self._stack, self._open = [_Element(self._zones[0])], Counter()
         self._pieces: list[tuple[str, _Element, bool]] = []
         self._lines: list[tuple[str, _Element, bool]] = []
+        self._read(html.removeprefix("\ufeff"))
+
+    def suspects_around_article(self) -> set[int]:
+        """The numbers of the weightiest zone and those around it, if any of them is suspected."""
+        zone, numbers = max(self._zones, key=_Zone.weight), set()
+        while zone.trust < 1:
+            numbers.add(zone.number)
+            zone = zone.parent
+        return numbers
+
+    def judged_lines(self) -> list[Line]:
+        level, lines = self._article_marking(), []
+        # Teasers link to what they announce. Marked text that does not is left to the neighbours.
+        has_teasers = any(is_menu and at.marking > level for _, at, is_menu in self._lines)
+        for text, at, is_menu in self._lines:
+            inside = at.marking == level != _UNMARKED and not at.furniture
+            beside = at.marking < level and at.block != "h1" or at.marking > level and has_teasers
+            is_furniture = bool(at.furniture) or ((is_menu or beside) and not inside)
+            lines.append(Line(text, is_furniture, is_prose=inside and at.block in _PROSE))
+        return lines
+
+    def _article_marking(self) -> int:
+        """The closest marking that holds more than teasers."""
+        present, headlines, sizes = {_UNMARKED}, set(), [0, 0, 0]
+        for text, at, is_menu in self._lines:
+            if not at.furniture:
+                present.add(at.marking)
+                if at.block == "h1":
+                    headlines.add(at.marking)
+                elif not is_menu:
+                    sizes[at.marking] += len(text)
+        return max(
+            level
+            for level in present
+            if min(headlines, default=_UNMARKED) >= level
+            or sum(sizes[:level]) <= _TEASER_FACTOR * sum(sizes[level:])
+        )
 
-    def add_text(self, text: str) -> None:
+    def _read(self, html: str) -> None:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            if markup.start() > position:
+                self._add_text(html[position : markup.start()])
+            position = markup.end()
+            unshown, body, end, tag, attributes = markup.groups()
+            if end:
+                self._close_tag(tag.lower())
+            elif tag:
+                self._open_tag(tag.lower(), attributes)
+            elif unshown and not self.title and unshown.lower() == "title":
+                self.title = " ".join(body.split())
+        self._add_text(html[position:])
+        self._end_line()
+
+    def _add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text))
         self._pieces.append((text, self._stack[-1], self._open["a"] > 0))
 
-    def open(self, tag: str, attributes: str) -> None:
+    def _open_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
             around = self._stack[-1].block
             if around == "p" or (around == tag and tag in _CLOSED_BY_SIBLING):
-                self.close(around)
+                self._close_tag(around)
         if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            self._stack.append(_element(tag, attributes, self._stack[-1]))
+            self._stack.append(self._element(tag, attributes, self._stack[-1]))
             self._open[tag] += 1
 
-    def close(self, tag: str) -> None:
+    def _close_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
             self._open[self._stack.pop().tag] -= 1
 
-    def finish(self) -> list[Line]:
-        self._end_line()
-        closest = max((at.marking for _, at, _ in self._lines if not at.furniture), default=0)
-        lines = []
-        for text, at, is_menu in self._lines:
-            inside = at.marking == closest != _UNMARKED and not at.furniture
-            outside = is_menu or (at.marking < closest and at.block != "h1")
-            is_furniture = bool(at.furniture) or (outside and not inside)
-            lines.append(Line(text, is_furniture, is_prose=inside and at.block in _PROSE))
-        return lines
-
     def _end_line(self) -> None:
         pieces, self._pieces = self._pieces, []
         shown = [piece for piece in pieces if piece[0].strip()]
@@ -134,30 +211,51 @@ class _LineReader:
             text = " ".join("".join(piece[0] for piece in pieces).split())
             links = "".join(part for part, _, in_link in shown if in_link)
             is_menu = len("".join(links.split())) > _MENU_SHARE * len(text.replace(" ", ""))
-            self._lines.append((text, shown[0][1], is_menu))
+            at = shown[0][1]
+            self._lines.append((text, at, is_menu))
+            if not is_menu:
+                at.zone.characters += len(text)
+                at.zone.has_headline |= at.block == "h1"
 
+    def _element(self, tag: str, attributes: str, parent: _Element) -> _Element:
+        marking, trust = _standing(tag, attributes)
+        # An article within another is, by the HTML standard, a comment on it or the like.
+        if tag == "article" and parent.in_article_tag:
+            trust = _CONDEMNED
+        # Some sites wrap the whole page in a form, and many put the headline into a header.
+        is_headline = tag == "h1" and parent.marking and parent.furniture == "header"
+        starts_afresh = tag in _WHOLE_PAGE or (marking and parent.furniture == "form")
+        zone, furniture = parent.zone, "" if starts_afresh or is_headline else parent.furniture
+        if marking or trust < 1:
+            number, inherited = len(self._zones), zone.trust if furniture else 1
+            zone = _Zone(number, zone, min(trust, inherited), is_marked=bool(marking))
+            self._zones.append(zone)
+            if trust < 1 and number not in self._cleared and not is_headline:
+                furniture = furniture or tag
+        block = tag if tag in _BLOCKS else parent.block
+        in_article_tag = parent.in_article_tag or tag == "article"
+        return _Element(zone, tag, block, max(parent.marking, marking), in_article_tag, furniture)
 
-def _element(tag: str, attributes: str, parent: _Element) -> _Element:
+
+def _standing(tag: str, attributes: str) -> tuple[int, float]:
+    """How closely an element itself is marked as the article, and how far its text is trusted."""
     marking = {"article": _IN_ARTICLE, "main": _IN_MAIN}.get(tag, _UNMARKED)
-    # An article within another is, by the HTML standard, a comment on it or the like.
-    is_furniture = tag in _FURNITURE or (tag == "article" and parent.in_article_tag)
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
+    trust = _CONDEMNED if tag in _FURNITURE else _DOUBTED if tag == "form" else 1
+    for name, value in _ATTRIBUTE.findall(attributes := attributes.lower()):
         if name in ("class", "id", "role", "itemprop"):
+            value = value.strip("\"'")
             if _ARTICLE_WORDS.search(value):
                 marking = _IN_ARTICLE
-            elif value.strip("\"'") == "main":
+            elif value == "main":
                 marking = max(marking, _IN_MAIN)
-            # The id of a heading is made from its words, and says nothing about its role.
-            if name != "id" or tag not in _PROSE:
-                is_furniture |= bool(_FURNITURE_WORDS.search(value))
+            if _FURNITURE_WORDS.search(value) and not _is_anchor(tag, attributes, name, value):
+                trust = min(trust, _DOUBTED if _WRAPPER_WORDS.search(value) else _SUSPECTED)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            is_furniture = True
-
-    furniture = parent.furniture or (tag if is_furniture else "")
-    # Some sites wrap the whole page in a form, and many put the headline into a header.
-    is_headline = tag == "h1" and parent.marking and furniture == "header"
-    if tag in ("html", "body", "main") or is_headline or (marking and furniture == "form"):
-        furniture = ""
-    block = tag if tag in _BLOCKS else parent.block
-    in_article_tag = parent.in_article_tag or tag == "article"
-    return _Element(tag, block, max(parent.marking, marking), in_article_tag, furniture)
+            trust = _CONDEMNED
+    return marking, 1 if tag in _WHOLE_PAGE else trust
+
+
+def _is_anchor(tag: str, attributes: str, name: str, value: str) -> bool:
+    """Whether this is the id of a heading or section, made from its words and not from its role."""
+    is_section = tag == "section" or "section" in attributes.replace(value, "")
+    return name == "id" and (tag in _PROSE or (is_section and not _FURNITURE_ID.fullmatch(value)))

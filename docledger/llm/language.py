@@ -1,14 +1,14 @@
 """Identify the language of texts with error-correcting output codes.
 
 Each language gets a codeword, and each bit a binary classifier over hashed character n-grams.
-Codewords differ in half of their bits or more, so a few wrong bits leave the right one nearest.
+Codewords differ in about half of their bits, so a few wrong bits leave the right one nearest.
 Decoding is loss-weighted, after Escalera et al., "On the Decoding Process in Ternary
 Error-Correcting Output Codes" (2010): a bit counts by how sure its classifier is, and by how
 reliable that proved for the language in question.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from docledger.llm.characters import LETTER, character_classes, code_points
 from docledger.llm.features import SparseRows, fit_on_sample
 from docledger.llm.frames import map_text, with_fields
 from docledger.llm.texts import Texts, owners, records, scramble
+from docledger.operators.joins import lookup
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 SAMPLE_ROWS = 12_000
 SAMPLE_ENTRIES = 12_000_000
 # The best language must lead the second by this much probability, or the text is ambiguous.
@@ -32,15 +32,27 @@ _LONGEST_NGRAM = 3
 _HASH_BITS = 17
 _PASSES = 4
 _STEP = 0.5
+# The length of a code for each bit of the number of languages, after Allwein et al. (2000).
+_CODE_FACTOR = 10
+# So many pairs of a text and a language are decoded at a time.
+_DECODED_AT_ONCE = 1 << 20
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A row of 1 and -1 for each language: all splits of up to six, else a Hadamard code."""
+    """A row of 1 and -1 for each language: all splits of up to six, else a Hadamard code.
+
+    Beyond 64 languages only logarithmically many of its columns are kept: those that spell a
+    language's number, so that no two rows are equal, and others at random.
+    """
     if languages <= 6:
-        names, splits = (1 << np.arange(languages)) >> 1, 2 ** max(languages - 1, 0)
+        names, bits = (1 << np.arange(languages)) >> 1, max(languages - 1, 0)
     else:
-        names, splits = np.arange(languages), 1 << (languages - 1).bit_length()
-    return np.where(np.bitwise_count(names[:, None] & np.arange(1, splits)) % 2, -1.0, 1.0)
+        names, bits = np.arange(languages), (languages - 1).bit_length()
+    splits = np.arange(1, 1 << bits)
+    if languages > 64:
+        shuffled = scramble(splits.astype(np.uint64))
+        splits = splits[np.lexsort((shuffled, np.bitwise_count(splits) > 1))[: _CODE_FACTOR * bits]]
+    return np.where(np.bitwise_count(names[:, None] & splits) % 2, -1.0, 1.0)
 
 
 def _ngrams(texts: Texts, classes: np.ndarray) -> SparseRows:
@@ -75,11 +87,14 @@ class LanguageModel:
     # For each language and bit, how often the bit came out right, scaled to a mean of 1.
     reliability: np.ndarray
 
+    @cached_property
+    def _is_one(self) -> np.ndarray:
+        return codewords(len(self.languages)) > 0
+
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """Each language's probability, from the weighted logistic loss against its codeword."""
-        is_one = codewords(len(self.languages)) > 0
-        losses = np.logaddexp(0, -margins) @ (self.reliability * is_one).T
-        losses += np.logaddexp(0, margins) @ (self.reliability * ~is_one).T
+        losses = np.logaddexp(0, -margins) @ (self.reliability * self._is_one).T
+        losses += np.logaddexp(0, margins) @ (self.reliability * ~self._is_one).T
         odds = np.exp(losses.min(axis=1, keepdims=True, initial=np.inf) - losses)
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -88,6 +103,11 @@ class LanguageModel:
         margins = np.zeros((len(has_letter), len(self.weights)))
         for bit, weights in enumerate(self.weights):
             margins[:, bit] = features.times(weights)
+        parts = len(margins) * len(self.languages) // _DECODED_AT_ONCE + 1
+        slices = np.array_split(margins, parts), np.array_split(has_letter, parts)
+        return pa.concat_arrays(list(map(self._nearest, *slices)))
+
+    def _nearest(self, margins: np.ndarray, has_letter: np.ndarray) -> pa.Array:
         # Two columns of zeros in front stand for "no language", and for its runner-up.
         chances = np.pad(self.decode(margins) * has_letter[:, None], [(0, 0), (2, 0)])
         second, best = np.sort(chances, axis=1)[:, -2:].T.copy()
@@ -101,18 +121,14 @@ def fit_language_model(
     """Learn from `text` and `lang`, on a sample with about as many rows of each language.
 
     The sample has at most `max_rows` rows and `max_entries` features. `doc_id` only helps to draw
-    it. Rows without a `lang` or a letter teach nothing, and copies count once.
+    it. Rows without a `lang` or a letter teach nothing, and copies count once. There may be any
+    number of languages, of which the model knows those that the sample holds.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").alias("label")).dropna(subset="label")
-    sizes = labelled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    shares = [
-        F.lit(value) for name, size in sizes for value in (name, max_rows / len(sizes) / size)
-    ]
-    if shares:
-        draw = F.pmod(F.hash("doc_id", "text"), F.lit(2**31)) / 2**31
-        labelled = labelled.where(draw < F.create_map(*shares)[F.col("label")])
+    sizes = finish_step(labelled.groupBy("label").count(), "language-sizes")
+    draw = F.pmod(F.hash("doc_id", "text"), F.lit(2**31)) / 2**31
+    is_drawn = draw < max_rows / max(sizes.count(), 1) / F.col("count")
+    labelled = lookup(labelled, sizes, ["label"], "inner").where(is_drawn)
     featurize = partial(_ngrams, classes=character_classes())
     return fit_on_sample(labelled, featurize, _fit, max_rows, max_entries)
 
@@ -144,7 +160,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und`, with score 0 and ambiguous, and so is every text
     if the model learned nothing. A text of any length counts whole. A tie goes to the language that
     sorts first. Rows are independent, so repeated rows stay and other columns may hold anything.
-    Columns with the new names are replaced. Nothing is shuffled.
+    Columns with the new names are replaced, an empty table stays empty, and nothing is shuffled.
     """
     classes = character_classes()
 

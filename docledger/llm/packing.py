@@ -1,27 +1,32 @@
 """Pack tokenized documents into fixed-length training sequences, and write them as matrices.
 
 Packing is best-fit-decreasing, after Ding et al., "Fewer Truncations Improve Language Modeling"
-(2024). A few thousand documents already pack almost without padding, so each task packs the
-documents it reads, a shard at a time, and nothing is shuffled.
+(2024). A few thousand documents already pack almost without padding, so they are dealt by hash into
+shards that are packed independently. The number of shards and the order within them follow from the
+data alone, so the sequences do not depend on how the input is split, and each shard mixes sources.
 """
 
 import hashlib
 import io
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.llm.bpe import BATCH_BYTES, BytePairCodec
+from docledger.llm.bpe import BytePairCodec
 from docledger.llm.frames import whole_text
 from docledger.llm.texts import Texts, lists, offsets_of, owners, ranges
+from docledger.session import shuffle_partitions
 from docledger.sources import files
 
+SHARD_BYTES = 6 << 20
+
 _INDEX = (
     "shard string, row int, n_tokens int, doc_ids array<bigint>, parts array<int>, "
     "cu_seqlens array<int>"
@@ -132,21 +137,21 @@ def write_packed(
     codec: BytePairCodec,
     folder: str,
     sequence_length: int = 2048,
-    shard_bytes: int = BATCH_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Tokenize and pack all documents into a new `folder`, and return the index of the sequences.
 
     Each document ends with the id `codec.size`, which also pads. Only a document longer than a
-    sequence is split, into full parts and a rest, and no token is lost. A shard holds up to
-    `shard_bytes` of neighbouring texts, so repartition `docs` first to mix them.
+    sequence is split, into full parts and a rest, and no token is lost. A shard holds about
+    `shard_bytes` of text, and never more than twice that plus one text.
 
     The index, also written to `folder/index`, has a row for each sequence: its `shard` and `row`,
     `n_tokens` without padding, each segment's entry in `doc_ids` and `parts`, and `cu_seqlens`.
     It is committed last and alone says which shards count: a lost task may leave others behind.
 
     A null or empty text is just the end id, and a null id stays null. Repeated rows are packed
-    once each, and segments of equal size in input order. Other columns are ignored. An empty table
-    gives an empty index.
+    once each, and segments of equal size in the order of a hash of id and text. Other columns are
+    ignored. An empty table gives an empty index.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive")
@@ -154,27 +159,46 @@ def write_packed(
     folder = files.make_folder(spark, folder)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, (doc_ids, texts) in enumerate(_shards(batches, shard_bytes)):
+        for (number, part), doc_ids, texts in _shards(batches, 2 * shard_bytes):
             shard, documents, parts = pack(codec.encode(texts), sequence_length, codec.size)
             # With the content in the name, no attempt at a task can spoil the files of another.
             content = hashlib.sha256(shard.input_ids)
             content.update(shard.cu_seqlens)
-            name = f"{task:06d}-{number:04d}-{content.hexdigest()[:16]}"
+            name = f"{number:08d}-{part:04d}-{content.hexdigest()[:16]}"
             write_shard(folder, name, shard)
             yield _index_rows(name, shard, doc_ids.take(documents), parts)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    rows.mapInArrow(write_shards, _INDEX).write.parquet(f"{folder}/index")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    count = (rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
+    rows = rows.selectExpr("*", "xxhash64(doc_id, text) as draw", f"pmod(draw, {count}) as shard")
+    dealt = rows.repartitionById(min(count, shuffle_partitions(spark)), F.col("shard").cast("int"))
+    index = dealt.sortWithinPartitions("shard", "draw").mapInArrow(write_shards, _INDEX)
+    index.write.parquet(f"{folder}/index")
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, Texts]]:
-    for batch in batches:
-        doc_ids = batch["doc_id"]
-        for texts in Texts.of(batch["text"]).chunks(size):
-            yield doc_ids[: len(texts)], texts
-            doc_ids = doc_ids[len(texts) :]
+def _shards(
+    batches: Iterator[pa.RecordBatch], limit: int
+) -> Iterator[tuple[tuple[int, int], pa.Array, Texts]]:
+    """Each shard's rows, whatever batches they come in. A new part begins every `limit` bytes."""
+
+    def slices() -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+        taken: dict[int, int] = defaultdict(int)
+        for batch in batches:
+            for number, rows in _equal_runs(batch["shard"].to_numpy(), batch):
+                before = taken[number] + Texts.of(rows["text"]).offsets + np.arange(len(rows) + 1)
+                taken[number] = before[-1]
+                for part, of_part in _equal_runs(before[:-1] // limit, rows):
+                    yield (number, part), of_part
+
+    for name, found in groupby(slices(), itemgetter(0)):
+        rows = pa.concat_batches(list(map(itemgetter(1), found)))
+        yield name, rows["doc_id"], Texts.of(rows["text"])
+
+
+def _equal_runs(keys: np.ndarray, rows: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for start, stop in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]):
+        yield int(keys[start]), rows[start:stop]
 
 
 def _index_rows(name: str, shard: Shard, doc_ids: pa.Array, parts: np.ndarray) -> pa.RecordBatch:

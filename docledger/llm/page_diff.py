@@ -28,7 +28,10 @@ _ROWS_AT_ONCE = 256
 
 
 def common_lines(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
-    """The positions in `ours` of a longest common subsequence, by Hirschberg's linear space way."""
+    """The positions in `ours` of a longest common subsequence, by Hirschberg's linear space way.
+
+    Of equally long ones it takes that which gives the first half of `ours` the least of `theirs`.
+    """
     both = set(ours) & set(theirs)
     places = [place for place, line in enumerate(ours) if line in both]
     ours, theirs = [ours[place] for place in places], [line for line in theirs if line in both]
@@ -85,7 +88,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     A page without a host, or alone on it, is judged by its markup. Null or empty `html` gives an
     empty text, and a page of any length is read whole. Every row stays, with its other columns.
-    Those with the two new names are replaced.
+    Those with the two new names are replaced, and an empty table stays empty. `common_lines` says
+    which of equal alignments wins.
     """
     name = spare_name(pages, "neighbours")
     paired = with_lookup(pages, name, _address(), finish_step(_neighbours(pages), "neighbours"))

@@ -79,7 +79,8 @@ def grade_documents(
     A document is kept if that probability reaches `min_probability`, also exactly. A model that saw
     no rating gives two nulls and keeps everything. A null or empty text has no features and gets
     the score 0, and a text of any length counts whole. Rows are independent, so repeated rows stay
-    and other columns may hold anything. Columns with the new names are replaced.
+    and other columns may hold anything. Columns with the new names are replaced, and an empty table
+    stays empty.
     """
     return with_fields(docs, _verdict(model, min_grade, min_probability))
 

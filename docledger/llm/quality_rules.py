@@ -5,6 +5,10 @@ So the limits are fences around the quartiles of each language and source. Those
 Greenwald-Khanna sketches, which are built in every task and merged, so a large source costs no more
 than a small one. Fences reject outliers only: unlike a percentile, they leave a clean source whole.
 
+Most texts have no symbol and no repeat, so the quartiles of those signals coincide. A spread is
+therefore the distance between the quartiles plus the least difference that the signal can show in
+the group's median text. No limit is fixed, and one formula serves groups of every size.
+
 Everything here is built-in Spark functions.
 """
 
@@ -21,7 +25,8 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 # How many spreads beyond a quartile the fence stands. Three is Tukey's "far out".
 FENCE = 3.0
-MIN_GROUP_DOCS = 50
+# A source's quartiles are blended with those of its language, which weigh as so many documents.
+LANGUAGE_WEIGHT = 20
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]+"
@@ -32,8 +37,8 @@ class Signal(NamedTuple):
 
     count: str
     per: str
-    # Stands in for the spread between the quartiles where that is smaller, as when most have 0.
-    least_spread: float
+    # What one occurrence adds to `count`.
+    step: int = 1
     can_be_too_low: bool = False
 
     def of(self, measures: Column) -> Column:
@@ -41,10 +46,10 @@ class Signal(NamedTuple):
 
 
 SIGNALS = {
-    "word_length": Signal("word_chars", "n_words", 0.5, can_be_too_low=True),
-    "symbol_share": Signal("n_symbols", "n_words", 0.04),
-    "repeat_share": Signal("n_repeat_words", "n_words", 0.08),
-    "dup_line_share": Signal("n_dup_lines", "n_lines", 0.15),
+    "word_length": Signal("word_chars", "n_words", can_be_too_low=True),
+    "symbol_share": Signal("n_symbols", "n_words"),
+    "repeat_share": Signal("n_repeat_words", "n_words", step=2 * REPEAT_WINDOW),
+    "dup_line_share": Signal("n_dup_lines", "n_lines"),
 }
 
 
@@ -108,14 +113,15 @@ def judge_documents(
     docs: DataFrame,
     signals: Mapping[str, Signal] = SIGNALS,
     fence: float = FENCE,
-    min_group_docs: int = MIN_GROUP_DOCS,
+    language_weight: float = LANGUAGE_WEIGHT,
 ) -> DataFrame:
     """Each row's `doc_id`, the fields of `text_measures`, `base_failed`, `outliers` and `kept`.
 
     A text fails the base rules if it has under `MIN_WORDS` words or over `MAX_REPEAT_PERCENT` of
-    them repeat. The others set the limits of their `lang` and `source`; a source with fewer than
-    `min_group_docs` of them goes by its whole language. `outliers` names the signals beyond those
-    limits, and a document is kept if it has none and passes the base rules.
+    them repeat. The others set the limits of their `lang` and `source`, together with their whole
+    language, which counts as `language_weight` further documents. A text shorter than the group's
+    median has noisier ratios, and its margins grow by the square root of the shortfall. `outliers`
+    names the signals beyond the limits. A text is kept if it has none and passes the base rules.
 
     A null or empty text has no words, and a text of any length counts whole. A null `lang` or
     `source` is a group like any other, and a value exactly on a limit passes. Repeated rows each
@@ -124,7 +130,7 @@ def judge_documents(
     measured = docs.select("doc_id", "lang", "source", text_measures().alias("measures"))
     measured = finish_step(measured, "measures")
     limited = with_lookup(
-        measured, "limits", _group(), _limits(measured, signals, fence, min_group_docs)
+        measured, "limits", _group(), _limits(measured, signals, fence, language_weight)
     )
     measures = F.col("measures")
     judged = limited.select(
@@ -140,7 +146,7 @@ def filter_documents(
     docs: DataFrame,
     signals: Mapping[str, Signal] = SIGNALS,
     fence: float = FENCE,
-    min_group_docs: int = MIN_GROUP_DOCS,
+    language_weight: float = LANGUAGE_WEIGHT,
 ) -> DataFrame:
     """The rows, unchanged, that `judge_documents` keeps. Texts are measured twice, not copied."""
     measured = finish_step(
@@ -151,7 +157,7 @@ def filter_documents(
     def passes(measures: Column) -> Column:
         return ~_fails_base(measures) & (F.size(_outliers(measures, F.col(name), signals)) == 0)
 
-    limited = with_lookup(docs, name, _group(), _limits(measured, signals, fence, min_group_docs))
+    limited = with_lookup(docs, name, _group(), _limits(measured, signals, fence, language_weight))
     return limited.where(let(text_measures(), passes)).drop(name)
 
 
@@ -165,30 +171,44 @@ def _fails_base(measures: Column) -> Column:
 
 
 def _outliers(measures: Column, limits: Column, signals: Mapping[str, Signal]) -> Column:
-    named = [
-        F.when(~signal.of(measures).between(limits[name]["low"], limits[name]["high"]), name)
-        for name, signal in signals.items()
-    ]
+    def is_outlier(signal: Signal, usual: Column) -> Column:
+        shortfall = usual["size"] / F.greatest(measures[signal.per], F.lit(1))
+        margin = usual["margin"] * F.sqrt(F.greatest(shortfall, F.lit(1)))
+        value = signal.of(measures)
+        too_low = F.lit(signal.can_be_too_low) & (value < usual["lower"] - margin)
+        return too_low | (value > usual["upper"] + margin)
+
+    named = [F.when(is_outlier(signal, limits[name]), name) for name, signal in signals.items()]
     return F.array_compact(F.array(*named))
 
 
 def _limits(
-    measured: DataFrame, signals: Mapping[str, Signal], fence: float, min_group_docs: int
+    measured: DataFrame, signals: Mapping[str, Signal], fence: float, language_weight: float
 ) -> DataFrame:
-    """For each group as `key`, the `low` and `high` limit of each signal as `value`."""
-
-    def fences(signal: Signal) -> Column:
-        quartiles = F.percentile_approx(signal.of(F.col("measures")), [0.25, 0.75])
-        margin = fence * F.greatest(quartiles[1] - quartiles[0], F.lit(signal.least_spread))
-        low = quartiles[0] - margin if signal.can_be_too_low else F.lit(0.0)
-        return F.struct(low.alias("low"), (quartiles[1] + margin).alias("high"))
-
-    limits = F.struct(*(fences(signal).alias(name) for name, signal in signals.items()))
-    usable, language = measured.where(~_fails_base(F.col("measures"))), F.to_json(F.struct("lang"))
-    by_source = usable.groupBy("lang", "source").agg(
-        limits.alias("own"), F.count("*").alias("docs")
-    )
-    by_language = usable.groupBy(language.alias("key")).agg(limits.alias("value"))
-    both = with_lookup(by_source, "pooled", language, by_language)
-    chosen = F.when(F.col("docs") >= min_group_docs, F.col("own")).otherwise(F.col("pooled"))
-    return finish_step(both.select(_group().alias("key"), chosen.alias("value")), "limits")
+    """For each group as `key`, each signal's quartiles, margin and median `size` as `value`."""
+    measures, weight = F.col("measures"), F.col("docs") / (F.col("docs") + language_weight)
+
+    def sketched(signal: Signal) -> Column:
+        quartiles = F.percentile_approx(signal.of(measures), [0.25, 0.5, 0.75])
+        named = (quartiles[at].alias(name) for at, name in enumerate(("lower", "median", "upper")))
+        size = F.percentile_approx(F.greatest(measures[signal.per], F.lit(1)), 0.5)
+        return F.struct(*named, size.alias("size"))
+
+    def blended(name: str) -> Column:
+        own, pooled = F.col("own")[name], F.col("pooled")[name]
+        lower, upper, size = (
+            (pooled[field] + weight * (own[field] - pooled[field])).alias(field)
+            for field in ("lower", "upper", "size")
+        )
+        # A blend of two distributions is as much wider as they disagree.
+        disagreement = weight * (1 - weight) * F.abs(own["median"] - pooled["median"])
+        spread = upper - lower + signals[name].step / size + disagreement
+        return F.struct(lower, upper, size, (fence * spread).alias("margin")).alias(name)
+
+    sketches = F.struct(*(sketched(signal).alias(name) for name, signal in signals.items()))
+    usable, language = measured.where(~_fails_base(measures)), F.to_json(F.struct("lang"))
+    own = sketches.alias("own"), F.count("*").alias("docs")
+    by_language = usable.groupBy(language.alias("key")).agg(sketches.alias("value"))
+    both = with_lookup(usable.groupBy("lang", "source").agg(*own), "pooled", language, by_language)
+    limits = F.struct(*map(blended, signals))
+    return finish_step(both.select(_group().alias("key"), limits.alias("value")), "limits")

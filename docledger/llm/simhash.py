@@ -55,7 +55,8 @@ def near_copy_groups(
 
     A text with fewer words is one shingle. One that is null or has no word has fingerprint 0, which
     links like any other, and a tied bit is 0. Texts of any length count whole. Repeated rows stay,
-    a null `doc_id` names a group only if it has no other, and further columns are ignored.
+    a null `doc_id` names a group only if it has no other, and further columns are ignored. An empty
+    table gives no rows.
     """
     grouped = _with_roots(docs, [F.col("doc_id")], shingle_words, max_distance)
     lowest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -131,6 +131,6 @@ def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
 
     A null or empty text has none, and a text of any length is counted whole. `UnigramCounter` says
     how ties fall. Rows are independent, so repeated rows stay and other columns may hold anything.
-    A column named `n_tokens` is replaced. Nothing is shuffled.
+    A column named `n_tokens` is replaced, an empty table stays empty, and nothing is shuffled.
     """
     return docs.withColumn("n_tokens", map_text(counter.count, "bigint", chunk_bytes=_BATCH_BYTES))

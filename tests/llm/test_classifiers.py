@@ -1,7 +1,10 @@
 """The languages, ratings and insults in this file are made up."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from docledger.llm import queries, tables
 from docledger.llm.features import SparseRows, fit_on_sample
 from docledger.llm.language import LanguageModel, codewords, fit_language_model, identify_languages
-from docledger.llm.ordinal import fit_ordinal, penalized_loss
+from docledger.llm.ordinal import OrdinalModel, fit_ordinal, penalized_loss
 from docledger.llm.quality_model import (
     fit_quality_model,
     grade_documents,
@@ -29,6 +32,7 @@ from tests.llm.corpus import (
 )
 
 RATINGS = "doc_id bigint, grade int"
+HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def tongue(language, seed, words=40):
@@ -38,6 +42,86 @@ def tongue(language, seed, words=40):
     )
 
 
+def plain_scramble(value):
+    value = value * HASH_BASE % 2**64
+    return (value ^ value >> 29) * HASH_BASE % 2**64
+
+
+def plain_hash(data):
+    terms = (plain_scramble(byte + 1) * pow(HASH_BASE, at, 2**64) for at, byte in enumerate(data))
+    return plain_scramble(sum(terms))
+
+
+def plain_score(hashes, bits, weights):
+    counts = Counter(value % 2**64 >> 64 - bits for value in hashes)
+    return sum(float(weights[at]) * math.sqrt(n / len(hashes)) for at, n in counts.items())
+
+
+def plain_quality_hashes(text):
+    data = (text or "").encode()
+    printed = re.findall(rb"[A-Za-z0-9\x80-\xff]+", data)
+    words = [word.lower() for word in printed]
+    stems = [word[:size] for word in words for size in (4, 6) if len(word) > size]
+    triples = list(zip(words, words[1:], words[2:]))
+    hashes = [*map(plain_hash, words + re.findall(rb"[^A-Za-z0-9\x80-\xff\s]+", data))]
+    hashes += [plain_scramble(plain_hash(stem)) for stem in stems]
+    hashes += [plain_scramble(1)] * sum(len(word) > 1 and word[-1:].isupper() for word in printed)
+    return hashes + [plain_scramble(2)] * (len(triples) - len(set(triples)))
+
+
+def plain_language(text, model):
+    words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+    if not words:
+        return "und", 0
+    letters, base = [plain_scramble(ord(c)) for c in f" {' '.join(words)} "], 0x100000001B3
+    pairs = [a * base + b for a, b in zip(letters, letters[1:])]
+    ngrams = letters + pairs + [pair * base + c for pair, c in zip(pairs, letters[2:])]
+    margins, odds = [plain_score(ngrams, 17, weights) for weights in model.weights], []
+    for code, trust in zip(codewords(len(model.languages)), model.reliability):
+        losses = (t * math.log1p(math.exp(-bit * m)) for bit, t, m in zip(code, trust, margins))
+        odds.append(math.exp(-sum(losses)))
+    return model.languages[odds.index(max(odds))], pytest.approx(max(odds) / sum(odds), abs=1e-4)
+
+
+def test_grades_are_those_of_a_plain_version_of_features_and_scores(spark):
+    chance, rows = random.Random(1), [row for row in awkward_rows() if len(row[1] or "") < 1000]
+    parts = ["a b c ", "LOUD ", "Longerword", "!?", "\n", "é", " 12 "]
+    rows += [(100 + n, "".join(chance.choices(parts, k=n))) for n in range(40)]
+    weights = np.random.default_rng(1).normal(size=2**20).astype(np.float32)
+    model = OrdinalModel(np.array([0, 1, 3]), np.array([-0.5, 0.0]), weights)
+    for row in grade_documents(documents(spark, rows), model, 3).collect():
+        score = plain_score(plain_quality_hashes(row.text), 20, weights)
+        tails = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+        expected = tails[0] + 2 * tails[1], tails[1]
+        assert (row.expected_grade, row.tail_probability) == pytest.approx(expected, abs=1e-4)
+        assert row.kept == (tails[1] >= 0.5)
+
+
+def test_languages_are_those_of_a_plain_version_of_features_and_decoding(spark):
+    rows = [row for row in awkward_rows() if len(row[1] or "") < 1000]
+    rows += [(100 + n, tongue(n % 7, n, 1 + n).title()) for n in range(40)]
+    chance = np.random.default_rng(1)
+    model = LanguageModel(list("abcdefg"), chance.normal(size=(7, 2**17)), chance.random((7, 7)))
+    for row in identify_languages(documents(spark, rows), model).collect():
+        assert (row.lang_pred, row.score) == plain_language(row.text, model)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    model = LanguageModel(["de", "en", "fr"], np.zeros((3, 2**17)), np.ones((3, 3)))
+    found = identify_languages(documents(spark, [(1, "text")]), model)
+    assert tuples(found, "lang_pred", "score", "ambiguous") == [("de", 1 / 3, True)]
+
+
+def test_hundreds_of_languages_get_short_codewords_and_are_learned(spark):
+    names, code = [f"l{n}" for n in range(300)], codewords(300)
+    distances = (code.shape[1] - code @ code.T)[np.triu_indices(300, 1)] / 2
+    assert code.shape[1] == 90 and distances.min() >= 27 and codewords(10_000).shape[1] == 140
+    rows = [(n, tongue(name, n), name) for n, name in enumerate(names * 6)]
+    unseen = [(n, tongue(name, -n - 0.5), name) for n, name in enumerate(names)]
+    found = identify_languages(documents(spark, unseen), fit_language_model(documents(spark, rows)))
+    assert found.where("lang = lang_pred").count() > 0.95 * 300
+
+
 def test_features_of_a_text_do_not_depend_on_its_batch():
     texts = ["one two one two one two", "", "ONE!! two", "one"]
     together = text_features(texts_of(*texts))

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from docledger.llm import queries
 from docledger.llm.packing import best_fit_decreasing, read_shard, write_packed
@@ -12,10 +13,13 @@ from tests.llm.corpus import (
     awkward_rows,
     documents,
     in_order,
+    prose,
     sample_table,
     texts_of,
+    tuples,
     with_clashing_columns,
 )
+from tests.support import settings_of
 
 
 @given(st.lists(st.integers(1, 16), max_size=40), st.sampled_from([16, 17, 31]))
@@ -69,6 +73,36 @@ def test_awkward_rows_come_back_whole_from_the_files(spark, codec, tmp_path):
     assert mapped.dtype == np.uint16 and mapped.shape[1] == length
 
 
+def test_sequences_are_those_of_a_plain_packing(spark, codec, tmp_path):
+    docs, length = documents(spark, [(n, prose(n, n % 70)) for n in range(300)]), 64
+    rows, segments = docs.sort(F.xxhash64("doc_id", "text")).collect(), []
+    for row, ids in zip(rows, codec.encode(texts_of(*(row.text for row in rows))).to_pylist()):
+        ids.append(codec.size)
+        segments += [ids[at : at + length] for at in range(0, len(ids), length)]
+    sequences, latest_first = [], []
+    for segment in sorted(segments, key=len, reverse=True):
+        fitting = (ids for ids in latest_first if len(ids) + len(segment) <= length)
+        if not (fullest := max(fitting, key=len, default=[])):
+            sequences.append(fullest)
+        fullest += segment
+        latest_first = [fullest, *(ids for ids in latest_first if ids is not fullest)]
+
+    name = write_packed(docs, codec, str(tmp_path), length).first().shard
+    padded = [ids + [codec.size] * (length - len(ids)) for ids in sequences]
+    assert read_shard(f"file:{tmp_path}", name).input_ids.tolist() == padded
+
+
+def test_shards_do_not_depend_on_partitions_or_batches(spark, codec, tmp_path):
+    rows = [(n, prose(n, n % 70)) for n in range(400)] + [(400, prose(400, 30))] * 200
+    indexes = []
+    for partitions, batch_rows in (1, 10_000), (64, 7):
+        docs, folder = documents(spark, rows).repartition(partitions), f"{tmp_path}/{partitions}"
+        with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            indexes.append(tuples(write_packed(docs, codec, folder, 64, shard_bytes=10_000)))
+    assert indexes[0] == indexes[1]
+    assert {row[0].split("-")[1] for row in indexes[0]} == {"0000", "0001", "0002"}
+
+
 def test_an_empty_table_gives_an_empty_index_which_is_never_overwritten(spark, codec, tmp_path):
     assert write_packed(documents(spark, []), codec, str(tmp_path)).collect() == []
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

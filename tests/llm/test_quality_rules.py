@@ -1,5 +1,7 @@
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 from docledger.llm import queries
 from docledger.llm.quality_rules import filter_documents, judge_documents
@@ -28,6 +30,40 @@ def plain_measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def plain_verdicts(rows):
+    """Whether each row of id, text, language and source is kept, by exact quantiles."""
+    usable, members = {}, defaultdict(list)
+    for doc_id, text, lang, source in rows:
+        words, letters, symbols, dup_lines, repeats, failed = plain_measures(text)
+        if not failed:
+            lines = sum(bool(line.split()) for line in text.encode().split(b"\n"))
+            ratios = (letters, words), (symbols, words), (repeats, words), (dup_lines, lines)
+            usable[doc_id] = [(count / size, size) for count, size in ratios]
+            members[lang,].append(doc_id)
+            members[lang, source].append(doc_id)
+
+    @cache
+    def quantiles(group, signal):
+        values, sizes = map(sorted, zip(*(usable[doc_id][signal] for doc_id in members[group])))
+        ranks = [math.ceil(share * len(values)) - 1 for share in (0.25, 0.5, 0.75)]
+        return *(values[rank] for rank in ranks), sizes[ranks[1]]
+
+    def is_usual(doc_id, group, signal, step):
+        own, pooled = quantiles(group, signal), quantiles(group[:1], signal)
+        weight = len(members[group]) / (len(members[group]) + 20)
+        lower, _, upper, typical = (b + weight * (a - b) for a, b in zip(own, pooled))
+        spread = upper - lower + step / typical + weight * (1 - weight) * abs(own[1] - pooled[1])
+        value, size = usable[doc_id][signal]
+        margin = 3 * spread * math.sqrt(max(typical / size, 1))
+        return value <= upper + margin and (signal > 0 or value >= lower - margin)
+
+    def is_kept(doc_id, *group):
+        signals = enumerate((1, 1, 16, 1))
+        return doc_id in usable and all(is_usual(doc_id, group, *signal) for signal in signals)
+
+    return in_order((row[0], is_kept(row[0], *row[2:])) for row in rows)
+
+
 def test_measures_match_the_plain_definition_on_awkward_rows(spark):
     chance, rows = random.Random(1), awkward_rows()
     parts = ["a ", "a ", "a ", "b\n", "é# ", "\n", " \r\n", "a b a b a b "]
@@ -60,6 +96,28 @@ def test_limits_follow_the_language_and_source(spark):
     assert "symbol_share" in reasons[900] and reasons[901] == ["word_length"]
 
 
+def test_a_value_exactly_on_a_limit_passes_and_the_limit_moves_with_the_source(spark):
+    def text(words, symbols):
+        return " ".join(f"{'#' if at < symbols else 'w'}{at:03d}" for at in range(words))
+
+    rows = [(n, text(64, 0), "en", "short") for n in range(30)]
+    rows += [(100 + n, text(256, 0), "fr", "long") for n in range(30)]
+    rows += [(200, text(64, 3), "en", "short"), (201, text(64, 4), "en", "short")]
+    rows += [(202, text(256, 12), "en", "short"), (203, text(256, 12), "fr", "long")]
+    verdicts = tuples(judge_documents(documents(spark, rows)), "doc_id", "kept")
+    assert verdicts == plain_verdicts(rows)
+    assert [doc_id for doc_id, kept in verdicts if not kept] == [201, 203]
+
+
+def test_one_more_document_does_not_turn_the_verdicts_of_a_source(spark):
+    rows = [(n, prose(n, 40), "en", "news") for n in range(1000)]
+    for size in (15, 49, 50):
+        code = [prose(f"{size} {n}", 40).replace(" ", " && ") for n in range(size)]
+        rows += [(1000 * size + n, text, "en", f"code {size}") for n, text in enumerate(code)]
+    verdicts = tuples(judge_documents(documents(spark, rows)), "doc_id", "kept")
+    assert verdicts == plain_verdicts(rows) and all(kept for _, kept in verdicts)
+
+
 def test_no_python_runs_in_the_plan(spark):
     plan = filter_documents(documents(spark, [(1, "text")]).repartition(2))._jdf.queryExecution()
     assert "Python" not in plan.executedPlan().toString()
@@ -71,6 +129,8 @@ def test_sample_corpus_keeps_clean_documents_and_drops_junk(spark, data_dir):
     assert tuples(judged, *BASE) == in_order(
         (doc["doc_id"], *plain_measures(doc["text"])) for doc in docs
     )
+    rows = [(doc["doc_id"], doc["text"], doc["lang"], doc["source"]) for doc in docs]
+    assert tuples(judged, "doc_id", "kept") == plain_verdicts(rows)
     kept = dict(tuples(judged.where("not base_failed"), "doc_id", "kept"))
     verdicts = Counter(
         (row["quality"], kept.get(row["doc_id"])) for row in sample_table(data_dir, "labels")
