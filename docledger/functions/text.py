@@ -1,6 +1,7 @@
 """Reading typed values out of text. A value that cannot be read is null, never an error."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def unicode_pattern(pattern: str) -> str:
     r"""Give `\w` and `\s` their Unicode meaning in Spark. `\d` stays 0-9."""
     return re.sub(r"\\.", lambda escape: _UNICODE_CLASSES.get(escape[0], escape[0]), pattern)

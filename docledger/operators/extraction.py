@@ -10,16 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger import presets
+from docledger.functions.addresses import find_address
 from docledger.functions.names import is_accepted
-from docledger.functions.text import clean_text, day_first_date, grouped_int, unicode_pattern
+from docledger.functions.text import day_first_date, grouped_int, unicode_pattern
 from docledger.operators.constraints import breaks_a_limit, limit_tests
 from docledger.presets import DELIVERY_NOTE, PageRules
 from docledger.schemas import HEADER_FIELDS, NOTE_FIELDS, PAGE_KEY
 
 
-def _cut(pattern: str, text: Column | str = "text") -> Column:
+def _cut(pattern: str) -> Column:
     """The leftmost match, or empty text. The page is searched once; groups come from the cut."""
-    return F.regexp_extract(text, unicode_pattern(pattern), 0)
+    return F.regexp_extract("text", unicode_pattern(pattern), 0)
 
 
 def _groups(cut: str, pattern: str) -> Callable[[int], Column]:
@@ -51,23 +52,8 @@ def extract_header(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFr
 
 def extract_consignee(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:
     """Add `layout`, `company` and `site`, from the right-hand address or else the left-hand one."""
-
-    def address(layout: str, pattern: str) -> Column:
-        group = _groups(f"_{layout}", pattern)
-        fields = F.struct(
-            F.lit(layout).alias("layout"),
-            clean_text(group(1)).alias("company"),
-            clean_text(group(2)).alias("site"),
-        )
-        return F.when(F.col(f"_{layout}") != "", fields)
-
-    # No address can reach beyond the last possible end of one. A search that may look there tries
-    # every pair of later lines as company and town.
-    reach = _cut(rf"(?s)\A.*{rules.address_end}")
-    cuts = pages.withColumn("_right", _cut(rules.right_address, reach))
-    cuts = cuts.withColumn("_left", F.when(F.col("_right") == "", _cut(rules.left_address, reach)))
-    found = F.coalesce(address("right", rules.right_address), address("left", rules.left_address))
-    return _add_fields(pages, cuts, found)
+    found = (find_address(F.col("text"), layout) for layout in rules.addresses)
+    return _add_fields(pages, pages, F.coalesce(*found))
 
 
 def extract_quantity(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:

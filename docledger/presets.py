@@ -3,34 +3,59 @@
 from dataclasses import dataclass
 
 
+@dataclass(frozen=True)
+class AddressLayout:
+    """The lines of an address: one with the `label`, the company, perhaps a street, and the town.
+
+    The label either ends its line or is followed by more text. The town begins with the pattern
+    `postcode` and ends with `province`. `company` and `town` are the classes of their characters.
+    """
+
+    name: str
+    label: str
+    label_ends_line: bool
+    has_street: bool
+    postcode: str
+    company: str = r"[\w\s.&'/-]"
+    town: str = r"[\w\s'-]"
+    province: str = r" \(?\w{2}\)?"
+
+
 @dataclass(frozen=True)
 class PageRules:
     r"""Where the fields stand on a page. `\w` and `\s` have their Unicode meaning.
 
-    `header` captures number, type and date; the addresses capture company and town; `quantity`
-    and `plate` capture their value. `address_end` matches the end of every address, if given.
+    `header` captures number, type and date, and `quantity` and `plate` capture their value. The
+    first of the `addresses` that a page has gives company and town.
     """
 
     header: str
-    right_address: str
-    left_address: str
+    addresses: tuple[AddressLayout, ...]
     quantity: str
     plate: str
-    address_end: str = ""
 
 
 # The printed layout of a delivery note.
 DELIVERY_NOTE = PageRules(
     header=r"Num\. D\.D\.T\. ([\d.]+)/(\w{2}) Data D\.D\.T\. (\d{2}/\d{2}/\d{4}) Pag",
-    right_address=(
-        r"Luogo di consegna\r\n([\w\s.&'/-]+)\r\n[^\n]+\r\n\d{0,5} ?([\w\s'-]+) \(?\w{2}\)?\r\n"
-    ),
-    left_address=(
-        r"Luogo di partenza: [^\n]+\r\n([\w\s.&'/-]+)\r\n\d{5} ([\w\s'-]+) \(?\w{2}\)?\r\n"
+    addresses=(
+        AddressLayout(
+            "right",
+            "Luogo di consegna",
+            label_ends_line=True,
+            has_street=True,
+            postcode=r"\d{0,5} ?",
+        ),
+        AddressLayout(
+            "left",
+            "Luogo di partenza: ",
+            label_ends_line=False,
+            has_street=False,
+            postcode=r"\d{5} ",
+        ),
     ),
     quantity=r"(?:Quantità Prezzo\r\n[^\n]+)? (?:L|KG) ([\d.]+),000\s",
     plate=r"Peso soggetto accisa\r\n(\w{7})\r\n",
-    address_end=r" \(?\w{2}\)?\r\n",
 )
 
 # A batch file's name without extension, and the suffix of a page cut out of it.
