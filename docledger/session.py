@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from docledger.sources import files
 
@@ -80,6 +80,15 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, **figures: Column
+) -> tuple[DataFrame, dict]:
+    """`materialize`, and some aggregates of the rows, which then cost no job of their own."""
+    seen = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(seen, *named), label, spark), seen.get
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).where("false")

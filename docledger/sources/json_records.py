@@ -1,15 +1,22 @@
-"""JSON files that each hold one array of flat objects."""
+"""JSON files that each hold one array of flat objects.
 
-import json
-import math
-from collections.abc import Collection, Mapping
+A large file is read by many tasks, each taking a range of its bytes. A range cannot tell by itself
+whether it starts inside a string, or how deep. So a first pass notes what each range would do in
+either case, and running sums over those few figures give every range its state.
+"""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docledger.functions.text import iso_date, quoted
-from docledger.sources.blobs import read_files
+from docledger.functions.text import iso_date, let, quoted
+from docledger.session import fan_out, materialize, materialize_observed
+from docledger.sources.blobs import flat_map, list_files
+from docledger.sources.files import open_file
+from docledger.sources.json_pieces import Place, plain_array, read_piece, survey
+
+SPLIT_BYTES = 8 << 20
 
 # The variant types that each column type is read from.
 _JSON_TYPES = {
@@ -34,77 +41,104 @@ def read_json_records(
     types: Mapping[str, str],
     key: str,
     value: str | float | bool,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """The objects whose `key` is exactly `value`, as the file's name (`path`) and typed columns.
 
     `types` maps keys to `string`, `int`, `bigint`, `double`, `boolean` or `date`. A value of
-    another JSON type is null, and a file that is not one whole array gives no rows. The values are
-    parsed as variants because Spark's JSON source would turn numbers into text, and would also
-    take a lone object.
+    another JSON type is null, and other keys may nest to any depth. A file that is not one whole
+    array gives no rows. The values are parsed as variants because Spark's JSON source would turn
+    numbers into text, and would also take a lone object.
+
+    `split_bytes` changes only the work. A task holds about so many bytes at a time, or one entry.
     """
     fields = list({key: None, **types})
-
-    def simplify(bodies: pa.Array) -> pa.Array:
-        texts = [body and _flat_objects(body, fields) for body in bodies.to_pylist()]
-        return pa.array(texts, pa.string())
-
-    # Spark's parser also refuses some sound files, such as one with a number among its objects.
-    refused = F.arrow_udf(simplify, "string")(F.when(F.isnull("records"), F.col("content")))
-    records = F.coalesce("records", _records(F.col("simplified"), fields))
-    columns = (_typed(field, sql_type).alias(field) for field, sql_type in types.items())
-    return (
-        read_files(spark, folder)
-        .withColumn("records", _records(F.col("content").cast("string"), fields))
-        .withColumn("simplified", refused)
-        .select(F.col("source").alias("path"), F.explode(records).alias("record"))
-        .where(_typed(key, _VALUE_TYPES[type(value)]) == value)
-        .select("path", *columns)
+    columns = [_typed(field, types[field]).alias(f"value{n}") for n, field in enumerate(types)]
+    wanted = _typed(key, _VALUE_TYPES[type(value)]) == value
+
+    def parse(splits: DataFrame) -> DataFrame:
+        """The wanted objects, and one `broken` row for each piece that is malformed."""
+        records = F.coalesce(_records(F.col("piece").cast("string"), fields), F.array(F.lit(None)))
+        entries = read_pieces(splits, fields).select("source", F.explode(records).alias("record"))
+        broken = F.isnull("record")
+        return entries.where(broken | wanted).select("source", broken.alias("broken"), *columns)
+
+    listing = list_files(spark, folder)
+    listing, sizes = materialize_observed(listing, "files", largest=F.max("size_bytes"))
+    is_large = F.col("size_bytes") > split_bytes
+    whole = {"start": _place(F.lit(0)), "stop": _place(F.col("size_bytes"))}
+    rows = parse(listing.where(~is_large).withColumns(whole)).where("not broken")
+    if (sizes["largest"] or 0) > split_bytes:
+        shared = materialize(parse(split_files(listing.where(is_large), split_bytes)), "records")
+        malformed = shared.where("broken").select("source").distinct()
+        rows = rows.union(shared.join(malformed, "source", "left_anti"))
+    return rows.drop("broken").toDF("path", *types)
+
+
+def split_files(listing: DataFrame, split_bytes: int) -> DataFrame:
+    """A row for each range of each listed file, with the `Place` of its `start` and its `stop`."""
+
+    def measure(source: str, path: str, start: int, stop: int) -> list[tuple]:
+        try:
+            with open_file(path) as file:
+                return [(source, path, start, stop, *survey(file, start, stop))]
+        except FileNotFoundError:
+            return [(source, path, start, stop, 0, 0, 0)]
+
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes).cast("bigint"))
+    ranges = listing.withColumn("start", F.explode(starts)).select(
+        "source", "path", "start", F.least(F.col("start") + split_bytes, "size_bytes").alias("stop")
+    )
+    measured = flat_map(
+        fan_out(ranges, "source", "start"),
+        measure,
+        "source string, path string, start bigint, stop bigint, "
+        "quotes bigint, from_outside bigint, from_inside bigint",
+    )
+    # A file has one row for each range, which is some 130,000 for a terabyte.
+    so_far = Window.partitionBy("source").orderBy("start")
+    quotes, depth = F.sum("quotes").over(so_far), F.sum("change").over(so_far)
+    starts_inside = (quotes - F.col("quotes")) % 2 == 1
+    change = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
+    return measured.withColumn("change", change).select(
+        "source",
+        "path",
+        _place(F.col("start"), starts_inside, depth - F.col("change")).alias("start"),
+        _place(F.col("stop"), quotes % 2 == 1, depth).alias("stop"),
     )
 
 
-def _records(body: Column, fields: list[str]) -> Column:
-    """The objects of a text that is exactly one array of objects, else null.
-
-    The parser stops after a first value. So the text is put in a list between two seals, and has to
-    come out as the only entry there. A seal holds the text's hash, which no text can contain, so
-    none can end the list early and pass off a seal of its own.
-    """
-    record, digest = ", ".join(f"{quoted(field)}: variant" for field in fields), F.md5(body)
-    seal = F.concat(F.lit(f'[{{{json.dumps(fields[0])}:"'), digest, F.lit('"}]'))
-    framed = F.concat(F.lit('{"list":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
-
-    def unframe(parsed: Column) -> Column:
-        first, last = (F.get(F.get(parsed["list"], n), 0)[fields[0]] for n in (0, 2))
-        sealed = (first.try_cast("string") == digest) & (last.try_cast("string") == digest)
-        return F.when(sealed & parsed["damage"].isNull(), parsed["list"][1])
-
-    parsed = F.from_json(framed, f"list array<array<struct<{record}>>>, damage string", _STRICT)
-    return F.transform(F.array(parsed), unframe)[0]
+def read_pieces(splits: DataFrame, fields: list[str]) -> DataFrame:
+    """Each split's `source` and its `piece` of the array, which is null if it cannot be sound."""
 
+    def read(source: str, path: str, start: dict, stop: dict) -> list[tuple]:
+        try:
+            with open_file(path) as file:
+                piece = read_piece(file, Place(**start), Place(**stop))
+        except FileNotFoundError:
+            return [(source, None)]
+        return [(source, plain_array(piece, fields))]
 
-def _flat_objects(body: bytes, fields: Collection[str]) -> str | None:
-    """A well-formed array reduced to its objects and their plain values for `fields`, else None."""
+    spread = fan_out(splits.select("source", "path", "start", "stop"), "source", "start")
+    return flat_map(spread, read, "source string, piece binary")
 
-    def number(digits: str) -> float | None:
-        return float(digits) if math.isfinite(float(digits)) else None
 
-    def integer(digits: str) -> float | None:
-        return int(digits) if len(digits) <= 20 else number(digits)
+def _place(offset: Column, in_string: Column | bool = False, depth: Column | int = 0) -> Column:
+    values = offset, in_string, depth
+    return F.struct(*(F.lit(value).alias(name) for name, value in zip(Place._fields, values)))
 
-    def flatten(entry: dict) -> dict:
-        return {k: v for k, v in entry.items() if k in fields and not isinstance(v, list | dict)}
 
-    try:
-        # `int` refuses NaN and Infinity, which are no JSON.
-        array = json.loads(body.decode(), parse_float=number, parse_int=integer, parse_constant=int)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(array, list):
-        return None
-    return json.dumps([flatten(entry) for entry in array if isinstance(entry, dict)])
+def _records(piece: Column, fields: list[str]) -> Column:
+    """The objects of a `plain_array`, or null. Only inside an object does damage get reported."""
+    record = ", ".join(f"{quoted(field)}: variant" for field in fields)
+    framed = F.concat(F.lit('{"list":'), F.try_validate_utf8(piece), F.lit("}"))
+    parsed = F.from_json(framed, f"list array<struct<{record}>>, damage string", _STRICT)
+    return let(parsed, lambda result: F.when(result["damage"].isNull(), result["list"]))
 
 
 def _typed(field: str, sql_type: str) -> Column:
     value = F.col("record")[field]
     typed = iso_date(value.cast("string")) if sql_type == "date" else value.try_cast(sql_type)
+    if sql_type == "double":
+        typed = F.when(F.abs(typed) < float("inf"), typed)
     return F.when(F.schema_of_variant(value).rlike(f"^({_JSON_TYPES[sql_type]})"), typed)
