@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from docledger.functions.messages import warned_plate
 from docledger.functions.similarity import closest
 from docledger.operators.joins import lookup
+from docledger.operators.plate_index import best_of, settle_by_index
 from docledger.presets import PLATE_THRESHOLD, WARNING
 from docledger.session import materialize, shuffle_partitions
 
-# A fleet up to this size travels with the tasks. A larger one is shuffled in blocks of this size.
+# A fleet up to this size travels with the tasks. A larger one is indexed, and the few plates that
+# are like none of it meet it in blocks of this size.
 FLEET_BLOCK = 5_000
 
 
@@ -24,7 +26,10 @@ def with_best_plate(rows: DataFrame, fleet: DataFrame, block: int = FLEET_BLOCK)
     head = fleet.orderBy("priority", "plate").take(block + 1)
     if len(head) > block:
         rows = materialize(rows, "plates")
-        return lookup(rows, _best_in_blocks(rows, fleet, block), ["plate"])
+        matches, unlike = settle_by_index(rows.select("plate").dropna().distinct(), fleet)
+        if not unlike.isEmpty():
+            matches = matches.unionByName(_best_in_blocks(unlike, fleet, block))
+        return lookup(rows, matches, ["plate"])
     known = [vehicle.plate for vehicle in head]
 
     @F.pandas_udf("best_plate string, score double")
@@ -35,7 +40,7 @@ def with_best_plate(rows: DataFrame, fleet: DataFrame, block: int = FLEET_BLOCK)
 
 
 def _best_in_blocks(rows: DataFrame, fleet: DataFrame, block: int) -> DataFrame:
-    """The best plate per distinct plate. A task takes some plates and one block of the fleet."""
+    """The best plate for each `plate`. A task takes some plates and one block of the fleet."""
 
     def tiles(plates: DataFrame, own: str, own_count: int, other: str, other_count: int):
         return plates.select(
@@ -50,14 +55,11 @@ def _best_in_blocks(rows: DataFrame, fleet: DataFrame, block: int) -> DataFrame:
         return matches.join(known, on="best_plate", how="inner")
 
     blocks, lanes = math.ceil(fleet.count() / block), shuffle_partitions(rows.sparkSession)
-    seen = tiles(rows.select("plate").dropna().distinct(), "lane", lanes, "block", blocks)
+    seen = tiles(rows, "lane", lanes, "block", blocks)
     matches = seen.cogroup(tiles(fleet, "block", blocks, "lane", lanes)).applyInPandas(
         best, "plate string, best_plate string, score double, priority int"
     )
-    rank = F.struct(-F.col("score"), "priority", "best_plate")
-    return matches.groupBy("plate").agg(
-        F.min_by("best_plate", rank).alias("best_plate"), F.max("score").alias("score")
-    )
+    return best_of(matches)
 
 
 def _is_close() -> Column:

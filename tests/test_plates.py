@@ -1,9 +1,13 @@
+import random
+from string import ascii_uppercase, digits
+
 import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from docledger.functions.similarity import closest
+from docledger.operators import plate_index
 from docledger.operators.plates import snap_plates, with_best_plate
 from docledger.plans.upkeep import rematch_plates
 from docledger.schemas import DELIVERIES, FLEET
@@ -57,6 +61,30 @@ def test_ties_go_by_priority_whether_the_fleet_is_shipped_or_shuffled(spark, see
     assert rows_of(found, "plate", "best_plate", "score") == [(None, None, None), *expected]
 
 
+def test_a_large_fleet_gives_the_result_of_all_pairs_from_few_of_them(spark, monkeypatch):
+    def plate() -> str:
+        return "".join(draw.choice(digits if 2 <= n < 5 else ascii_uppercase) for n in range(7))
+
+    def misread(text: str) -> str:
+        at = draw.randrange(7)
+        return text[:at] + draw.choice(["", "8", "XX"]) + text[at + draw.randint(1, 2) :]
+
+    def counted(*arguments):
+        scored.append(pairs(*arguments).count())
+        return pairs(*arguments)
+
+    draw, scored, pairs = random.Random(1), [], plate_index.candidate_pairs
+    monkeypatch.setattr(plate_index, "candidate_pairs", counted)
+    known = list(dict.fromkeys([*(plate() for _ in range(20_000)), "AB", "TRAILER NUMBER 12345"]))
+    plates = {*known[:50], *map(misread, known[:400]), *(plate() for _ in range(50))}
+    plates = sorted(plates | {"", "A", "???????", "TRAILER NUMBER 1"})
+    fleet = frame(spark, FLEET, [(text, place) for place, text in enumerate(known)])
+    found = with_best_plate(frame(spark, "plate string", zip(plates)), fleet)
+    expected = closest(pd.Series(plates), known).itertuples(index=False)
+    assert rows_of(found) == [(text, *best) for text, best in zip(plates, expected)]
+    assert sum(scored) < len(plates) * len(known) / 500
+
+
 def test_rematching_changes_only_the_plate_and_only_once(spark, tmp_path):
     def notes(*plates):
         return [delivery(n, n, plate=plate, driver="Ada") for n, plate in enumerate(plates)]
