@@ -89,6 +89,10 @@ class Store:
     def is_new(self) -> bool:
         return not self._commits
 
+    @property
+    def commits(self) -> int:
+        return len(self._commits)
+
     def refresh(self) -> None:
         """Catch up with the commits made since the store was opened."""
         while files.exists(self.spark, path := self._next_commit_path()):
@@ -121,6 +125,12 @@ class Store:
     def has_table(self, table: Table) -> bool:
         return bool(self._parts(table))
 
+    def is_empty(self, table: Table) -> bool:
+        return all(part.row_count == 0 for part in self._current_parts(table))
+
+    def is_adopted(self, table: Table) -> bool:
+        return any(part.is_adopted for part in self._current_parts(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows: what was appended, with the upserted rows laid over it."""
         return self.read_partitioned(table).select(*table.columns)
@@ -144,6 +154,18 @@ class Store:
         parts = [p for p in dict(self._commits)[name] if (p.table, p.mode) == (table.name, mode)]
         return self._scan(table, parts).select(*table.columns), sum(p.row_count for p in parts)
 
+    def appended_after(self, table: Table, other: Table) -> tuple[DataFrame, int] | None:
+        """The rows appended since the last write to `other`, and their number.
+
+        None if the table has been changed in another way since.
+        """
+        parts = self._parts(table, other)
+        last = max((n for n, part in enumerate(parts) if part.table == other.name), default=-1)
+        later = [part for part in parts[last + 1 :] if part.row_count or part.mode == REPLACE]
+        if any(part.mode != APPEND for part in later):
+            return None
+        return self._scan(table, later).select(*table.columns), sum(p.row_count for p in later)
+
     def last_id(self, table: Table) -> int:
         """The highest `id` ever written. Writes note it, so only an adopted table is scanned."""
 
@@ -191,6 +213,10 @@ class Store:
         rows = rows.withColumns(_partition_values(table))
         if change.order:
             rows = rows.sortWithinPartitions(*table.partitions, *change.order)
+        elif table.partitions:
+            # Else every task would write to every folder. A large folder is still shared out.
+            rows = rows.hint("rebalance", *table.partitions)
+            rows = rows.sortWithinPartitions(*table.partitions, *table.key)
         if change.mode == UPSERT:
             rows = rows.withColumn(_VERSION, F.lit(len(self._parts(table))))
         figures = [F.count("*").alias("row_count")]
@@ -201,9 +227,10 @@ class Store:
         writer.parquet(f"{self.location}/{path}")
         return Part(table.name, change.mode, path, **written.get)
 
-    def _parts(self, table: Table) -> list[Part]:
+    def _parts(self, *tables: Table) -> list[Part]:
+        names = {table.name for table in tables}
         committed = (part for _, parts in self._commits for part in parts)
-        return [part for part in (*committed, *(self._pending or ())) if part.table == table.name]
+        return [part for part in (*committed, *(self._pending or ())) if part.table in names]
 
     def _current_parts(self, table: Table) -> list[Part]:
         parts = self._parts(table)
@@ -224,7 +251,11 @@ class Store:
         return reduce(DataFrame.unionByName, scans or [empty_frame(self.spark, ddl(types))])
 
     def _next_commit_path(self) -> str:
-        return f"{self.location}/_commits/{len(self._commits):08d}.json"
+        return commit_path(self.location, self.commits)
+
+
+def commit_path(location: str, number: int) -> str:
+    return f"{location}/_commits/{number:08d}.json"
 
 
 def _partition_values(table: Table) -> dict[str, Column]:

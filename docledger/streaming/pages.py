@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docledger import presets
-from docledger.operators.duplicates import first_new_notes, with_year
+from docledger.operators.duplicates import with_year
 from docledger.operators.extraction import accepted_only, distinct_pages, parse_pages
 from docledger.schemas import DELIVERIES, NOTE_KEY, PAGE_KEY, Table
-from docledger.session import materialize
+from docledger.sources import files
 from docledger.sources.store import Store
+from docledger.sources.tables import ANY_FILE_AGE
 from docledger.streaming.runner import start_transactions, start_upserts
+from docledger.streaming.seen import SEEDS, first_unseen, seeds_of
 
 NEW_NOTES = Table(
     "new_notes",
@@ -29,6 +31,9 @@ NEW_NOTES = Table(
     key=NOTE_KEY,
     partitions={"year": "year"},
 )
+# Each key as its names and its number. The page comes first, so that a page which is stored already
+# does not use up its note.
+_KEYS = {"page": (["source"], "page"), "note": (["year", "doc_type"], "doc_number")}
 
 _ERROR_COUNTS = {
     "header_errors": presets.HEADER_ERROR,
@@ -54,19 +59,39 @@ def pass_on_new_notes(
 ) -> StreamingQuery:
     """Append each note that is not among the deliveries to `NEW_NOTES`, once.
 
-    The table is its own memory of what has been passed on, so a copy is recognised at any age.
+    The keys of the deliveries and of the notes passed on are the stream's state, so a copy is
+    recognised at any age and no micro-batch reads those tables. They enter the state through files
+    in the checkpoint: all of them at the first start, and later only what other jobs have stored.
     """
+    spark, folder = store.spark, f"{checkpoint}/seeds"
 
-    def append_unseen(batch: DataFrame) -> None:
-        keys = [*PAGE_KEY, *NOTE_KEY]
-        stored, passed_on = store.read_partitioned(DELIVERIES), store.read(NEW_NOTES)
-        known = stored.select(keys).union(passed_on.select(keys))
-        notes = materialize(batch, "notes", store.spark)
-        store.append(NEW_NOTES, first_new_notes(notes, known, "company", "quantity"))
+    def seed(stored: DataFrame) -> None:
+        keys = [seeds_of(stored, *_KEYS[key]).withColumn("key", F.lit(key)) for key in _KEYS]
+        keys[0].union(keys[1]).write.mode("append").parquet(folder)
 
-    parsed = parse_pages(accepted_only(pages)).where("error is null")
-    offers = with_year(parsed).select(NEW_NOTES.columns)
-    return start_transactions(offers, store, append_unseen, checkpoint, every)
+    def seed_news() -> None:
+        added = store.appended_after(DELIVERIES, NEW_NOTES)
+        if added is None or added[1]:
+            seed(with_year(added[0] if added else store.read(DELIVERIES)))
+
+    def append(batch: DataFrame) -> None:
+        if store.has_table(NEW_NOTES):
+            seed_news()
+        store.append(NEW_NOTES, batch)
+
+    if files.exists(spark, f"{folder}/_SUCCESS"):
+        seed_news()
+    else:
+        stored = store.read_partitioned(DELIVERIES).select(NEW_NOTES.columns)
+        seed(stored.union(store.read(NEW_NOTES)))
+
+    reader = spark.readStream.schema(f"{SEEDS}, key string").option("maxFileAge", ANY_FILE_AGE)
+    seeds = reader.parquet(folder)
+    notes = with_year(parse_pages(accepted_only(pages)).where("error is null"))
+    notes = notes.select(NEW_NOTES.columns)
+    for key, (names, number) in _KEYS.items():
+        notes = first_unseen(notes, names, number, seeds.where(F.col("key") == key).drop("key"))
+    return start_transactions(notes, store, append, checkpoint, every)
 
 
 def track_error_rates(

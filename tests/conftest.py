@@ -44,3 +44,9 @@ def data_dir():
 def duck(data_dir):
     with open_duckdb(data_dir) as connection:
         yield connection
+
+
+@pytest.fixture
+def inbox(tmp_path):
+    (tmp_path / "inbox").mkdir()
+    return tmp_path / "inbox"

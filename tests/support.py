@@ -1,5 +1,6 @@
 """Comparing results, and building small tables. All notes, names and plates here are made up."""
 
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -138,6 +139,23 @@ def new_store(spark, folder, deliveries=(), messages=(), quarantine=(), fleet=PL
     return store
 
 
+def drop(inbox: Path, name: str, content: bytes, at: datetime = NOW) -> None:
+    (inbox / name).write_bytes(content)
+    os.utime(inbox / name, (at.timestamp(), at.timestamp()))
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
+
+
+def spoil(folder: Path, but=()) -> int:
+    """Make reading fail for the Parquet files outside the named subfolders, and count them."""
+    paths = [path for path in folder.rglob("*.parquet") if not set(but) & set(path.parts)]
+    for path in paths:
+        path.write_bytes(bytes(path.stat().st_size))
+    return len(paths)
+
+
 def pdf_of_objects(objects: dict[int, bytes]) -> bytes:
     """A PDF whose catalog is object 1, with the objects in the order given."""
     content, entries = b"%PDF-1.4\n", b""

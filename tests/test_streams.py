@@ -19,6 +19,7 @@ from tests.support import (
     new_store,
     page_text,
     rows_of,
+    spoil,
     waiting_row,
 )
 
@@ -77,6 +78,45 @@ def test_a_note_is_passed_on_once_however_late_its_copies_come(spark, feed, tmp_
     assert passed_on == [(2, batch(4)), (3, batch(3))]
 
 
+def test_later_batches_read_no_history_but_learn_what_other_jobs_stored(spark, feed, tmp_path):
+    def send(file, *numbers):
+        rows = [(batch(file), page, page_text(str(n)), NOW) for page, n in enumerate(numbers, 1)]
+        return feed(pages.pass_on_new_notes, (NOTE_PAGES, rows))
+
+    new_store(spark, tmp_path / "store", [delivery(1, 63, source=batch(2), page=1)])
+    store = send(1, 64, 127, 64)
+    assert spoil(tmp_path / "store" / DELIVERIES.name) and spoil(tmp_path / "checkpoint")
+    store.append(DELIVERIES, frame(spark, DELIVERIES, [delivery(2, 5)]))
+    store = send(2, 9, 63, 127, 5, 62)
+    assert rows_of(store.read(pages.NEW_NOTES), "doc_number", "page") == [(62, 5), (64, 1), (127, 2)]
+
+
+@pytest.mark.parametrize("is_published", [False, True])
+def test_a_stop_at_the_commit_loses_and_doubles_no_note(feed, monkeypatch, is_published):
+    def send(file, *numbers):
+        rows = [(batch(file), n, page_text(str(n)), NOW) for n in numbers]
+        return feed(pages.pass_on_new_notes, (NOTE_PAGES, rows))
+
+    def stop(*arguments):
+        if is_published:
+            publish(*arguments)
+        raise InterruptedError
+
+    publish = files.create_small_file
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
+        patch.setattr(files, "create_small_file", stop)
+        send(1, 7)
+    passed_on = rows_of(send(2, 7, 8).read(pages.NEW_NOTES), "doc_number", "source")
+    assert passed_on == [(7, batch(1)), (8, batch(2))]
+
+
+def test_a_new_checkpoint_starts_from_the_notes_passed_on(spark, feed, tmp_path):
+    store = feed(pages.pass_on_new_notes, (NOTE_PAGES, [(batch(1), 1, page_text(), NOW)]))
+    again = stream_table(spark, str(tmp_path / NOTE_PAGES.name), NOTE_PAGES)
+    pages.pass_on_new_notes(store, again, str(tmp_path / "other")).awaitTermination()
+    assert store.read(pages.NEW_NOTES).count() == 1
+
+
 def test_error_rates_count_late_pages_but_not_late_copies(feed):
     hour = datetime(2020, 3, 29, 2)
     good, blank = ("x", 1, page_text(), hour.replace(minute=59)), ("y", 1, None, NOW)
