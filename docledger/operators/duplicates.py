@@ -1,12 +1,14 @@
 """Notes that arrive, or are stored, more than once."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.operators.components import connected_components
-from docledger.operators.joins import lookup, probe
-from docledger.schemas import NOTE_KEY, PAGE_KEY
-from docledger.session import materialize
+from docledger.operators.joins import flag_matches, lookup, probe
+from docledger.schemas import NOTE_KEY, PAGE_KEY, SOURCE_BUCKET
+from docledger.session import materialize, materialize_observed
 
 _PRINTED_FIELDS = ("doc_date", "company", "site", "quantity", "plate")
 
@@ -16,39 +18,75 @@ def with_year(notes: DataFrame) -> DataFrame:
     return notes.withColumn("year", F.year("doc_date"))
 
 
-def first_new_notes(candidates: DataFrame, deliveries: DataFrame, *carried: str) -> DataFrame:
-    """The one page to accept for each note that is not stored yet.
+def with_bucket(pages: DataFrame) -> DataFrame:
+    """Add `bucket`, the folder in which a store keeps the keys of the pages of this `source`."""
+    return pages.withColumn("bucket", F.expr(SOURCE_BUCKET))
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The part of the history in which some pages can have a duplicate."""
+
+    years: list[int]
+    buckets: list[int]
+    first_source: str | None
+    last_source: str | None
+
+    def notes(self, deliveries: DataFrame) -> DataFrame:
+        return deliveries.where(F.col("year").isin(self.years))
+
+    def pages(self, stored: DataFrame) -> DataFrame:
+        stored = stored if "bucket" in stored.columns else with_bucket(stored)
+        named = F.col("source").between(self.first_source, self.last_source)
+        return stored.where(named & F.col("bucket").isin(self.buckets))
+
+
+def materialize_with_reach(pages: DataFrame, year: Column) -> tuple[DataFrame, Reach]:
+    """Write the pages to a scratch table, and note on the way which partitions they can match.
+
+    Spark's own dynamic pruning would do that only for pages that are few enough to broadcast.
+    """
+    pages, seen = materialize_observed(
+        pages,
+        "pages",
+        years=F.collect_set(year),
+        buckets=F.collect_set(F.expr(SOURCE_BUCKET)),
+        first_source=F.min("source"),
+        last_source=F.max("source"),
+    )
+    return pages, Reach(**seen)
+
+
+def first_new_notes(
+    candidates: DataFrame, deliveries: DataFrame, pages: DataFrame | None = None
+) -> DataFrame:
+    """Both keys of the one page to accept for each note that is not stored yet.
 
-    Both frames have the page key and the note key. A page that is stored already is out, and does
-    not block a later page with the same note; of the others, the first by (source, page) wins.
-    Returns both keys and the `carried` columns.
+    The first two frames have the page key and the note key, unless `pages` has the stored page keys
+    apart. A page that is stored already is out, and does not block a later page with the same note;
+    of the others, the first by (source, page) wins.
 
     The two keys are tested in two equi-joins, since one join on either would be a nested loop.
     Copies of a note collapse before the shuffle, so a note sent a million times is no hot key.
-    Only the candidates' years and range of file names are read from `deliveries`.
     """
-    years, first, last = candidates.agg(
-        F.collect_set("year"), F.min("source"), F.max("source")
-    ).first()
-    stored_pages = probe(
-        deliveries.where(F.col("source").between(first, last)), candidates, PAGE_KEY
-    )
-    stored_notes = probe(deliveries.where(F.col("year").isin(years)), candidates, NOTE_KEY)
+    stored_pages = probe(deliveries if pages is None else pages, candidates, PAGE_KEY)
+    stored_notes = probe(deliveries, candidates, NOTE_KEY)
     firsts = (
         lookup(candidates, stored_pages, PAGE_KEY, "left_anti")
         .groupBy(*NOTE_KEY)
-        .agg(F.min(F.struct(*PAGE_KEY, *carried)).alias("first"))
+        .agg(F.min(F.struct(*PAGE_KEY)).alias("first"))
     )
     return firsts.join(stored_notes, list(NOTE_KEY), "left_anti").select(*NOTE_KEY, "first.*")
 
 
 def duplicate_counts(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per distinct page with a header, the deliveries that share its page, its note, or either."""
-    pages = materialize(with_year(headers).select(*PAGE_KEY, *NOTE_KEY).dropna(), "headers")
+    pages = with_year(headers).select(*PAGE_KEY, *NOTE_KEY).dropna()
+    pages, reach = materialize_with_reach(pages, F.col("year"))
     stored = with_year(deliveries)
     printed = pages.select(*PAGE_KEY, F.struct(*NOTE_KEY).alias("note"))
     same_page = (
-        lookup(stored, printed, PAGE_KEY, "inner")
+        lookup(reach.pages(stored), printed, PAGE_KEY, "inner")
         .groupBy(*PAGE_KEY)
         .agg(
             F.count("*").alias("by_page"),
@@ -56,9 +94,8 @@ def duplicate_counts(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.min("id").alias("first_by_page"),
         )
     )
-    same_note = probe(
-        stored, pages, NOTE_KEY, F.count("*").alias("by_note"), F.min("id").alias("first_by_note")
-    )
+    facts = F.count("*").alias("by_note"), F.min("id").alias("first_by_note")
+    same_note = probe(reach.notes(stored), pages, NOTE_KEY, *facts)
     counted = lookup(pages.join(same_page, list(PAGE_KEY), "left"), same_note, NOTE_KEY)
     return counted.fillna(0, ["by_page", "by_note", "by_both"]).select(
         *PAGE_KEY,
@@ -97,6 +134,27 @@ def conflicts(notes: DataFrame, deliveries: DataFrame) -> DataFrame:
     return pages.join(differences, [*NOTE_KEY, "version"]).drop(*NOTE_KEY, "version")
 
 
+def compare_with_stored(notes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add each parsed page's `status`, and `stored_from_page`, the deliveries with its page key.
+
+    A page is `failed` if it has an error, `missing` if its note is not stored, `same` if some
+    delivery of that note has all its printed fields, and else `differs`. The deliveries are reduced
+    to one row for each key before each join, so the copies of a note are never paired.
+    """
+    stored, pages = with_year(deliveries), with_year(notes)
+    pages = flag_matches(pages, stored, NOTE_KEY, "_held")
+    pages = flag_matches(pages, stored, [*NOTE_KEY, *_PRINTED_FIELDS], "_same")
+    pages = lookup(pages, stored.groupBy(*PAGE_KEY).agg(F.count("*").alias("_copies")), PAGE_KEY)
+    status = (
+        F.when(F.col("error").isNotNull(), "failed")
+        .when(F.col("_same"), "same")
+        .when(F.col("_held"), "differs")
+        .otherwise("missing")
+    )
+    copies = F.coalesce("_copies", F.lit(0))
+    return pages.select(*notes.columns, status.alias("status"), copies.alias("stored_from_page"))
+
+
 def surplus_copies(deliveries: DataFrame) -> DataFrame:
     """The deliveries that repeat a note recorded earlier, each with the id of the one to keep."""
     stored = with_year(deliveries)

@@ -13,9 +13,14 @@ from docledger.session import materialize
 _BOUNDS = ("first_missing", "last_missing")
 
 
+def recorded_bitmaps(deliveries: DataFrame) -> DataFrame:
+    """The `number_bitmaps` of each year's document numbers."""
+    return number_bitmaps(with_year(deliveries), "year", "doc_number")
+
+
 def numbering_holes(deliveries: DataFrame) -> DataFrame:
     """The runs of missing numbers. Those below a year's lowest or above its highest don't count."""
-    return holes(number_bitmaps(with_year(deliveries), "year", "doc_number"), "year")
+    return holes(recorded_bitmaps(deliveries), "year")
 
 
 def _discarded_numbers(messages: DataFrame) -> DataFrame:
@@ -38,9 +43,9 @@ def gap_report(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
     return flag_matches(missing, _discarded_numbers(messages), NUMBER_KEY, "discarded")
 
 
-def unalerted_gaps(deliveries: DataFrame, messages: DataFrame) -> DataFrame:
-    """The missing numbers that neither an open discard nor an open gap alert accounts for."""
-    missing = expand_ranges(numbering_holes(deliveries), _BOUNDS, "doc_number").select(*NUMBER_KEY)
+def unalerted_gaps(bitmaps: DataFrame, messages: DataFrame) -> DataFrame:
+    """The numbers missing from `recorded_bitmaps` that no open discard or gap alert explains."""
+    missing = expand_ranges(holes(bitmaps, "year"), _BOUNDS, "doc_number").select(*NUMBER_KEY)
     known = _discarded_numbers(messages).union(open_gaps(messages).select(*NUMBER_KEY))
     return missing.join(known.distinct(), list(NUMBER_KEY), "left_anti")
 

@@ -1,12 +1,12 @@
 """The rows of the monthly and yearly reports."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docledger.functions.periods import month_days, month_name, month_start
+from docledger.functions.periods import in_months, month_days, month_name, month_start
 from docledger.operators.duplicates import with_year
 from docledger.operators.ordering import number_rows
 from docledger.operators.plates import with_fleet_flag
@@ -68,6 +68,14 @@ def list_months(deliveries: DataFrame) -> list[date]:
     return sorted(row.month for row in reported_months(deliveries).collect())
 
 
+def delivered_in(deliveries: DataFrame, months: Collection[date]) -> DataFrame:
+    """The deliveries of some months. Given their `delivery_month`, no other folder is read."""
+    if "delivery_month" in deliveries.columns:
+        folders = [100 * month.year + month.month for month in months]
+        return deliveries.where(F.col("delivery_month").isin(folders))
+    return deliveries.where(in_months("delivery_date", months))
+
+
 def month_calendar(deliveries: DataFrame) -> DataFrame:
     """Every day of each reported month, as `delivery_date`."""
     days = F.explode(month_days("month")).alias("delivery_date")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only
+from docledger.plans.history import recorded_pages
 from docledger.presets import DELIVERY_NOTE, PageRules
 from docledger.schemas import (
     DELIVERIES,
@@ -109,7 +110,7 @@ def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFram
 
     routed, *last_ids = concurrently(
         store.spark,
-        partial(routing.route_pages, notes, deliveries, quarantine),
+        lambda: routing.route_pages(notes, deliveries, quarantine, recorded_pages(store)),
         partial(store.last_id, DELIVERIES),
         last_message_id,
         partial(store.last_id, QUARANTINE),

@@ -12,6 +12,7 @@ from docledger.operators.joins import matching
 from docledger.operators.ordering import with_serial
 from docledger.operators.plates import plate_repairs
 from docledger.operators.quarantine import rows_out_of_step, stranded_rows
+from docledger.plans.history import recorded_numbers
 from docledger.presets import DISCARD, GAP
 from docledger.schemas import (
     DELIVERIES,
@@ -33,7 +34,7 @@ MESSAGE_STATUS = Table("message_status", STATUS_EVENTS.types, key=("message_id",
 
 def raise_gap_alerts(store: Store, now: datetime) -> DataFrame:
     """Log an alert for each missing number that nothing accounts for. Returns the new messages."""
-    missing = gaps.unalerted_gaps(store.read(DELIVERIES), store.read(MESSAGES))
+    missing = gaps.unalerted_gaps(recorded_numbers(store), store.read(MESSAGES))
     stamps = {"id": F.col("serial") + store.last_id(MESSAGES), "now": local_time(now)}
     missing = with_serial(missing, NUMBER_KEY).withColumns(stamps)
     return store.append(MESSAGES, alerts.as_messages(missing, GAP, "id", "now"))

@@ -69,6 +69,10 @@ PAGE_KEY = ("source", "page")
 NOTE_KEY = ("doc_number", "doc_type", "year")
 NUMBER_KEY = ("year", "doc_number")
 
+# File names begin with their period, and only that is hashed. A run of any size thus has one bucket
+# for the current batches, and one more for each period from which a file comes late.
+SOURCE_BUCKET = "int(pmod(xxhash64(left(source, 7)), 1024))"
+
 # What a note must meet to be recorded.
 NOTE_LIMITS = Limits(
     required=NOTE_FIELDS,
@@ -89,7 +93,10 @@ DELIVERIES = Table(
     },
     key=("id",),
     limits=Limits((*NOTE_FIELDS, "recorded_at"), (*NOTE_LIMITS.positive, "page"), _STORED_LENGTHS),
-    partitions={"year": "year(doc_date)"},
+    partitions={
+        "year": "year(doc_date)",
+        "delivery_month": "year(delivery_date) * 100 + month(delivery_date)",
+    },
 )
 MESSAGES = Table(
     "messages",

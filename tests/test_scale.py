@@ -11,6 +11,7 @@ from docledger.operators import duplicates, gaps, reports, statistics
 from docledger.operators.extraction import parse_pages
 from docledger.operators.joins import lookup, probe
 from docledger.operators.ordering import number_rows
+from docledger.plans.history import recorded_pages
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NOTE_KEY, NOTE_PAGES, QUARANTINE
 from docledger.sources.store import Store
 from docledger.sources.tables import read_table
@@ -40,7 +41,7 @@ def largest_task_share(rows) -> float:
 
 def test_each_rule_searches_a_page_once_without_python_or_a_shuffle(table, plan):
     steps = plan(parse_pages(table(NOTE_PAGES)).where("error is null"))
-    assert steps.count("regexp_extract(text#") == 5
+    assert (steps.count("regexp_extract(text#"), steps.count("instr(text#")) == (3, 2)
     assert not re.search("Python|Arrow|Exchange", steps)
 
 
@@ -55,10 +56,10 @@ def test_a_run_reads_only_its_own_years_and_file_names_of_the_store(spark, table
     offered = frame(
         spark, DELIVERIES, [delivery(1, 1, doc_date=date(2020, 5, 1), source="x", page=1)]
     )
-    new = duplicates.first_new_notes(
-        duplicates.with_year(offered), store.read_partitioned(DELIVERIES)
-    )
-    steps = plan(new, "formatted")
+    offered, reach = duplicates.materialize_with_reach(duplicates.with_year(offered), F.col("year"))
+    stored = reach.notes(store.read_partitioned(DELIVERIES)), reach.pages(recorded_pages(store))
+    steps = plan(duplicates.first_new_notes(offered, *stored), "formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = ", steps)
     assert re.search(r"PartitionFilters: .*year#\d+ = 2020", steps)
     assert "LessThanOrEqual(source,x)" in steps
 
