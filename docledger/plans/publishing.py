@@ -4,19 +4,23 @@ All periods are written by one job. A period without rows is not written, and th
 periods that a call does not cover stay as they are.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime, time
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger import presets
-from docledger.functions.periods import in_months, in_period, local_time, month_name
+from docledger.functions.periods import in_period, local_time, month_name, month_start
 from docledger.operators import reports
+from docledger.plans import manual_sheets
+from docledger.plans.manual_sheets import FIRST_DAY_ROW, TypedCells, UnreadableWorkbooks
 from docledger.schemas import DELIVERIES, FLEET, NOTE_TYPES, Table
 from docledger.session import concurrently, materialize
+from docledger.sources import files
 from docledger.sources.report_folder import ReportFolder
 from docledger.sources.store import Store
 from docledger.sources.workbooks import Sheet, write_workbooks
@@ -59,13 +63,13 @@ TRIPS_SHEET = Sheet(
 def _daily_sheet(names: Sequence[str], **figures: str) -> Sheet:
     types = {"delivery_date": "date", **figures}
     formats = {"delivery_date": _DATE}
-    return Sheet(names[0], types, first_row=3, caption="year", formats=formats, copies=names[1:])
+    return Sheet(names[0], types, FIRST_DAY_ROW, caption="year", formats=formats, copies=names[1:])
 
 
-DAILY_SHEET = _daily_sheet([presets.AMOUNT_SHEET, presets.LITRE_SHEET, *presets.MANUAL_SHEETS])
+_FIGURE_SHEETS = (presets.AMOUNT_SHEET, presets.LITRE_SHEET)
+DAILY_SHEET = _daily_sheet([*_FIGURE_SHEETS, *presets.MANUAL_SHEETS])
 AMOUNT_SHEET = _daily_sheet([presets.AMOUNT_SHEET], amount="double", amount_to_date="double")
 LITRE_SHEET = _daily_sheet([presets.LITRE_SHEET], litres="bigint", litres_to_date="bigint")
-FIGURE_SHEETS = (AMOUNT_SHEET, LITRE_SHEET, _daily_sheet(presets.MANUAL_SHEETS))
 
 # The months that each job changed, and whether their report has been written since.
 REPORT_LOG = Table(
@@ -74,6 +78,8 @@ REPORT_LOG = Table(
     key=("run_time", "month"),
 )
 
+_log = logging.getLogger(__name__)
+
 
 class Publisher(Protocol):
     def __call__(self, deliveries: DataFrame, emptied: Sequence[date] = ()) -> object:
@@ -83,7 +89,10 @@ class Publisher(Protocol):
 def _delivered_in(deliveries: DataFrame, year: int | None, month: int | None) -> DataFrame:
     if month and not year:
         raise ValueError("a month needs a year")
-    return deliveries.where(in_period("delivery_date", year, month)) if year else deliveries
+    if not year:
+        return deliveries
+    months = [month] if month else range(1, 13)
+    return reports.delivered_in(deliveries, [date(year, each, 1) for each in months])
 
 
 def _trips(deliveries: DataFrame, plates: Sequence[str], year: int | None) -> DataFrame:
@@ -135,22 +144,55 @@ def publish_overview_workbooks(
 
     With `prices`, the first two of those also get each day's amount and litres. The `emptied`
     months have lost their last delivery, and get a workbook with only the days.
+
+    What clerks have typed into the two manual sheets of an earlier version is kept. If some cannot
+    be read, they stay as they are, and `UnreadableWorkbooks` is raised once the others are written.
     """
-    deliveries = _delivered_in(deliveries, year, month)
-    workbook = F.concat(month_name("delivery_date"), F.lit(".xlsx"))
-    details = reports.monthly_overview(deliveries).withColumn("workbook", workbook)
+    deliveries, spark = _delivered_in(deliveries, year, month), deliveries.sparkSession
+    typed = TypedCells()
+    if files.exists(spark, folder):
+        months = [*reports.list_months(deliveries), *emptied]
+        typed = manual_sheets.read_typed_cells(spark, folder, months)
+    if typed.problems:
+        deliveries = deliveries.where(~month_start("delivery_date").isin(list(typed.problems)))
+        emptied = [first_day for first_day in emptied if first_day not in typed.problems]
+
+    details = reports.monthly_overview(deliveries).withColumn("workbook", _workbook())
+    sheets = [(OVERVIEW_SHEET, details), *_calendars(deliveries, prices, emptied, typed)]
+    written = write_workbooks(sheets, folder, presets.REPORT_FONT)
+    if typed.problems:
+        raise UnreadableWorkbooks(typed.problems)
+    return written
+
+
+def _workbook() -> Column:
+    return F.concat(month_name("delivery_date"), F.lit(".xlsx"))
+
+
+def _calendars(
+    deliveries: DataFrame, prices: DataFrame | None, emptied: Sequence[date], typed: TypedCells
+) -> list[tuple]:
+    """The four sheets of days. Those that hold nothing else are rendered once, and copied."""
+
+    def placed(days: DataFrame) -> DataFrame:
+        day = F.col("delivery_date")
+        places = {"workbook": _workbook(), "position": F.day(day), "year": F.year(day)}
+        return days.withColumns(places)
+
+    untyped = presets.MANUAL_SHEETS if typed.cells is None else ()
+    only_days = _daily_sheet([*_FIGURE_SHEETS, *untyped])
     if prices is None:
-        calendars = [(DAILY_SHEET, reports.month_calendar(deliveries))]
+        days, layouts = placed(reports.month_calendar(deliveries)), [only_days]
     else:
-        figures = materialize(reports.daily_figures(deliveries, prices), "days")
-        calendars = [(sheet, figures) for sheet in FIGURE_SHEETS]
+        days = placed(materialize(reports.daily_figures(deliveries, prices), "days"))
+        layouts = [AMOUNT_SHEET, LITRE_SHEET, *([_daily_sheet(untyped)] if untyped else [])]
+    sheets = [(layout, days) for layout in layouts]
     if emptied:
         idle = deliveries.sparkSession.createDataFrame(zip(emptied), "delivery_date date")
-        calendars.append((DAILY_SHEET, reports.month_calendar(idle)))
-    day = F.col("delivery_date")
-    places = {"workbook": workbook, "position": F.day(day), "year": F.year(day)}
-    calendars = [(sheet, days.withColumns(places)) for sheet, days in calendars]
-    return write_workbooks([(OVERVIEW_SHEET, details), *calendars], folder, presets.REPORT_FONT)
+        idle = placed(reports.month_calendar(idle))
+        sheets.append((only_days, idle))
+        days = days.unionByName(idle, allowMissingColumns=True)
+    return sheets if untyped else sheets + typed.sheets(days)
 
 
 def publish_trip_workbooks(
@@ -169,11 +211,13 @@ def publish_current_reports(
 ) -> int:
     """Write the workbooks of today's month and year, and return how many had rows."""
     today = today or date.today()
-    deliveries, plates = store.read(DELIVERIES), reports.main_vehicles(store.read(FLEET))
+    deliveries = store.read_partitioned(DELIVERIES)
+    issued = deliveries.where(F.col("year") == today.year)
+    plates = reports.main_vehicles(store.read(FLEET))
     written = concurrently(
         store.spark,
         lambda: publish_overview_workbooks(deliveries, folder, today.year, today.month, prices),
-        lambda: publish_trip_workbooks(deliveries, plates, folder, today.year),
+        lambda: publish_trip_workbooks(issued, plates, folder, today.year),
     )
     return sum(written)
 
@@ -186,7 +230,7 @@ def months_touched_on(deliveries: DataFrame, run_day: date) -> list[date]:
 
 def _copy_of_months(deliveries: DataFrame, months: list[date]) -> DataFrame:
     """A report reads its rows several times. With this copy the table is scanned only once."""
-    chosen = deliveries.where(in_months("delivery_date", months))
+    chosen = reports.delivered_in(deliveries, months)
     return materialize(chosen.select("id", *reports.OVERVIEW_FIELDS), "months")
 
 
@@ -217,12 +261,30 @@ def note_stale_reports(store: Store, changed: DataFrame, run_time: datetime) ->
     store.upsert(REPORT_LOG, reports.reported_months(changed).withColumns(state))
 
 
+def publish_added(store: Store, added: DataFrame, run_time: datetime, publish: Publisher) -> None:
+    """Rewrite the months of a run's deliveries. One that cannot be rewritten is noted as stale."""
+    try:
+        publish_months(store.read_partitioned(DELIVERIES), reports.list_months(added), publish)
+    except UnreadableWorkbooks as left:
+        _log.warning("%s", left)
+        note_stale_reports(store, reports.delivered_in(added, left.months), run_time)
+
+
 def publish_stale_reports(store: Store, publish: Publisher) -> list[date]:
-    """Rewrite and return the months noted as stale, also by a job that stopped before doing so."""
+    """Rewrite and return the months noted as stale, also by a job that stopped before doing so.
+
+    A month whose workbook cannot be read stays stale, and is tried again the next time.
+    """
     stale = store.read(REPORT_LOG).where("not is_written")
-    months = sorted(row.month for row in stale.select("month").distinct().collect())
+    months = {row.month for row in stale.select("month").distinct().collect()}
     if months:
-        rows = _copy_of_months(store.read(DELIVERIES), months)
-        publish(rows, emptied=sorted(set(months) - set(reports.list_months(rows))))
-        store.upsert(REPORT_LOG, stale.withColumn("is_written", F.lit(True)))
-    return months
+        rows = _copy_of_months(store.read_partitioned(DELIVERIES), sorted(months))
+        try:
+            publish(rows, emptied=sorted(months - set(reports.list_months(rows))))
+        except UnreadableWorkbooks as left:
+            _log.warning("%s", left)
+            months -= set(left.months)
+    if months:
+        written = stale.where(F.col("month").isin(sorted(months)))
+        store.upsert(REPORT_LOG, written.withColumn("is_written", F.lit(True)))
+    return sorted(months)

@@ -97,10 +97,10 @@ def row_xml(sheet: Sheet, styles: Sequence[Style]) -> Column:
 
     def cell(index: int, row: Column | int, style: Style, value: Column, kind: str) -> Column:
         attributes = f'" s="{styles.index(style) + 1}"'
-        return _xml(f'<c r="{_letters(index)}', row, attributes, _cell_content(value, kind))
+        return xml(f'<c r="{_letters(index)}', row, attributes, _cell_content(value, kind))
 
     def whole(row: Column | int, cells: list[Column]) -> Column:
-        return F.concat_ws("", _xml('<row r="', row, '">'), *cells, F.lit("</row>"))
+        return F.concat_ws("", xml('<row r="', row, '">'), *cells, F.lit("</row>"))
 
     row, header_row, top = F.col("row"), sheet.first_row - 1, []
     if sheet.caption:
@@ -113,33 +113,46 @@ def row_xml(sheet: Sheet, styles: Sequence[Style]) -> Column:
         cell(index, row, sheet.style(column), F.col("cells")[column], sheet.kind(column))
         for index, column in enumerate(sheet.types)
     ]
-    return F.concat_ws("", F.when(row == sheet.first_row, _xml("", *top)), whole(row, cells))
+    return F.concat_ws("", F.when(row == sheet.first_row, xml("", *top)), whole(row, cells))
 
 
-def _xml(*pieces: str | int | Column) -> Column:
+def xml(*pieces: str | int | Column) -> Column:
+    """The pieces end to end, or null if one of them is."""
     return F.concat(*map(F.lit, pieces))
 
 
+def xml_text(text: Column) -> Column:
+    for character in "&<>":
+        text = F.replace(text, F.lit(character), F.lit(escape(character)))
+    return text
+
+
+def day_number(day: Column) -> Column:
+    """A date as a cell holds it."""
+    return F.datediff(day, F.lit(_DAY_ZERO))
+
+
+def numbered_day(number: Column) -> Column:
+    return F.date_add(F.lit(_DAY_ZERO), number.cast("int"))
+
+
 def _cell_content(value: Column, kind: str) -> Column:
     """A cell from its type attribute on. Dates and times are days since the spreadsheet epoch."""
     if kind == "text":
-        text = value.cast("string")
-        for character in "&<>":
-            text = F.replace(text, F.lit(character), F.lit(escape(character)))
-        return _xml(_TEXT_START, text, _TEXT_END)
+        return xml(_TEXT_START, xml_text(value.cast("string")), _TEXT_END)
     if kind == "boolean":
-        return _xml(' t="b"><v>', value.cast("int"), "</v></c>")
+        return xml(' t="b"><v>', value.cast("int"), "</v></c>")
     if kind == "date":
-        value = F.datediff(value, F.lit(_DAY_ZERO))
+        value = day_number(value)
     elif kind in ("time", "timestamp"):
-        moment = (_xml(f"{_DAY_ZERO} ", value) if kind == "time" else value).cast("timestamp_ntz")
+        moment = (xml(f"{_DAY_ZERO} ", value) if kind == "time" else value).cast("timestamp_ntz")
         # `timestamp_diff` would go through the session's time zone and its daylight saving.
         seconds = (moment - F.lit(_DAY_ZERO).cast("timestamp_ntz")).cast("decimal(18, 3)")
         value = seconds.cast("double") / _DAY_SECONDS
     elif kind == "float":
         # A cell cannot hold NaN or an infinity.
         value = F.when(F.abs(value) < float("inf"), value)
-    return _xml("><v>", value, "</v></c>")
+    return xml("><v>", value, "</v></c>")
 
 
 def parse_rows(pieces: DataFrame, sheet: Sheet) -> DataFrame:
@@ -174,7 +187,7 @@ def _cell_value(marked: Column, kind: str, sql_type: str) -> Column:
             value = F.replace(value, F.lit(escape(character)), F.lit(character))
         return value
     if kind == "date":
-        value = F.date_add(F.lit(_DAY_ZERO), value.cast("int"))
+        value = numbered_day(value)
     elif kind in ("time", "timestamp"):
         millis = F.rint(value.cast("double") * (_DAY_SECONDS * 1000)).cast("bigint")
         value = F.lit(_DAY_ZERO).cast("timestamp_ntz") + F.expr("interval 1 millisecond") * millis

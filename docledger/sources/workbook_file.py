@@ -27,9 +27,12 @@ _ESCAPED = re.compile("_x(00[01][0-9A-F]|005F|FFF[EF])_")
 
 
 class Style(NamedTuple):
+    """Without a `number_format` of its own, a style has the `built_in` one of that id."""
+
     number_format: str
     bold: bool = False
     right_aligned: bool = False
+    built_in: int = 0
 
 
 class Block(NamedTuple):
@@ -84,7 +87,7 @@ class WorkbookWriter:
         self._add_xml(
             "xl/workbook.xml",
             f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">'
-            f"<sheets>{sheets}</sheets></workbook>",
+            f'<sheets>{sheets}</sheets><calcPr fullCalcOnLoad="1"/></workbook>',
         )
         self._add_xml("xl/_rels/workbook.xml.rels", _relationships(parts))
         self._add_xml("_rels/.rels", _relationships({"xl/workbook.xml": "officeDocument"}))
@@ -129,19 +132,21 @@ def _relationships(targets: dict[str, str]) -> str:
 def _style_sheet(font: str, styles: Sequence[Style]) -> str:
     """Cell style 0 is the default, and style n the n-th of `styles`. Own formats start at 164."""
     face = f'<sz val="11"/><name val={quoteattr(font)}/>'
-    formats = "".join(
+    formats = [
         f'<numFmt numFmtId="{n}" formatCode={quoteattr(style.number_format)}/>'
         for n, style in enumerate(styles, start=164)
-    )
+        if style.number_format
+    ]
     cells = "".join(
-        f'<xf numFmtId="{n}" fontId="{int(style.bold)}" fillId="0" borderId="0" xfId="0" '
+        f'<xf numFmtId="{n if style.number_format else style.built_in}" '
+        f'fontId="{int(style.bold)}" fillId="0" borderId="0" xfId="0" '
         'applyNumberFormat="1" applyFont="1" applyAlignment="1">'
         f'<alignment horizontal="{"right" if style.right_aligned else "general"}"/></xf>'
         for n, style in enumerate(styles, start=164)
     )
     default = '<xf numFmtId="0" fontId="0" fillId="0" borderId="0"/>'
     return (
-        f'<styleSheet xmlns="{_MAIN}"><numFmts count="{len(styles)}">{formats}</numFmts>'
+        f'<styleSheet xmlns="{_MAIN}"><numFmts count="{len(formats)}">{"".join(formats)}</numFmts>'
         f'<fonts count="2"><font>{face}</font><font><b/>{face}</font></fonts>'
         '<fills count="2"><fill><patternFill patternType="none"/></fill>'
         '<fill><patternFill patternType="gray125"/></fill></fills>'

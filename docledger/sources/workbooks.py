@@ -18,11 +18,13 @@ from docledger.operators.ordering import number_rows
 from docledger.session import fan_out
 from docledger.sources import workbook_file
 from docledger.sources.blobs import arrow_rows, flat_map, list_files
+from docledger.sources.cells import FreeSheet, rows_xml
 from docledger.sources.files import make_folder, open_file, publish_file
 from docledger.sources.sheets import DEFAULT_FONT, Sheet, parse_rows, row_xml
 from docledger.sources.workbook_file import Block, Style, WorkbookWriter
 
 _BLOCK_ROWS = 4_096
+_BLOCK_KEY = ("workbook", "part", "block")
 _READ_BYTES = 8 << 20
 
 
@@ -57,7 +59,7 @@ def export_workbooks(
 
 
 def write_workbooks(
-    sheets: Sequence[tuple[Sheet, DataFrame]],
+    sheets: Sequence[tuple[Sheet | FreeSheet, DataFrame]],
     folder: str,
     font: str = DEFAULT_FONT,
     keys: tuple[str, str] = ("workbook", "position"),
@@ -65,7 +67,7 @@ def write_workbooks(
     """Write workbooks with the given sheets, replacing files of the same name, and count them.
 
     Besides its sheet's columns, each frame has the two `keys`: the name of the file, and the
-    row's place on the sheet, counting from 1.
+    row's place on the sheet, counting from 1. The frame of a `FreeSheet` has single cells instead.
     """
     layouts, frames = zip(*sheets)
     folder = make_folder(frames[0].sparkSession, folder)
@@ -80,23 +82,32 @@ def write_workbooks(
                 workbook.close()
             yield pa.record_batch({"workbook": [name]})
 
-    blocks = (_deflated_blocks(*sheet, index, keys, styles) for index, sheet in enumerate(sheets))
+    def render(sheet: Sheet | FreeSheet, rows: DataFrame) -> DataFrame:
+        if isinstance(sheet, Sheet):
+            return _rendered_rows(sheet, rows, keys, styles)
+        block = {"part": F.lit(0).cast("bigint"), "block": F.floor(F.col("row") / _BLOCK_ROWS)}
+        return rows_xml(rows, styles).withColumns(block)
+
+    blocks = (_deflated_blocks(render(*sheet), index) for index, sheet in enumerate(sheets))
     by_file = fan_out(reduce(DataFrame.union, blocks), "workbook")
     ordered = by_file.sortWithinPartitions("workbook", "sheet", "part", "last_row")
     return ordered.mapInArrow(assemble, "workbook string").count()
 
 
-def _add_sheet(workbook: WorkbookWriter, sheet: Sheet, part: int, blocks: list[tuple]) -> None:
-    filter_range = sheet.filter_range(last_row=blocks[-1][0])
-    for name in (sheet.name, *sheet.copies):
+def _add_sheet(
+    workbook: WorkbookWriter, sheet: Sheet | FreeSheet, part: int, blocks: list[tuple]
+) -> None:
+    is_table = isinstance(sheet, Sheet)
+    filter_range = sheet.filter_range(last_row=blocks[-1][0]) if is_table else None
+    for name in (sheet.name, *(sheet.copies if is_table else ())):
         title = workbook_file.sheet_title(name, part)
         workbook.add_sheet(title, (Block(*block) for _, *block in blocks), filter_range)
 
 
-def _deflated_blocks(
-    sheet: Sheet, rows: DataFrame, index: int, keys: tuple[str, str], styles: list[Style]
+def _rendered_rows(
+    sheet: Sheet, rows: DataFrame, keys: tuple[str, str], styles: list[Style]
 ) -> DataFrame:
-    """The sheet's rows as deflated XML. They are shuffled and sorted before they are rendered."""
+    """The sheet's rows as XML. They are shuffled and sorted before they are rendered."""
     workbook, position = keys
     offset = (F.col(position) - 1) % sheet.capacity
     placed = rows.select(
@@ -107,19 +118,20 @@ def _deflated_blocks(
         (F.col(sheet.caption) if sheet.caption else F.lit(0)).alias("caption"),
         F.struct(*map(quoted, sheet.types)).alias("cells"),
     )
+    in_blocks = fan_out(placed, *_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY)
+    return in_blocks.select(*_BLOCK_KEY, "row", row_xml(sheet, styles).alias("xml"))
+
 
+def _deflated_blocks(rows: DataFrame, index: int) -> DataFrame:
     def deflate(key: tuple, block: pa.Table) -> pa.Table:
         block = block.sort_by("row")
         packed = workbook_file.deflate(b"".join(block["xml"].to_numpy()))
         place = {"workbook": key[0], "sheet": index, "part": key[1], "last_row": block["row"][-1]}
         return pa.Table.from_pylist([place | packed._asdict()])
 
-    block_key = ["workbook", "part", "block"]
     return (
-        fan_out(placed, *block_key)
-        .sortWithinPartitions(*block_key)
-        .select(*block_key, "row", row_xml(sheet, styles).cast("binary").alias("xml"))
-        .groupBy(*block_key)
+        rows.withColumn("xml", F.col("xml").cast("binary"))
+        .groupBy(*_BLOCK_KEY)
         .applyInArrow(
             deflate,
             "workbook string, sheet bigint, part bigint, last_row bigint, "

@@ -113,9 +113,9 @@ def test_a_refresh_goes_by_delivery_date_and_leaves_other_months_alone(spark, no
 
 def test_the_current_workbooks_have_typed_cells_and_calendars(spark, tmp_path):
     store, folder = new_store(spark, tmp_path / "store", NOTES), tmp_path / "reports"
-    folder.mkdir()
-    for name in ("2024_01.xlsx", "2024_02.xlsx"):
-        (folder / name).write_text("earlier")
+    outdated = frame(spark, DELIVERIES, [delivery(9, 1, doc_date=date(2024, 2, 2))])
+    publishing.publish_overview_workbooks(outdated, str(folder))
+    (folder / "2024_01.xlsx").write_text("earlier")
     assert publishing.publish_current_reports(store, str(folder), date(2024, 2, 10)) == 2
     assert (folder / "2024_01.xlsx").read_text() == "earlier"
 
