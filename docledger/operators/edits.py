@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from docledger.operators.duplicates import with_year
 from docledger.operators.joins import flag_matches, lookup, probe
-from docledger.operators.lineage import misread_numbers
 from docledger.schemas import EDITABLE_TYPES, NOTE_KEY
 from docledger.session import materialize
 
@@ -17,6 +16,7 @@ def judge_edits(deliveries: DataFrame, edits: DataFrame, key: str) -> DataFrame:
 
     An edit is refused if it would make a duplicate: it moves the delivery to a note key that is
     stored, or that the edit of a lower id asks for too. `old_date` is the former day of delivery.
+    The ids up to an edit's `judged_up_to`, if it has one, have had their verdict and are left out.
     """
     edited = {field: F.coalesce(f"edit.{field}", field) for field in EDITABLE_TYPES}
     before = {
@@ -24,7 +24,8 @@ def judge_edits(deliveries: DataFrame, edits: DataFrame, key: str) -> DataFrame:
         "old_values": F.struct(*EDITABLE_TYPES),
         "old_date": F.col("delivery_date"),
     }
-    asked = with_year(lookup(deliveries, edits, [key], "inner")).withColumns(before)
+    asked = lookup(deliveries, edits, [key], "inner").where("(id <= judged_up_to) is not true")
+    asked = with_year(asked).withColumns(before)
     asked = with_year(asked.withColumns(edited)).withColumn(
         "moves", before["old_key"] != F.col("old_key")
     )
@@ -40,14 +41,3 @@ def judge_edits(deliveries: DataFrame, edits: DataFrame, key: str) -> DataFrame:
     )
     judged = lookup(flag_matches(asked, held, NOTE_KEY, "is_held"), first, NOTE_KEY)
     return judged.select(*deliveries.columns, "old_date", "edits", outcome.alias("outcome"))
-
-
-def renumbered(deliveries: DataFrame) -> DataFrame:
-    """The deliveries with a misread number, under the missing number that fits each.
-
-    Where one number fits several, only the lowest id takes it.
-    """
-    suspects = misread_numbers(deliveries).where("is_missing")
-    takers = suspects.groupBy("year", "suggested_number").agg(F.min("id").alias("id")).dropna()
-    numbers = takers.select("id", F.col("suggested_number").alias("doc_number"))
-    return deliveries.drop("doc_number").join(numbers, "id").select(*deliveries.columns)

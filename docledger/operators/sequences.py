@@ -6,7 +6,7 @@ fixed blocks of numbers instead, and only the ends of the blocks meet.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from docledger.session import fan_out
@@ -36,6 +36,27 @@ def with_neighbours(rows: DataFrame, group: str, number: str, values: Sequence[s
     return linked.where(~is_end).unionByName(ends)
 
 
+def with_nearest(rows: DataFrame, group: str, number: str, value: str, reach: int) -> DataFrame:
+    """Add arrays `before` and `after`: the `value` of up to `reach` next lower and higher rows.
+
+    `number` is as in `with_neighbours`, and `value` is never null.
+    """
+
+    def nearest(window: WindowSpec) -> dict[str, Column]:
+        frames = {"before": window.rowsBetween(-reach, -1), "after": window.rowsBetween(1, reach)}
+        return {side: F.collect_list(value).over(frame) for side, frame in frames.items()}
+
+    block = Window.partitionBy(group, F.shiftright(number, _BLOCK_BITS)).orderBy(number)
+    linked = rows.withColumns(nearest(block))
+    is_end = F.least(F.size("before"), F.size("after")) < reach
+    across = nearest(Window.partitionBy(group).orderBy(number))
+    completed = {
+        side: F.when(F.size(side) < reach, values).otherwise(F.col(side))
+        for side, values in across.items()
+    }
+    return linked.where(~is_end).unionByName(linked.where(is_end).withColumns(completed))
+
+
 def number_bit(number: str) -> Column:
     """The bit that stands for a number in its bitmap."""
     return F.expr(f"shiftleft(1L, {number} & 63)")

@@ -1,7 +1,8 @@
 """Jobs that correct recorded deliveries.
 
 Each is one transaction, identified by its `run_time`: submitting a finished one again changes
-nothing. Each notes which monthly reports it has made stale, and rewrites them if given `publish`.
+nothing, and neither does submitting the same corrections at another time. Each notes which monthly
+reports it has made stale, and rewrites them if given `publish`.
 """
 
 from collections.abc import Callable
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from docledger.functions.names import suffix_count
 from docledger.functions.periods import local_time
 from docledger.operators.constraints import breaks_a_limit
-from docledger.operators.edits import UPDATED, judge_edits, renumbered
+from docledger.operators.edits import UPDATED, judge_edits
 from docledger.operators.gaps import true_alerts
 from docledger.operators.quarantine import merge_corrections, split_corrections
+from docledger.operators.renumbering import renumbered
 from docledger.plans.ingest import Run
 from docledger.plans.publishing import Publisher, note_stale_reports, publish_stale_reports
 from docledger.plans.repair import REJECTED_CORRECTIONS
@@ -36,6 +38,8 @@ EDIT_LOG = Table(
     key=("run_time", "id"),
 )
 REJECTED_EDITS = Table("rejected_edits", DELIVERY_EDITS.types, DELIVERY_EDITS.key)
+# Each correction that has been judged, by a digest of all its fields, and the last delivery then.
+JUDGED_EDITS = Table("judged_edits", {"digest": "string", "last_id": "bigint"}, key=("digest",))
 
 
 def edit_deliveries(
@@ -45,6 +49,8 @@ def edit_deliveries(
 
     For each field the latest value wins, and null means no change. An edit that breaks a limit is
     set aside in `REJECTED_EDITS`. The run's rows of `EDIT_LOG` say what became of the others.
+    A delivery is judged only if one of its edits is new, so a refused edit stays refused, even once
+    the number that it asked for is free, until it is made anew.
     """
 
     def work() -> None:
@@ -78,7 +84,8 @@ def renumber_misread_notes(
     """Give notes with a misread number the one that fits, and close the alerts that this settles.
 
     Those are the alerts for the number itself and for the hole that the misread one had opened.
-    Alerts that were due are raised first, so the log shows every number that was ever missing.
+    Alerts that were due are raised first, so the log shows every number that was ever missing, and
+    again afterwards, for the numbers that the notes gave up.
     """
 
     def work() -> None:
@@ -88,16 +95,26 @@ def renumber_misread_notes(
         still_true = true_alerts(messages, store.read(DELIVERIES))
         settled = true_alerts(messages, before).join(still_true, "id", "left_anti")
         store.upsert(MESSAGES, closed_rows(messages, settled, "id"))
+        raise_gap_alerts(store, run_time)
         note_stale_reports(store, changed, run_time)
 
     return _run_once(Run(store, f"renumber {run_time.isoformat()}"), work, publish)
 
 
 def _apply(store: Store, edits: DataFrame, key: str, run_time: datetime) -> None:
-    judged = judge_edits(store.read(DELIVERIES), merge_corrections(edits, key, EDITABLE_TYPES), key)
+    content = F.struct("correction_id", key, *EDITABLE_TYPES, "corrected_at")
+    edits = edits.withColumn("digest", F.sha2(F.to_json(content), 256))
+    all_judged = F.when(F.count("last_id") == F.count("*"), F.min("last_id")).alias("judged_up_to")
+    earlier = edits.join(store.read(JUDGED_EDITS), "digest", "left").groupBy(key).agg(all_judged)
+    merged = merge_corrections(edits, key, EDITABLE_TYPES).join(earlier, key)
+
+    judged = judge_edits(store.read(DELIVERIES), merged, key)
     logged = store.append(EDIT_LOG, judged.withColumn("run_time", local_time(run_time)))
     updated = logged.where(F.col("outcome") == UPDATED)
-    store.upsert(DELIVERIES, updated)
+    store.write(
+        Change(UPSERT, DELIVERIES, updated),
+        Change(UPSERT, JUDGED_EDITS, edits.withColumn("last_id", F.lit(store.last_id(DELIVERIES)))),
+    )
     days = updated.selectExpr("explode(array(old_date, delivery_date)) as delivery_date")
     note_stale_reports(store, days, run_time)
 

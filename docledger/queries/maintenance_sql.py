@@ -2,7 +2,7 @@
 
 from docledger.queries import ingest_sql
 from docledger.queries.extraction_sql import accepted
-from docledger.queries.gaps_sql import MISREAD_NUMBERS, MISSING_NUMBERS, NEW_GAP_ALERTS
+from docledger.queries.gaps_sql import MISSING_NUMBERS, NEW_GAP_ALERTS
 from docledger.queries.ledger_sql import OPEN_GAPS, STRANDED_ROWS, same_note
 from docledger.schemas import NOTE_FIELDS
 
@@ -53,17 +53,42 @@ SELECT id, edits, outcome, {_each_field("if(outcome = 'refused', d.{0}, a.{0}) A
 FROM judged a JOIN deliveries d USING (id)
 """
 
+# Each step has every delivery after one more pass, for as long as the pass changes one.
 RENUMBERING = f"""
-WITH takers AS MATERIALIZED (
-    FROM ({MISREAD_NUMBERS}) WHERE is_missing
-    QUALIFY id = min(id) OVER (PARTITION BY year, suggested_number)
+WITH RECURSIVE passes AS (
+    SELECT 0 AS pass, id, source, page, year(doc_date)::INT AS year, doc_number FROM deliveries
+    UNION ALL
+    FROM (
+        WITH pages AS (
+            SELECT source, year, page, arg_min(doc_number, id)::BIGINT - page AS shift
+            FROM passes WHERE source IS NOT NULL AND page IS NOT NULL GROUP BY source, year, page
+        ), sides AS (
+            SELECT *, list(shift) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS lower,
+                      list(shift) OVER (w ROWS BETWEEN 1 FOLLOWING AND 3 FOLLOWING) AS higher
+            FROM pages WINDOW w AS (PARTITION BY source, year ORDER BY page)
+        ), suspects AS (
+            SELECT id, year, page + CASE
+                WHEN lower[1] = lower[2] AND lower[1] = lower[3] THEN lower[1]
+                WHEN higher[1] = higher[2] AND higher[1] = higher[3] THEN higher[1] END AS fits
+            FROM passes d JOIN sides USING (source, year, page)
+            WHERE NOT EXISTS (
+                FROM passes o WHERE o.source = d.source AND o.year = d.year
+                                AND abs(o.doc_number::BIGINT - d.doc_number) BETWEEN 1 AND 20)
+        ), takers AS (
+            SELECT min(id) AS id, fits::INT AS fits FROM suspects s
+            WHERE fits BETWEEN 1 AND 2147483647
+              AND NOT EXISTS (FROM passes o WHERE o.year = s.year AND o.doc_number = s.fits)
+            GROUP BY year, s.fits
+        )
+        SELECT pass + 1, id, source, page, year, coalesce(fits, doc_number)
+        FROM passes LEFT JOIN takers USING (id) WHERE EXISTS (FROM takers)
+    )
 ), renumbered AS MATERIALIZED (
-    SELECT d.* REPLACE (coalesce(suggested_number, d.doc_number) AS doc_number)
-    FROM deliveries d LEFT JOIN takers USING (id)
+    SELECT d.* REPLACE (p.doc_number AS doc_number), d.doc_number AS old_number
+    FROM deliveries d JOIN passes p USING (id) WHERE pass = (SELECT max(pass) FROM passes)
 )
-SELECT 'renumbered' AS change, id AS stored_id, year, suggested_number AS doc_number,
-       takers.doc_number AS old_number
-FROM takers
+SELECT 'renumbered' AS change, id AS stored_id, year(doc_date)::INT AS year, doc_number, old_number
+FROM renumbered WHERE doc_number != old_number
 UNION ALL
 SELECT 'alert_closed', id, year, doc_number, NULL
 FROM (SELECT id, year, doc_number FROM ({OPEN_GAPS})

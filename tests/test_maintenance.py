@@ -1,27 +1,41 @@
 """Correcting stored deliveries, backups, and runs against a database."""
 
+import random
 import shutil
 from datetime import date, datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet
 import pytest
 
+from docledger.operators.renumbering import renumbered
 from docledger.plans import editing, housekeeping, publishing, upkeep
 from docledger.plans.database_runs import record_into_database
 from docledger.plans.ingest import ingest
-from docledger.schemas import DELIVERIES, DELIVERY_EDITS, MESSAGES, QUARANTINE, RECORDED_TABLES
+from docledger.queries import maintenance, maintenance_sql
+from docledger.schemas import (
+    CORRECTIONS,
+    DELIVERIES,
+    DELIVERY_EDITS,
+    MESSAGES,
+    QUARANTINE,
+    RECORDED_TABLES,
+)
 from docledger.sources import files
 from docledger.sources.database import Database
 from docledger.sources.store import Store
 from tests.support import (
     NOW,
     PAGE_SCHEMA,
+    arrow_table,
+    assert_same_table,
     batch,
     delivery,
     discard,
     frame,
     gap_alert,
     new_store,
+    open_duckdb,
     page_text,
     rows_of,
     waiting_row,
@@ -76,6 +90,63 @@ def test_edits_make_no_duplicate_and_refresh_the_months_they_touch(spark, tmp_pa
     ) == before
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(editing.edit_deliveries, DELIVERY_EDITS), (editing.correct_deliveries, CORRECTIONS)],
+)
+def test_the_same_corrections_change_nothing_at_a_later_time(spark, tmp_path, job, table):
+    def submit(minute, *asked):
+        rows = [
+            {"correction_id": n, "id": note, "source": batch(1, note), "doc_number": number}
+            | {"corrected_at": NOW}
+            for n, (note, number) in enumerate(asked)
+        ]
+        run = job(store, frame(spark, table, rows), NOW + timedelta(minutes=minute))
+        numbers = [number for _, number in rows_of(store.read(DELIVERIES), "id", "doc_number")]
+        return rows_of(run.added(editing.EDIT_LOG), "id", "outcome"), numbers
+
+    store = new_store(spark, tmp_path, [delivery(n, n, source=batch(1, n)) for n in (1, 2)])
+    assert submit(0, (1, 5), (2, 1)) == ([(1, "updated"), (2, "refused")], [5, 2])
+    assert submit(1, (1, 5), (2, 1)) == ([], [5, 2])
+    assert submit(2, (1, 5), (2, 1), (2, 1)) == ([(2, "updated")], [5, 1])
+
+
+def in_files(*files):
+    pages = [(file, *page) for file, numbers in enumerate(files) for page in numbers.items()]
+    return [delivery(n, number, source=batch(f), page=p) for n, (f, p, number) in enumerate(pages)]
+
+
+def test_renumbering_goes_on_until_no_number_changes(spark):
+    notes = in_files(
+        # Its fourth page needs the number that the next file gives up.
+        {1: 1, 2: 2, 3: 3, 4: 900},
+        {1: 4, 2: 102, 3: 103, 4: 104},
+        # A rival for 101 with a higher id, a number that is just close enough, and too few pages.
+        {8190: 98, 8191: 99, 8192: 100, 8193: 700},
+        {1: 201, 2: 202, 3: 203, 4: 223},
+        {1: 301, 2: 302, 3: 800, 4: 304, 5: 305},
+    )
+    changed = renumbered(frame(spark, DELIVERIES, notes))
+    assert rows_of(changed, "id", "doc_number") == [(3, 4), (4, 101)]
+
+
+def test_renumbering_matches_its_sql_on_tangled_files(spark, tmp_path):
+    draw = random.Random(2)
+
+    def file(first: int) -> dict:
+        pages = draw.sample(range(8186, 8198), 9)
+        return {p: draw.randint(1, 700) if draw.random() < 0.2 else first + p - 8187 for p in pages}
+
+    notes = in_files(*map(file, range(0, 660, 11)))
+    notes += [note | {"id": 1000 + n} for n, note in enumerate(draw.sample(notes, 30))]
+    for table, rows in {DELIVERIES.name: notes, MESSAGES.name: [gap_alert(1, 5)]}.items():
+        schema = DELIVERIES if table == DELIVERIES.name else MESSAGES
+        pyarrow.parquet.write_table(arrow_table(schema, rows), tmp_path / f"{table}.parquet")
+    changes = maintenance.renumber_misread_notes(spark, str(tmp_path))
+    assert_same_table(changes, open_duckdb(str(tmp_path)), maintenance_sql.RENUMBERING)
+    assert changes.where("change = 'renumbered'").count() > 40
+
+
 def test_renumbering_closes_the_hole_that_a_misread_number_opened(spark, tmp_path):
     numbers = [1, 2, 40, 4, 5, None, 7]
     notes = [delivery(p, n, source=batch(1), page=p) for p, n in enumerate(numbers, 1) if n]
