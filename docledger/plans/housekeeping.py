@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from docledger.plans import editing, ingest, publishing, recording, repair, upkeep
+from docledger.plans import editing, history, ingest, intake, publishing, recording, repair, upkeep
 from docledger.schemas import DELIVERIES, LEDGER_TABLES, MESSAGES, QUARANTINE, Table
 from docledger.sources.store import REPLACE, Change, Store
 from docledger.streaming import alerts, deliveries, pages
@@ -15,8 +15,11 @@ STORED_TABLES = (
     *LEDGER_TABLES,
     ingest.PAGE_LOG,
     recording.FILE_LOG,
-    recording.ARCHIVE_LOG,
     recording.UNWRITTEN_PAGES,
+    intake.CLAIMS,
+    intake.MARKS,
+    intake.MOVES,
+    intake.ARCHIVE_LOG,
     publishing.REPORT_LOG,
     upkeep.MESSAGE_STATUS,
     repair.APPLIED_CORRECTIONS,
@@ -24,6 +27,7 @@ STORED_TABLES = (
     repair.PLATE_SUGGESTIONS,
     editing.EDIT_LOG,
     editing.REJECTED_EDITS,
+    editing.JUDGED_EDITS,
     alerts.ARRIVALS,
     alerts.RESOLUTIONS,
     deliveries.MONTHLY_TOTALS,
@@ -46,10 +50,15 @@ class IncompleteBackup(Exception):
 
 
 def compact(store: Store) -> None:
-    """Fold the folders of many runs into one per table, with deliveries in date order."""
+    """Fold the folders of many runs into one per table, with deliveries in date order.
+
+    What runs derive from the deliveries is built anew, so that the next one need not.
+    """
     with store.transaction():
         for table in _tables_of(store):
             store.compact(table, *_ORDERS.get(table.name, ()))
+        history.recorded_pages(store)
+        history.recorded_numbers(store)
 
 
 def back_up(store: Store, folder: str, day: date) -> str:

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from functools import partial
-from itertools import chain, count, filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,39 +11,32 @@ from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only, parse_pages
 from docledger.operators.joins import flag_matches
-from docledger.operators.reports import list_months
 from docledger.plans.ingest import Run, record_pages
-from docledger.plans.publishing import publish_months, publish_overview_workbooks
+from docledger.plans.intake import ARCHIVE_LOG, ARRIVAL, MARKS, Intake
+from docledger.plans.publishing import publish_added, publish_overview_workbooks
 from docledger.plans.upkeep import raise_gap_alerts
-from docledger.schemas import DELIVERIES, PAGE_KEY, Table, ddl
-from docledger.session import concurrently, fan_out, fill_cores, materialize
+from docledger.schemas import PAGE_KEY, Table
+from docledger.session import concurrently, fan_out, materialize
 from docledger.sources.blobs import flat_map, list_files, read_files
-from docledger.sources.files import is_taken, make_folder, move_file
-from docledger.sources.inbox import ARCHIVE_FOLDER, ARCHIVE_SUFFIX, DISCARD_FOLDER
+from docledger.sources.files import file_digest, qualify
+from docledger.sources.inbox import DISCARD_FOLDER
 from docledger.sources.pdf import decode_pages, write_page_files
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 from docledger.sources.store import Store
 
-# What tells one arrival of a file from another.
-_ARRIVAL = {"source": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
-
-# The files that runs have taken. They are marked here, in the run's own transaction, so they may
-# stay in the inbox. A file that is dropped again has a new time and is taken again.
+# Every file that a run has taken, with the number of its pages by outcome.
 FILE_LOG = Table(
     "file_log",
     {
-        **_ARRIVAL,
+        **MARKS.types,
         "run_time": "timestamp_ntz",
-        "readable": "boolean",
         "pages": "bigint",
         "stored": "bigint",
         "discarded": "bigint",
         "pending": "bigint",
     },
-    key=tuple(_ARRIVAL),
+    key=("run_time", *ARRIVAL),
 )
-# The files that have left the inbox, which lifts their mark, and where they went.
-ARCHIVE_LOG = Table("archive_log", {**_ARRIVAL, "target": "string"}, key=("target",))
 # The discarded pages for which no page file could be written.
 UNWRITTEN_PAGES = Table(
     "unwritten_pages", {"source": "string", "page": "int", "problem": "string"}, key=PAGE_KEY
@@ -59,6 +51,7 @@ def record_inbox(
     reader: PdfReader = PlainPdf,
     prices: DataFrame | None = None,
     archive: bool = False,
+    claim: bool = True,
 ) -> Run:
     """Record the files waiting in an inbox.
 
@@ -66,62 +59,27 @@ def record_inbox(
     folder, raises gap alerts, and rewrites the workbook of each month it touched, by default in
     the store's `reports` folder. The files are written before the commit and can be written twice,
     so a run that stops at any point is completed by the next. With `prices` the workbooks get daily
-    figures, and with `archive` the recorded files are moved away after the commit.
+    figures. With `archive` the files are claimed first and moved away afterwards: see `Intake`.
     """
-    run = Run(store, f"record {run_time.isoformat()}")
+    run, intake = Run(store, f"record {run_time.isoformat()}"), Intake(store, inbox, archive, claim)
     folder, discards = report_folder or f"{store.location}/reports", f"{inbox}/{DISCARD_FOLDER}"
     publish = partial(publish_overview_workbooks, folder=folder, prices=prices)
+    intake.resume()
     if not store.has_committed(run.name):
-        files = new_files(store, list_files(store.spark, inbox))
+        files = intake.take(list_files(store.spark, inbox))
         with store.transaction(run.name):
             routed = record_pages(store, readable_pages(files, reader), run_time)
-            deliveries, added = store.read(DELIVERIES), routing.new_deliveries(routed)
             concurrently(
                 store.spark,
-                lambda: log_files(store, files, routed, run_time),
+                lambda: publish_added(store, routing.new_deliveries(routed), run_time, publish),
                 lambda: raise_gap_alerts(store, run_time),
                 lambda: write_discarded_pages(store, files, routed, discards, reader),
-                lambda: publish_months(deliveries, list_months(added), publish),
+                lambda: log_files(store, files, routed, run_time),
             )
-    if archive:
-        archive_recorded_files(store, inbox)
+    intake.put_away()
     return run
 
 
-def archive_recorded_files(store: Store, inbox: str) -> DataFrame:
-    """Move the readable files that committed runs took to the inbox's `recorded` folder.
-
-    A name that is taken there gets the first free ending of `.1`, `.2` and so on. The moves follow
-    from the store, so after a stop they are finished by calling this again. Returns those made.
-    """
-    folder = make_folder(store.spark, f"{inbox}/{ARCHIVE_FOLDER}")
-
-    def choose_target(source: str, *rest: object) -> list[tuple]:
-        target = f"{folder}/{source}{ARCHIVE_SUFFIX}"
-        names = chain([target], (f"{target}.{number}" for number in count(1)))
-        return [(source, *rest, next(filterfalse(is_taken, names)))]
-
-    def move(source: str, size: int, modified_at: datetime, path: str, target: str) -> list[tuple]:
-        if is_taken(path):
-            move_file(path, target)
-        return [(source, size, modified_at, target)] if is_taken(target) else []
-
-    recorded = store.read(FILE_LOG).where("readable")
-    done = list_files(store.spark, inbox).join(_marks(store, recorded), list(_ARRIVAL), "left_semi")
-    done = fan_out(done.select(*_ARRIVAL, "path"), "source")
-    # The names are settled first, so that a task that is run again reports the same ones.
-    planned = flat_map(done, choose_target, f"{ddl(_ARRIVAL)}, path string, target string")
-    planned = fill_cores(materialize(planned, "moves"), "source")
-    return store.append(ARCHIVE_LOG, flat_map(planned, move, ARCHIVE_LOG.schema))
-
-
-def _marks(store: Store, taken: DataFrame) -> DataFrame:
-    """The arrivals among `taken` that have not been archived since."""
-    if not store.has_table(ARCHIVE_LOG):
-        return taken.select(*_ARRIVAL)
-    return taken.select(*_ARRIVAL).exceptAll(store.read(ARCHIVE_LOG).select(*_ARRIVAL))
-
-
 def run_summary(run: Run) -> DataFrame:
     """A recording run page by page. A file that could not be read is page 0, `unreadable`."""
     unreadable = run.added(FILE_LOG).where("not readable")
@@ -130,6 +88,37 @@ def run_summary(run: Run) -> DataFrame:
     return pages.unionByName(unreadable, allowMissingColumns=True)
 
 
+def trace_files(run: Run, inbox: str, reader: PdfReader = PlainPdf) -> DataFrame:
+    """Each page's `outcome`, with what the folders now hold of it, read from the files themselves.
+
+    That is the `page_text` of the page file that the run wrote, the digest of the file that it
+    archived, and the digest of whatever now waits in the inbox under the file's name.
+    """
+
+    def digests(files: DataFrame, name: str) -> DataFrame:
+        files = fan_out(files.select("source", "path"), "source")
+        schema = f"source string, {name} string"
+        return flat_map(files, lambda source, path: [(source, file_digest(path))], schema)
+
+    taken, folder = run.added(FILE_LOG), qualify(run.store.spark, f"{inbox}/{DISCARD_FOLDER}")
+    archived = run.store.read(ARCHIVE_LOG).join(taken, ["source", "sha256"], "left_semi")
+    archived = archived.groupBy("source").agg(F.max("target").alias("path"))
+    waiting = taken.selectExpr("source", "origin as path")
+    cut = run.pages.where(routing.has_outcome(*routing.DISCARDED))
+    cut = cut.join(run.added(UNWRITTEN_PAGES), list(PAGE_KEY), "left_anti")
+    cut = cut.select(*PAGE_KEY, page_file_name(*map(F.col, PAGE_KEY)).alias("page_file"))
+    written = list_files(run.store.spark, folder)
+    written = materialize(written.join(cut.selectExpr("page_file as source"), "source"), "files")
+    texts = decode_pages(written, reader).selectExpr("source as page_file", "text as page_text")
+    return (
+        run_summary(run)
+        .join(cut.join(texts, "page_file"), list(PAGE_KEY), "left")
+        .join(digests(archived, "archived_sha256"), "source", "left")
+        .join(digests(waiting, "waiting_sha256"), "source", "left")
+        .select(*PAGE_KEY, "outcome", "page_text", "archived_sha256", "waiting_sha256")
+    )
+
+
 def inbox_contents(run: Run, inbox: str) -> DataFrame:
     """Every file anywhere in the inbox: its `path` there, its `state` and its `sha256`.
 
@@ -150,27 +139,22 @@ def inbox_contents(run: Run, inbox: str) -> DataFrame:
     )
 
 
-def new_files(store: Store, listing: DataFrame) -> DataFrame:
-    """The listed files with an accepted name that no run has taken. No file is opened for this."""
-    waiting = accepted_only(listing).select("path", *FILE_LOG.key)
-    fresh = waiting.join(_marks(store, store.read(FILE_LOG)), list(FILE_LOG.key), "left_anti")
-    return materialize(fresh, "files", store.spark)
-
-
 def readable_pages(files: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
     return decode_pages(files, reader).where("readable").drop("readable")
 
 
 def log_files(store: Store, files: DataFrame, routed: DataFrame, run_time: datetime) -> None:
-    """Mark files as taken, each with the number of its pages by outcome."""
+    """Log and mark the files of `Intake.take`, within the transaction that records them."""
     stats = files.join(routing.file_stats(routed), "source", "left").fillna(0)
+    waiting = F.col(routing.QUARANTINED) + F.col(routing.REPAIR_PENDING)
     figures = {
         "run_time": local_time(run_time),
         "readable": F.col("pages") > 0,
         "stored": F.col(routing.RECORDED) + F.col(routing.REPAIRED),
         "pending": F.col(routing.REPAIR_PENDING),
+        "awaits_repair": (waiting > 0) & (waiting == F.col("pages")),
     }
-    store.append(FILE_LOG, stats.withColumns(figures))
+    store.upsert(MARKS, store.append(FILE_LOG, stats.withColumns(figures)))
 
 
 def write_discarded_pages(

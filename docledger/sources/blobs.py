@@ -1,28 +1,46 @@
 """Rows that hold whole files."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docledger.session import fan_out
-from docledger.sources.files import list_folder, make_folder, publish_file, qualify, read_file
+from docledger.session import fan_out, scratch_path
+from docledger.sources.files import (
+    is_mounted,
+    list_folder,
+    list_remote_folder,
+    make_folder,
+    publish_file,
+    qualify,
+    read_file,
+)
 
 LISTING = "path string, source string, size_bytes bigint, modified_at timestamp"
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES, _BATCH_ROWS = 16 << 20, 10_000
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """The non-empty files at the top level of a folder, with the columns of `LISTING`.
 
-    A task lists the names. Spark's file sources would enter subfolders, hide names that start with
-    a dot or an underscore, and fail on a name with a colon.
+    Spark's file sources would enter subfolders, hide names that start with a dot or an underscore,
+    fail on a name with a colon, and keep all names in the driver. Here no process holds more than a
+    page of them: a task lists a mounted folder, and a remote one is paged into a scratch table.
     """
     folder = qualify(spark, folder)
-    once = spark.range(1, numPartitions=1)
-    return flat_map(once, lambda _: list_folder(folder, recursive), LISTING)
+    if is_mounted(folder):
+        once = spark.range(1, numPartitions=1)
+        return flat_map(once, lambda _: list_folder(folder, recursive), LISTING)
+    pages = make_folder(spark, scratch_path(spark, "listing"))
+    entries = list_remote_folder(spark, folder, recursive)
+    schema = to_arrow_schema(StructType.fromDDL(LISTING))
+    while page := list(islice(entries, _BATCH_ROWS)):
+        rows = spark.createDataFrame(pa.table(_batch_of(page, schema)), LISTING)
+        rows.coalesce(1).write.mode("append").parquet(pages)
+    return spark.read.schema(LISTING).parquet(pages)
 
 
 def read_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -50,27 +68,28 @@ def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+
+
 def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call `work` with the values of each row, and return all the rows it gives.
 
-    Files differ in size by orders of magnitude, so output batches are closed by size, not count.
+    Files differ in size by orders of magnitude, so output batches are closed by size as well.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
-    def batch_of(results: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([list(column) for column in zip(*results)], schema=arrow_schema)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, size = [], 0
         for values in arrow_rows(batches):
             for result in work(*values):
                 results.append(result)
                 size += sum(len(v) if isinstance(v, (str, bytes)) else 8 for v in result)
-                if size >= _BATCH_BYTES:
-                    yield batch_of(results)
+                if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
+                    yield _batch_of(results, arrow_schema)
                     results, size = [], 0
         if results:
-            yield batch_of(results)
+            yield _batch_of(results, arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)

@@ -4,10 +4,13 @@ Functions that take a session go through its Hadoop configuration. The others us
 systems, which also work inside tasks, and expect a path that `qualify` has completed.
 """
 
+import errno
+import hashlib
+import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime
+from contextlib import contextmanager, suppress
+from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -16,6 +19,7 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_READ_BYTES = 1 << 20
 
 
 class Entry(NamedTuple):
@@ -102,17 +106,56 @@ def _arrow(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
+def is_mounted(path: str) -> bool:
+    """Whether the operating system itself reaches the path, as on a network share."""
+    return path.startswith("file:")
+
+
 def list_folder(folder: str, recursive: bool = False) -> Iterator[Entry]:
-    """The files with content in a folder, whatever their names."""
+    """The files with content in a folder, whatever their names.
+
+    A mounted folder is read entry by entry. Arrow fetches any other listing whole, so for those a
+    caller that has a session should use `list_remote_folder`.
+    """
     system, location = _arrow(folder)
-    for found in system.get_file_info(fs.FileSelector(location, recursive=recursive)):
-        if found.is_file and found.size:
-            try:
-                path = found.path
-            except UnicodeDecodeError as error:
-                path = error.object.decode(errors="replace")
+    if is_mounted(folder):
+        found = _scan_mounted(location, recursive)
+    else:
+        listed = system.get_file_info(fs.FileSelector(location, recursive=recursive))
+        found = ((each.path, each.size, each.mtime) for each in listed if each.is_file)
+    for path, size, modified_at in found:
+        if size:
             source = path.removeprefix(location).lstrip("/")
-            yield Entry(f"{folder}/{source}", source, found.size, found.mtime)
+            yield Entry(f"{folder}/{source}", source, size, modified_at)
+
+
+def _scan_mounted(folder: str, recursive: bool) -> Iterator[tuple[str, int, datetime]]:
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # An entry may go between being listed and being looked at.
+            with suppress(FileNotFoundError):
+                if entry.is_file():
+                    path, status = os.fsencode(entry.path).decode(errors="replace"), entry.stat()
+                    yield path, status.st_size, datetime.fromtimestamp(status.st_mtime, UTC)
+                elif recursive and entry.is_dir(follow_symlinks=False):
+                    yield from _scan_mounted(entry.path, recursive)
+
+
+def list_remote_folder(
+    spark: SparkSession, folder: str, recursive: bool = False, within: str = ""
+) -> Iterator[Entry]:
+    """`list_folder` through Hadoop, which asks HDFS or an object store for one page at a time."""
+    system, location = _hadoop(spark, f"{folder}/{within}")
+    statuses = system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        source = within + status.getPath().getName()
+        if status.isDirectory():
+            if recursive:
+                yield from list_remote_folder(spark, folder, recursive, f"{source}/")
+        elif size := status.getLen():
+            modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            yield Entry(f"{folder}/{source}", source, size, modified_at)
 
 
 def is_taken(path: str) -> bool:
@@ -120,12 +163,42 @@ def is_taken(path: str) -> bool:
     return system.get_file_info(location).type != fs.FileType.NotFound
 
 
-def move_file(path: str, target: str) -> None:
-    """Move a file within its file system. Raises FileExistsError rather than replace one."""
+def free_name(path: str) -> str | None:
+    """The first of `path`, `path.1`, `path.2` and so on that is free. None if it is too long."""
+    name, ending = path, 0
+    try:
+        while is_taken(name):
+            ending += 1
+            name = f"{path}.{ending}"
+    except OSError as error:
+        if error.errno != errno.ENAMETOOLONG:
+            raise
+        return None
+    return name
+
+
+def move_file(path: str, target: str) -> bool:
+    """Move a file within its file system, unless it has gone or the target is taken. Says if so."""
     if is_taken(target):
-        raise FileExistsError(target)
+        return False
     system, location = _arrow(path)
-    system.move(location, _arrow(target)[1])
+    try:
+        system.move(location, _arrow(target)[1])
+    except FileNotFoundError:
+        return False
+    return True
+
+
+def file_digest(path: str) -> str | None:
+    """The SHA-256 of a file of any size, or None if it has gone."""
+    digest = hashlib.sha256()
+    try:
+        with open_file(path) as file:
+            while piece := file.read(_READ_BYTES):
+                digest.update(piece)
+    except FileNotFoundError:
+        return None
+    return digest.hexdigest()
 
 
 def read_file(path: str) -> bytes | None:

@@ -5,28 +5,40 @@ name, or that it first saw while it was still being copied.
 """
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 from docledger.sources.blobs import LISTING
-from docledger.sources.files import list_folder, qualify
+from docledger.sources.files import is_taken, list_folder, qualify
+from docledger.sources.store import Store, commit_path
 
 
-class _ListingReader(DataSourceStreamReader):
-    """The offset is a digest of the listing, so it moves whenever a file comes, goes or changes."""
+class ListingReader(DataSourceStreamReader):
+    """An offset names this reader and counts the changes that it has seen, so none comes twice.
 
-    def __init__(self, folder: str):
-        self._folder = folder
+    The listing alone does not show every change: if a run archives a file and a clerk puts it back,
+    the folder looks as it did before. So a new commit to the consumer's store counts as one too.
+    """
+
+    def __init__(self, folder: str, store: str, commits: int = 0):
+        self._folder, self._store, self._commits = folder, store, commits
+        self._name, self._changes, self._last_seen = uuid.uuid4().hex, 0, None
 
     def initialOffset(self) -> dict:
-        return {"digest": ""}
+        return {"reader": self._name, "change": 0}
 
     def latestOffset(self) -> dict:
+        while is_taken(commit_path(self._store, self._commits)):
+            self._commits += 1
         hashes = (hashlib.sha256(repr(entry).encode()) for entry in list_folder(self._folder))
-        return {"digest": f"{sum(int(each.hexdigest(), 16) for each in hashes):x}"}
+        seen = self._commits, sum(int.from_bytes(each.digest()) for each in hashes)
+        self._changes += seen != self._last_seen
+        self._last_seen = seen
+        return {"reader": self._name, "change": self._changes}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         return [InputPartition(self._folder)]
@@ -44,13 +56,17 @@ class _Listings(DataSource):
         return LISTING
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _ListingReader(self.options["folder"])
+        options = self.options
+        return ListingReader(options["folder"], options["store"], int(options["commits"]))
 
 
-def stream_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """After each change to a folder's top level, a micro-batch with all its `list_files` rows.
+def stream_listings(store: Store, folder: str) -> DataFrame:
+    """A micro-batch with a folder's `list_files` rows at the start, and after each change to it.
 
-    The consumer tells which of them are new to it. A replayed batch lists the folder as it is then.
+    The consumer, which commits to `store`, tells which of them are new to it. A batch lists the
+    folder when it is computed, also if it is replayed.
     """
-    spark.dataSource.register(_Listings)
-    return spark.readStream.format(_Listings.name()).load(folder=qualify(spark, folder))
+    store.spark.dataSource.register(_Listings)
+    return store.spark.readStream.format(_Listings.name()).load(
+        folder=qualify(store.spark, folder), store=store.location, commits=store.commits
+    )

@@ -8,7 +8,9 @@ from docledger.sources.blobs import read_files
 
 # The inbox's subfolders for the pages that a run discards and for the files it has recorded.
 DISCARD_FOLDER, ARCHIVE_FOLDER = "discarded", "recorded"
-ARCHIVE_SUFFIX = ".recorded"
+# The endings of a file that a run has claimed, of an archived one, and of an unreadable one whose
+# name a new upload took while it was claimed.
+CLAIM_SUFFIX, ARCHIVE_SUFFIX, DISPLACED_SUFFIX = ".recording", ".recorded", ".displaced"
 
 
 def scan_inbox(spark: SparkSession, inbox: str) -> DataFrame:

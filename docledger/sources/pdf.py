@@ -2,12 +2,14 @@
 
 Files come as rows of `source` and `content`, or as a listing with `source`, `path` and
 `size_bytes`. A listing can be filtered and shuffled for next to nothing before any file is read.
+If it also has `sha256`, a file whose bytes no longer have that digest counts as gone.
 """
 
 import errno
+import hashlib
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.names import page_file_name
@@ -29,8 +31,17 @@ def _is_listing(files: DataFrame) -> bool:
     return "content" not in files.columns
 
 
-def _load(data: bytes | str | None) -> bytes:
-    return (read_file(data) if isinstance(data, str) else data) or b""
+def _whereabouts(listing: DataFrame) -> Column:
+    digest = [F.expr("nvl(sha256, '') as sha256")] if "sha256" in listing.columns else []
+    return F.struct("path", *digest).alias("file")
+
+
+def _load(data: bytes | dict | None) -> bytes:
+    if not isinstance(data, dict):
+        return data or b""
+    content = read_file(data["path"]) or b""
+    has_changed = "sha256" in data and data["sha256"] != hashlib.sha256(content).hexdigest()
+    return b"" if has_changed else content
 
 
 def decode_pages(
@@ -42,7 +53,7 @@ def decode_pages(
     page 0 that is not readable. A listing is read more than once, so it should be materialized.
     """
 
-    def pages(source: str, data: bytes | str | None, share: int = 0, shares: int = 1) -> list:
+    def pages(source: str, data: bytes | dict | None, share: int = 0, shares: int = 1) -> list:
         content = _load(data)
         try:
             texts = reader(content).texts(slice(share, None, shares))
@@ -56,14 +67,15 @@ def decode_pages(
     if not _is_listing(files):
         return decode(files.select("source", "content"))
     is_large = F.col("size_bytes") >= share_bytes
-    small, large = files.where(~is_large).select("source", "path"), files.where(is_large)
+    files = files.select("source", "size_bytes", _whereabouts(files))
+    small, large = files.where(~is_large).drop("size_bytes"), files.where(is_large)
     decoded = decode(fan_out(small, "source"))
     if large.isEmpty():
         return decoded
 
     shares = f"least(size_bytes div {share_bytes} + 1, {_MAX_SHARES})"
     work = large.selectExpr(
-        "source", "path", f"explode(sequence(0L, {shares} - 1)) as share", shares
+        "source", "file", f"explode(sequence(0L, {shares} - 1)) as share", shares
     )
     shared = materialize(decode(fan_out(work, "source", "share")), "shared-pages")
     # A damaged page in any share makes its whole file unreadable.
@@ -81,7 +93,7 @@ def write_page_files(
     """
     folder = make_folder(files.sparkSession, folder)
 
-    def write(source: str, data: bytes | str, wanted: list[dict]) -> Iterator[tuple]:
+    def write(source: str, data: bytes | dict, wanted: list[dict]) -> Iterator[tuple]:
         content = _load(data)
         try:
             document = reader(content)
@@ -103,7 +115,8 @@ def write_page_files(
     blocks = pages.groupBy("source", F.expr(f"page div {_SPLIT_BLOCK}").alias("block"))
     work = files.join(blocks.agg(F.collect_set(cut).alias("wanted")), "source")
     if _is_listing(files):
-        work = fan_out(work, F.xxhash64("source", "block")).select("source", "path", "wanted")
+        work = fan_out(work, F.xxhash64("source", "block"))
+        work = work.select("source", _whereabouts(files), "wanted")
     else:
         work = work.select("source", "content", "wanted")
     return flat_map(work, write, "source string, page int, problem string")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docledger.operators.routing import new_deliveries, read_notes
 from docledger.plans import recording
 from docledger.plans.ingest import list_days, record_notes, split_by_day, unused_name
+from docledger.plans.intake import Intake
 from docledger.plans.publishing import Publisher, note_stale_reports, publish_stale_reports
 from docledger.plans.upkeep import raise_gap_alerts
 from docledger.schemas import FLEET
@@ -30,6 +31,7 @@ def watch_inbox(
     gap_alerts: bool = False,
     publish: Publisher | None = None,
     archive: bool = False,
+    claim: bool = True,
     arrival_day: date | None = None,
 ) -> StreamingQuery:
     """Record each file that arrives in a folder exactly once, also under a name seen before.
@@ -40,8 +42,10 @@ def watch_inbox(
     transaction, and a replayed micro-batch finds nothing left to take.
 
     Optionally each run also raises `gap_alerts`, has `publish` rewrite the months it added to, and
-    moves its files to the `archive`. Reports and moves that a stop left undone are made on restart.
+    moves its files to the `archive`, after a `claim` as in `Intake`. Reports and moves that a stop
+    left undone are made on restart.
     """
+    intake = Intake(store, inbox, archive, claim)
 
     def finish_reports() -> None:
         if publish:
@@ -63,18 +67,21 @@ def watch_inbox(
         concurrently(store.spark, *steps)
 
     def record(listing: DataFrame, batch_name: str) -> None:
+        intake.resume()
         finish_reports()
         arrived = F.lit(arrival_day) if arrival_day else F.to_date("modified_at")
-        files = recording.new_files(store, listing).withColumn("day", arrived)
+        files = intake.take(listing).withColumn("day", arrived)
         if days := list_days(files):
             notes = read_notes(recording.readable_pages(files, reader), store.read(FLEET))
-            notes = split_by_day(notes.join(files.select("source", "day"), "source"))
+            if len(days) > 1:
+                notes = split_by_day(notes.join(files.select("source", "day"), "source"))
+            else:
+                notes = notes.withColumn("day", F.lit(days[0]))
             for day in days:
                 of_day = F.col("day") == day
                 with store.transaction(unused_name(store, f"{batch_name} {day}")):
                     run(files.where(of_day), notes.where(of_day), datetime.combine(day, time.min))
                 finish_reports()
-        if archive:
-            recording.archive_recorded_files(store, inbox)
+        intake.put_away()
 
-    return start_batches(stream_listings(store.spark, inbox), store, record, checkpoint, every)
+    return start_batches(stream_listings(store, inbox), store, record, checkpoint, every)

@@ -7,28 +7,30 @@ import pytest
 
 from docledger.cli import main
 from docledger.plans import recording
+from docledger.plans.intake import Intake
 from docledger.plans.recording import FILE_LOG, UNWRITTEN_PAGES, record_inbox, run_summary
-from docledger.schemas import CORRECTIONS, DELIVERIES, MESSAGES
+from docledger.schemas import CORRECTIONS, DELIVERIES, MESSAGES, QUARANTINE
 from docledger.sources.blobs import LISTING, list_files
 from docledger.sources.pdf_file import PlainPdf
 from docledger.sources.store import Store
 from docledger.streaming.inbox import watch_inbox
-from tests.support import NOW, batch, delivery, frame, new_store, page_text, pdf_of, rows_of
+from tests.support import (
+    NOW,
+    batch,
+    delivery,
+    drop,
+    files_under,
+    frame,
+    new_store,
+    page_text,
+    pdf_of,
+    rows_of,
+    waiting_row,
+)
 
 NO_PLATE = page_text("2", plate=None)
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    (tmp_path / "inbox").mkdir()
-    return tmp_path / "inbox"
-
-
-def drop(inbox, name: str, content: bytes, at: datetime = NOW) -> None:
-    (inbox / name).write_bytes(content)
-    os.utime(inbox / name, (at.timestamp(), at.timestamp()))
-
-
 def test_a_run_does_every_step_and_the_next_finds_nothing(spark, inbox, tmp_path):
     earlier = delivery(1, 1, doc_date=datetime(2020, 5, 1).date())
     store = new_store(spark, tmp_path / "store", [earlier])
@@ -123,14 +125,29 @@ def test_archiving_is_finished_after_a_stop_and_overwrites_nothing(spark, inbox,
         drop(inbox, name, body)
 
     record_inbox(store, str(inbox), NOW)
-    assert [recording.archive_recorded_files(store, str(inbox)).count() for _ in range(2)] == [1, 0]
-    found = {str(p.relative_to(inbox)): p.read_bytes() for p in inbox.rglob("*") if p.is_file()}
-    assert found == staying | {f"recorded/{batch(1)}.recorded.2": content}
+    drop(inbox, batch(1), content, later := NOW + timedelta(days=1))
+    assert run_summary(record_inbox(store, str(inbox), later, archive=True)).isEmpty()
+    assert store.read(MESSAGES).isEmpty()
+    intake = Intake(store, str(inbox), archive=True)
+    assert intake.put_away().isEmpty()
+    assert files_under(inbox) == staying | {f"recorded/{batch(1)}.recorded.2": content}
 
     # The mark went with the file, so the very same one is taken if it is put back.
-    drop(inbox, batch(1), content)
-    waiting = recording.new_files(store, list_files(spark, str(inbox)))
-    assert rows_of(waiting, "source") == [(batch(1),)]
+    drop(inbox, batch(1), content, later)
+    assert rows_of(intake.take(list_files(spark, str(inbox))), "source") == [(batch(1),)]
+
+
+def test_a_watcher_repairs_a_page_that_is_put_back_with_its_time_kept(spark, inbox, tmp_path):
+    def send():
+        drop(inbox, batch(1, 2), pdf_of(NO_PLATE))
+        watch_inbox(store, str(inbox), str(tmp_path / "checkpoint"), archive=True).awaitTermination()
+
+    store = new_store(spark, tmp_path / "store", quarantine=[waiting_row(1, batch(1, 2), None)])
+    send()
+    store.upsert(QUARANTINE, frame(spark, QUARANTINE, [waiting_row(1, batch(1, 2), 2)]))
+    send()
+    assert rows_of(store.read(FILE_LOG), "stored", "pending") == [(0, 1), (1, 0)]
+    assert os.listdir(inbox) == ["recorded"]
 
 
 def test_neither_a_long_name_nor_a_vanished_file_stops_a_run(spark, inbox, tmp_path, monkeypatch):
