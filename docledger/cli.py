@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.plans import editing, housekeeping, publishing, recording, repair, upkeep, views
+from docledger.plans.archive_audit import audit_archive
 from docledger.plans.database_runs import load_from_database, record_into_database
 from docledger.plans.ingest import Run, backfill
+from docledger.plans.manual_sheets import UnreadableWorkbooks
 from docledger.schemas import (
     CORRECTIONS,
     DELIVERIES,
@@ -81,7 +83,7 @@ def _init(store: Store, options: argparse.Namespace) -> None:
 def _record(store: Store, options: argparse.Namespace) -> None:
     """Record the PDF files waiting in an inbox."""
     run_time, reader = options.run_time or datetime.now(), _PDF_READERS[options.pdf]
-    extras = {"prices": _prices(store, options), "archive": options.archive}
+    extras = {"prices": _prices(store, options), "archive": options.archive, "claim": options.claim}
     run = recording.record_inbox(store, options.inbox, run_time, options.reports, reader, **extras)
     totals = run.added(recording.FILE_LOG).agg(
         F.count("*").alias("files"),
@@ -103,6 +105,7 @@ def _watch(store: Store, options: argparse.Namespace) -> None:
         gap_alerts=not options.record_only,
         publish=None if options.record_only else _workbook_publisher(store, options),
         archive=options.archive,
+        claim=options.claim,
     ).awaitTermination()
 
 
@@ -141,8 +144,12 @@ def _edit(store: Store, options: argparse.Namespace) -> None:
 
 
 def _print_outcomes(run: Run) -> None:
-    outcomes = run.added(editing.EDIT_LOG).groupBy("outcome").count().collect()
-    print(", ".join(f"{count} {outcome}" for outcome, count in sorted(outcomes)) or "nothing to do")
+    _print_counts(run.added(editing.EDIT_LOG), "outcome")
+
+
+def _print_counts(rows: DataFrame, column: str) -> None:
+    counts = sorted(rows.groupBy(column).count().collect())
+    print(", ".join(f"{count} {value}" for value, count in counts) or "nothing to do")
 
 
 def _backup(store: Store, options: argparse.Namespace) -> None:
@@ -173,6 +180,15 @@ def _audit(store: Store, options: argparse.Namespace) -> None:
     problems.agg(*figures).orderBy("table_name", "problem").show(100, truncate=False)
 
 
+def _verify(store: Store, options: argparse.Namespace) -> None:
+    """Read the archived PDF files again, and count the pages whose note is missing or differs."""
+    pages = audit_archive(store, options.folder, _PDF_READERS[options.pdf])
+    if options.save:
+        pages.write.parquet(options.save)
+        pages = store.spark.read.parquet(options.save)
+    _print_counts(pages, "status")
+
+
 def _report(store: Store, options: argparse.Namespace) -> None:
     """Write the workbooks of the current month and year."""
     prices = _prices(store, options)
@@ -183,7 +199,7 @@ def _report(store: Store, options: argparse.Namespace) -> None:
 
 def _refresh(store: Store, options: argparse.Namespace) -> None:
     """Rewrite the workbooks of the months that a day's runs added to, and of any left stale."""
-    deliveries, day = store.read(DELIVERIES), options.day or date.today()
+    deliveries, day = store.read_partitioned(DELIVERIES), options.day or date.today()
     prices = _prices(store, options)
     stale = publishing.publish_stale_reports(store, _workbook_publisher(store, options))
     touched = publishing.refresh_overview_workbooks(deliveries, options.reports, day, prices)
@@ -225,9 +241,13 @@ def _parser() -> argparse.ArgumentParser:
     record, watch = command(_record, "inbox"), command(_watch, "inbox", "checkpoint")
     watch.add_argument("--every", help="such as '1 minute'; default: stop when caught up")
     watch.add_argument("--record-only", action="store_true", help="no gap alerts and no workbooks")
-    for reading in (record, watch):
+    for taking in (record, watch):
+        taking.add_argument("--archive", action="store_true", help="claim files, then move them")
+        taking.add_argument("--no-claim", dest="claim", action="store_false", help="only move them")
+    verify = command(_verify, "folder")
+    verify.add_argument("--save", metavar="PATH", help="write each page's finding as Parquet")
+    for reading in (record, watch, verify):
         reading.add_argument("--pdf", choices=_PDF_READERS, default="plain")
-        reading.add_argument("--archive", action="store_true", help="move recorded files away")
     database = command(_database, "pages")
     database.add_argument("settings", help=_DATABASE_HELP)
     command(_backfill, "pages")
@@ -269,4 +289,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     store = Store(build_session(), options.store)
     if store.is_new and options.action not in (_init, _restore):
         raise SystemExit(f"{store.location} is not a store; create it with the init command")
-    options.action(store, options)
+    try:
+        options.action(store, options)
+    except UnreadableWorkbooks as error:
+        raise SystemExit(str(error)) from error
