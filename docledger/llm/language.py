@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docledger.llm.characters import LETTER, character_classes, code_points
 from docledger.llm.features import SparseRows, fit_on_sample
-from docledger.llm.frames import map_text, with_fields
+from docledger.llm.frames import finish_step, map_text, with_fields
 from docledger.llm.texts import Texts, owners, records, scramble
 from docledger.operators.joins import lookup
 
