@@ -200,9 +200,13 @@ def _limits(
             (pooled[field] + weight * (own[field] - pooled[field])).alias(field)
             for field in ("lower", "upper", "size")
         )
-        # A blend of two distributions is as much wider as they disagree.
+        own_spread, pooled_spread = (
+            each["upper"] - each["lower"] + signals[name].step / size for each in (own, pooled)
+        )
+        # Spreads are blended by their ratio, or a mixed language would swamp a uniform source. And
+        # a blend of two distributions is as much wider as they disagree.
         disagreement = weight * (1 - weight) * F.abs(own["median"] - pooled["median"])
-        spread = upper - lower + signals[name].step / size + disagreement
+        spread = pooled_spread * F.pow(own_spread / pooled_spread, weight) + disagreement
         return F.struct(lower, upper, size, (fence * spread).alias("margin")).alias(name)
 
     sketches = F.struct(*(sketched(signal).alias(name) for name, signal in signals.items()))

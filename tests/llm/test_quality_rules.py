@@ -52,7 +52,9 @@ def plain_verdicts(rows):
         own, pooled = quantiles(group, signal), quantiles(group[:1], signal)
         weight = len(members[group]) / (len(members[group]) + 20)
         lower, _, upper, typical = (b + weight * (a - b) for a, b in zip(own, pooled))
-        spread = upper - lower + step / typical + weight * (1 - weight) * abs(own[1] - pooled[1])
+        ours, theirs = (each[2] - each[0] + step / typical for each in (own, pooled))
+        spread = theirs * (ours / theirs) ** weight
+        spread += weight * (1 - weight) * abs(own[1] - pooled[1])
         value, size = usable[doc_id][signal]
         margin = 3 * spread * math.sqrt(max(typical / size, 1))
         return value <= upper + margin and (signal > 0 or value >= lower - margin)
