@@ -190,9 +190,9 @@ def find_contamination(
     `item_start` of the longest verbatim match of any length: the last of several, null if none.
 
     Null and empty texts have no words, and texts of any length are searched whole. Items with one
-    id, or with none, count as one. Documents are independent, so repeated rows stay and ids may be
-    null. Without items nothing is hit, and an empty table stays empty. Columns with the new names
-    are replaced.
+    id count as one, and so do those with none, which come last. Documents are independent, so
+    repeated rows stay and ids may be null. Without items nothing is hit, and an empty table stays
+    empty. Columns with the new names are replaced.
 
     Items of up to `block_bytes` need no shuffle. For more, the corpus is read once for each block,
     only the findings are written, and one join brings them to their documents.
