@@ -1,14 +1,15 @@
 """What the corpus operators share on the DataFrame side."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.llm.texts import CHUNK_BYTES, Texts
 from docledger.operators.joins import lookup
-from docledger.session import materialize
+from docledger.session import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -69,14 +70,27 @@ def with_lookup(rows: DataFrame, name: str, key: Column, table: DataFrame) -> Da
 
 
 def finish_step(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to the shared scratch folder and free the step's shuffle files.
+    """Write a step's result to the shared scratch folder and free the step's shuffle files."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
+
+
+def finish_stage(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`finish_step` for what `compute` returns. The scratch tables that it made are freed too."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = compute()
+        with _freeing_shuffles(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-    Spark would otherwise keep those until a garbage collection happens to run.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark would otherwise keep an action's shuffle files until a garbage collection runs."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
