@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from docledger.llm import tables
 from docledger.llm.bpe import encode_and_decode
 from docledger.llm.decontamination import remove_contaminated
-from docledger.llm.frames import finish_step, whole_text
+from docledger.llm.frames import finish_stage, whole_text
 from docledger.llm.quality_model import fit_quality_model, select_documents
 from docledger.llm.repeats import remove_repeats
 from docledger.llm.simhash import drop_near_copies
@@ -76,11 +76,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each written as Parquet and read again."""
-    docs = tables.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = finish_step(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's `documents`, each written as Parquet and read again.
+
+    A stage's input is one of its scratch tables, and goes with them once its result is written. So
+    no more than two stages' documents are on disk at a time.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return tables.read_documents(spark, sf_dir)
+        name, stage = STAGES[count - 1]
+        return finish_stage(spark, lambda: stage(spark, after(count - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def main() -> None:
