@@ -140,7 +140,8 @@ def test_archiving_is_finished_after_a_stop_and_overwrites_nothing(spark, inbox,
 def test_a_watcher_repairs_a_page_that_is_put_back_with_its_time_kept(spark, inbox, tmp_path):
     def send():
         drop(inbox, batch(1, 2), pdf_of(NO_PLATE))
-        watch_inbox(store, str(inbox), str(tmp_path / "checkpoint"), archive=True).awaitTermination()
+        checkpoint = str(tmp_path / "checkpoint")
+        watch_inbox(store, str(inbox), checkpoint, archive=True).awaitTermination()
 
     store = new_store(spark, tmp_path / "store", quarantine=[waiting_row(1, batch(1, 2), None)])
     send()

@@ -87,8 +87,8 @@ def test_later_batches_read_no_history_but_learn_what_other_jobs_stored(spark, f
     store = send(1, 64, 127, 64)
     assert spoil(tmp_path / "store" / DELIVERIES.name) and spoil(tmp_path / "checkpoint")
     store.append(DELIVERIES, frame(spark, DELIVERIES, [delivery(2, 5)]))
-    store = send(2, 9, 63, 127, 5, 62)
-    assert rows_of(store.read(pages.NEW_NOTES), "doc_number", "page") == [(62, 5), (64, 1), (127, 2)]
+    passed_on = send(2, 9, 63, 127, 5, 62).read(pages.NEW_NOTES)
+    assert rows_of(passed_on, "doc_number", "page") == [(62, 5), (64, 1), (127, 2)]
 
 
 @pytest.mark.parametrize("is_published", [False, True])
