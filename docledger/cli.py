@@ -11,9 +11,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docledger.operators.duplicates import duplicate_counts
+from docledger.operators.extraction import distinct_pages, extract_header
 from docledger.plans import editing, housekeeping, publishing, recording, repair, upkeep, views
 from docledger.plans.archive_audit import audit_archive
 from docledger.plans.database_runs import load_from_database, record_into_database
+from docledger.plans.history import recorded_keys
 from docledger.plans.ingest import Run, backfill
 from docledger.plans.manual_sheets import UnreadableWorkbooks
 from docledger.schemas import (
@@ -124,6 +127,13 @@ def _backfill(store: Store, options: argparse.Namespace) -> None:
         print(f"{run.name}: {run.added_count(DELIVERIES)} stored")
 
 
+def _probe(store: Store, options: argparse.Namespace) -> None:
+    """Count the pages in a table of page texts that a run would find stored already."""
+    headers = distinct_pages(extract_header(_read(store, options.pages, NOTE_PAGES)).drop("text"))
+    counts = duplicate_counts(headers, recorded_keys(store))
+    _print_counts(counts.selectExpr("if(matches > 0, 'stored', 'new') as state"), "state")
+
+
 def _correct(store: Store, options: argparse.Namespace) -> None:
     """Apply a table of clerks' corrections to the quarantine, or to recorded deliveries."""
     corrections = _read(store, options.corrections, CORRECTIONS)
@@ -251,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     database = command(_database, "pages")
     database.add_argument("settings", help=_DATABASE_HELP)
     command(_backfill, "pages")
+    command(_probe, "pages")
 
     correct, edit = command(_correct, "corrections"), command(_edit, "edits")
     correct.add_argument("--recorded", action="store_true", help="correct deliveries instead")

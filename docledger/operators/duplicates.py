@@ -1,15 +1,31 @@
 """Notes that arrive, or are stored, more than once."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.operators.components import connected_components
 from docledger.operators.joins import flag_matches, lookup, probe
-from docledger.schemas import NOTE_KEY, PAGE_KEY, SOURCE_BUCKET
+from docledger.schemas import NOTE_KEY, PAGE_KEY, SOURCE_BUCKET, Table
 from docledger.session import materialize, materialize_observed
 
+# Each note with the number of its deliveries and the lowest of their ids.
+NOTE_COPIES = Table(
+    "note_copies",
+    {
+        "year": "int",
+        "doc_number": "int",
+        "doc_type": "string",
+        "copies": "bigint",
+        "first_id": "bigint",
+    },
+    key=("year", "doc_number", "doc_type"),
+)
+
 _PRINTED_FIELDS = ("doc_date", "company", "site", "quantity", "plate")
 
 
@@ -18,75 +34,80 @@ def with_year(notes: DataFrame) -> DataFrame:
     return notes.withColumn("year", F.year("doc_date"))
 
 
-def with_bucket(pages: DataFrame) -> DataFrame:
-    """Add `bucket`, the folder in which a store keeps the keys of the pages of this `source`."""
-    return pages.withColumn("bucket", F.expr(SOURCE_BUCKET))
+def note_copies(deliveries: DataFrame) -> DataFrame:
+    """The `NOTE_COPIES` of deliveries that come with their `year`."""
+    notes = deliveries.groupBy(*NOTE_COPIES.key)
+    return notes.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
 
 
 @dataclass(frozen=True)
-class Reach:
-    """The part of the history in which some pages can have a duplicate."""
-
-    years: list[int]
-    buckets: list[int]
-    first_source: str | None
-    last_source: str | None
-
-    def notes(self, deliveries: DataFrame) -> DataFrame:
-        return deliveries.where(F.col("year").isin(self.years))
-
-    def pages(self, stored: DataFrame) -> DataFrame:
-        stored = stored if "bucket" in stored.columns else with_bucket(stored)
-        named = F.col("source").between(self.first_source, self.last_source)
-        return stored.where(named & F.col("bucket").isin(self.buckets))
+class StoredKeys:
+    """What a page is a duplicate of.
 
+    `pages` has the `id` and both keys of each delivery, and the `bucket` of its file's name. Each
+    of `notes` has the `NOTE_COPIES` of a part of the deliveries. The parts are joined one by one,
+    so that one which is bucketed by the note key is not shuffled.
+    """
 
-def materialize_with_reach(pages: DataFrame, year: Column) -> tuple[DataFrame, Reach]:
-    """Write the pages to a scratch table, and note on the way which partitions they can match.
+    pages: DataFrame
+    notes: Sequence[DataFrame]
+
+    @classmethod
+    def of(cls, deliveries: DataFrame) -> Self:
+        """From the deliveries themselves, which come with their `year`."""
+        pages = deliveries.withColumn("bucket", F.expr(SOURCE_BUCKET))
+        return cls(pages, [note_copies(deliveries)])
+
+    def narrowed_to(self, pages: DataFrame, year: Column) -> tuple[Self, DataFrame]:
+        """Only the years, buckets and range of names that some pages have, and those materialized.
+
+        The values are noted while the pages are written. Spark's own dynamic partition pruning
+        would find them only for pages that are few enough to broadcast.
+        """
+        pages, seen = materialize_observed(
+            pages,
+            "pages",
+            years=F.collect_set(year),
+            buckets=F.collect_set(F.expr(SOURCE_BUCKET)),
+            first=F.min("source"),
+            last=F.max("source"),
+        )
+        named = self.pages.where(F.col("source").between(seen["first"], seen["last"]))
+        notes = [part.where(F.col("year").isin(seen["years"])) for part in self.notes]
+        return StoredKeys(named.where(F.col("bucket").isin(seen["buckets"])), notes), pages
 
-    Spark's own dynamic pruning would do that only for pages that are few enough to broadcast.
-    """
-    pages, seen = materialize_observed(
-        pages,
-        "pages",
-        years=F.collect_set(year),
-        buckets=F.collect_set(F.expr(SOURCE_BUCKET)),
-        first_source=F.min("source"),
-        last_source=F.max("source"),
-    )
-    return pages, Reach(**seen)
+    def notes_among(self, wanted: DataFrame) -> DataFrame:
+        """The `NOTE_COPIES` of the wanted notes, once for each part that has them."""
+        keys = wanted.select(*NOTE_COPIES.key).distinct()
+        found = (part.join(keys, keys.columns, "left_semi") for part in self.notes)
+        return reduce(DataFrame.unionByName, found)
 
 
-def first_new_notes(
-    candidates: DataFrame, deliveries: DataFrame, pages: DataFrame | None = None
-) -> DataFrame:
+def first_new_notes(candidates: DataFrame, stored: StoredKeys) -> DataFrame:
     """Both keys of the one page to accept for each note that is not stored yet.
 
-    The first two frames have the page key and the note key, unless `pages` has the stored page keys
-    apart. A page that is stored already is out, and does not block a later page with the same note;
-    of the others, the first by (source, page) wins.
+    `candidates` has the page key and the note key. A page that is stored already is out, and does
+    not block a later page with the same note; of the others, the first by (source, page) wins.
 
     The two keys are tested in two equi-joins, since one join on either would be a nested loop.
     Copies of a note collapse before the shuffle, so a note sent a million times is no hot key.
     """
-    stored_pages = probe(deliveries if pages is None else pages, candidates, PAGE_KEY)
-    stored_notes = probe(deliveries, candidates, NOTE_KEY)
     firsts = (
-        lookup(candidates, stored_pages, PAGE_KEY, "left_anti")
+        lookup(candidates, probe(stored.pages, candidates, PAGE_KEY), PAGE_KEY, "left_anti")
         .groupBy(*NOTE_KEY)
         .agg(F.min(F.struct(*PAGE_KEY)).alias("first"))
     )
-    return firsts.join(stored_notes, list(NOTE_KEY), "left_anti").select(*NOTE_KEY, "first.*")
+    new = firsts.join(stored.notes_among(candidates), list(NOTE_KEY), "left_anti")
+    return new.select(*NOTE_KEY, "first.*")
 
 
-def duplicate_counts(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
+def duplicate_counts(headers: DataFrame, stored: StoredKeys) -> DataFrame:
     """Per distinct page with a header, the deliveries that share its page, its note, or either."""
     pages = with_year(headers).select(*PAGE_KEY, *NOTE_KEY).dropna()
-    pages, reach = materialize_with_reach(pages, F.col("year"))
-    stored = with_year(deliveries)
+    stored, pages = stored.narrowed_to(pages, F.col("year"))
     printed = pages.select(*PAGE_KEY, F.struct(*NOTE_KEY).alias("note"))
     same_page = (
-        lookup(reach.pages(stored), printed, PAGE_KEY, "inner")
+        lookup(stored.pages, printed, PAGE_KEY, "inner")
         .groupBy(*PAGE_KEY)
         .agg(
             F.count("*").alias("by_page"),
@@ -94,8 +115,11 @@ def duplicate_counts(headers: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.min("id").alias("first_by_page"),
         )
     )
-    facts = F.count("*").alias("by_note"), F.min("id").alias("first_by_note")
-    same_note = probe(reach.notes(stored), pages, NOTE_KEY, *facts)
+    same_note = (
+        stored.notes_among(pages)
+        .groupBy(*NOTE_COPIES.key)
+        .agg(F.sum("copies").alias("by_note"), F.min("first_id").alias("first_by_note"))
+    )
     counted = lookup(pages.join(same_page, list(PAGE_KEY), "left"), same_note, NOTE_KEY)
     return counted.fillna(0, ["by_page", "by_note", "by_both"]).select(
         *PAGE_KEY,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.names import canonical_name, page_file_name
 from docledger.operators.alerts import as_messages, gap_messages
-from docledger.operators.duplicates import first_new_notes, materialize_with_reach, with_year
+from docledger.operators.duplicates import StoredKeys, first_new_notes, with_year
 from docledger.operators.extraction import distinct_pages, parse_pages
 from docledger.operators.joins import lookup, matching
 from docledger.operators.ordering import with_serial
@@ -41,19 +41,12 @@ def read_notes(pages: DataFrame, fleet: DataFrame, rules: PageRules = DELIVERY_N
     return snap_plates(distinct_pages(parse_pages(pages, rules)), fleet)
 
 
-def route_pages(
-    notes: DataFrame,
-    deliveries: DataFrame,
-    quarantine: DataFrame,
-    stored_pages: DataFrame | None = None,
-) -> DataFrame:
+def route_pages(notes: DataFrame, stored: StoredKeys, quarantine: DataFrame) -> DataFrame:
     """Give each page of `read_notes` its `outcome`, against the tables as they were before the run.
 
     Also adds `quarantine_id` and `message_id` of the page's open quarantine row and, if the page
     fails and that row is complete, the row's business fields as the struct `repair`.
-
-    `deliveries` comes with its `year`, and `stored_pages`, their page keys, with their `bucket`.
-    Only the run's own years and buckets are read.
+    Only the run's own years and buckets of the stored keys are read.
     """
     repair = F.when(~F.col("incomplete"), F.struct(*NOTE_FIELDS)).alias("repair")
     waiting = waiting_pages(quarantine).select("page_file", "quarantine_id", "message_id", repair)
@@ -61,12 +54,11 @@ def route_pages(
     pages = notes.withColumn("page_file", canonical_name(F.col("source")))
     pages = lookup(pages, waiting, ["page_file"]).drop("page_file")
     pages = pages.withColumn("repair", F.when(~parses, F.col("repair")))
-    pages, reach = materialize_with_reach(pages, F.expr("year(nvl(repair.doc_date, doc_date))"))
-    stored_pages = reach.pages(deliveries if stored_pages is None else stored_pages)
+    stored, pages = stored.narrowed_to(pages, F.year(F.coalesce("repair.doc_date", "doc_date")))
 
     offers_note = parses | F.col("repair").isNotNull()
     candidates = with_year(pages.where(offers_note).selectExpr(*PAGE_KEY, *offered(HEADER_FIELDS)))
-    winners = first_new_notes(candidates, reach.notes(deliveries), stored_pages)
+    winners = first_new_notes(candidates, stored)
     winners = winners.select(*PAGE_KEY, F.lit(True).alias("wins"))
     outcome = (
         F.when(F.col("wins"), F.when(parses, RECORDED).otherwise(REPAIRED))

@@ -1,40 +1,51 @@
 """What a run needs to know of all earlier deliveries, kept so that it need not scan them.
 
-Both tables are derived from the deliveries and catch up when they are read: by the rows that have
-been appended since or, after a job that changed or removed rows, by being built anew. So no writer
-has to think of them.
+These tables are derived from the deliveries. Their readers account for the rows that have been
+appended since, and trust them no longer after a job that changed or removed rows. So no writer has
+to think of them.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docledger.operators.duplicates import with_bucket
+from docledger.operators.duplicates import NOTE_COPIES, StoredKeys, note_copies, with_year
 from docledger.operators.gaps import recorded_bitmaps
 from docledger.schemas import DELIVERIES, PAGE_KEY, SOURCE_BUCKET, Table
+from docledger.session import shuffle_partitions
+from docledger.sources.bucketed import BucketedFolder
 from docledger.sources.store import Store
 
 RECORDED_PAGES = Table(
     "recorded_pages",
-    {"source": "string", "page": "int"},
-    key=PAGE_KEY,
+    {name: DELIVERIES.types[name] for name in (*PAGE_KEY, "id", "doc_number", "doc_type")}
+    | {"year": "int"},
+    key=(*PAGE_KEY, "id"),
     partitions={"bucket": SOURCE_BUCKET},
 )
 RECORDED_NUMBERS = Table(
     "recorded_numbers", {"year": "int", "word": "int", "bits": "bigint"}, key=("year", "word")
 )
+# One row, which says where in the store `bucket_notes` last wrote.
+NOTE_BUCKETS = Table("note_buckets", {"folder": "string", "buckets": "int"}, key=("folder",))
 
 
-def recorded_pages(store: Store) -> DataFrame:
-    """The page key of each delivery with its `bucket`, on which a filter skips whole folders.
+def recorded_keys(store: Store) -> StoredKeys:
+    """The keys of all deliveries: the pages in a folder per `bucket`, the notes mostly bucketed.
 
     An adopted table is used in place, and so is scanned until it has been compacted.
     """
+    scanned = StoredKeys.of(store.read_partitioned(DELIVERIES))
     if store.is_adopted(DELIVERIES):
-        return with_bucket(store.read(DELIVERIES))
-    _catch_up(store, RECORDED_PAGES, lambda rows: rows.select(*PAGE_KEY).dropna())
-    return store.read_partitioned(RECORDED_PAGES)
+        return scanned
+    _catch_up(store, RECORDED_PAGES, lambda rows: with_year(rows).dropna(subset=PAGE_KEY))
+    notes, later = scanned.notes, store.appended_after(DELIVERIES, NOTE_BUCKETS)
+    if later and store.has_table(NOTE_BUCKETS):
+        earlier = _note_folder(store, *store.read(NOTE_BUCKETS).first())
+        notes = earlier.read(store.spark, NOTE_COPIES.schema), note_copies(with_year(later[0]))
+    return StoredKeys(store.read_partitioned(RECORDED_PAGES), notes)
 
 
 def recorded_numbers(store: Store) -> DataFrame:
@@ -44,6 +55,18 @@ def recorded_numbers(store: Store) -> DataFrame:
     return words.agg(F.bit_or("bits").alias("bits"))
 
 
+def bucket_notes(store: Store) -> None:
+    """Shuffle the stored note keys once, so that a run shuffles only its own and newer ones."""
+    place = f"{NOTE_COPIES.name}/{uuid.uuid4().hex}", shuffle_partitions(store.spark)
+    _note_folder(store, *place).write(note_copies(store.read_partitioned(DELIVERIES)))
+    row = store.spark.range(1, numPartitions=1).select(*map(F.lit, place))
+    store.replace(NOTE_BUCKETS, row.toDF(*NOTE_BUCKETS.columns))
+
+
+def _note_folder(store: Store, folder: str, buckets: int) -> BucketedFolder:
+    return BucketedFolder(f"{store.location}/{folder}", NOTE_COPIES.key, buckets)
+
+
 def _catch_up(store: Store, table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
     appended = store.appended_after(DELIVERIES, table)
     if appended is None:

@@ -1,12 +1,14 @@
 """Jobs on a store as a whole: compacting, backing up and restoring it."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from docledger.plans import editing, history, ingest, intake, publishing, recording, repair, upkeep
 from docledger.schemas import DELIVERIES, LEDGER_TABLES, MESSAGES, QUARANTINE, Table
+from docledger.session import concurrently
 from docledger.sources.store import REPLACE, Change, Store
 from docledger.streaming import alerts, deliveries, pages
 
@@ -57,8 +59,8 @@ def compact(store: Store) -> None:
     with store.transaction():
         for table in _tables_of(store):
             store.compact(table, *_ORDERS.get(table.name, ()))
-        history.recorded_pages(store)
-        history.recorded_numbers(store)
+        derive = history.recorded_keys, history.recorded_numbers, history.bucket_notes
+        concurrently(store.spark, *(partial(step, store) for step in derive))
 
 
 def back_up(store: Store, folder: str, day: date) -> str:

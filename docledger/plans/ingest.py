@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only
-from docledger.plans.history import recorded_pages
+from docledger.plans.history import recorded_keys
 from docledger.presets import DELIVERY_NOTE, PageRules
 from docledger.schemas import (
     DELIVERIES,
@@ -101,7 +101,6 @@ def record_pages(
 
 def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFrame:
     """Route parsed pages and make the changes that follow. Returns the routed pages."""
-    deliveries = store.read_partitioned(DELIVERIES)
     messages, quarantine = store.read(MESSAGES), store.read(QUARANTINE)
 
     def last_message_id() -> int:
@@ -110,7 +109,7 @@ def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFram
 
     routed, *last_ids = concurrently(
         store.spark,
-        lambda: routing.route_pages(notes, deliveries, quarantine, recorded_pages(store)),
+        lambda: routing.route_pages(notes, recorded_keys(store), quarantine),
         partial(store.last_id, DELIVERIES),
         last_message_id,
         partial(store.last_id, QUARANTINE),

@@ -81,7 +81,7 @@ class Intake:
         waiting = waiting.join(store.read(CLAIMS).select("source"), "source", "left_anti")
         waiting = waiting.selectExpr(*ARRIVAL, "path as origin", "path")
         if self.archive and self.claim:
-            store.append(CLAIMS, flat_map(_spread(waiting), _choose_claim, CLAIMS.schema))
+            store.append_if_any(CLAIMS, flat_map(_spread(waiting), _choose_claim, CLAIMS.schema))
             waiting = waiting.where("false")
 
         work = _spread(waiting.union(store.read(CLAIMS)))
@@ -123,7 +123,7 @@ class Intake:
         marks = flag_matches(self.store.read(MARKS), self.store.read(CLAIMS), ["path"], "claimed")
         leaving = marks.where("claimed or readable" if unclaimed_too else "claimed")
         leaving = _spread(leaving.select("source", "origin", "path", "sha256", "readable"))
-        self.store.replace(MOVES, flat_map(leaving, choose_target, MOVES.schema))
+        self.store.append_if_any(MOVES, flat_map(leaving, choose_target, MOVES.schema))
 
     def _make_moves(self) -> DataFrame:
         store = self.store

@@ -28,10 +28,14 @@ from docledger.sources.tables import read_pages, read_table, read_tables
 PREVIEW_TIME = datetime(2025, 3, 10, 6)
 
 
+def _stored_keys(spark: SparkSession, data_dir: str) -> duplicates.StoredKeys:
+    return duplicates.StoredKeys.of(duplicates.with_year(read_table(spark, data_dir, DELIVERIES)))
+
+
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries, quarantine, fleet = read_tables(spark, data_dir, DELIVERIES, QUARANTINE, FLEET)
+    quarantine, fleet = read_tables(spark, data_dir, QUARANTINE, FLEET)
     notes = routing.read_notes(accepted_only(read_pages(spark, data_dir)), fleet)
-    return routing.route_pages(notes, duplicates.with_year(deliveries), quarantine)
+    return routing.route_pages(notes, _stored_keys(spark, data_dir), quarantine)
 
 
 def _run(spark: SparkSession, data_dir: str, run_time: datetime) -> Run:
@@ -110,8 +114,8 @@ def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page with a header, the stored deliveries that would make it a duplicate."""
-    deliveries = read_table(spark, data_dir, DELIVERIES)
-    return duplicates.duplicate_counts(extract_header(spark, data_dir), deliveries)
+    headers = extract_header(spark, data_dir)
+    return duplicates.duplicate_counts(headers, _stored_keys(spark, data_dir))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

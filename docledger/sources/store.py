@@ -182,6 +182,13 @@ class Store:
         """Add rows, whose ids must lie above `last_id`, and return them as stored."""
         return self.write(Change(APPEND, table, rows))[0]
 
+    def append_if_any(self, table: Table, rows: DataFrame) -> None:
+        """`append`, but without a commit if there turn out to be no rows."""
+        part = self._write(Change(APPEND, table, rows))
+        if part.row_count:
+            with self.transaction():
+                self._pending.append(part)
+
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put each row in the place of the one with its key, or add it."""
         self.write(Change(UPSERT, table, rows))

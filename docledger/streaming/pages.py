@@ -63,7 +63,7 @@ def pass_on_new_notes(
     recognised at any age and no micro-batch reads those tables. They enter the state through files
     in the checkpoint: all of them at the first start, and later only what other jobs have stored.
     """
-    spark, folder = store.spark, f"{checkpoint}/seeds"
+    spark, folder, commits_at_start = store.spark, f"{checkpoint}/seeds", store.commits
 
     def seed(stored: DataFrame) -> None:
         keys = [seeds_of(stored, *_KEYS[key]).withColumn("key", F.lit(key)) for key in _KEYS]
@@ -75,7 +75,7 @@ def pass_on_new_notes(
             seed(with_year(added[0] if added else store.read(DELIVERIES)))
 
     def append(batch: DataFrame) -> None:
-        if store.has_table(NEW_NOTES):
+        if store.commits > commits_at_start:
             seed_news()
         store.append(NEW_NOTES, batch)
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 8,
             # A zone with daylight saving, so that a shifted wall-clock time shows.
             "spark.sql.session.timeZone": "Europe/Rome",
+            "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
             "spark.driver.memory": "2g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.enabled": False,

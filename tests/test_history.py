@@ -8,8 +8,9 @@ from datetime import date
 import pytest
 
 from docledger.operators import reports, routing
+from docledger.operators.duplicates import duplicate_counts, with_year
 from docledger.plans import housekeeping, publishing, upkeep
-from docledger.plans.history import RECORDED_NUMBERS, RECORDED_PAGES, recorded_pages
+from docledger.plans.history import RECORDED_NUMBERS, RECORDED_PAGES, recorded_keys
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, QUARANTINE
 from docledger.sources.store import Store
 from tests.support import (
@@ -42,12 +43,12 @@ def store(spark, tmp_path):
 def test_a_run_with_names_of_two_years_reads_only_its_buckets(spark, store, tmp_path, threshold):
     sent = [(name_of(2015), 1, "7"), (name_of(2024), 2, "1"), (name_of(2024), 3, "7")]
     pages = frame(spark, PAGE_SCHEMA, [(name, n, page_text(number)) for name, n, number in sent])
-    stored_pages = recorded_pages(store)
-    own = stored_pages.join(pages, "source").select("bucket").distinct().collect()
+    stored = recorded_keys(store)
+    own = stored.pages.join(pages, "source").select("bucket").distinct().collect()
     assert spoil(tmp_path / RECORDED_PAGES.name, but=[f"bucket={row.bucket}" for row in own]) == 8
     assert spoil(tmp_path / DELIVERIES.name, but=["year=2024"]) == 9
 
-    tables = store.read_partitioned(DELIVERIES), store.read(QUARANTINE), stored_pages
+    tables = stored, store.read(QUARANTINE)
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         routed = routing.route_pages(routing.read_notes(pages, store.read(FLEET)), *tables)
         outcomes = rows_of(routed, "page", "outcome")
@@ -57,7 +58,8 @@ def test_a_run_with_names_of_two_years_reads_only_its_buckets(spark, store, tmp_
 def test_the_page_keys_follow_every_kind_of_change(spark, store):
     def assert_current():
         expected = rows_of(store.read(DELIVERIES).select("source", "page").dropna())
-        assert rows_of(recorded_pages(Store(spark, store.location)), "source", "page") == expected
+        kept = recorded_keys(Store(spark, store.location)).pages
+        assert rows_of(kept, "source", "page") == expected
         store.refresh()
 
     assert_current()
@@ -73,11 +75,31 @@ def test_the_page_keys_follow_every_kind_of_change(spark, store):
 def test_an_adopted_table_gets_its_buckets_when_it_is_compacted(spark, store, tmp_path):
     store.read(DELIVERIES).write.parquet(str(tmp_path / "given" / "deliveries.parquet"))
     adopted = Store.preview(spark, str(tmp_path / "given"))
-    scanned = rows_of(recorded_pages(adopted), "source", "page", "bucket")
+    scanned = rows_of(recorded_keys(adopted).pages, *RECORDED_PAGES.columns, "bucket")
     assert not adopted.has_table(RECORDED_PAGES)
     housekeeping.compact(adopted)
     assert adopted.has_table(RECORDED_PAGES) and adopted.has_table(RECORDED_NUMBERS)
-    assert rows_of(recorded_pages(adopted)) == scanned
+    assert rows_of(recorded_keys(adopted).pages) == scanned
+
+
+def test_compacted_notes_are_not_shuffled_and_later_ones_count_too(spark, store, capsys):
+    def counts():
+        found = duplicate_counts(pages, recorded_keys(store))
+        return rows_of(found, "page", "by_page", "by_note", "matches", "first_id")
+
+    sent = [delivery(0, n, source=name_of(2024), page=n) for n in (1, 2)]
+    pages = frame(spark, DELIVERIES, sent)
+    housekeeping.compact(store)
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        recorded_keys(store).notes_among(with_year(pages)).explain()
+        stored_side, _, rest = capsys.readouterr().out.partition("Bucketed: true")
+        assert "SortMergeJoin" in stored_side and "Exchange" not in stored_side and rest
+
+        store.append(DELIVERIES, frame(spark, DELIVERIES, [delivery(3000, 1)]))
+        assert counts() == [(1, 1, 2, 2, 2024), (2, 0, 0, 0, None)]
+    store.upsert(DELIVERIES, frame(spark, DELIVERIES, [delivery(2024, 2)]))
+    assert counts() == [(1, 0, 1, 1, 3000), (2, 0, 1, 1, 2024)]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
 def test_gap_alerts_of_all_years_come_from_the_stored_bitmaps(spark, store, tmp_path):

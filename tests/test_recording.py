@@ -1,6 +1,7 @@
 """Recording from a folder of PDF files, in batch, as a stream and from the command line."""
 
 import os
+import threading
 from datetime import datetime, timedelta
 
 import pytest
@@ -151,6 +152,18 @@ def test_a_watcher_repairs_a_page_that_is_put_back_with_its_time_kept(spark, inb
     assert os.listdir(inbox) == ["recorded"]
 
 
+def test_a_running_watcher_comes_to_rest_when_nothing_is_left_to_do(spark, inbox, tmp_path):
+    store = new_store(spark, tmp_path / "store")
+    drop(inbox, "notes.pdf", b"not taken")
+    query = watch_inbox(store, str(inbox), str(tmp_path / "checkpoint"), "1 second", archive=True)
+    deadline = threading.Timer(120, query.stop)
+    deadline.start()
+    query.processAllAvailable()
+    deadline.cancel()
+    query.stop()
+    assert store.commits == 1
+
+
 def test_neither_a_long_name_nor_a_vanished_file_stops_a_run(spark, inbox, tmp_path, monkeypatch):
     store, longest = new_store(spark, tmp_path / "store"), batch(1, 10**227)
     drop(inbox, longest, pdf_of(page_text("1"), NO_PLATE))

@@ -11,7 +11,7 @@ from docledger.operators import duplicates, gaps, reports, statistics
 from docledger.operators.extraction import parse_pages
 from docledger.operators.joins import lookup, probe
 from docledger.operators.ordering import number_rows
-from docledger.plans.history import recorded_pages
+from docledger.plans.history import recorded_keys
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NOTE_KEY, NOTE_PAGES, QUARANTINE
 from docledger.sources.store import Store
 from docledger.sources.tables import read_table
@@ -56,9 +56,8 @@ def test_a_run_reads_only_its_own_years_and_file_names_of_the_store(spark, table
     offered = frame(
         spark, DELIVERIES, [delivery(1, 1, doc_date=date(2020, 5, 1), source="x", page=1)]
     )
-    offered, reach = duplicates.materialize_with_reach(duplicates.with_year(offered), F.col("year"))
-    stored = reach.notes(store.read_partitioned(DELIVERIES)), reach.pages(recorded_pages(store))
-    steps = plan(duplicates.first_new_notes(offered, *stored), "formatted")
+    stored, offered = recorded_keys(store).narrowed_to(duplicates.with_year(offered), F.col("year"))
+    steps = plan(duplicates.first_new_notes(offered, stored), "formatted")
     assert re.search(r"PartitionFilters: .*bucket#\d+ = ", steps)
     assert re.search(r"PartitionFilters: .*year#\d+ = 2020", steps)
     assert "LessThanOrEqual(source,x)" in steps
@@ -75,7 +74,7 @@ def test_the_gap_audit_reads_two_columns_of_the_deliveries(table, plan):
 def test_either_key_ranges_and_calendars_need_no_nested_loop(table, plan):
     deliveries = duplicates.with_year(table(DELIVERIES))
     for result in (
-        duplicates.first_new_notes(deliveries, deliveries),
+        duplicates.first_new_notes(deliveries, duplicates.StoredKeys.of(deliveries)),
         gaps.gap_ranges(deliveries, table(MESSAGES)),
         reports.daily_vehicle_sheet(deliveries, table(FLEET)),
         statistics.customer_statements(deliveries),
