@@ -18,7 +18,7 @@ from docledger.plans.archive_audit import audit_archive
 from docledger.plans.database_runs import load_from_database, record_into_database
 from docledger.plans.history import recorded_keys
 from docledger.plans.ingest import Run, backfill
-from docledger.plans.manual_sheets import UnreadableWorkbooks
+from docledger.plans.manual_sheets import SkippedWorkbooks
 from docledger.schemas import (
     CORRECTIONS,
     DELIVERIES,
@@ -302,5 +302,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{store.location} is not a store; create it with the init command")
     try:
         options.action(store, options)
-    except UnreadableWorkbooks as error:
+    except SkippedWorkbooks as error:
         raise SystemExit(str(error)) from error

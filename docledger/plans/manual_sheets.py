@@ -22,21 +22,25 @@ FIRST_DAY_ROW = 3
 _YEAR_FORMAT = "0"
 
 
-class UnreadableWorkbooks(Exception):
+class SkippedWorkbooks(Exception):
     """The workbooks of some months were left as they are, since they may hold typed figures."""
 
     def __init__(self, problems: dict[date, str]):
         listed = "; ".join(f"{workbook_name(month)} ({why})" for month, why in problems.items())
-        super().__init__(f"cannot be read, and so not rewritten: {listed}")
+        super().__init__(f"not rewritten: {listed}")
         self.months = sorted(problems)
 
 
 @dataclass(frozen=True)
 class TypedCells:
-    """The `CELLS` that clerks have typed, if any, their styles, and the months left unread."""
+    """The `CELLS` that clerks have typed, if any, and their styles.
+
+    `digests` says which version of each file was read, and `problems` why some could not be.
+    """
 
     cells: DataFrame | None = None
     styles: frozenset[Style] = frozenset()
+    digests: dict[str, str] = field(default_factory=dict)
     problems: dict[date, str] = field(default_factory=dict)
 
     def sheets(self, days: DataFrame) -> list[tuple[FreeSheet, DataFrame]]:
@@ -57,10 +61,14 @@ def workbook_name(month: date) -> str:
     return f"{month.year}_{month.month:02d}.xlsx"
 
 
+def month_of(workbook: str) -> date:
+    return date(*map(int, workbook.removesuffix(".xlsx").split("_")), 1)
+
+
 def read_typed_cells(spark: SparkSession, folder: str, months: Iterable[date]) -> TypedCells:
     """Every cell on the manual sheets of these months' workbooks, but for the year and the days."""
-    named = {workbook_name(month): month for month in months}
-    existing = [name for name in named if files.exists(spark, f"{folder}/{name}")]
+    names = sorted(set(map(workbook_name, months)))
+    existing = [name for name in names if files.exists(spark, f"{folder}/{name}")]
     if not existing:
         return TypedCells()
 
@@ -68,18 +76,19 @@ def read_typed_cells(spark: SparkSession, folder: str, months: Iterable[date]) -
     last_day_row = F.day(F.last_day(F.lpad(month, 7, "0"))) + FIRST_DAY_ROW - 1
     row = F.col("row")
     is_own = (F.col("column") == 1) & ((row == 1) | row.between(FIRST_DAY_ROW, last_day_row))
-    is_cell = F.isnull("problem")
+    is_cell = F.isnull("sha256")
     # The calendar bounds the workbooks, and a spreadsheet program allows some 250 formats in each.
     cells, seen = materialize_observed(
         read_cells(spark, folder, existing, MANUAL_SHEETS).where(~(is_cell & is_own)),
         "typed-cells",
         formats=F.collect_set(F.when(is_cell, F.struct("format_id", "format_code"))),
-        problems=F.collect_set(F.when(~is_cell, F.struct("workbook", "problem"))),
+        files=F.collect_set(F.when(~is_cell, F.struct("workbook", "sha256", "problem"))),
     )
     return TypedCells(
         cells.where(is_cell) if seen["formats"] else None,
         frozenset(style_of(*each) for each in seen["formats"]),
-        {named[name]: problem for name, problem in sorted(seen["problems"])},
+        {name: digest for name, digest, _ in seen["files"]},
+        {month_of(name): problem for name, _, problem in sorted(seen["files"]) if problem},
     )
 
 

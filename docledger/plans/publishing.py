@@ -17,13 +17,13 @@ from docledger import presets
 from docledger.functions.periods import in_period, local_time, month_name, month_start
 from docledger.operators import reports
 from docledger.plans import manual_sheets
-from docledger.plans.manual_sheets import FIRST_DAY_ROW, TypedCells, UnreadableWorkbooks
+from docledger.plans.manual_sheets import FIRST_DAY_ROW, SkippedWorkbooks, TypedCells
 from docledger.schemas import DELIVERIES, FLEET, NOTE_TYPES, Table
 from docledger.session import concurrently, materialize
 from docledger.sources import files
 from docledger.sources.report_folder import ReportFolder
 from docledger.sources.store import Store
-from docledger.sources.workbooks import Sheet, write_workbooks
+from docledger.sources.workbooks import ChangedWorkbooks, Sheet, write_workbooks
 
 _OVERVIEW_TYPES = {field: NOTE_TYPES[field] for field in reports.OVERVIEW_FIELDS}
 _TRIP_TYPES = {
@@ -145,8 +145,9 @@ def publish_overview_workbooks(
     With `prices`, the first two of those also get each day's amount and litres. The `emptied`
     months have lost their last delivery, and get a workbook with only the days.
 
-    What clerks have typed into the two manual sheets of an earlier version is kept. If some cannot
-    be read, they stay as they are, and `UnreadableWorkbooks` is raised once the others are written.
+    What clerks have typed into the two manual sheets of an earlier version is kept. One that cannot
+    be read, or is saved again meanwhile, stays as it is. That raises `SkippedWorkbooks`, but only
+    once the others are written.
     """
     deliveries, spark = _delivered_in(deliveries, year, month), deliveries.sparkSession
     typed = TypedCells()
@@ -159,9 +160,13 @@ def publish_overview_workbooks(
 
     details = reports.monthly_overview(deliveries).withColumn("workbook", _workbook())
     sheets = [(OVERVIEW_SHEET, details), *_calendars(deliveries, prices, emptied, typed)]
-    written = write_workbooks(sheets, folder, presets.REPORT_FONT)
+    try:
+        written = write_workbooks(sheets, folder, presets.REPORT_FONT, replaces=typed.digests)
+    except ChangedWorkbooks as changed:
+        saved = dict.fromkeys(map(manual_sheets.month_of, changed.names), "saved meanwhile")
+        raise SkippedWorkbooks(typed.problems | saved) from changed
     if typed.problems:
-        raise UnreadableWorkbooks(typed.problems)
+        raise SkippedWorkbooks(typed.problems)
     return written
 
 
@@ -265,7 +270,7 @@ def publish_added(store: Store, added: DataFrame, run_time: datetime, publish: P
     """Rewrite the months of a run's deliveries. One that cannot be rewritten is noted as stale."""
     try:
         publish_months(store.read_partitioned(DELIVERIES), reports.list_months(added), publish)
-    except UnreadableWorkbooks as left:
+    except SkippedWorkbooks as left:
         _log.warning("%s", left)
         note_stale_reports(store, reports.delivered_in(added, left.months), run_time)
 
@@ -273,7 +278,7 @@ def publish_added(store: Store, added: DataFrame, run_time: datetime, publish: P
 def publish_stale_reports(store: Store, publish: Publisher) -> list[date]:
     """Rewrite and return the months noted as stale, also by a job that stopped before doing so.
 
-    A month whose workbook cannot be read stays stale, and is tried again the next time.
+    A month whose workbook is skipped stays stale, and is tried again the next time.
     """
     stale = store.read(REPORT_LOG).where("not is_written")
     months = {row.month for row in stale.select("month").distinct().collect()}
@@ -281,7 +286,7 @@ def publish_stale_reports(store: Store, publish: Publisher) -> list[date]:
         rows = _copy_of_months(store.read_partitioned(DELIVERIES), sorted(months))
         try:
             publish(rows, emptied=sorted(months - set(reports.list_months(rows))))
-        except UnreadableWorkbooks as left:
+        except SkippedWorkbooks as left:
             _log.warning("%s", left)
             months -= set(left.months)
     if months:

@@ -1,5 +1,6 @@
 """Single cells of workbooks as rows of a table, and back, so that a rewrite can keep them."""
 
+import hashlib
 import io
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -33,21 +34,25 @@ def read_cells(
 ) -> DataFrame:
     """The `CELLS` of some sheets of the named files. A file that does not exist has none.
 
-    One that is damaged or lacks one of the sheets gives a single row, with its `problem`.
+    Each other file also gives a row without a cell. That has its `sha256` and, if it is damaged or
+    lacks one of the sheets, its `problem`.
     """
     folder = qualify(spark, folder)
 
     def read(name: str) -> list[tuple]:
         content = read_file(f"{folder}/{name}")
+        if content is None:
+            return []
+        itself = name, *[None] * len(cell_file.Cell._fields), hashlib.sha256(content).hexdigest()
         try:
-            cells = [] if content is None else cell_file.read_cells(io.BytesIO(content), sheets)
+            cells = cell_file.read_cells(io.BytesIO(content), sheets)
         except ValueError as error:
-            return [(name, *[None] * len(cell_file.Cell._fields), str(error))]
-        return [(name, *cell, None) for cell in cells]
+            return [(*itself, str(error))]
+        return [(*itself, None), *((name, *cell, None, None) for cell in cells)]
 
     listed = F.lit(list(workbooks)).cast("array<string>")
     names = spark.range(1, numPartitions=1).select(F.explode(listed).alias("name"))
-    return flat_map(fan_out(names, "name"), read, f"{CELLS}, problem string")
+    return flat_map(fan_out(names, "name"), read, f"{CELLS}, sha256 string, problem string")
 
 
 def style_of(format_id: int | None, format_code: str | None) -> Style:

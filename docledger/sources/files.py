@@ -191,9 +191,13 @@ def move_file(path: str, target: str) -> bool:
 
 def file_digest(path: str) -> str | None:
     """The SHA-256 of a file of any size, or None if it has gone."""
+    return _digest(*_arrow(path))
+
+
+def _digest(system: fs.FileSystem, location: str) -> str | None:
     digest = hashlib.sha256()
     try:
-        with open_file(path) as file:
+        with system.open_input_file(location) as file:
             while piece := file.read(_READ_BYTES):
                 digest.update(piece)
     except FileNotFoundError:
@@ -217,10 +221,11 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 @contextmanager
-def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+def publish_file(folder: str, name: str, replaces: str | None = None) -> Iterator[pa.NativeFile]:
     """Write a file in a subfolder of its own, and move it into place when it is whole.
 
-    A task that is lost or run twice therefore never leaves a partial file in view.
+    A task that is lost or run twice therefore never leaves a partial file in view. Given the digest
+    of the version that it `replaces`, this raises FileExistsError rather than replace another.
     """
     if {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} does not name a file inside {folder}")
@@ -230,6 +235,10 @@ def publish_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
     try:
         with system.open_output_stream(f"{drafts}/content", compression=None) as stream:
             yield stream
+        if replaces:
+            present, new = (_digest(system, path) for path in (target, f"{drafts}/content"))
+            if present not in (replaces, new, None):
+                raise FileExistsError(f"{folder}/{name}")
         system.move(f"{drafts}/content", target)
     finally:
         system.delete_dir(drafts)

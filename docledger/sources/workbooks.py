@@ -5,7 +5,7 @@ compressed blocks go to the task that writes a file, which holds one sheet of th
 workbook with a third of all rows costs that task little more than copying the finished bytes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
 
@@ -28,6 +28,14 @@ _BLOCK_KEY = ("workbook", "part", "block")
 _READ_BYTES = 8 << 20
 
 
+class ChangedWorkbooks(Exception):
+    """Some files were not replaced, because they had changed. All others have been written."""
+
+    def __init__(self, names: list[str]):
+        super().__init__(", ".join(names))
+        self.names = names
+
+
 def export_workbooks(
     rows: DataFrame,
     folder: str,
@@ -63,24 +71,32 @@ def write_workbooks(
     folder: str,
     font: str = DEFAULT_FONT,
     keys: tuple[str, str] = ("workbook", "position"),
+    replaces: Mapping[str, str] | None = None,
 ) -> int:
     """Write workbooks with the given sheets, replacing files of the same name, and count them.
 
     Besides its sheet's columns, each frame has the two `keys`: the name of the file, and the
     row's place on the sheet, counting from 1. The frame of a `FreeSheet` has single cells instead.
+    A file that no longer has the digest given in `replaces` stays, and raises `ChangedWorkbooks`.
     """
     layouts, frames = zip(*sheets)
     folder = make_folder(frames[0].sparkSession, folder)
     styles = sorted({style for sheet in layouts for style in sheet.styles})
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, of_file in groupby(arrow_rows(batches), key=lambda row: row[0]):
-            with publish_file(folder, name) as stream:
+    def write(name: str, blocks: Iterator[tuple]) -> bool:
+        try:
+            with publish_file(folder, name, (replaces or {}).get(name)) as stream:
                 workbook = WorkbookWriter(stream, font, styles)
-                for (index, part), of_sheet in groupby(of_file, key=lambda row: row[1:3]):
+                for (index, part), of_sheet in groupby(blocks, key=lambda row: row[1:3]):
                     _add_sheet(workbook, layouts[index], part, [row[3:] for row in of_sheet])
                 workbook.close()
-            yield pa.record_batch({"workbook": [name]})
+        except FileExistsError:
+            return False
+        return True
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, of_file in groupby(arrow_rows(batches), key=lambda row: row[0]):
+            yield pa.record_batch({"workbook": [name], "written": [write(name, of_file)]})
 
     def render(sheet: Sheet | FreeSheet, rows: DataFrame) -> DataFrame:
         if isinstance(sheet, Sheet):
@@ -91,7 +107,13 @@ def write_workbooks(
     blocks = (_deflated_blocks(render(*sheet), index) for index, sheet in enumerate(sheets))
     by_file = fan_out(reduce(DataFrame.union, blocks), "workbook")
     ordered = by_file.sortWithinPartitions("workbook", "sheet", "part", "last_row")
-    return ordered.mapInArrow(assemble, "workbook string").count()
+    results = ordered.mapInArrow(assemble, "workbook string, written boolean")
+    written, changed = results.selectExpr(
+        "count_if(written)", "collect_list(workbook) filter (where not written)"
+    ).first()
+    if changed:
+        raise ChangedWorkbooks(sorted(changed))
+    return written
 
 
 def _add_sheet(

@@ -8,7 +8,7 @@ from xml.etree import ElementTree
 import pytest
 
 from docledger.plans import publishing
-from docledger.plans.manual_sheets import UnreadableWorkbooks
+from docledger.plans.manual_sheets import SkippedWorkbooks
 from docledger.presets import MANUAL_SHEETS
 from docledger.schemas import DELIVERIES, DELIVERY_PRICES
 from docledger.sources.cell_file import read_cells
@@ -131,13 +131,27 @@ def test_an_unreadable_workbook_stays_and_the_others_are_written(spark, tmp_path
     damaged = {"2024_01.xlsx": b"", "2024_02.xlsx": b"PK half saved"}
     for name, content in damaged.items():
         (tmp_path / name).write_bytes(content)
-    with pytest.raises(UnreadableWorkbooks, match="2024_01.xlsx") as raised:
+    with pytest.raises(SkippedWorkbooks, match="2024_01.xlsx") as raised:
         publishing.publish_overview_workbooks(frame(spark, DELIVERIES, NOTES), str(tmp_path))
     assert raised.value.months == [date(2024, 1, 1), date(2024, 2, 1)]
     assert damaged.items() < files_under(tmp_path).items()
     assert "consegne" in sheets_of(tmp_path / "2024_03.xlsx")
 
 
+def test_a_workbook_saved_during_its_refresh_is_not_replaced(spark, tmp_path, monkeypatch):
+    def save_first(*arguments, **options):
+        save_as_a_clerk(workbook)
+        saved.append(workbook.read_bytes())
+        return write(*arguments, **options)
+
+    workbook, write, saved = tmp_path / "2024_02.xlsx", publishing.write_workbooks, []
+    save_as_a_clerk(workbook, amounts="")
+    monkeypatch.setattr(publishing, "write_workbooks", save_first)
+    with pytest.raises(SkippedWorkbooks, match="2024_02.xlsx .saved meanwhile"):
+        publishing.publish_overview_workbooks(frame(spark, DELIVERIES, NOTES), str(tmp_path))
+    assert [workbook.read_bytes()] == saved and len(files_under(tmp_path)) == 3
+
+
 def test_a_month_stays_stale_until_its_workbook_can_be_read(spark, tmp_path):
     store, folder = new_store(spark, tmp_path / "store", NOTES), tmp_path / "reports"
     publish = partial(publishing.publish_overview_workbooks, folder=str(folder))
