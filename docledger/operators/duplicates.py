@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.operators.components import connected_components
-from docledger.operators.joins import flag_matches, lookup, probe
+from docledger.operators.joins import flag_matches, lookup, pair_up, probe
 from docledger.schemas import NOTE_KEY, PAGE_KEY, SOURCE_BUCKET, Table
 from docledger.session import materialize, materialize_observed
 
@@ -150,12 +150,13 @@ def conflicts(notes: DataFrame, deliveries: DataFrame) -> DataFrame:
         for field in _PRINTED_FIELDS
     )
     differences = (
-        lookup(with_year(deliveries), versions, NOTE_KEY, "inner")
+        pair_up(with_year(deliveries), versions, NOTE_KEY)
         .withColumnRenamed("id", "delivery_id")
         .select(*NOTE_KEY, "version", "delivery_id", F.inline(F.array(*comparisons)))
         .where("page_value != stored_value")
     )
-    return pages.join(differences, [*NOTE_KEY, "version"]).drop(*NOTE_KEY, "version")
+    found = pair_up(differences, pages, [*NOTE_KEY, "version"])
+    return found.select(*PAGE_KEY, "delivery_id", "column_name", "page_value", "stored_value")
 
 
 def compare_with_stored(notes: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.session import fan_out, materialize_observed
+
 _RANGE_BLOCK_BITS = 10
+_BAND_ROWS = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,6 +49,29 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, found, keys).withColumn(flag, F.col(flag).isNotNull())
 
 
+def pair_up(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for results that are pairs, where a key may have many rows on both sides.
+
+    Adaptive execution splits a join by its input, and does not see the output grow. So a key's
+    partners are dealt into bands, and its rows are sent to each band. `partners` is read several
+    times, and should be the smaller side.
+    """
+    sizes = partners.groupBy(*keys).agg(F.ceil(F.count("*") / _BAND_ROWS).alias("_bands"))
+    crowded, seen = materialize_observed(sizes.where("_bands > 1"), "crowded", keys=F.count("*"))
+    if not seen["keys"]:
+        return lookup(rows, partners, keys, "inner")
+
+    def banded(side: DataFrame, band: Column) -> DataFrame:
+        return lookup(side, crowded, keys, "inner").withColumn("_band", band).drop("_bands")
+
+    own_band = F.pmod(F.xxhash64(*partners.columns), F.col("_bands"))
+    copies = banded(rows, F.expr("explode(sequence(0, _bands - 1))"))
+    copies = fan_out(copies, F.xxhash64(*copies.columns))
+    in_bands = lookup(copies, banded(partners, own_band), [*keys, "_band"], "inner").drop("_band")
+    others = lookup(rows, lookup(partners, crowded, keys, "left_anti"), keys, "inner")
+    return others.unionByName(in_bands)
+
+
 def points_in_ranges(
     ranges: DataFrame,
     points: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docledger.operators.alerts import gap_messages
 from docledger.operators.duplicates import with_year
+from docledger.operators.joins import pair_up
 from docledger.plans.upkeep import apply_status_events
 from docledger.schemas import NUMBER_KEY, Table
 from docledger.session import materialize
@@ -71,17 +72,15 @@ def track_resolutions(
 def _match_arrivals(store: Store, batch: DataFrame) -> None:
     """Pair new alerts with all deliveries, and earlier alerts with the new deliveries."""
 
-    def pairs(alerts: DataFrame, notes: DataFrame) -> DataFrame:
-        alerts = alerts.where("is_alert").alias("alert")
-        notes = notes.where("not is_alert").alias("note")
-        return alerts.join(notes, list(NUMBER_KEY)).selectExpr(
-            "alert.id as message_id",
-            "note.id as delivery_id",
-            *NUMBER_KEY,
-            "datediff(note.day, alert.day) as wait_days",
-        )
+    def alerts(rows: DataFrame) -> DataFrame:
+        return rows.where("is_alert").selectExpr(*NUMBER_KEY, "id as message_id", "day as raised")
+
+    def notes(rows: DataFrame) -> DataFrame:
+        return rows.where("not is_alert").selectExpr(*NUMBER_KEY, "id as delivery_id", "day")
 
     earlier = store.read(ARRIVALS)
     new = store.append(ARRIVALS, batch)
     earlier = earlier.where(F.col("year").isin(new.agg(F.collect_set("year")).first()[0]))
-    store.append(RESOLUTIONS, pairs(new, earlier.union(new)).union(pairs(earlier, new)))
+    of_new_alerts = pair_up(notes(earlier.union(new)), alerts(new), NUMBER_KEY)
+    pairs = of_new_alerts.unionByName(pair_up(alerts(earlier), notes(new), NUMBER_KEY))
+    store.append(RESOLUTIONS, pairs.withColumn("wait_days", F.datediff("day", "raised")))

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from docledger.functions.periods import in_period
 from docledger.operators import duplicates, gaps, reports, statistics
 from docledger.operators.extraction import parse_pages
-from docledger.operators.joins import lookup, probe
+from docledger.operators.joins import lookup, pair_up, probe
 from docledger.operators.ordering import number_rows
 from docledger.plans.history import recorded_keys
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NOTE_KEY, NOTE_PAGES, QUARANTINE
 from docledger.sources.store import Store
 from docledger.sources.tables import read_table
-from tests.support import delivery, frame, settings_of
+from tests.support import delivery, frame, rows_of, settings_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -110,3 +110,13 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark):
     with settings_of(spark, NO_BROADCASTS | small_partitions):
         firsts = rows.groupBy("key").agg(F.min("id").alias("first"))
         assert largest_task_share(lookup(rows, firsts, ["key"]).where("first <= id")) < 0.2
+
+
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_come_from_many_tasks(spark):
+    def side(name):
+        rows = spark.range(900, numPartitions=1)
+        return rows.selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) as key", f"id as {name}")
+
+    pairs = pair_up(side("one"), side("other"), ["key"])
+    assert rows_of(pairs) == rows_of(side("one").join(side("other"), "key"))
+    assert largest_task_share(pairs) < 0.2
