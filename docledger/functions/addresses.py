@@ -11,11 +11,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docledger.functions.text import clean_text, let, unicode_pattern
+from docledger.functions.text import sql_text, unicode_pattern
 from docledger.presets import AddressLayout
 
 _ENDS = "struct<company int, town int>"
-# For each part that could start on a line, the numbers of the last lines it could then have.
+# For each part that could start on a line, the numbers of the last lines it would then have.
 _PARTS = {
     "rest_of_town": "int",
     "town": "int",
@@ -24,72 +24,94 @@ _PARTS = {
     "address": _ENDS,
     "topmost": f"struct<label int, ends {_ENDS}>",
 }
+# Line number `n`, which has kept its carriage return.
+_LINE = "element_at(lines, n)"
 
 
-def find_address(text: Column, layout: AddressLayout) -> Column:
-    """The first address of a layout as `layout`, `company` and `site` in clean upper case, or null.
+def find_address(text: str, layout: AddressLayout) -> Column:
+    """A column's first address of a layout, as `layout`, `company` and `site` are printed, or null.
 
     The company takes as many lines as leave room for the rest, and then the town does.
     """
-
-    def read(lines: Column) -> Column:
-        upwards = F.sequence(F.size(lines), F.lit(1), F.lit(-1))
-        nothing = F.struct(*(F.lit(None).cast(kind).alias(part) for part, kind in _PARTS.items()))
-        return F.aggregate(
-            upwards,
-            nothing,
-            lambda below, number: _step(below, F.element_at(lines, number), number, layout),
-            lambda top: _fields(lines, top["topmost"], layout),
-        )
-
-    from_label = F.substr(text, F.instr(text, layout.label))
-    to_last_town = unicode_pattern(rf"(?s)\A.*{layout.province}\r(?=\n)")
-    lines = F.split(F.regexp_extract(from_label, to_last_town, 0), "\n")
-    return F.when(text.contains(layout.label), let(lines, read))
-
-
-def _step(below: Column, line: Column, number: Column, layout: AddressLayout) -> Column:
-    """`_PARTS` for a line, which has kept its carriage return, from those for the line below."""
-
-    def is_all(pattern: str) -> Column:
-        return line.rlike(unicode_pattern(rf"\A{pattern}\z"))
-
-    def town(opening: str, least: int) -> Column:
-        start, end = f"(?:{opening}){layout.town}", below["rest_of_town"]
-        runs_on = F.when(end.isNotNull() & is_all(f"{start}*+"), end)
-        return runs_on.when(is_all(rf"{start}{{{least},}}{layout.province}\r"), number)
-
-    def company(may_end: Column) -> Column:
-        rest = below["street_and_town" if layout.has_street else "town"]
-        here = F.struct(number.alias("company"), rest.alias("town"))
-        ends = F.coalesce(below["rest_of_address"], F.when(rest.isNotNull() & may_end, here))
-        return F.when(ends.isNotNull() & is_all(f"{layout.company}*+"), ends)
-
-    is_closed = line.endswith("\r")
-    has_text = is_closed & (line != "\r")
-    label = re.escape(layout.label) + (r"\r\z" if layout.label_ends_line else "(?s:..)")
-    announces = below["address"].isNotNull() & is_closed & line.rlike(label)
-    found = F.struct(number.alias("label"), below["address"].alias("ends"))
-    return F.struct(
-        town("", least=0).alias("rest_of_town"),
-        town(layout.postcode, least=1).alias("town"),
-        F.when(has_text, below["town"]).alias("street_and_town"),
-        company(is_closed).alias("rest_of_address"),
-        company(has_text).alias("address"),
-        F.when(announces, found).otherwise(below["topmost"]).alias("topmost"),
+    label, usual = re.escape(layout.label), _one_line_each(layout)
+    leaves_no_choice = _pattern(rf"\A(?>(?s:.*?){label}){usual}(?!(?s:.*){layout.province}\r\n)")
+    company, site = (f"regexp_extract({text}, {_pattern(label + usual)}, {n})" for n in (1, 2))
+    return F.expr(
+        f"""
+        case when not contains({text}, {sql_text(layout.label)}) then null
+             when {text} rlike {leaves_no_choice}
+             then struct({sql_text(layout.name)} as layout, {company} as company, {site} as site)
+             else {_pass_over_lines(text, layout)} end
+        """
     )
 
 
-def _fields(lines: Column, found: Column, layout: AddressLayout) -> Column:
-    def after(line: Column, last: Column) -> Column:
-        return F.array_join(F.slice(lines, line + 1, last - line), "\n")
+def _one_line_each(layout: AddressLayout) -> str:
+    """A pattern for what follows the label if each part of the address has one line.
 
-    ends = found["ends"]
-    town_lines = after(ends["company"] + int(layout.has_street), ends["town"])
-    bare_town = unicode_pattern(rf"(?s)\A(?:{layout.postcode})(.+){layout.province}\r\z")
-    fields = F.struct(
-        F.lit(layout.name).alias("layout"),
-        clean_text(after(found["label"], ends["company"])).alias("company"),
-        clean_text(F.regexp_extract(town_lines, bare_town, 1)).alias("site"),
-    )
-    return F.when(found.isNotNull(), fields)
+    If no later line ends like a town, as on most pages, there is no other reading to look for.
+    """
+    first = r"\r\n" if layout.label_ends_line else r"[^\n]+\r\n"
+    street = r"[^\n]+\r\n" if layout.has_street else ""
+    company, town = (rf"([{chars}&&[^\n]]+)" for chars in (layout.company, layout.town))
+    return rf"{first}{company}\r\n{street}(?:{layout.postcode}){town}{layout.province}\r\n"
+
+
+def _pass_over_lines(text: str, layout: AddressLayout) -> str:
+    """SQL that reads the lines from the last that could end a town up to the first label."""
+    label, to_last_town = sql_text(layout.label), _pattern(rf"(?s)\A.*{layout.province}\r(?=\n)")
+    stretch = f"regexp_extract(substr({text}, instr({text}, {label})), {to_last_town}, 0)"
+    nothing = ", ".join(f"cast(null as {kind}) as {part}" for part, kind in _PARTS.items())
+    return rf"""transform(array(split({stretch}, '\n')), lines -> aggregate(
+        sequence(size(lines), 1, -1),
+        struct({nothing}),
+        (below, n) -> {_step(layout)},
+        top -> {_fields("top.topmost", layout)}))[0]"""
+
+
+def _step(layout: AddressLayout) -> str:
+    """SQL for the `_PARTS` of a line, from those of the line `below`."""
+
+    def is_all(pattern: str) -> str:
+        whole = _pattern(rf"\A{pattern}\z")
+        return f"{_LINE} rlike {whole}"
+
+    def town(opening: str, least: int) -> str:
+        start = f"(?:{opening}){layout.town}"
+        is_last = is_all(rf"{start}{{{least},}}{layout.province}\r")
+        runs_on = f"below.rest_of_town is not null and {is_all(start + '*+')}"
+        return f"case when {runs_on} then below.rest_of_town when {is_last} then n end"
+
+    def company(may_end: str) -> str:
+        rest = "below.street_and_town" if layout.has_street else "below.town"
+        has_end = f"(below.rest_of_address is not null or {rest} is not null and {may_end})"
+        ends = f"coalesce(below.rest_of_address, struct(n as company, {rest} as town))"
+        return f"if({has_end} and {is_all(layout.company + '*+')}, {ends}, null)"
+
+    is_closed = rf"endswith({_LINE}, '\r')"
+    has_text = rf"{is_closed} and {_LINE} != '\r'"
+    label = _pattern(re.escape(layout.label) + (r"\r\z" if layout.label_ends_line else "(?s:..)"))
+    announces = f"below.address is not null and {is_closed} and {_LINE} rlike {label}"
+    return f"""struct(
+        {town("", least=0)} as rest_of_town,
+        {town(layout.postcode, least=1)} as town,
+        if({has_text}, below.town, null) as street_and_town,
+        {company(is_closed)} as rest_of_address,
+        {company(has_text)} as address,
+        if({announces}, struct(n as label, below.address as ends), below.topmost) as topmost)"""
+
+
+def _fields(found: str, layout: AddressLayout) -> str:
+    def after(line: str, last: str) -> str:
+        return rf"array_join(slice(lines, {line} + 1, {last} - ({line})), '\n')"
+
+    town = after(f"{found}.ends.company + {int(layout.has_street)}", f"{found}.ends.town")
+    bare_town = _pattern(rf"(?s)\A(?:{layout.postcode})(.+){layout.province}\r\z")
+    return f"""if({found} is null, null, struct(
+        {sql_text(layout.name)} as layout,
+        {after(f"{found}.label", f"{found}.ends.company")} as company,
+        regexp_extract({town}, {bare_town}, 1) as site))"""
+
+
+def _pattern(pattern: str) -> str:
+    return sql_text(unicode_pattern(pattern))

@@ -15,6 +15,11 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A string as a literal of Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often `body` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docledger import presets
 from docledger.functions.addresses import find_address
 from docledger.functions.names import is_accepted
-from docledger.functions.text import day_first_date, grouped_int, unicode_pattern
+from docledger.functions.text import clean_text, day_first_date, grouped_int, unicode_pattern
 from docledger.operators.constraints import breaks_a_limit, limit_tests
 from docledger.presets import DELIVERY_NOTE, PageRules
 from docledger.schemas import HEADER_FIELDS, NOTE_FIELDS, PAGE_KEY
@@ -52,8 +52,9 @@ def extract_header(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFr
 
 def extract_consignee(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:
     """Add `layout`, `company` and `site`, from the right-hand address or else the left-hand one."""
-    found = (find_address(F.col("text"), layout) for layout in rules.addresses)
-    return _add_fields(pages, pages, F.coalesce(*found))
+    found = F.coalesce(*(find_address("text", layout) for layout in rules.addresses))
+    cleaned = (clean_text(F.col(f"_cut.{part}")).alias(part) for part in ("company", "site"))
+    return _add_fields(pages, pages.withColumn("_cut", found), F.struct("_cut.layout", *cleaned))
 
 
 def extract_quantity(pages: DataFrame, rules: PageRules = DELIVERY_NOTE) -> DataFrame:

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docledger.functions.text import sql_text
+
 
 @dataclass(frozen=True)
 class BucketedFolder:
@@ -23,11 +25,11 @@ class BucketedFolder:
             writer.saveAsTable(name, "parquet", path=self.path)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        keys, path = ", ".join(self.keys), self.path.replace("\\", "\\\\").replace("'", "\\'")
+        keys, path = ", ".join(self.keys), sql_text(self.path)
         with _passing_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema}) USING parquet CLUSTERED BY ({keys}) "
-                f"SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+                f"SORTED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION {path}"
             )
             return spark.table(name)
 

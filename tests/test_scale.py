@@ -41,7 +41,10 @@ def largest_task_share(rows) -> float:
 
 def test_each_rule_searches_a_page_once_without_python_or_a_shuffle(table, plan):
     steps = plan(parse_pages(table(NOTE_PAGES)).where("error is null"))
-    assert (steps.count("regexp_extract(text#"), steps.count("instr(text#")) == (3, 2)
+    once = "D\\.D\\.T\\. (", "Quantità Prezzo", "Peso soggetto"
+    searches = re.findall(r"regexp_extract\(text#\d+, (.{20})", steps)
+    assert [sum(start in search for search in searches) for start in once] == [1, 1, 1]
+    assert (steps.count("RLIKE(text#"), steps.count("instr(text#")) == (2, 2)
     assert not re.search("Python|Arrow|Exchange", steps)
 
 
