@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.operators.components import connected_components
-from docledger.operators.joins import flag_matches, lookup, pair_up, probe
+from docledger.operators.joins import flag_matches, lookup, pair_up
 from docledger.schemas import NOTE_KEY, PAGE_KEY, SOURCE_BUCKET, Table
 from docledger.session import materialize, materialize_observed
 
@@ -86,14 +86,15 @@ class StoredKeys:
 def first_new_notes(candidates: DataFrame, stored: StoredKeys) -> DataFrame:
     """Both keys of the one page to accept for each note that is not stored yet.
 
-    `candidates` has the page key and the note key. A page that is stored already is out, and does
+    `candidates` are distinct pages with both keys. A page that is stored already is out, and does
     not block a later page with the same note; of the others, the first by (source, page) wins.
 
     The two keys are tested in two equi-joins, since one join on either would be a nested loop.
     Copies of a note collapse before the shuffle, so a note sent a million times is no hot key.
     """
+    held = stored.pages.select(*PAGE_KEY).distinct().join(candidates, list(PAGE_KEY), "left_semi")
     firsts = (
-        lookup(candidates, probe(stored.pages, candidates, PAGE_KEY), PAGE_KEY, "left_anti")
+        candidates.join(held, list(PAGE_KEY), "left_anti")
         .groupBy(*NOTE_KEY)
         .agg(F.min(F.struct(*PAGE_KEY)).alias("first"))
     )

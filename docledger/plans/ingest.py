@@ -101,7 +101,15 @@ def record_pages(
 
 def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFrame:
     """Route parsed pages and make the changes that follow. Returns the routed pages."""
-    messages, quarantine = store.read(MESSAGES), store.read(QUARANTINE)
+    with store.transaction():
+        routed = log_decisions(store, notes, run_time)
+        carry_out(store, routed)
+    return routed
+
+
+def log_decisions(store: Store, notes: DataFrame, run_time: datetime) -> DataFrame:
+    """Route parsed pages, give ids to the rows that they will add, and put that in `PAGE_LOG`."""
+    quarantine = store.read(QUARANTINE)
 
     def last_message_id() -> int:
         # A quarantine row whose message is missing must not come to share a new page's message.
@@ -115,16 +123,25 @@ def record_notes(store: Store, notes: DataFrame, run_time: datetime) -> DataFram
         partial(store.last_id, QUARANTINE),
     )
     decisions = routing.with_new_ids(routed, *last_ids).withColumn("run_time", local_time(run_time))
+    return store.append(PAGE_LOG, decisions)
+
+
+def carry_out(store: Store, routed: DataFrame) -> None:
+    """Change deliveries, messages and quarantine as `log_decisions` has said."""
+    messages, quarantine = store.read(MESSAGES), store.read(QUARANTINE)
     with store.transaction():
-        routed = store.append(PAGE_LOG, decisions)
-        store.write(
-            Change(APPEND, DELIVERIES, routing.new_deliveries(routed)),
-            Change(APPEND, MESSAGES, routing.new_messages(routed)),
-            Change(APPEND, QUARANTINE, routing.new_quarantine_rows(routed)),
-            Change(UPSERT, MESSAGES, routing.settled_messages(routed, messages)),
-            Change(UPSERT, QUARANTINE, routing.settled_quarantine_rows(routed, quarantine)),
+        concurrently(
+            store.spark,
+            lambda: store.write(Change(APPEND, DELIVERIES, routing.new_deliveries(routed))),
+            lambda: store.write(
+                Change(APPEND, MESSAGES, routing.new_messages(routed)),
+                Change(UPSERT, MESSAGES, routing.settled_messages(routed, messages)),
+            ),
+            lambda: store.write(
+                Change(APPEND, QUARANTINE, routing.new_quarantine_rows(routed)),
+                Change(UPSERT, QUARANTINE, routing.settled_quarantine_rows(routed, quarantine)),
+            ),
         )
-    return routed
 
 
 def unused_name(store: Store, name: str) -> str:

@@ -133,13 +133,13 @@ class Intake:
         ends = materialize(ends, "moves")
         marks = store.read(MARKS).join(ends.select("source", "stays"), "source", "left")
         marks = marks.withColumn("path", F.expr("if(stays, origin, path)"))
-        archived, *_ = store.write(
+        written = store.write(
             Change(APPEND, ARCHIVE_LOG, ends.where("target is not null")),
             Change(REPLACE, MARKS, marks.where("stays is not false")),
             Change(REPLACE, CLAIMS, store.read(CLAIMS).join(ends, "source", "left_anti")),
             Change(REPLACE, MOVES, store.read(MOVES).where("false")),
         )
-        return archived
+        return next(written)
 
 
 def _spread(rows: DataFrame) -> DataFrame:

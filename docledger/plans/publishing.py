@@ -266,10 +266,14 @@ def note_stale_reports(store: Store, changed: DataFrame, run_time: datetime) ->
     store.upsert(REPORT_LOG, reports.reported_months(changed).withColumns(state))
 
 
-def publish_added(store: Store, added: DataFrame, run_time: datetime, publish: Publisher) -> None:
-    """Rewrite the months of a run's deliveries. One that cannot be rewritten is noted as stale."""
+def publish_added(
+    store: Store, earlier: DataFrame, added: DataFrame, run_time: datetime, publish: Publisher
+) -> None:
+    """Rewrite the months that a run adds deliveries to. One that is skipped is noted as stale."""
+    months = reports.list_months(added)
+    deliveries = reports.delivered_in(earlier, months).selectExpr(*added.columns).union(added)
     try:
-        publish_months(store.read_partitioned(DELIVERIES), reports.list_months(added), publish)
+        publish_months(deliveries, months, publish)
     except SkippedWorkbooks as left:
         _log.warning("%s", left)
         note_stale_reports(store, reports.delivered_in(added, left.months), run_time)

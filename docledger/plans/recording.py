@@ -11,11 +11,12 @@ from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only, parse_pages
 from docledger.operators.joins import flag_matches
-from docledger.plans.ingest import Run, record_pages
+from docledger.operators.plates import snap_plates
+from docledger.plans.ingest import Run, carry_out, log_decisions
 from docledger.plans.intake import ARCHIVE_LOG, ARRIVAL, MARKS, Intake
 from docledger.plans.publishing import publish_added, publish_overview_workbooks
 from docledger.plans.upkeep import raise_gap_alerts
-from docledger.schemas import PAGE_KEY, Table
+from docledger.schemas import DELIVERIES, FLEET, PAGE_KEY, Table
 from docledger.session import concurrently, fan_out, materialize
 from docledger.sources.blobs import flat_map, list_files, read_files
 from docledger.sources.files import file_digest, qualify
@@ -64,15 +65,21 @@ def record_inbox(
     run, intake = Run(store, f"record {run_time.isoformat()}"), Intake(store, inbox, archive, claim)
     folder, discards = report_folder or f"{store.location}/reports", f"{inbox}/{DISCARD_FOLDER}"
     publish = partial(publish_overview_workbooks, folder=folder, prices=prices)
+
+    def change_tables(routed: DataFrame) -> None:
+        carry_out(store, routed)
+        raise_gap_alerts(store, run_time)
+
     intake.resume()
     if not store.has_committed(run.name):
         files = intake.take(list_files(store.spark, inbox))
         with store.transaction(run.name):
-            routed = record_pages(store, readable_pages(files, reader), run_time)
+            routed = log_decisions(store, notes_in(store, files, reader), run_time)
+            earlier, added = store.read_partitioned(DELIVERIES), routing.new_deliveries(routed)
             concurrently(
                 store.spark,
-                lambda: publish_added(store, routing.new_deliveries(routed), run_time, publish),
-                lambda: raise_gap_alerts(store, run_time),
+                lambda: publish_added(store, earlier, added, run_time, publish),
+                lambda: change_tables(routed),
                 lambda: write_discarded_pages(store, files, routed, discards, reader),
                 lambda: log_files(store, files, routed, run_time),
             )
@@ -143,6 +150,11 @@ def readable_pages(files: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
     return decode_pages(files, reader).where("readable").drop("readable")
 
 
+def notes_in(store: Store, files: DataFrame, reader: PdfReader = PlainPdf) -> DataFrame:
+    """`read_notes` for distinct files. No page of those comes twice, so none is shuffled."""
+    return snap_plates(parse_pages(readable_pages(files, reader)), store.read(FLEET))
+
+
 def log_files(store: Store, files: DataFrame, routed: DataFrame, run_time: datetime) -> None:
     """Log and mark the files of `Intake.take`, within the transaction that records them."""
     stats = files.join(routing.file_stats(routed), "source", "left").fillna(0)

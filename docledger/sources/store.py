@@ -17,17 +17,19 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.schemas import LEDGER_TABLES, Table, ddl
-from docledger.session import concurrently, empty_frame, scratch_path
+from docledger.session import concurrently, empty_frame, fan_out, scratch_path
 from docledger.sources import files
 from docledger.sources.tables import table_path
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 # A column of upserted rows that says which of those with one key is the latest.
 _VERSION = "_version"
+# Of a folder, the ids that differ only in so many bits are written by one task.
+_FILE_ID_BITS = 22
 
 _log = logging.getLogger(__name__)
 
@@ -133,7 +135,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows: what was appended, with the upserted rows laid over it."""
-        return self.read_partitioned(table).select(*table.columns)
+        return _own_columns(self.read_partitioned(table), table)
 
     def read_partitioned(self, table: Table) -> DataFrame:
         """`read` with the table's partition columns. A filter on those skips whole folders."""
@@ -143,7 +145,7 @@ class Store:
         if not upserts:
             return rows
         newer = self._scan(table, upserts, {_VERSION: "int"})
-        kept = rows.join(newer.select(*table.key), list(table.key), "left_anti")
+        kept = rows.join(newer, list(table.key), "left_anti").selectExpr(*rows.columns)
         if len(upserts) > 1:
             latest = F.max_by(F.struct(*rows.columns), _VERSION).alias("latest")
             newer = newer.groupBy(*table.key).agg(latest).select("latest.*")
@@ -152,7 +154,7 @@ class Store:
     def written(self, table: Table, name: str, mode: str = APPEND) -> tuple[DataFrame, int]:
         """The rows that the named transaction wrote to a table in one mode, and their number."""
         parts = [p for p in dict(self._commits)[name] if (p.table, p.mode) == (table.name, mode)]
-        return self._scan(table, parts).select(*table.columns), sum(p.row_count for p in parts)
+        return _own_columns(self._scan(table, parts), table), sum(p.row_count for p in parts)
 
     def appended_after(self, table: Table, other: Table) -> tuple[DataFrame, int] | None:
         """The rows appended since the last write to `other`, and their number.
@@ -164,7 +166,7 @@ class Store:
         later = [part for part in parts[last + 1 :] if part.row_count or part.mode == REPLACE]
         if any(part.mode != APPEND for part in later):
             return None
-        return self._scan(table, later).select(*table.columns), sum(p.row_count for p in later)
+        return _own_columns(self._scan(table, later), table), sum(p.row_count for p in later)
 
     def last_id(self, table: Table) -> int:
         """The highest `id` ever written. Writes note it, so only an adopted table is scanned."""
@@ -180,7 +182,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, whose ids must lie above `last_id`, and return them as stored."""
-        return self.write(Change(APPEND, table, rows))[0]
+        return next(self.write(Change(APPEND, table, rows)))
 
     def append_if_any(self, table: Table, rows: DataFrame) -> None:
         """`append`, but without a commit if there turn out to be no rows."""
@@ -195,19 +197,17 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self.write(Change(REPLACE, table, rows))[0]
+        return next(self.write(Change(REPLACE, table, rows)))
 
-    def write(self, *changes: Change) -> list[DataFrame]:
-        """Write independent changes side by side, and return the written folders."""
+    def write(self, *changes: Change) -> Iterator[DataFrame]:
+        """Write independent changes side by side. Each written folder is opened when asked for."""
         if len({(change.mode, change.table.name) for change in changes}) < len(changes):
             raise ValueError("combine the changes of one mode to one table")
         with self.transaction():
             parts = concurrently(self.spark, *(partial(self._write, c) for c in changes))
             self._pending.extend(parts)
-        tables = [change.table for change in changes]
-        return [
-            self._scan(table, [part]).select(*table.columns) for table, part in zip(tables, parts)
-        ]
+        written = zip((change.table for change in changes), parts)
+        return (_own_columns(self._scan(table, [part]), table) for table, part in written)
 
     def compact(self, table: Table, *order: str) -> None:
         """Rewrite a table as one folder, sorted so that range filters can skip most files."""
@@ -217,13 +217,11 @@ class Store:
     def _write(self, change: Change) -> Part:
         table, written = change.table, Observation()
         rows = change.rows.selectExpr(*(f"cast({c} as {t}) {c}" for c, t in table.types.items()))
-        rows = rows.withColumns(_partition_values(table))
+        rows = _with_partitions(rows, table)
         if change.order:
             rows = rows.sortWithinPartitions(*table.partitions, *change.order)
         elif table.partitions:
-            # Else every task would write to every folder. A large folder is still shared out.
-            rows = rows.hint("rebalance", *table.partitions)
-            rows = rows.sortWithinPartitions(*table.partitions, *table.key)
+            rows = _by_folder(rows, table).sortWithinPartitions(*table.partitions, *table.key)
         if change.mode == UPSERT:
             rows = rows.withColumn(_VERSION, F.lit(len(self._parts(table))))
         figures = [F.count("*").alias("row_count")]
@@ -246,15 +244,15 @@ class Store:
 
     def _scan(self, table: Table, parts: list[Part], extra: dict | None = None) -> DataFrame:
         added = {name: "int" for name in table.partitions if name not in table.types}
-        types, derived = table.types | added | (extra or {}), _partition_values(table)
+        types = table.types | added | (extra or {})
         scans = [
-            self.spark.read.schema(table.schema).parquet(part.path).withColumns(derived)
+            _with_partitions(self.spark.read.schema(table.schema).parquet(part.path), table)
             for part in parts
             if part.is_adopted
         ]
         if paths := [f"{self.location}/{part.path}" for part in parts if part.row_count]:
             reader = self.spark.read.option("basePath", f"{self.location}/{table.name}")
-            scans.append(reader.schema(ddl(types)).parquet(*paths).select(*types))
+            scans.append(reader.schema(ddl(types)).parquet(*paths).selectExpr(*types))
         return reduce(DataFrame.unionByName, scans or [empty_frame(self.spark, ddl(types))])
 
     def _next_commit_path(self) -> str:
@@ -265,5 +263,17 @@ def commit_path(location: str, number: int) -> str:
     return f"{location}/_commits/{number:08d}.json"
 
 
-def _partition_values(table: Table) -> dict[str, Column]:
-    return {name: F.expr(sql) for name, sql in table.partitions.items()}
+def _by_folder(rows: DataFrame, table: Table) -> DataFrame:
+    """Keep every task from writing to every folder, but share out a folder with many rows."""
+    if table.key == ("id",):
+        return fan_out(rows, *table.partitions, F.shiftright("id", _FILE_ID_BITS))
+    return rows.hint("rebalance", *table.partitions)
+
+
+def _with_partitions(rows: DataFrame, table: Table) -> DataFrame:
+    values = {name: F.expr(sql) for name, sql in table.partitions.items()}
+    return rows.withColumns(values) if values else rows
+
+
+def _own_columns(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.selectExpr(*table.columns) if table.partitions else rows

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docledger.operators.routing import new_deliveries, read_notes
+from docledger.operators.routing import new_deliveries
 from docledger.plans import recording
-from docledger.plans.ingest import list_days, record_notes, split_by_day, unused_name
+from docledger.plans.ingest import carry_out, list_days, log_decisions, split_by_day, unused_name
 from docledger.plans.intake import Intake
 from docledger.plans.publishing import Publisher, note_stale_reports, publish_stale_reports
 from docledger.plans.upkeep import raise_gap_alerts
-from docledger.schemas import FLEET
 from docledger.session import concurrently
 from docledger.sources.folder_stream import stream_listings
 from docledger.sources.pdf_file import PdfReader, PlainPdf
@@ -52,16 +51,19 @@ def watch_inbox(
             publish_stale_reports(store, publish)
 
     def run(files: DataFrame, notes: DataFrame, run_time: datetime) -> None:
-        routed = record_notes(store, notes, run_time)
-        steps = [lambda: recording.log_files(store, files, routed, run_time)]
+        def change_tables() -> None:
+            carry_out(store, routed)
+            if gap_alerts:
+                raise_gap_alerts(store, run_time)
+
+        routed = log_decisions(store, notes, run_time)
+        steps = [change_tables, lambda: recording.log_files(store, files, routed, run_time)]
         if discard_folder:
             steps.append(
                 lambda: recording.write_discarded_pages(
                     store, files, routed, discard_folder, reader
                 )
             )
-        if gap_alerts:
-            steps.append(lambda: raise_gap_alerts(store, run_time))
         if publish:
             steps.append(lambda: note_stale_reports(store, new_deliveries(routed), run_time))
         concurrently(store.spark, *steps)
@@ -72,7 +74,7 @@ def watch_inbox(
         arrived = F.lit(arrival_day) if arrival_day else F.to_date("modified_at")
         files = intake.take(listing).withColumn("day", arrived)
         if days := list_days(files):
-            notes = read_notes(recording.readable_pages(files, reader), store.read(FLEET))
+            notes = recording.notes_in(store, files, reader)
             if len(days) > 1:
                 notes = split_by_day(notes.join(files.select("source", "day"), "source"))
             else:

@@ -124,5 +124,6 @@ def test_a_refresh_reads_only_the_folders_of_its_months(spark, store, tmp_path,
 
     assert spoil(tmp_path / DELIVERIES.name, but=["delivery_month=202501"]) == 10
     published = []
-    publishing.publish_added(store, added, NOW, lambda rows: published.extend(rows_of(rows, "id")))
+    publishing.note_stale_reports(store, added, NOW)
+    publishing.publish_stale_reports(store, lambda rows, **_: published.extend(rows_of(rows, "id")))
     assert published == [(3000,), (3001,)]

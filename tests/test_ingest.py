@@ -157,7 +157,7 @@ def test_a_run_that_fails_between_its_writes_leaves_no_trace(spark, tmp_path, mo
         patch.setattr(routing, "new_messages", lambda routed: routed.select("source"))
         with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
             ingest(Store(spark, location), pages, NOW)
-    assert list(tmp_path.glob("deliveries/*/year=*/*.parquet"))
+    assert list(tmp_path.glob("deliveries/*/year=*/delivery_month=*/*.parquet"))
     assert sizes() == [0, 0, 0]
 
     for _ in range(2):

@@ -157,7 +157,8 @@ def test_a_month_stays_stale_until_its_workbook_can_be_read(spark, tmp_path):
     publish = partial(publishing.publish_overview_workbooks, folder=str(folder))
     folder.mkdir()
     (folder / "2024_02.xlsx").write_bytes(b"PK half saved")
-    publishing.publish_added(store, store.read(DELIVERIES), NOW, publish)
+    added = store.read(DELIVERIES)
+    publishing.publish_added(store, added.where("false"), added, NOW, publish)
     assert publishing.publish_stale_reports(store, publish) == []
 
     save_as_a_clerk(folder / "2024_02.xlsx")
