@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from docledger.llm import prefix_free, queries
+from docledger.llm import prefix_free, queries, repeats
 from docledger.llm.repeats import find_repeats, remove_repeats
 from docledger.llm.suffixes import suffix_ranks
 from tests.llm.corpus import (
@@ -108,6 +109,20 @@ def test_a_line_in_every_document_is_split_over_shards_without_loss(spark, shard
     assert_finds_repeats(documents(spark, rows), rows, 200, shard_bytes=shard_bytes)
 
 
+@pytest.mark.parametrize("crowd", [200, 1600])
+def test_no_sorted_group_grows_with_the_crowd_around_a_line(spark, monkeypatch, crowd):
+    def noted(passages, *keys):
+        groups = passages.groupBy(*keys).agg(F.sum(F.length("content")).alias("size"))
+        sizes.extend(group.size for group in groups.collect())
+        return fan_out(passages, *keys)
+
+    line, sizes, fan_out = prose("line", 25), [], repeats.fan_out
+    monkeypatch.setattr(repeats, "fan_out", noted)
+    rows = [(n, f"{prose(n, 30)} {line} {prose(n + 0.5, 30)}") for n in range(crowd)]
+    assert_finds_repeats(documents(spark, rows), rows, 200, shard_bytes=20_000)
+    assert sum(sizes) > 200 * crowd and max(sizes) < 3 * 20_000
+
+
 def test_awkward_rows(spark):
     rows = awkward_rows()
     assert_finds_repeats(with_clashing_columns(documents(spark, rows)), rows, 200)
