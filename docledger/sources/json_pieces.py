@@ -31,7 +31,7 @@ class Place(NamedTuple):
     depth: int
 
 
-def survey(file: pa.NativeFile, start: int, stop: int) -> tuple[int, int, int]:
+def summarise(file: pa.NativeFile, start: int, stop: int) -> tuple[int, int, int]:
     """A range's quotes, and how it changes the depth if it starts outside and inside a string."""
     quotes, changes = 0, np.zeros(2)
     for _, marks in _marks(file, start, stop):

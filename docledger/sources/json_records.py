@@ -14,9 +14,10 @@ from docledger.functions.text import iso_date, let, quoted
 from docledger.session import fan_out, materialize, materialize_observed
 from docledger.sources.blobs import flat_map, list_files
 from docledger.sources.files import open_file
-from docledger.sources.json_pieces import Place, plain_array, read_piece, survey
+from docledger.sources.json_pieces import Place, plain_array, read_piece, summarise
 
 SPLIT_BYTES = 8 << 20
+_OPENING_BYTES = 4096
 
 # The variant types that each column type is read from.
 _JSON_TYPES = {
@@ -76,14 +77,20 @@ def read_json_records(
 
 
 def split_files(listing: DataFrame, split_bytes: int) -> DataFrame:
-    """A row for each range of each listed file, with the `Place` of its `start` and its `stop`."""
+    """A row for each range of each listed file, with the `Place` of its `start` and its `stop`.
+
+    A file that is no array, or whose quotes or brackets do not balance, has none. It might have no
+    cut either, and so would be read whole.
+    """
 
     def measure(source: str, path: str, start: int, stop: int) -> list[tuple]:
         try:
             with open_file(path) as file:
-                return [(source, path, start, stop, *survey(file, start, stop))]
+                opening = file.read_at(min(stop, _OPENING_BYTES), 0).lstrip() if not start else b""
+                may_be_array = opening[:1] in (b"", b"[")
+                return [(source, path, start, stop, may_be_array, *summarise(file, start, stop))]
         except FileNotFoundError:
-            return [(source, path, start, stop, 0, 0, 0)]
+            return [(source, path, start, stop, False, 0, 0, 0)]
 
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes).cast("bigint"))
     ranges = listing.withColumn("start", F.explode(starts)).select(
@@ -92,20 +99,23 @@ def split_files(listing: DataFrame, split_bytes: int) -> DataFrame:
     measured = flat_map(
         fan_out(ranges, "source", "start"),
         measure,
-        "source string, path string, start bigint, stop bigint, "
+        "source string, path string, start bigint, stop bigint, may_be_array boolean, "
         "quotes bigint, from_outside bigint, from_inside bigint",
     )
     # A file has one row for each range, which is some 130,000 for a terabyte.
-    so_far = Window.partitionBy("source").orderBy("start")
-    quotes, depth = F.sum("quotes").over(so_far), F.sum("change").over(so_far)
+    whole = Window.partitionBy("source")
+    quotes, depth = (F.sum(name).over(whole.orderBy("start")) for name in ("quotes", "change"))
     starts_inside = (quotes - F.col("quotes")) % 2 == 1
     change = F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside"))
-    return measured.withColumn("change", change).select(
+    balances = (F.sum("quotes").over(whole) % 2 == 0) & (F.sum("change").over(whole) == 0)
+    splits = measured.withColumn("change", change).select(
         "source",
         "path",
         _place(F.col("start"), starts_inside, depth - F.col("change")).alias("start"),
         _place(F.col("stop"), quotes % 2 == 1, depth).alias("stop"),
+        (balances & F.every("may_be_array").over(whole)).alias("is_plausible"),
     )
+    return splits.where("is_plausible").drop("is_plausible")
 
 
 def read_pieces(splits: DataFrame, fields: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docledger.sources import json_pieces
 from docledger.sources.blobs import list_files
-from docledger.sources.json_pieces import Place, read_piece, survey
+from docledger.sources.json_pieces import Place, read_piece, summarise
 from docledger.sources.json_records import read_json_records, read_pieces, split_files
 from tests.support import rows_of
 
@@ -35,7 +35,7 @@ def pieces_of(content: bytes, size: int) -> list[bytes]:
     file, place, pieces = pa.BufferReader(content), Place(0, False, 0), []
     while place.offset < len(content):
         stop = min(place.offset + size, len(content))
-        quotes, *changes = survey(file, place.offset, stop)
+        quotes, *changes = summarise(file, place.offset, stop)
         end = Place(stop, place.in_string != quotes % 2, place.depth + changes[place.in_string])
         pieces.append(read_piece(file, place, end))
         place = end
@@ -83,6 +83,9 @@ def test_the_size_of_the_splits_changes_no_row(spark, tmp_path, split_bytes):
 def test_several_tasks_parse_one_file_and_one_bad_piece_spoils_it(spark, tmp_path):
     text = json.dumps([{"type": "DF", "n": n, "site": '"},{"'} for n in range(20_000)])
     (tmp_path / "whole").write_text(text)
+    # These have no cut after their first bytes, but are never read whole.
+    for number, other in enumerate([f'{{"all": {text}}}', f"[{text}", text.replace('"', "", 1)]):
+        (tmp_path / str(number)).write_text(other)
     pieces = read_pieces(split_files(list_files(spark, str(tmp_path)), 30_000), ["n"])
     sizes = rows_of(pieces.select(F.spark_partition_id(), F.length("piece")))
     assert len({task for task, _ in sizes}) > 4 and max(size for _, size in sizes) < 30_100
