@@ -74,7 +74,8 @@ class Intake:
         """The listed files that are to be recorded, with the `path` to read and their `sha256`.
 
         Those that a stopped run had claimed are among them. A file that was taken before and has
-        only a new time is not, unless it is a page whose quarantine row has been completed since.
+        only a new time is not, unless it was unreadable, or is a page whose quarantine row has been
+        completed since.
         """
         store, marks = self.store, self.store.read(MARKS)
         waiting = accepted_only(listing).join(marks.select(*ARRIVAL), list(ARRIVAL), "left_anti")
@@ -108,7 +109,7 @@ class Intake:
         ready = waiting_pages(self.store.read(QUARANTINE)).where("not incomplete")
         marks = marks.withColumn("page_file", canonical_name(F.col("source")))
         marks = flag_matches(marks, ready, ["page_file"], "is_ready")
-        standing = marks.where("not (awaits_repair and is_ready)")
+        standing = marks.where("readable and not (awaits_repair and is_ready)")
         return standing.select("source", "sha256", "readable", "awaits_repair")
 
     def _plan_moves(self, unclaimed_too: bool) -> None:

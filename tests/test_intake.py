@@ -99,7 +99,7 @@ def test_a_stop_at_any_commit_records_each_file_once(
         os.utime(path, (0, 0))
 
     run(job := intake(archive=True, claim=claim))
-    assert rows_of(job.store.read(FILE_LOG), "source") == [(batch(1),), (batch(2),)]
+    assert rows_of(job.store.read(FILE_LOG).where("readable"), "source") == [(batch(1),)]
     assert files_under(inbox) == {archived(batch(1)): b"whole", batch(2): b"bad"}
     assert rows_of(job.store.read(ARCHIVE_LOG), "sha256") == [(sha256(b"whole").hexdigest(),)]
     assert rows_of(job.store.read(MARKS), "source") == [(batch(2),)]
@@ -124,17 +124,18 @@ def test_a_file_put_back_after_an_uncommitted_move_is_taken(intake, inbox, monke
     assert set(files_under(inbox)) == {archived(batch(1)), archived(batch(1), ".1")}
 
 
-def test_a_new_time_counts_only_for_a_page_that_can_now_be_repaired(spark, intake, inbox):
+def test_a_new_time_counts_only_where_reading_again_could_help(spark, intake, inbox):
     def send(at):
+        drop(inbox, batch(2), b"bad", at)
         for name in (batch(1, 1), batch(1, 2)):
             drop(inbox, name, b"failed page", at)
         return run(intake(), "repair_pending")
 
-    assert send(NOW) == [batch(1, 1), batch(1, 2)]
+    assert send(NOW) == [batch(1, 1), batch(1, 2), batch(2)]
     rows = [waiting_row(1, batch(1, 1), 7), waiting_row(2, batch(1, 2), None)]
     intake().store.append(QUARANTINE, frame(spark, QUARANTINE, rows))
     assert send(NOW) == []
-    assert send(LATER) == [batch(1, 1)]
+    assert send(LATER) == [batch(1, 1), batch(2)]
 
 
 def test_unclaimed_bytes_that_change_are_neither_read_nor_split_nor_archived(spark, intake, inbox):
