@@ -31,6 +31,8 @@ NEW_NOTES = Table(
     key=NOTE_KEY,
     partitions={"year": "year"},
 )
+# A row for each time that stored keys were handed to the state. Later deliveries are new to it.
+_SEEDINGS = Table("seedings", {"folder": "string"}, key=("folder",))
 # Each key as its names and its number. The page comes first, so that a page which is stored already
 # does not use up its note.
 _KEYS = {"page": (["source"], "page"), "note": (["year", "doc_type"], "doc_number")}
@@ -63,20 +65,20 @@ def pass_on_new_notes(
     recognised at any age and no micro-batch reads those tables. They enter the state through files
     in the checkpoint: all of them at the first start, and later only what other jobs have stored.
     """
-    spark, folder, commits_at_start = store.spark, f"{checkpoint}/seeds", store.commits
+    spark, folder = store.spark, f"{checkpoint}/seeds"
 
     def seed(stored: DataFrame) -> None:
         keys = [seeds_of(stored, *_KEYS[key]).withColumn("key", F.lit(key)) for key in _KEYS]
         keys[0].union(keys[1]).write.mode("append").parquet(folder)
+        store.append(_SEEDINGS, spark.range(1, numPartitions=1).withColumn("folder", F.lit(folder)))
 
     def seed_news() -> None:
-        added = store.appended_after(DELIVERIES, NEW_NOTES)
+        added = store.appended_after(DELIVERIES, _SEEDINGS)
         if added is None or added[1]:
             seed(with_year(added[0] if added else store.read(DELIVERIES)))
 
     def append(batch: DataFrame) -> None:
-        if store.commits > commits_at_start:
-            seed_news()
+        seed_news()
         store.append(NEW_NOTES, batch)
 
     if files.exists(spark, f"{folder}/_SUCCESS"):

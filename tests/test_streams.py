@@ -97,10 +97,12 @@ def test_a_stop_at_the_commit_loses_and_doubles_no_note(feed, monkeypatch, is_pu
         rows = [(batch(file), n, page_text(str(n)), NOW) for n in numbers]
         return feed(pages.pass_on_new_notes, (NOTE_PAGES, rows))
 
-    def stop(*arguments):
-        if is_published:
-            publish(*arguments)
-        raise InterruptedError
+    def stop(spark, path, content):
+        is_batch = pages.NEW_NOTES.name.encode() in content
+        if is_published or not is_batch:
+            publish(spark, path, content)
+        if is_batch:
+            raise InterruptedError
 
     publish = files.create_small_file
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
@@ -117,6 +119,15 @@ def test_a_new_checkpoint_starts_from_the_notes_passed_on(spark, feed, tmp_path)
     assert store.read(pages.NEW_NOTES).count() == 1
 
 
+def test_a_compaction_hides_no_delivery_from_the_state(spark, feed):
+    store = feed(pages.pass_on_new_notes, (NOTE_PAGES, [(batch(1), 1, page_text("1"), NOW)]))
+    store.append(DELIVERIES, frame(spark, DELIVERIES, [delivery(1, 2)]))
+    for table in (DELIVERIES, pages.NEW_NOTES):
+        store.compact(table)
+    store = feed(pages.pass_on_new_notes, (NOTE_PAGES, [(batch(2), 1, page_text("2"), NOW)]))
+    assert rows_of(store.read(pages.NEW_NOTES), "doc_number") == [(1,)]
+
+
 def test_error_rates_count_late_pages_but_not_late_copies(feed):
     hour = datetime(2020, 3, 29, 2)
     good, blank = ("x", 1, page_text(), hour.replace(minute=59)), ("y", 1, None, NOW)
