@@ -33,19 +33,16 @@ NOTE_BUCKETS = Table("note_buckets", {"folder": "string", "buckets": "int"}, key
 
 
 def recorded_keys(store: Store) -> StoredKeys:
-    """The keys of all deliveries: the pages in a folder per `bucket`, the notes mostly bucketed.
-
-    An adopted table is used in place, and so is scanned until it has been compacted.
-    """
+    """The keys of all deliveries, from `bucket_pages` and `bucket_notes` as far as those reach."""
     scanned = StoredKeys.of(store.read_partitioned(DELIVERIES))
-    if store.is_adopted(DELIVERIES):
-        return scanned
-    _catch_up(store, RECORDED_PAGES, lambda rows: with_year(rows).dropna(subset=PAGE_KEY))
-    notes, later = scanned.notes, store.appended_after(DELIVERIES, NOTE_BUCKETS)
-    if later and store.has_table(NOTE_BUCKETS):
-        earlier = _note_folder(store, *store.read(NOTE_BUCKETS).first())
-        notes = earlier.read(store.spark, NOTE_COPIES.schema), note_copies(with_year(later[0]))
-    return StoredKeys(store.read_partitioned(RECORDED_PAGES), notes)
+    pages, notes = scanned.pages, scanned.notes
+    if later := _keys_after(store, RECORDED_PAGES):
+        earlier = store.read_partitioned(RECORDED_PAGES)
+        pages = earlier.union(later.pages.selectExpr(*earlier.columns))
+    if later := _keys_after(store, NOTE_BUCKETS):
+        folder = _note_folder(store, *store.read(NOTE_BUCKETS).first())
+        notes = [folder.read(store.spark, NOTE_COPIES.schema), *later.notes]
+    return StoredKeys(pages, notes)
 
 
 def recorded_numbers(store: Store) -> DataFrame:
@@ -55,6 +52,15 @@ def recorded_numbers(store: Store) -> DataFrame:
     return words.agg(F.bit_or("bits").alias("bits"))
 
 
+def bucket_pages(store: Store) -> None:
+    """Bring the page keys up to date, which lie in a folder for each bucket of file names.
+
+    An adopted table is used in place, and so is scanned until it has been compacted.
+    """
+    if not store.is_adopted(DELIVERIES):
+        _catch_up(store, RECORDED_PAGES, lambda rows: with_year(rows).dropna(subset=PAGE_KEY))
+
+
 def bucket_notes(store: Store) -> None:
     """Shuffle the stored note keys once, so that a run shuffles only its own and newer ones."""
     place = f"{NOTE_COPIES.name}/{uuid.uuid4().hex}", shuffle_partitions(store.spark)
@@ -63,6 +69,12 @@ def bucket_notes(store: Store) -> None:
     store.replace(NOTE_BUCKETS, row.toDF(*NOTE_BUCKETS.columns))
 
 
+def _keys_after(store: Store, table: Table) -> StoredKeys | None:
+    """The keys that a derived table lacks, or None if it is missing or of no more use."""
+    appended = store.appended_after(DELIVERIES, table) if store.has_table(table) else None
+    return appended and StoredKeys.of(with_year(appended[0]))
+
+
 def _note_folder(store: Store, folder: str, buckets: int) -> BucketedFolder:
     return BucketedFolder(f"{store.location}/{folder}", NOTE_COPIES.key, buckets)
 

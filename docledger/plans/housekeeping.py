@@ -59,7 +59,7 @@ def compact(store: Store) -> None:
     with store.transaction():
         for table in _tables_of(store):
             store.compact(table, *_ORDERS.get(table.name, ()))
-        derive = history.recorded_keys, history.recorded_numbers, history.bucket_notes
+        derive = history.bucket_pages, history.bucket_notes, history.recorded_numbers
         concurrently(store.spark, *(partial(step, store) for step in derive))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docledger.functions.periods import local_time
 from docledger.operators import routing
 from docledger.operators.extraction import accepted_only
-from docledger.plans.history import recorded_keys
+from docledger.plans.history import bucket_pages, recorded_keys
 from docledger.presets import DELIVERY_NOTE, PageRules
 from docledger.schemas import (
     DELIVERIES,
@@ -128,11 +128,16 @@ def log_decisions(store: Store, notes: DataFrame, run_time: datetime) -> DataFra
 
 def carry_out(store: Store, routed: DataFrame) -> None:
     """Change deliveries, messages and quarantine as `log_decisions` has said."""
+
+    def add_deliveries() -> None:
+        store.write(Change(APPEND, DELIVERIES, routing.new_deliveries(routed)))
+        bucket_pages(store)
+
     messages, quarantine = store.read(MESSAGES), store.read(QUARANTINE)
     with store.transaction():
         concurrently(
             store.spark,
-            lambda: store.write(Change(APPEND, DELIVERIES, routing.new_deliveries(routed))),
+            add_deliveries,
             lambda: store.write(
                 Change(APPEND, MESSAGES, routing.new_messages(routed)),
                 Change(UPSERT, MESSAGES, routing.settled_messages(routed, messages)),

@@ -10,7 +10,8 @@ import pytest
 from docledger.operators import reports, routing
 from docledger.operators.duplicates import duplicate_counts, with_year
 from docledger.plans import housekeeping, publishing, upkeep
-from docledger.plans.history import RECORDED_NUMBERS, RECORDED_PAGES, recorded_keys
+from docledger.plans.history import RECORDED_NUMBERS, RECORDED_PAGES, bucket_pages, recorded_keys
+from docledger.plans.ingest import ingest
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, QUARANTINE
 from docledger.sources.store import Store
 from tests.support import (
@@ -43,6 +44,7 @@ def store(spark, tmp_path):
 def test_a_run_with_names_of_two_years_reads_only_its_buckets(spark, store, tmp_path, threshold):
     sent = [(name_of(2015), 1, "7"), (name_of(2024), 2, "1"), (name_of(2024), 3, "7")]
     pages = frame(spark, PAGE_SCHEMA, [(name, n, page_text(number)) for name, n, number in sent])
+    ingest(store, pages.where("false"), NOW)
     stored = recorded_keys(store)
     own = stored.pages.join(pages, "source").select("bucket").distinct().collect()
     assert spoil(tmp_path / RECORDED_PAGES.name, but=[f"bucket={row.bucket}" for row in own]) == 8
@@ -58,9 +60,10 @@ def test_a_run_with_names_of_two_years_reads_only_its_buckets(spark, store, tmp_
 def test_the_page_keys_follow_every_kind_of_change(spark, store):
     def assert_current():
         expected = rows_of(store.read(DELIVERIES).select("source", "page").dropna())
-        kept = recorded_keys(Store(spark, store.location)).pages
-        assert rows_of(kept, "source", "page") == expected
-        store.refresh()
+        behind = recorded_keys(Store(spark, store.location))
+        bucket_pages(store)
+        for keys in (behind, recorded_keys(Store(spark, store.location))):
+            assert rows_of(keys.pages.select("source", "page").dropna()) == expected
 
     assert_current()
     added = [delivery(3000, 2, source="new", page=4), delivery(3001, 3)]

@@ -11,7 +11,7 @@ from docledger.operators import duplicates, gaps, reports, statistics
 from docledger.operators.extraction import parse_pages
 from docledger.operators.joins import lookup, pair_up, probe
 from docledger.operators.ordering import number_rows
-from docledger.plans.history import recorded_keys
+from docledger.plans.history import bucket_pages, recorded_keys
 from docledger.schemas import DELIVERIES, FLEET, MESSAGES, NOTE_KEY, NOTE_PAGES, QUARANTINE
 from docledger.sources.store import Store
 from docledger.sources.tables import read_table
@@ -56,6 +56,7 @@ def test_a_period_reaches_the_parquet_scan(table, plan):
 def test_a_run_reads_only_its_own_years_and_file_names_of_the_store(spark, table, plan, tmp_path):
     store = Store(spark, str(tmp_path))
     store.append(DELIVERIES, table(DELIVERIES))
+    bucket_pages(store)
     offered = frame(
         spark, DELIVERIES, [delivery(1, 1, doc_date=date(2020, 5, 1), source="x", page=1)]
     )
