@@ -1,11 +1,13 @@
 """The cells of some sheets of an XLSX file, whichever program saved it last."""
 
+import io
+import lzma
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from typing import BinaryIO, NamedTuple
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from xml.sax.saxutils import quoteattr
@@ -14,7 +16,12 @@ from xml.sax.saxutils import quoteattr
 KINDS = {"n": "number", "str": "text", "b": "boolean", "e": "error", "d": "date"}
 _SHARED = "s"
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
-_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, EOFError, RuntimeError)
+_LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
+# What the archive's decompressors and the XML parser raise, and what a missing part does.
+_DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, OSError, EOFError, RuntimeError),
+    *(SyntaxError, LookupError, OverflowError),
+)
 
 
 class Cell(NamedTuple):
@@ -31,13 +38,13 @@ class Cell(NamedTuple):
     format_code: str | None
 
 
-def read_cells(file: BinaryIO, sheets: Sequence[str]) -> list[Cell]:
+def read_cells(content: bytes, sheets: Sequence[str]) -> list[Cell]:
     """The cells that have a value or a formula. Rows and columns count from 1.
 
     Raises ValueError for a file that is damaged, or lacks one of the sheets.
     """
     try:
-        with zipfile.ZipFile(file) as archive:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
             return _read(archive, sheets)
     except _DAMAGE as error:
         raise ValueError(f"{type(error).__name__}: {error}") from error
@@ -90,6 +97,8 @@ def _cells(archive: zipfile.ZipFile, sheet: str, member: str, formats: dict) ->
         row, column = int(line.get("r", row + 1)), 0
         for cell in line.findall("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
+            if not (0 < row <= _LAST_ROW and 0 < column <= _LAST_COLUMN):
+                raise ValueError(f"a cell lies outside the sheet {sheet}")
             kind, value = cell.get("t", "n"), _unescape(cell.findtext("{*}v", "")) or None
             if kind == "inlineStr":
                 kind, value = "str", next(map(_text, cell.findall("{*}is")), None)

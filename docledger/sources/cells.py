@@ -1,7 +1,6 @@
 """Single cells of workbooks as rows of a table, and back, so that a rewrite can keep them."""
 
 import hashlib
-import io
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -45,7 +44,7 @@ def read_cells(
             return []
         itself = name, *[None] * len(cell_file.Cell._fields), hashlib.sha256(content).hexdigest()
         try:
-            cells = cell_file.read_cells(io.BytesIO(content), sheets)
+            cells = cell_file.read_cells(content, sheets)
         except ValueError as error:
             return [(*itself, str(error))]
         return [(*itself, None), *((name, *cell, None, None) for cell in cells)]

@@ -1,8 +1,10 @@
 """Cells that clerks type into a monthly workbook. The saved files are made up for these tests."""
 
 import zipfile
+from contextlib import suppress
 from datetime import date
 from functools import partial
+from itertools import product
 from xml.etree import ElementTree
 
 import pytest
@@ -119,12 +121,22 @@ def test_typed_cells_outlast_every_kind_of_rewrite(spark, tmp_path):
         {"amounts": "<row>"},
         {"amounts": '<row><c t="s"><v>7</v></c></row>'},
         {"amounts": '<row r="x"/>'},
+        {"amounts": '<row><c r="AAAA1"/></row>'},
     ],
 )
 def test_a_flaw_makes_the_whole_file_unreadable(tmp_path, flaw):
     save_as_a_clerk(tmp_path / "book", **flaw)
-    with open(tmp_path / "book", "rb") as file, pytest.raises(ValueError):
-        read_cells(file, MANUAL_SHEETS)
+    with pytest.raises(ValueError):
+        read_cells((tmp_path / "book").read_bytes(), MANUAL_SHEETS)
+
+
+def test_no_changed_byte_loses_a_cell_unnoticed_or_raises_another_error(tmp_path):
+    save_as_a_clerk(tmp_path / "book")
+    content = (tmp_path / "book").read_bytes()
+    cells = read_cells(content, MANUAL_SHEETS)
+    for at, byte in product(range(len(content)), (b"\x0c", b"\x0e", b"\xff")):
+        with suppress(ValueError):
+            assert read_cells(content[:at] + byte + content[at + 1 :], MANUAL_SHEETS) == cells
 
 
 def test_an_unreadable_workbook_stays_and_the_others_are_written(spark, tmp_path):
