@@ -13,7 +13,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,28 +56,32 @@ def near_pairs(
         pages = layout.pages[first : first + step]
         sought = layout.lengths_on(pages) or [0]
         words = vocabulary.where(F.length("word").between(min(sought), max(sought) + 1))
-        part = spark.sparkContext.broadcast(bloom.fetch_pages(built, layout, pages))
-        try:
-            passes.append(finish_step(_positives(words, part, alphabet), "positives"))
-        finally:
-            part.destroy()
+        passes.append(_positives(words, bloom.fetch_pages(built, layout, pages), alphabet))
     known = vocabulary.selectExpr("word as near", "n as near_n")
     return reduce(DataFrame.union, passes).join(known, "near").select("word", "n", "near", "near_n")
 
 
-def _positives(words: DataFrame, filters: Broadcast, alphabet: np.ndarray) -> DataFrame:
+def _positives(words: DataFrame, part: bloom.Filters, alphabet: np.ndarray) -> DataFrame:
     """A row of `word`, `n` and `near` for each edit that the filters let pass."""
+    # Only the bare array is broadcast, since executors need not be able to import this package.
+    blocks = words.sparkSession.sparkContext.broadcast(part.blocks)
+    layout, first_block = part.layout, part.first_block
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filters = bloom.Filters(layout, first_block, blocks.value)
         for batch in batches:
             for indices, letters in bloom.by_length(batch["word"]):
-                deleted = _deletions(letters, filters.value)
-                for rows, edited in deleted, _replacements(letters, filters.value, alphabet):
+                deleted = _deletions(letters, filters)
+                for rows, edited in deleted, _replacements(letters, filters, alphabet):
                     if len(rows):
                         yield batch.take(indices[rows]).append_column("near", _spelled(edited))
 
     spread = fan_out(words.select("word", "n"), "word").sortWithinPartitions(F.length("word"))
-    return spread.mapInArrow(probe, "word string, n bigint, near string")
+    passed = spread.mapInArrow(probe, "word string, n bigint, near string")
+    try:
+        return finish_step(passed, "positives")
+    finally:
+        blocks.destroy()
 
 
 def _deletions(letters: np.ndarray, filters: bloom.Filters) -> Edited:
