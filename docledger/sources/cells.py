@@ -1,8 +1,8 @@
 """Single cells of workbooks as rows of a table, and back, so that a rewrite can keep them."""
 
-import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docledger.session import fan_out
 from docledger.sources import cell_file
 from docledger.sources.blobs import flat_map
-from docledger.sources.files import qualify, read_file
+from docledger.sources.files import open_file, qualify, stream_digest
 from docledger.sources.sheets import xml, xml_text
 from docledger.sources.workbook_file import Style
 
@@ -36,22 +36,26 @@ def read_cells(
     Each other file also gives a row without a cell. That has its `sha256` and, if it is damaged or
     lacks one of the sheets, its `problem`.
     """
-    folder = qualify(spark, folder)
+    read = partial(workbook_cells, qualify(spark, folder), sheets=sheets)
+    listed = F.lit(list(workbooks)).cast("array<string>")
+    names = spark.range(1, numPartitions=1).select(F.explode(listed).alias("name"))
+    return flat_map(fan_out(names, "name"), read, f"{CELLS}, sha256 string, problem string")
+
 
-    def read(name: str) -> list[tuple]:
-        content = read_file(f"{folder}/{name}")
-        if content is None:
-            return []
-        itself = name, *[None] * len(cell_file.Cell._fields), hashlib.sha256(content).hexdigest()
+def workbook_cells(folder: str, name: str, sheets: Sequence[str]) -> list[tuple]:
+    """The rows of `read_cells` for one file, whose other sheets are hashed but never held."""
+    try:
+        file = open_file(f"{folder}/{name}")
+    except FileNotFoundError:
+        return []
+    with file:
+        # The digest comes first, so that a save while the cells are read counts as a change.
+        itself = name, *[None] * len(cell_file.Cell._fields), stream_digest(file)
         try:
-            cells = cell_file.read_cells(content, sheets)
+            cells = cell_file.read_cells(file, sheets)
         except ValueError as error:
             return [(*itself, str(error))]
-        return [(*itself, None), *((name, *cell, None, None) for cell in cells)]
-
-    listed = F.lit(list(workbooks)).cast("array<string>")
-    names = spark.range(1, numPartitions=1).select(F.explode(listed).alias("name"))
-    return flat_map(fan_out(names, "name"), read, f"{CELLS}, sha256 string, problem string")
+    return [(*itself, None), *((name, *cell, None, None) for cell in cells)]
 
 
 def style_of(format_id: int | None, format_code: str | None) -> Style:

@@ -195,13 +195,18 @@ def file_digest(path: str) -> str | None:
 
 
 def _digest(system: fs.FileSystem, location: str) -> str | None:
-    digest = hashlib.sha256()
     try:
         with system.open_input_file(location) as file:
-            while piece := file.read(_READ_BYTES):
-                digest.update(piece)
+            return stream_digest(file)
     except FileNotFoundError:
         return None
+
+
+def stream_digest(file: pa.NativeFile) -> str:
+    """The SHA-256 of what is left to read of an open file."""
+    digest = hashlib.sha256()
+    while piece := file.read(_READ_BYTES):
+        digest.update(piece)
     return digest.hexdigest()
 
 

@@ -1,6 +1,8 @@
 """Comparing results, and building small tables. All notes, names and plates here are made up."""
 
 import os
+import random
+import tracemalloc
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from docledger.schemas import LEDGER_TABLES, Table
 from docledger.sources.store import REPLACE, Change, Store
+from docledger.sources.workbook_file import WorkbookWriter, deflate
 
 NOW = datetime(2025, 3, 10, 6)
 PLATES = [("AB123CD", 1), ("EF456GH", 2)]
@@ -62,6 +65,28 @@ def settings_of(spark, settings: dict) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def memory_below(megabytes: int) -> Iterator[None]:
+    """Fail if Python holds more than this for the block at any time."""
+    tracemalloc.start()
+    try:
+        yield
+        assert tracemalloc.get_traced_memory()[1] < megabytes << 20
+    finally:
+        tracemalloc.stop()
+
+
+def large_workbook(path: Path) -> None:
+    """A file with 32 MB of noise in the 8,000 rows of `details`, and a 7 in A1 of `manual`."""
+    row, noise = b'<row r="%d"><c t="%s"><v>%s</v></c></row>', random.Random(0).randbytes
+    details = (deflate(row % (n, b"str", noise(2000).hex().encode())) for n in range(1, 8001))
+    with path.open("wb") as file:
+        workbook = WorkbookWriter(file, "Arial", [])
+        workbook.add_sheet("details", details, None)
+        workbook.add_sheet("manual", [deflate(row % (1, b"n", b"7"))], None)
+        workbook.close()
+
+
 def arrow_table(schema: Table | str, rows) -> pa.Table:
     """A table from tuples, or from dicts whose missing columns are null."""
     struct = StructType.fromDDL(schema.schema if isinstance(schema, Table) else schema)
