@@ -7,10 +7,14 @@ window, and then starts counting where the slices before it ended.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docledger.session import shuffle_partitions
+from docledger.schemas import ddl
+from docledger.session import SMALL_SPLITS, default_settings, scratch_path, shuffle_partitions
+from docledger.sources.bucketed import BucketedFolder
 
 SLICE_ROWS = 50_000
 # A small table gets smaller slices, down to this size, so that there are a few for every core.
@@ -19,6 +23,10 @@ _MIN_SLICE_ROWS = 500
 MAX_CUTS = 50_000
 # Cutting at every so many sampled rows makes slices even, and leaves small groups whole.
 _SAMPLES_PER_SLICE = 16
+# About so many rows, in neighbouring slices, are sorted by one task of `number_in_order`.
+RANGE_ROWS = 1_000_000
+# Parquet files with fewer rows than this, on average, cost more than a shuffle.
+_MIN_FILE_ROWS = 5_000
 
 
 def number_rows(
@@ -66,6 +74,69 @@ def number_rows(
     )
 
 
+def number_in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], range_rows: int = RANGE_ROWS
+) -> DataFrame:
+    """Add the `position` of `number_rows`, for groups as few as the months of a calendar.
+
+    The result's partitions, one after the other, hold the rows in order, so it can be written as it
+    is. Rows move only once. Those of a large table go through a bucketed scratch table, which takes
+    a fraction of a shuffle's bytes, unless they are so scattered that its files would be tiny.
+    """
+    spark = rows.sparkSession
+    keyed = rows.withColumns({"_group": F.struct(*group), "_order": F.struct(*order)})
+    with default_settings(spark, SMALL_SPLITS):
+        sliced = _slice(keyed, min(SLICE_ROWS, range_rows))
+        places, ranges, is_worth_files = _place_slices(sliced, range_rows)
+        placed = sliced.join(F.broadcast(places), ["_group", "_slice"], "left")
+        placed = placed.select(*rows.columns, "_start", "_carry", "_range")
+        if is_worth_files and spark.conf.get("spark.sql.sources.bucketing.enabled") == "true":
+            placed = placed.withColumn("_range", _bucket_keys(spark, ranges)[F.col("_range")])
+            folder = BucketedFolder(scratch_path(spark, "ranges"), ["_range"], ranges)
+            folder.deal(placed)
+            placed = folder.read(spark, ddl(dict(placed.dtypes)))
+        else:
+            placed = placed.repartitionByRange(ranges, "_range")
+    within = Window.partitionBy("_start", "_range").orderBy(*order)
+    position = F.row_number().over(within) + F.col("_carry")
+    return placed.select(*rows.columns, position.alias("position"))
+
+
+def _place_slices(sliced: DataFrame, range_rows: int) -> tuple[DataFrame, int, bool]:
+    """Each slice's `_range`, and the rows before it in all (`_start`) and in its group (`_carry`).
+
+    Also returns the number of ranges, and whether each task may write a file for each of its own.
+    """
+    spark = sliced.sparkSession
+    pieces = sliced.select("_group", "_slice", F.spark_partition_id().alias("task"))
+    sizes = pieces.groupBy("_group", "_slice").agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct("task").alias("tasks"),
+        F.max("task").alias("last_task"),
+    )
+    found = sizes.coalesce(1).sortWithinPartitions("_group", "_slice").toArrow()
+    number, rows, tasks, last_task = (column.to_numpy() for column in found.columns[1:])
+
+    total, start = rows.sum(), rows.cumsum() - rows
+    carry = start - np.maximum.accumulate(np.where(number == 0, start, 0))
+    share = min(range_rows, total // (2 * spark.sparkContext.defaultParallelism) + 1)
+    used, of_slice = np.unique(start // share, return_inverse=True)
+    most_files = min(tasks.sum(), (int(last_task.max(initial=0)) + 1) * len(used))
+    places = found.select(["_group", "_slice"])
+    for name, values in {"_start": start, "_carry": carry, "_range": of_slice}.items():
+        places = places.append_column(name, pa.array(values, pa.int64()))
+    is_worth_files = total > max(range_rows, most_files * _MIN_FILE_ROWS)
+    return spark.createDataFrame(places), max(len(used), 1), is_worth_files
+
+
+def _bucket_keys(spark: SparkSession, buckets: int) -> Column:
+    """An array with a key for each bucket in turn that hashes into it."""
+    keys = spark.range(64 * buckets, numPartitions=1)
+    firsts = keys.groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id")).collect()
+    listed = ", ".join(f"{key}L" for _, key in sorted(firsts))
+    return F.expr(f"array({listed})")
+
+
 def _slice(keyed: DataFrame, slice_rows: int) -> DataFrame:
     """Add `_slice`, the number of its group's cuts at or before the row, and `_is_cut`."""
     keys = keyed.select("_group", "_order")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.periods import in_months, month_days, month_name, month_start
 from docledger.operators.duplicates import with_year
-from docledger.operators.ordering import number_rows
+from docledger.operators.ordering import number_in_order, number_rows
 from docledger.operators.plates import with_fleet_flag
 from docledger.schemas import NOTE_FIELDS
 
@@ -17,9 +17,9 @@ OTHER_VEHICLES = "OTHER"
 
 
 def monthly_overview(deliveries: DataFrame) -> DataFrame:
-    """Each month's deliveries, by month of delivery, numbered in document order."""
+    """Each month's deliveries, by month of delivery, numbered and sorted in document order."""
     rows = deliveries.select(month_start("delivery_date").alias("month"), "id", *OVERVIEW_FIELDS)
-    numbered = number_rows(rows, ["month"], ["doc_number", "id"])
+    numbered = number_in_order(rows, ["month"], ["doc_number", "id"])
     return numbered.select(month_name("month").alias("report_name"), "position", *OVERVIEW_FIELDS)
 
 

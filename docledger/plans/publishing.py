@@ -113,7 +113,8 @@ def publish_overviews(
     The `emptied` months have lost their last delivery, and get a report without rows.
     """
     published = ReportFolder(folder, OVERVIEW, format)
-    published.publish(reports.monthly_overview(_delivered_in(deliveries, year, month)))
+    overview = reports.monthly_overview(_delivered_in(deliveries, year, month))
+    published.publish(overview, in_order=True)
     for first_day in emptied:
         published.publish_blank(deliveries.sparkSession, f"{first_day.year}_{first_day.month:02d}")
     return published
@@ -233,16 +234,14 @@ def months_touched_on(deliveries: DataFrame, run_day: date) -> list[date]:
     return reports.list_months(deliveries.where(F.col("recorded_at").between(start, end)))
 
 
-def _copy_of_months(deliveries: DataFrame, months: list[date]) -> DataFrame:
-    """A report reads its rows several times. With this copy the table is scanned only once."""
-    chosen = reports.delivered_in(deliveries, months)
-    return materialize(chosen.select("id", *reports.OVERVIEW_FIELDS), "months")
+def _rows_of_months(deliveries: DataFrame, months: list[date]) -> DataFrame:
+    return reports.delivered_in(deliveries, months).select("id", *reports.OVERVIEW_FIELDS)
 
 
 def publish_months(deliveries: DataFrame, months: list[date], publish: Publisher) -> list[date]:
     """Publish and return some months that have deliveries."""
     if months:
-        publish(_copy_of_months(deliveries, months))
+        publish(_rows_of_months(deliveries, months))
     return months
 
 
@@ -287,7 +286,7 @@ def publish_stale_reports(store: Store, publish: Publisher) -> list[date]:
     stale = store.read(REPORT_LOG).where("not is_written")
     months = {row.month for row in stale.select("month").distinct().collect()}
     if months:
-        rows = _copy_of_months(store.read_partitioned(DELIVERIES), sorted(months))
+        rows = _rows_of_months(store.read_partitioned(DELIVERIES), sorted(months))
         try:
             publish(rows, emptied=sorted(months - set(reports.list_months(rows))))
         except SkippedWorkbooks as left:

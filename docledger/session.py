@@ -21,6 +21,8 @@ _SETTINGS = {
     # Noting the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": False,
 }
+# Splits that a task can sort in memory, where rows take ten times their room in Parquet.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
 # The thread's current scratch folder, as a Spark property so that helper threads inherit it.
 _SCRATCH_SCOPE = "docledger.scratch"
 
@@ -31,6 +33,19 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Fill in, for the length of the block, those settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -12,17 +12,21 @@ from docledger.functions.text import sql_text
 
 @dataclass(frozen=True)
 class BucketedFolder:
-    """One file for each of `buckets` hashes of `keys`, sorted by those."""
+    """Files for each of `buckets` hashes of `keys`, sorted by those."""
 
     path: str
     keys: Sequence[str]
     buckets: int
 
     def write(self, rows: DataFrame) -> None:
-        writer = rows.repartition(self.buckets, *self.keys).write
-        writer = writer.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
+        """Shuffle the rows into one file for each bucket."""
+        self.deal(rows.repartition(self.buckets, *self.keys))
+
+    def deal(self, rows: DataFrame) -> None:
+        """Write without a shuffle: each task adds a file to each bucket that it has rows for."""
+        writer = rows.write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
         with _passing_name(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", path=self.path)
+            writer.saveAsTable(name, "parquet", path=self.path, compression="zstd")
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         keys, path = ", ".join(self.keys), sql_text(self.path)

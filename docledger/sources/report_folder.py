@@ -26,15 +26,19 @@ class ReportFolder:
     table: Table
     format: str = "parquet"
 
-    def publish(self, rows: DataFrame) -> None:
+    def publish(self, rows: DataFrame, in_order: bool = False) -> None:
         """Replace the report of each period that has rows, and leave all others untouched.
 
         A large report is written by several tasks. Its files, taken by name, hold it in order.
+        Rows whose partitions are `in_order` already are not shuffled again.
         """
         period, _ = self.table.key
-        ranges = rows.select(*self.table.columns).repartitionByRange(*self.table.key)
+        rows = rows.select(*self.table.columns)
+        ranges = rows if in_order else rows.repartitionByRange(*self.table.key)
         ordered = ranges.sortWithinPartitions(*self.table.key)
         writer = ordered.write.format(self.format).options(**_CSV_OPTIONS).partitionBy(period)
+        if self.format == "parquet":
+            writer = writer.option("compression", "zstd")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def publish_blank(self, spark: SparkSession, name: str) -> None:

@@ -1,14 +1,13 @@
 """Starting streams, and committing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from docledger.schemas import Table
-from docledger.session import scratch_scope
+from docledger.session import default_settings, scratch_scope
 from docledger.sources.store import Store
 
 # Without a watermark state only grows, so it belongs on disk, checkpointed by its changes.
@@ -21,19 +20,6 @@ _STATE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start_batches(
     rows: DataFrame,
     store: Store,
@@ -56,7 +42,8 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with _state_settings(rows.sparkSession):
+    # A stream copies the settings when it starts.
+    with default_settings(rows.sparkSession, _STATE_DEFAULTS):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
