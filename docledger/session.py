@@ -23,6 +23,8 @@ _SETTINGS = {
 }
 # Splits that a task can sort in memory, where rows take ten times their room in Parquet.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+# For rows that hold files or parts of them, of which Spark would send Python thousands at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # The thread's current scratch folder, as a Spark property so that helper threads inherit it.
 _SCRATCH_SCOPE = "docledger.scratch"
 

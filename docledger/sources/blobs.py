@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from docledger.session import fan_out, scratch_path
+from docledger.session import SMALL_BATCHES, default_settings, fan_out, scratch_path
 from docledger.sources.files import (
     is_mounted,
     list_folder,
@@ -20,7 +20,7 @@ from docledger.sources.files import (
 )
 
 LISTING = "path string, source string, size_bytes bigint, modified_at timestamp"
-_BATCH_BYTES, _BATCH_ROWS = 16 << 20, 10_000
+_BATCH_BYTES, _BATCH_ROWS = 1 << 20, 10_000
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
@@ -60,12 +60,16 @@ def write_files(files: DataFrame, folder: str) -> int:
             file.write(content)
         return [(name,)]
 
-    return flat_map(files.select("name", "content"), write, "name string").count()
+    with default_settings(files.sparkSession, SMALL_BATCHES):
+        return flat_map(files.select("name", "content"), write, "name string").count()
 
 
 def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as Python values, which are made for only a part of a large batch at a time."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        step = max(len(batch) * _BATCH_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, len(batch), step):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
 
 
 def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

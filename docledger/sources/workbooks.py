@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.text import quoted
 from docledger.operators.ordering import number_rows
-from docledger.session import fan_out
+from docledger.session import SMALL_BATCHES, default_settings, fan_out
 from docledger.sources import workbook_file
 from docledger.sources.blobs import arrow_rows, flat_map, list_files
 from docledger.sources.cells import FreeSheet, rows_xml
@@ -108,9 +108,10 @@ def write_workbooks(
     by_file = fan_out(reduce(DataFrame.union, blocks), "workbook")
     ordered = by_file.sortWithinPartitions("workbook", "sheet", "part", "last_row")
     results = ordered.mapInArrow(assemble, "workbook string, written boolean")
-    written, changed = results.selectExpr(
-        "count_if(written)", "collect_list(workbook) filter (where not written)"
-    ).first()
+    with default_settings(results.sparkSession, SMALL_BATCHES):
+        written, changed = results.selectExpr(
+            "count_if(written)", "collect_list(workbook) filter (where not written)"
+        ).first()
     if changed:
         raise ChangedWorkbooks(sorted(changed))
     return written

@@ -1,13 +1,45 @@
 """What a task holds must not grow with a table or file. All contents here are made up."""
 
+import pyarrow as pa
+import pytest
+
+from docledger.sources import blobs
 from docledger.sources.cells import workbook_cells
 from docledger.sources.files import file_digest
 from tests.support import large_workbook, memory_below
 
 
+@pytest.fixture
+def small_batches_only(monkeypatch):
+    """Fail a task that is sent more than 4 MB at once. Tasks carry the patched function."""
+    rows_of_batches = blobs.arrow_rows
+
+    def checked(batches):
+        for each in batches:
+            if each.nbytes > 4 << 20:
+                raise MemoryError(each.nbytes)
+            yield from rows_of_batches([each])
+
+    monkeypatch.setattr(blobs, "arrow_rows", checked)
+
+
 def test_typed_cells_are_read_without_holding_the_workbook(tmp_path):
     large_workbook(tmp_path / "x.xlsx")
     with memory_below(6):
         itself, cell = workbook_cells(f"file:{tmp_path}", "x.xlsx", ["manual"])
     assert itself[-2:] == (file_digest(f"file:{tmp_path}/x.xlsx"), None)
     assert cell[:6] == ("x.xlsx", "manual", 1, 1, "number", "7")
+
+
+def test_a_large_batch_becomes_python_values_piece_by_piece():
+    large = pa.record_batch({"n": range(300), "content": [bytes(100_000)] * 300})
+    with memory_below(4):
+        assert [n for n, _ in blobs.arrow_rows([large, large.slice(0, 0)])] == list(range(300))
+
+
+def test_files_to_write_reach_a_task_a_few_at_a_time(spark, tmp_path, small_batches_only):
+    files = spark.range(100, numPartitions=1)
+    files = files.selectExpr("string(id) as name", "binary(repeat('x', 100000)) as content")
+    settings = spark.conf.getAll
+    assert blobs.write_files(files, str(tmp_path)) == 100
+    assert spark.conf.getAll == settings
