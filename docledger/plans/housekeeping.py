@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from docledger.plans import editing, history, ingest, intake, publishing, recording, repair, upkeep
 from docledger.schemas import DELIVERIES, LEDGER_TABLES, MESSAGES, QUARANTINE, Table
 from docledger.session import concurrently
-from docledger.sources.store import REPLACE, Change, Store
+from docledger.sources.store import REPLACE, Store
 from docledger.streaming import alerts, deliveries, pages
 
 # Every table that a job keeps in a store.
@@ -73,7 +73,7 @@ def back_up(store: Store, folder: str, day: date) -> str:
     if not backup.is_new:
         raise FileExistsError(backup.location)
     with backup.transaction(_BACKUP):
-        backup.write(*_copies_of(store))
+        backup.copy(*((table, store.read(table)) for table in _tables_of(store)))
     return backup.location
 
 
@@ -89,7 +89,7 @@ def restore(spark: SparkSession, backup_location: str, location: str) -> Store:
     except AnalysisException as error:
         raise IncompleteBackup(f"{backup.location} lacks a table") from error
     with store.transaction():
-        copies = store.write(*(Change(REPLACE, table, rows) for table, rows, _ in saved))
+        copies = store.copy(*((table, rows) for table, rows, _ in saved))
         for (table, _, row_count), copy in zip(saved, copies):
             if copy.count() != row_count:
                 raise IncompleteBackup(f"{backup.location} lacks rows of {table.name}")
@@ -98,7 +98,3 @@ def restore(spark: SparkSession, backup_location: str, location: str) -> Store:
 
 def _tables_of(store: Store) -> list[Table]:
     return [table for table in STORED_TABLES if store.has_table(table)]
-
-
-def _copies_of(store: Store) -> list[Change]:
-    return [Change(REPLACE, table, store.read(table)) for table in _tables_of(store)]

@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.operators.alerts import gap_messages
@@ -18,6 +18,7 @@ from docledger.schemas import (
     NOTE_FIELDS,
     QUARANTINE,
     RECORDED_TABLES,
+    Table,
 )
 from docledger.session import scratch_path
 from docledger.sources.store import Store
@@ -72,6 +73,19 @@ def renumber_misread_notes(
     )
 
 
+def row_digest(table: Table) -> Column:
+    """128 bits of a row's SHA-256, so that a join can compare rows without shuffling them.
+
+    Texts go in with their length, so that different rows never give the same bytes to hash.
+    """
+    fields = (
+        f"concat(octet_length({name}), ':', {name})" if kind == "string" else f"string({name})"
+        for name, kind in table.types.items()
+    )
+    row = F.concat_ws("|", *(F.expr(f"coalesce({field}, '')") for field in fields))
+    return F.unhex(F.substring(F.sha2(row, 256), 1, 32))
+
+
 def backup_and_restore_store(
     spark: SparkSession, data_dir: str, run_time: datetime = PREVIEW_TIME
 ) -> DataFrame:
@@ -86,7 +100,8 @@ def backup_and_restore_store(
     for day, backup in backups.items():
         restored = housekeeping.restore(spark, backup, scratch_path(spark, "store"))
         for table in RECORDED_TABLES:
-            row = F.struct(*table.columns)
+            row = row_digest(table)
+            held = restored.read(table).withColumn("held", row)
             given = read_table(spark, data_dir, table).select("id", row.alias("given"))
             is_open = F.count_if("is_open") if "is_open" in table.types else F.lit(None)
             figures = (
@@ -95,7 +110,7 @@ def backup_and_restore_store(
                 F.count("*").alias("total_rows"),
                 F.count_distinct("id").alias("distinct_ids"),
                 is_open.cast("bigint").alias("open_rows"),
-                F.count_if(row.eqNullSafe(F.col("given"))).alias("unchanged_rows"),
+                F.count_if(F.col("held") == F.col("given")).alias("unchanged_rows"),
             )
-            summaries.append(restored.read(table).join(given, "id", "left").agg(*figures))
+            summaries.append(held.join(given, "id", "left").agg(*figures))
     return reduce(DataFrame.union, summaries)

@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from docledger.schemas import LEDGER_TABLES, Table, ddl
-from docledger.session import concurrently, empty_frame, fan_out, scratch_path
+from docledger.session import (
+    SMALL_SPLITS,
+    concurrently,
+    default_settings,
+    empty_frame,
+    fan_out,
+    scratch_path,
+)
 from docledger.sources import files
 from docledger.sources.tables import table_path
 
@@ -199,6 +206,15 @@ class Store:
         """Make the rows the whole table, and return them as stored."""
         return next(self.write(Change(REPLACE, table, rows)))
 
+    def copy(self, *scans: tuple[Table, DataFrame]) -> Iterator[DataFrame]:
+        """`replace` tables with rows that come straight from files, without shuffling them.
+
+        Each task sorts its own split, and writes one file to each folder that it has rows for.
+        """
+        changes = (Change(REPLACE, t, rows, t.key if t.partitions else ()) for t, rows in scans)
+        with default_settings(self.spark, SMALL_SPLITS):
+            return self.write(*changes)
+
     def write(self, *changes: Change) -> Iterator[DataFrame]:
         """Write independent changes side by side. Each written folder is opened when asked for."""
         if len({(change.mode, change.table.name) for change in changes}) < len(changes):
@@ -229,7 +245,7 @@ class Store:
             figures.append(F.max("id").alias("last_id"))
         path = f"{table.name}/part={len(self._commits):08d}-{change.mode}-{uuid.uuid4().hex[:12]}"
         writer = rows.observe(written, *figures).write.partitionBy(*table.partitions)
-        writer.parquet(f"{self.location}/{path}")
+        writer.parquet(f"{self.location}/{path}", compression="zstd")
         return Part(table.name, change.mode, path, **written.get)
 
     def _parts(self, *tables: Table) -> list[Part]:
