@@ -1,6 +1,8 @@
 """Rows that hold whole files."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, nullcontext
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from docledger.sources.files import (
     list_folder,
     list_remote_folder,
     make_folder,
-    publish_file,
+    publisher,
     qualify,
     read_file,
 )
@@ -55,13 +57,14 @@ def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's `content` under its `name`, from the executors, and count the files."""
     folder = make_folder(files.sparkSession, folder)
 
-    def write(name: str, content: bytes) -> list[tuple]:
-        with publish_file(folder, name) as file:
+    def write(publish: Callable, name: str, content: bytes) -> list[tuple]:
+        with publish(name) as file:
             file.write(content)
         return [(name,)]
 
+    files = files.select("name", "content")
     with default_settings(files.sparkSession, SMALL_BATCHES):
-        return flat_map(files.select("name", "content"), write, "name string").count()
+        return flat_map(files, write, "name string", partial(publisher, folder)).count()
 
 
 def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -76,23 +79,34 @@ def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
 
 
-def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def flat_map(
+    rows: DataFrame,
+    work: Callable[..., Iterable[tuple]],
+    schema: str,
+    per_task: Callable[[], AbstractContextManager] | None = None,
+) -> DataFrame:
     """Call `work` with the values of each row, and return all the rows it gives.
 
     Files differ in size by orders of magnitude, so output batches are closed by size as well.
+    Each task enters the context `per_task` once, and `work` gets its value as a first argument.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
+    def results_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        with (per_task or nullcontext)() as shared:
+            call = partial(work, shared) if per_task else work
+            for values in arrow_rows(batches):
+                yield from call(*values)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results, size = [], 0
-        for values in arrow_rows(batches):
-            for result in work(*values):
-                results.append(result)
-                size += sum(len(v) if isinstance(v, (str, bytes)) else 8 for v in result)
-                if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
-                    yield _batch_of(results, arrow_schema)
-                    results, size = [], 0
+        for result in results_of(batches):
+            results.append(result)
+            size += sum(len(v) if isinstance(v, (str, bytes)) else 8 for v in result)
+            if size >= _BATCH_BYTES or len(results) >= _BATCH_ROWS:
+                yield _batch_of(results, arrow_schema)
+                results, size = [], 0
         if results:
             yield _batch_of(results, arrow_schema)
 
