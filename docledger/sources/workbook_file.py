@@ -7,7 +7,7 @@ without being inflated again, which is what lets many tasks work on one workbook
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
@@ -24,6 +24,8 @@ _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 # Characters that XML cannot hold are written as _xHHHH_, and so is an underscore that looks it.
 _UNSAFE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})")
 _ESCAPED = re.compile("_x(00[01][0-9A-F]|005F|FFF[EF])_")
+# A sheet is inflated so many bytes at a time.
+_PIECE_BYTES = 1 << 18
 
 
 class Style(NamedTuple):
@@ -167,14 +169,23 @@ def sheet_parts(file: BinaryIO, name: str) -> list[zipfile.ZipInfo]:
         return parts
 
 
-def rows_starting_in(file: BinaryIO, member: str, start: int, size: int) -> str:
-    """The XML of the rows that begin within a range of a sheet's bytes."""
+def rows_starting_in(file: BinaryIO, member: str, start: int, size: int) -> Iterator[str]:
+    """The XML of the rows that begin within a range of a sheet's bytes, in pieces of whole rows."""
     mark = b"<row "
     with zipfile.ZipFile(file) as archive, archive.open(member) as sheet:
-        sheet.seek(start)
-        xml = sheet.read(size + (1 << 16))
-        while (end := xml.find(mark, size)) < 0 and (more := sheet.read(1 << 20)):
-            xml += more
-    xml = xml[:end] if end >= 0 else xml.partition(b"</sheetData>")[0]
-    rows = xml[xml.find(mark) :].decode() if mark in xml else ""
+        for skipped in range(0, start, _PIECE_BYTES):
+            sheet.read(min(start - skipped, _PIECE_BYTES))
+        xml, is_last = b"", False
+        while not is_last:
+            xml += (more := sheet.read(_PIECE_BYTES))
+            end = xml.find(mark, size)
+            is_last = end >= 0 or not more
+            if end < 0:
+                end = max(xml.rfind(mark if more else b"</sheetData>"), 0)
+            if (first := xml.find(mark, 0, end)) >= 0:
+                yield _unescaped(xml[first:end].decode())
+            xml, size = xml[end:], size - end
+
+
+def _unescaped(rows: str) -> str:
     return _ESCAPED.sub(lambda escaped: chr(int(escaped[1], 16)), rows) if "_x" in rows else rows

@@ -26,6 +26,8 @@ from docledger.sources.workbook_file import Block, Style, WorkbookWriter
 _BLOCK_ROWS = 4_096
 _BLOCK_KEY = ("workbook", "part", "block")
 _READ_BYTES = 8 << 20
+# A task has to inflate all that lies before its range, so a sheet is cut into no more than these.
+_MAX_RANGES = 8
 
 
 class ChangedWorkbooks(Exception):
@@ -178,17 +180,20 @@ def read_workbooks(
         with open_file(path) as file:
             members = workbook_file.sheet_parts(file, sheet.name)
         for part, member in enumerate(members):
-            for start in range(0, member.file_size, split_bytes):
-                yield name, part, path, member.filename, start
+            size = max(split_bytes, member.file_size // _MAX_RANGES + 1)
+            for start in range(0, member.file_size, size):
+                yield name, part, path, member.filename, start, size
 
-    def inflate(name: str, part: int, path: str, member: str, start: int) -> list[tuple]:
+    def inflate(name: str, part: int, path: str, member: str, *span: int) -> Iterator[tuple]:
         with open_file(path) as file:
-            return [(name, part, workbook_file.rows_starting_in(file, member, start, split_bytes))]
+            for xml in workbook_file.rows_starting_in(file, member, *span):
+                yield name, part, xml
 
     place = "workbook string, part bigint"
     listing = list_files(spark, folder).where(F.col("source").endswith(".xlsx"))
     listing = fan_out(listing.select("source", "path"), "source")
-    ranges = flat_map(listing, splits, f"{place}, path string, member string, start bigint")
+    span = "path string, member string, start bigint, size bigint"
+    ranges = flat_map(listing, splits, f"{place}, {span}")
     pieces = flat_map(fan_out(ranges, "workbook", "part", "start"), inflate, f"{place}, xml string")
     rows = parse_rows(pieces, sheet)
     position = F.col("part") * sheet.capacity + F.col("row") - sheet.first_row + 1

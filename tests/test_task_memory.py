@@ -1,11 +1,14 @@
 """What a task holds must not grow with a table or file. All contents here are made up."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 from docledger.sources import blobs
 from docledger.sources.cells import workbook_cells
 from docledger.sources.files import file_digest
+from docledger.sources.workbook_file import rows_starting_in, sheet_parts
 from tests.support import large_workbook, memory_below
 
 
@@ -43,3 +46,15 @@ def test_files_to_write_reach_a_task_a_few_at_a_time(spark, tmp_path, small_batc
     settings = spark.conf.getAll
     assert blobs.write_files(files, str(tmp_path)) == 100
     assert spark.conf.getAll == settings
+
+
+def test_a_sheet_is_read_in_small_pieces_of_whole_rows(tmp_path):
+    large_workbook(tmp_path / "x.xlsx")
+    numbers, size = [], 9_000_001
+    with (tmp_path / "x.xlsx").open("rb") as file, memory_below(6):
+        (member,) = sheet_parts(file, "details")
+        for start in range(0, member.file_size, size):
+            for xml in rows_starting_in(file, member.filename, start, size):
+                assert xml.startswith("<row ") and xml.endswith("</row>")
+                numbers += map(int, re.findall(r'<row r="(\d+)"', xml))
+    assert numbers == list(range(1, 8001))
