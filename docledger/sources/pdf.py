@@ -7,7 +7,8 @@ If it also has `sha256`, a file whose bytes no longer have that digest counts as
 
 import errno
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from docledger.functions.names import page_file_name
 from docledger.schemas import PAGE_KEY
 from docledger.session import fan_out, materialize
 from docledger.sources.blobs import flat_map
-from docledger.sources.files import make_folder, publish_file, read_file
+from docledger.sources.files import make_folder, publisher, read_file
 from docledger.sources.pdf_file import PdfReader, PlainPdf
 
 # A listed file is shared among one task per so many bytes. Each inflates only its own pages, but
@@ -93,7 +94,7 @@ def write_page_files(
     """
     folder = make_folder(files.sparkSession, folder)
 
-    def write(source: str, data: bytes | dict, wanted: list[dict]) -> Iterator[tuple]:
+    def write(publish: Callable, source: str, data: bytes | dict, wanted: list) -> Iterator[tuple]:
         content = _load(data)
         try:
             document = reader(content)
@@ -102,7 +103,7 @@ def write_page_files(
             return
         for page, name in map(dict.values, wanted):
             try:
-                with publish_file(folder, name) as file:
+                with publish(name) as file:
                     file.write(document.page_file(page))
             except IndexError:
                 yield source, page, "the file no longer has this page"
@@ -119,4 +120,5 @@ def write_page_files(
         work = work.select("source", _whereabouts(files), "wanted")
     else:
         work = work.select("source", "content", "wanted")
-    return flat_map(work, write, "source string, page int, problem string")
+    problems = "source string, page int, problem string"
+    return flat_map(work, write, problems, partial(publisher, folder))
