@@ -161,8 +161,9 @@ def publish_overview_workbooks(
 
     details = reports.monthly_overview(deliveries).withColumn("workbook", _workbook())
     sheets = [(OVERVIEW_SHEET, details), *_calendars(deliveries, prices, emptied, typed)]
+    font, in_order = presets.REPORT_FONT, [OVERVIEW_SHEET.name]
     try:
-        written = write_workbooks(sheets, folder, presets.REPORT_FONT, replaces=typed.digests)
+        written = write_workbooks(sheets, folder, font, replaces=typed.digests, in_order=in_order)
     except ChangedWorkbooks as changed:
         saved = dict.fromkeys(map(manual_sheets.month_of, changed.names), "saved meanwhile")
         raise SkippedWorkbooks(typed.problems | saved) from changed

@@ -5,10 +5,11 @@ compressed blocks go to the task that writes a file, which holds one sheet of th
 workbook with a third of all rows costs that task little more than copying the finished bytes.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,12 +75,14 @@ def write_workbooks(
     font: str = DEFAULT_FONT,
     keys: tuple[str, str] = ("workbook", "position"),
     replaces: Mapping[str, str] | None = None,
+    in_order: Collection[str] = (),
 ) -> int:
     """Write workbooks with the given sheets, replacing files of the same name, and count them.
 
     Besides its sheet's columns, each frame has the two `keys`: the name of the file, and the
     row's place on the sheet, counting from 1. The frame of a `FreeSheet` has single cells instead.
     A file that no longer has the digest given in `replaces` stays, and raises `ChangedWorkbooks`.
+    `in_order` names the sheets whose rows come in long ascending runs, and so need no shuffle.
     """
     layouts, frames = zip(*sheets)
     folder = make_folder(frames[0].sparkSession, folder)
@@ -102,9 +105,10 @@ def write_workbooks(
 
     def render(sheet: Sheet | FreeSheet, rows: DataFrame) -> DataFrame:
         if isinstance(sheet, Sheet):
-            return _rendered_rows(sheet, rows, keys, styles)
+            return _rendered_rows(sheet, rows, keys, styles, sheet.name in in_order)
         block = {"part": F.lit(0).cast("bigint"), "block": F.floor(F.col("row") / _BLOCK_ROWS)}
-        return rows_xml(rows, styles).withColumns(block)
+        in_blocks = rows_xml(rows, styles).withColumns(block).repartition(*_BLOCK_KEY)
+        return in_blocks.sortWithinPartitions(*_BLOCK_KEY, "row")
 
     blocks = (_deflated_blocks(render(*sheet), index) for index, sheet in enumerate(sheets))
     by_file = fan_out(reduce(DataFrame.union, blocks), "workbook")
@@ -130,9 +134,9 @@ def _add_sheet(
 
 
 def _rendered_rows(
-    sheet: Sheet, rows: DataFrame, keys: tuple[str, str], styles: list[Style]
+    sheet: Sheet, rows: DataFrame, keys: tuple[str, str], styles: list[Style], in_order: bool
 ) -> DataFrame:
-    """The sheet's rows as XML. They are shuffled and sorted before they are rendered."""
+    """The sheet's rows as XML. Any shuffling and sorting is done before they are rendered."""
     workbook, position = keys
     offset = (F.col(position) - 1) % sheet.capacity
     placed = rows.select(
@@ -143,25 +147,29 @@ def _rendered_rows(
         (F.col(sheet.caption) if sheet.caption else F.lit(0)).alias("caption"),
         F.struct(*map(quoted, sheet.types)).alias("cells"),
     )
-    in_blocks = fan_out(placed, *_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY)
-    return in_blocks.select(*_BLOCK_KEY, "row", row_xml(sheet, styles).alias("xml"))
+    if not in_order:
+        placed = fan_out(placed, *_BLOCK_KEY).sortWithinPartitions(*_BLOCK_KEY, "row")
+    return placed.select(*_BLOCK_KEY, "row", row_xml(sheet, styles).alias("xml"))
 
 
 def _deflated_blocks(rows: DataFrame, index: int) -> DataFrame:
-    def deflate(key: tuple, block: pa.Table) -> pa.Table:
-        block = block.sort_by("row")
-        packed = workbook_file.deflate(b"".join(block["xml"].to_numpy()))
-        place = {"workbook": key[0], "sheet": index, "part": key[1], "last_row": block["row"][-1]}
-        return pa.Table.from_pylist([place | packed._asdict()])
-
-    return (
-        rows.withColumn("xml", F.col("xml").cast("binary"))
-        .groupBy(*_BLOCK_KEY)
-        .applyInArrow(
-            deflate,
-            "workbook string, sheet bigint, part bigint, last_row bigint, "
-            "data binary, size bigint, checksum bigint",
-        )
+    """A block for each run of consecutive rows in a batch. The order decides only their size."""
+
+    def deflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            book = batch["workbook"].dictionary_encode(null_encoding="encode").indices
+            ends = (np.diff(book) != 0) | (np.diff(batch["part"]) != 0)
+            ends |= np.diff(batch["row"]) != 1
+            for start, end in pairwise([0, *(np.flatnonzero(ends) + 1), len(batch)]):
+                xml = b"".join(batch["xml"][start:end].to_numpy(zero_copy_only=False))
+                name, part, row = (column[end - 1].as_py() for column in batch.columns[:3])
+                place = {"workbook": name, "sheet": index, "part": part, "last_row": row}
+                yield pa.RecordBatch.from_pylist([place | workbook_file.deflate(xml)._asdict()])
+
+    return rows.selectExpr("workbook", "part", "row", "binary(xml) as xml").mapInArrow(
+        deflate,
+        "workbook string, sheet bigint, part bigint, last_row bigint, "
+        "data binary, size bigint, checksum bigint",
     )
 
 
