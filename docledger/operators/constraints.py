@@ -1,14 +1,18 @@
 """The limits and keys of the tables, checked as data rather than enforced by a database."""
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.schemas import NOTE_FIELDS, NOTE_LIMITS, ForeignKey, Limits
 
+# Keys compress so well that a partition sized by its bytes would hold many millions of them.
+KEYS_PER_TASK = 500_000
+
 
 def limit_tests(limits: Limits = NOTE_LIMITS) -> dict[str, tuple[str, Column]]:
     """Per limited field, the name of its rule and whether the value breaks it. Null never does."""
@@ -44,11 +48,13 @@ def key_violations(
     tables: Mapping[str, DataFrame],
     primary_keys: Mapping[str, str],
     foreign_keys: Sequence[ForeignKey],
+    keys_per_task: int = KEYS_PER_TASK,
 ) -> DataFrame:
-    """Each repeated primary key and each dangling foreign key, with the rows that hold it."""
+    """Each repeated primary key and each dangling foreign key, with the rows that hold it.
 
-    def counts(table: str, column: str) -> DataFrame:
-        return tables[table].groupBy(F.col(column).alias("value")).count()
+    The tables are counted first, so that no task gets much more than `keys_per_task` of each.
+    """
+    tasks = {name: rows.count() // keys_per_task + 1 for name, rows in tables.items()}
 
     def findings(values: DataFrame, table: str, problem: str) -> DataFrame:
         return values.select(
@@ -59,11 +65,25 @@ def key_violations(
         )
 
     found = [
-        findings(counts(table, column).where("count > 1"), table, "repeated_id")
-        for table, column in primary_keys.items()
+        findings(_counts(tables[name], key, tasks[name]).where("count > 1"), name, "repeated_id")
+        for name, key in primary_keys.items()
     ]
     for key in foreign_keys:
-        known = counts(key.parent, key.parent_column)
-        dangling = counts(key.table, key.column).join(known, "value", "left_anti")
+        shared = max(tasks[key.table], tasks[key.parent])
+        known = _counts(tables[key.parent], key.parent_column, shared)
+        dangling = _counts(tables[key.table], key.column, shared).join(known, "value", "left_anti")
         found.append(findings(dangling, key.table, key.problem))
     return reduce(DataFrame.union, found)
+
+
+def _counts(rows: DataFrame, column: str, tasks: int) -> DataFrame:
+    """Each `value` of a column with its `count`, in so many partitions."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch[0].value_counts().flatten(), names=["value", "count"])
+
+    # Spark does not combine before a shuffle of a stated size, and one value may fill a table.
+    values = rows.select(F.col(column).alias("value"))
+    combined = values.mapInArrow(combine, f"value {values.dtypes[0][1]}, count bigint")
+    return combined.repartition(tasks, "value").groupBy("value").agg(F.sum("count").alias("count"))

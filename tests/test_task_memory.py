@@ -5,11 +5,13 @@ import re
 import pyarrow as pa
 import pytest
 
+from docledger.operators.constraints import key_violations
+from docledger.schemas import ForeignKey
 from docledger.sources import blobs
 from docledger.sources.cells import workbook_cells
 from docledger.sources.files import file_digest
 from docledger.sources.workbook_file import rows_starting_in, sheet_parts
-from tests.support import large_workbook, memory_below
+from tests.support import large_workbook, memory_below, rows_of
 
 
 @pytest.fixture
@@ -58,3 +60,18 @@ def test_a_sheet_is_read_in_small_pieces_of_whole_rows(tmp_path):
                 assert xml.startswith("<row ") and xml.endswith("</row>")
                 numbers += map(int, re.findall(r'<row r="(\d+)"', xml))
     assert numbers == list(range(1, 8001))
+
+
+def test_the_tasks_of_a_key_audit_grow_with_the_keys(spark):
+    tables = {
+        "parents": spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) as id"),
+        "children": spark.range(5).selectExpr("nullif(id, 4) as parent"),
+    }
+    link = ForeignKey("children", "parent", "parents", "id", "orphan")
+    assert rows_of(key_violations(tables, {"parents": "id"}, [link], keys_per_task=1000)) == [
+        ("children", "orphan", None, 1),
+        ("children", "orphan", "3", 1),
+        ("parents", "repeated_id", "0", 1000),
+    ]
+    repeated = key_violations(tables, {"parents": "id"}, [], keys_per_task=100)
+    assert repeated.rdd.getNumPartitions() > 30
