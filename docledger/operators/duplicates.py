@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docledger.operators.components import connected_components
 from docledger.operators.joins import flag_matches, lookup, pair_up
+from docledger.operators.sequences import absent_from
 from docledger.schemas import NOTE_KEY, PAGE_KEY, SOURCE_BUCKET, Table
 from docledger.session import materialize, materialize_observed
 
@@ -91,13 +92,10 @@ def first_new_notes(candidates: DataFrame, stored: StoredKeys) -> DataFrame:
 
     The two keys are tested in two equi-joins, since one join on either would be a nested loop.
     Copies of a note collapse before the shuffle, so a note sent a million times is no hot key.
+    The stored keys, which every run meets again, collapse into bitmaps.
     """
-    held = stored.pages.select(*PAGE_KEY).distinct().join(candidates, list(PAGE_KEY), "left_semi")
-    firsts = (
-        candidates.join(held, list(PAGE_KEY), "left_anti")
-        .groupBy(*NOTE_KEY)
-        .agg(F.min(F.struct(*PAGE_KEY)).alias("first"))
-    )
+    unheld = absent_from(candidates, stored.pages, ["source"], "page")
+    firsts = unheld.groupBy(*NOTE_KEY).agg(F.min(F.struct(*PAGE_KEY)).alias("first"))
     new = firsts.join(stored.notes_among(candidates), list(NOTE_KEY), "left_anti")
     return new.select(*NOTE_KEY, "first.*")
 

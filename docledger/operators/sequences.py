@@ -72,6 +72,15 @@ def number_bitmaps(rows: DataFrame, group: str, number: str, *extras: Column) ->
     return words.agg(F.bit_or(number_bit(number)).alias("bits"), *extras)
 
 
+def absent_from(rows: DataFrame, known: DataFrame, group: Sequence[str], number: str) -> DataFrame:
+    """An anti-join on `group` and `number` that shuffles `known` only as bitmaps of 64 numbers."""
+    word = F.shiftright(number, 6).alias("_word")
+    bitmaps = known.groupBy(*group, word).agg(F.bit_or(number_bit(number)).alias("_bits"))
+    is_absent = F.coalesce(F.col("_bits").bitwiseAND(number_bit(number)), F.lit(0)) == 0
+    paired = rows.select("*", word).join(bitmaps, [*group, "_word"], "left")
+    return paired.where(is_absent).select(*rows.columns)
+
+
 def holes(bitmaps: DataFrame, group: str) -> DataFrame:
     """The maximal runs of absent numbers between present ones, from `number_bitmaps`.
 
