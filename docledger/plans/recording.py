@@ -17,7 +17,7 @@ from docledger.plans.intake import ARCHIVE_LOG, ARRIVAL, MARKS, Intake
 from docledger.plans.publishing import publish_added, publish_overview_workbooks
 from docledger.plans.upkeep import raise_gap_alerts
 from docledger.schemas import DELIVERIES, FLEET, PAGE_KEY, Table
-from docledger.session import concurrently, fan_out, materialize
+from docledger.session import SMALL_BATCHES, concurrently, default_settings, fan_out, materialize
 from docledger.sources.blobs import flat_map, list_files, read_files
 from docledger.sources.files import file_digest, qualify
 from docledger.sources.inbox import DISCARD_FOLDER
@@ -185,6 +185,7 @@ def split_failed_pages(files: DataFrame, folder: str, reader: PdfReader = PlainP
     """
     files = accepted_only(files)
     failed = parse_pages(readable_pages(files, reader)).where("error is not null")
-    failed = materialize(failed.select(*PAGE_KEY, "error"), "failed")
-    problems = materialize(write_page_files(files, failed, folder, reader), "problems")
+    with default_settings(files.sparkSession, SMALL_BATCHES):
+        failed = materialize(failed.select(*PAGE_KEY, "error"), "failed")
+        problems = materialize(write_page_files(files, failed, folder, reader), "problems")
     return failed.join(problems, list(PAGE_KEY), "left")

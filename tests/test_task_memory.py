@@ -6,12 +6,13 @@ import pyarrow as pa
 import pytest
 
 from docledger.operators.constraints import key_violations
+from docledger.plans.recording import split_failed_pages
 from docledger.schemas import ForeignKey
 from docledger.sources import blobs
 from docledger.sources.cells import workbook_cells
 from docledger.sources.files import file_digest
 from docledger.sources.workbook_file import rows_starting_in, sheet_parts
-from tests.support import large_workbook, memory_below, rows_of
+from tests.support import batch, frame, large_workbook, memory_below, pdf_of, rows_of
 
 
 @pytest.fixture
@@ -75,3 +76,11 @@ def test_the_tasks_of_a_key_audit_grow_with_the_keys(spark):
     ]
     repeated = key_violations(tables, {"parents": "id"}, [], keys_per_task=100)
     assert repeated.rdd.getNumPartitions() > 30
+
+
+def test_files_to_split_reach_a_task_a_few_at_a_time(spark, tmp_path, small_batches_only):
+    content = pdf_of("no note\r\n") + b" " * 200_000
+    files = frame(spark, "source string, content binary", [(batch(n), content) for n in range(40)])
+    failed = split_failed_pages(files.coalesce(1), str(tmp_path))
+    assert rows_of(failed, "source", "problem") == [(batch(n), None) for n in range(40)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [batch(n, 1) for n in range(40)]
