@@ -15,7 +15,7 @@ from docledger.sources import files
 from docledger.sources.store import Store
 from docledger.sources.tables import ANY_FILE_AGE
 from docledger.streaming.runner import start_transactions, start_upserts
-from docledger.streaming.seen import SEEDS, first_unseen, seeds_of
+from docledger.streaming.seen import SEEDS, SHARDS, first_unseen, seeds_of
 
 NEW_NOTES = Table(
     "new_notes",
@@ -57,13 +57,14 @@ ERROR_RATES = Table(
 
 
 def pass_on_new_notes(
-    store: Store, pages: DataFrame, checkpoint: str, every: str | None = None
+    store: Store, pages: DataFrame, checkpoint: str, every: str | None = None, shards: int = SHARDS
 ) -> StreamingQuery:
     """Append each note that is not among the deliveries to `NEW_NOTES`, once.
 
     The keys of the deliveries and of the notes passed on are the stream's state, so a copy is
     recognised at any age and no micro-batch reads those tables. They enter the state through files
     in the checkpoint: all of them at the first start, and later only what other jobs have stored.
+    Another number of `shards`, as in `first_unseen`, needs a new checkpoint.
     """
     spark, folder = store.spark, f"{checkpoint}/seeds"
 
@@ -92,7 +93,8 @@ def pass_on_new_notes(
     notes = with_year(parse_pages(accepted_only(pages)).where("error is null"))
     notes = notes.select(NEW_NOTES.columns)
     for key, (names, number) in _KEYS.items():
-        notes = first_unseen(notes, names, number, seeds.where(F.col("key") == key).drop("key"))
+        own_seeds = seeds.where(F.col("key") == key).drop("key")
+        notes = first_unseen(notes, names, number, own_seeds, shards)
     return start_transactions(notes, store, append, checkpoint, every)
 
 

@@ -1,14 +1,16 @@
 """Letting each key of a stream pass once, with state that starts from what is stored already.
 
 Spark's own deduplication cannot be told that a key counts as seen, and keeps a row for every key.
-Here the state is one bit for each: a key is a name and a number, and 64 numbers share an entry. No
-entry expires, because no copy is ever too late.
+Here the state is one bit for each: a key is a name and a number, and 64 numbers share a bitmap.
+Reaching an entry of the state from Python takes about a millisecond, so the bitmaps are hashed into
+shards, and each shard is one entry. No entry expires, because no copy is ever too late.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
@@ -16,28 +18,40 @@ from pyspark.sql.types import StructType
 from docledger.operators.sequences import number_bit, number_bitmaps
 
 SEEDS = "name string, word int, bits bigint"
+SHARDS = 2_048
+_ENTRY_COLUMNS = ("bitmap", "bits", "offer")
 
 
 class _FirstOfEachBit(StatefulProcessor):
-    """Takes the rows of one entry: seeds, which have only `bits`, and offers, with one bit each."""
+    """Takes the rows of one shard: seeds, which have only `bits`, and offers, with one bit each."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._state = handle.getValueState("seen", StructType().add("bits", "long"))
+        self._state = handle.getValueState("seen", StructType().add("bitmaps", "string"))
 
     def handleInputRows(
-        self, key: tuple, rows: Iterator[Row], timerValues: object
-    ) -> Iterator[Row]:
-        before = seen = (self._state.get() or (0,))[0]
-        offers: dict[int, Row] = {}
-        for row in rows:
-            if row.offer is None:
-                seen |= row.bits
-            else:
-                offer = Row(**row.offer)
-                offers[row.bits] = min(offer, offers.get(row.bits, offer))
-        if (after := seen | sum(offers)) != before:
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object
+    ) -> Iterator[pd.DataFrame]:
+        (before,) = self._state.get() or ("{}",)
+        seen: dict[str, int] = json.loads(before)
+        offers: dict[tuple[str, int], str] = {}
+        for batch in rows:
+            for bitmap, bits, offer in zip(*(batch[c].tolist() for c in _ENTRY_COLUMNS)):
+                if not offer:
+                    seen[bitmap] = seen.get(bitmap, 0) | bits
+                elif (rival := offers.setdefault((bitmap, bits), offer)) != offer:
+                    offers[bitmap, bits] = min(offer, rival, key=_values)
+        passing = []
+        for (bitmap, bit), offer in offers.items():
+            if not seen.get(bitmap, 0) & bit:
+                seen[bitmap] = seen.get(bitmap, 0) | bit
+                passing.append(offer)
+        if (after := json.dumps(seen)) != before:
             self._state.update((after,))
-        return (offer for bit, offer in offers.items() if not seen & bit)
+        return iter([pd.DataFrame({"offer": passing})] if passing else [])
+
+
+def _values(offer: str) -> list:
+    return list(json.loads(offer).values())
 
 
 def _name(names: Sequence[str]) -> Column:
@@ -50,11 +64,14 @@ def seeds_of(stored: DataFrame, names: Sequence[str], number: str) -> DataFrame:
     return number_bitmaps(keys, "name", number)
 
 
-def first_unseen(rows: DataFrame, names: Sequence[str], number: str, seeds: DataFrame) -> DataFrame:
+def first_unseen(
+    rows: DataFrame, names: Sequence[str], number: str, seeds: DataFrame, shards: int = SHARDS
+) -> DataFrame:
     """The first row of a stream for each key, unless a stream of `SEEDS` has brought that key.
 
     A seed counts from its own micro-batch on. Of rows that arrive together, the least passes, so a
-    replayed batch gives the same. No column may be null.
+    replayed batch gives the same. Columns are integers or texts, and none may be null. A task holds
+    one of the `shards` at a time. Their number must stay the same for the life of a checkpoint.
     """
 
     def thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -66,7 +83,11 @@ def first_unseen(rows: DataFrame, names: Sequence[str], number: str, seeds: Data
         _name(names).alias("name"),
         F.shiftright(number, 6).alias("word"),
         number_bit(number).alias("bits"),
-        F.struct(*rows.columns).alias("offer"),
+        F.to_json(F.struct(*rows.columns)).alias("offer"),
     )
-    entries = offers.unionByName(seeds, allowMissingColumns=True).groupBy("name", "word")
-    return entries.transformWithState(_FirstOfEachBit(), rows.schema, "append", "none")
+    entries = offers.unionByName(seeds.withColumn("offer", F.lit("")))
+    entries = entries.withColumn("bitmap", F.concat_ws(" ", "word", "name"))
+    shard = F.pmod(F.xxhash64("bitmap"), F.lit(shards)).alias("shard")
+    sharded = entries.select(shard, *_ENTRY_COLUMNS).groupBy("shard")
+    passed = sharded.transformWithStateInPandas(_FirstOfEachBit(), "offer string", "append", "none")
+    return passed.select(F.inline(F.array(F.from_json("offer", rows.schema))))

@@ -169,3 +169,18 @@ def test_a_stale_event_in_a_later_batch_changes_nothing(spark, feed, tmp_path):
     for event in [(1, 1, False, NOW), (2, 1, True, datetime(2024, 1, 1))]:
         store = feed(alerts.follow_status_events, (STATUS_EVENTS, [event]))
     assert [rows_of(store.read(t), "is_open") for t in (MESSAGES, QUARANTINE)] == [[(False,)]] * 2
+
+
+def test_many_keys_share_few_entries_of_the_state(spark, feed, tmp_path):
+    def job(*arguments):
+        queries.append(pages.pass_on_new_notes(*arguments, shards=4))
+        return queries[-1]
+
+    queries = []
+    new_store(spark, tmp_path / "store", [delivery(1, 63, source=batch(5), page=1)])
+    rows = [(batch(n), 1, page_text(str(n % 400)), NOW) for n in range(1, 500) if n != 400]
+    store = feed(job, (NOTE_PAGES, rows))
+    expected = [(n, batch(405 if n == 5 else n)) for n in range(1, 400) if n != 63]
+    assert rows_of(store.read(pages.NEW_NOTES), "doc_number", "source") == expected
+    updated = [each.numRowsUpdated for each in queries[0].recentProgress[0].stateOperators]
+    assert len(updated) == 2 and all(0 < entries <= 4 for entries in updated)
