@@ -45,19 +45,20 @@ def note_copies(deliveries: DataFrame) -> DataFrame:
 class StoredKeys:
     """What a page is a duplicate of.
 
-    `pages` has the `id` and both keys of each delivery, and the `bucket` of its file's name. Each
-    of `notes` has the `NOTE_COPIES` of a part of the deliveries. The parts are joined one by one,
-    so that one which is bucketed by the note key is not shuffled.
+    `pages` has the `id` and both keys of each delivery, and the `bucket` of its file's name.
+    `notes` and each of `bucketed` have the `NOTE_COPIES` of a part of the deliveries. The parts are
+    joined one by one, so that those which are bucketed by the note key are not shuffled.
     """
 
     pages: DataFrame
-    notes: Sequence[DataFrame]
+    notes: DataFrame
+    bucketed: Sequence[DataFrame] = ()
 
     @classmethod
     def of(cls, deliveries: DataFrame) -> Self:
         """From the deliveries themselves, which come with their `year`."""
         pages = deliveries.withColumn("bucket", F.expr(SOURCE_BUCKET))
-        return cls(pages, [note_copies(deliveries)])
+        return cls(pages, note_copies(deliveries))
 
     def narrowed_to(self, pages: DataFrame, year: Column) -> tuple[Self, DataFrame]:
         """Only the years, buckets and range of names that some pages have, and those materialized.
@@ -74,13 +75,16 @@ class StoredKeys:
             last=F.max("source"),
         )
         named = self.pages.where(F.col("source").between(seen["first"], seen["last"]))
-        notes = [part.where(F.col("year").isin(seen["years"])) for part in self.notes]
-        return StoredKeys(named.where(F.col("bucket").isin(seen["buckets"])), notes), pages
+        named = named.where(F.col("bucket").isin(seen["buckets"]))
+        in_years = F.col("year").isin(seen["years"])
+        notes, *bucketed = (part.where(in_years) for part in (self.notes, *self.bucketed))
+        return StoredKeys(named, notes, bucketed), pages
 
     def notes_among(self, wanted: DataFrame) -> DataFrame:
         """The `NOTE_COPIES` of the wanted notes, once for each part that has them."""
         keys = wanted.select(*NOTE_COPIES.key).distinct()
-        found = (part.join(keys, keys.columns, "left_semi") for part in self.notes)
+        parts = *self.bucketed, self.notes
+        found = (part.join(keys, keys.columns, "left_semi") for part in parts)
         return reduce(DataFrame.unionByName, found)
 
 
@@ -96,7 +100,10 @@ def first_new_notes(candidates: DataFrame, stored: StoredKeys) -> DataFrame:
     """
     unheld = absent_from(candidates, stored.pages, ["source"], "page")
     firsts = unheld.groupBy(*NOTE_KEY).agg(F.min(F.struct(*PAGE_KEY)).alias("first"))
-    new = firsts.join(stored.notes_among(candidates), list(NOTE_KEY), "left_anti")
+    new = absent_from(firsts, stored.notes, ["year", "doc_type"], "doc_number")
+    offered = candidates.select(*NOTE_COPIES.key).distinct()
+    for part in stored.bucketed:
+        new = new.join(part.join(offered, offered.columns, "left_semi"), [*NOTE_KEY], "left_anti")
     return new.select(*NOTE_KEY, "first.*")
 
 

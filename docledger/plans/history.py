@@ -35,14 +35,14 @@ NOTE_BUCKETS = Table("note_buckets", {"folder": "string", "buckets": "int"}, key
 def recorded_keys(store: Store) -> StoredKeys:
     """The keys of all deliveries, from `bucket_pages` and `bucket_notes` as far as those reach."""
     scanned = StoredKeys.of(store.read_partitioned(DELIVERIES))
-    pages, notes = scanned.pages, scanned.notes
+    pages = scanned.pages
     if later := _keys_after(store, RECORDED_PAGES):
         earlier = store.read_partitioned(RECORDED_PAGES)
         pages = earlier.union(later.pages.selectExpr(*earlier.columns))
     if later := _keys_after(store, NOTE_BUCKETS):
         folder = _note_folder(store, *store.read(NOTE_BUCKETS).first())
-        notes = [folder.read(store.spark, NOTE_COPIES.schema), *later.notes]
-    return StoredKeys(pages, notes)
+        return StoredKeys(pages, later.notes, [folder.read(store.spark, NOTE_COPIES.schema)])
+    return StoredKeys(pages, scanned.notes)
 
 
 def recorded_numbers(store: Store) -> DataFrame:
